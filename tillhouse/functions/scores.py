@@ -16,6 +16,11 @@ def cosine(dot: Column, left_total: Column, right_total: Column) -> Column:
     return dot / F.sqrt(left_total.cast("DOUBLE") * right_total)
 
 
+def jaccard(common: Column, left_size: Column, right_size: Column) -> Column:
+    """The elements in both of two sets as a share of those in either."""
+    return common / (left_size + right_size - common)
+
+
 def _in_units(value: Column, decimals: int) -> Column:
     return F.floor(value * 10.0**decimals + 0.5)
 

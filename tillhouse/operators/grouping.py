@@ -98,14 +98,19 @@ def salted_join(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataF
     return salted.repartition(width, *on).join(copies.hint("merge"), on).drop("salt")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total ``order``, without passing them through one task."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each non-null ``within`` group from 1, or all rows if there is no group.
+
+    Unlike ``row_number``, this lets a large group span as many tasks as it needs.
+    """
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     ordered = ordered.withColumns(
         {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     )
     ordered = materialize(ordered, "ordered")
-    numbered = lookup(ordered, block_offsets(ordered), ["block"])
+    numbered = lookup(ordered, block_offsets(ordered, within), [*within, "block"])
     return numbered.select(*rows.columns, (F.col("serial") + F.col("offset")).alias(name))
 
 

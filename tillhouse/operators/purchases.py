@@ -33,9 +33,14 @@ def stored_ownership(invoice: DataFrame, details: DataFrame) -> DataFrame:
     return purchases(invoice, details).select(*PAIR).distinct()
 
 
+def line_purchases(lines: DataFrame) -> DataFrame:
+    """The customer and item of each raw line that has both and is not corrupt."""
+    return lines.where(~is_corrupt()).select(*PAIR).dropna()
+
+
 def line_ownership(lines: DataFrame) -> DataFrame:
-    """The items on each known customer's raw lines, corrupt lines aside. Works on streams too."""
-    return lines.where(~is_corrupt()).select(*PAIR).dropna().distinct()
+    """The items on each customer's raw lines. On a stream, each pair comes once."""
+    return line_purchases(lines).distinct()
 
 
 def owner_counts(ownership: DataFrame) -> DataFrame:

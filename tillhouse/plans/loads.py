@@ -112,7 +112,8 @@ def etl_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CLASHES = for_tables("""
 SELECT '{name}' AS table_name, (SELECT count(*) FROM new_{name}) AS batch_rows,
-    batch_rows - (SELECT count(*) FROM new_{name} WHERE COLUMNS(*) IS NOT NULL) AS null_rows,
+    (SELECT count(*) FROM new_{name})
+        - (SELECT count(*) FROM new_{name} WHERE COLUMNS(*) IS NOT NULL) AS null_rows,
     (SELECT count(*) FROM unfit WHERE unfit.table_name = '{name}') AS unfit_rows,
     (SELECT count(*) FROM new_{name} SEMI JOIN db_{name} USING ({key})) AS clashing_rows,
     (SELECT count(*) FROM db_{name}) AS rows_before""")

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
+START_DEFAULTS = {
+    "spark.app.name": "tillhouse",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,10 +29,9 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` take precedence."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.ui.enabled", "false")
-    return tune(builder.config(map=dict(settings or {})).getOrCreate())
+    return tune(SparkSession.builder.config(map=START_DEFAULTS | (settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
