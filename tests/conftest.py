@@ -3,20 +3,27 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_awkward_data
 from tillhouse.session import build_session
+from tillhouse.sources.store import Store
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Many short jobs run fastest with the quick compiler and the simple collector.
+    java_options = "-Xmx6g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("_JAVA_OPTIONS", java_options)
     return build_session(
         {
             "spark.master": "local[*]",
             "spark.log.level": "ERROR",
+            # A zone with daylight saving, which must not affect times that have no zone.
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
         }
     )
 
@@ -30,3 +37,46 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample data and on the awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def warehouse(spark) -> Warehouse:
+    return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def store(warehouse) -> Store:
+    store = Store(warehouse)
+    store.setup()
+    return store
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

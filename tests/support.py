@@ -1,12 +1,25 @@
 """Helpers for building small inputs and for comparing results with SQL."""
 
+import datetime
+import itertools
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillhouse.schema import FIELDS, ORDER
+from tillhouse.plans.sql_parts import STORED_OWNERSHIP
+from tillhouse.schema import ORDER
+from tillhouse.session import small_frame
+from tillhouse.sources.data_folder import RAW_LINES_SCHEMA
+from tillhouse.sources.store import Store
+from tillhouse.sources.warehouse import Warehouse
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -17,6 +30,7 @@ _DUCKDB_TYPES = {
 
 # An ordinary invoice line, made up for the tests.
 PLAIN_LINE = {
+    "export_day": datetime.date(2021, 1, 4),
     "invoice_no": "100001",
     "stock_code": "A",
     "description": "Mug",
@@ -70,17 +84,70 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def frame_of(spark: SparkSession, schema: str, records) -> DataFrame:
+    """A frame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, record)) for record in records], schema)
+
+
 def raw_lines(spark: SparkSession, *changes: dict) -> DataFrame:
     """One raw line per dict, in order: ``PLAIN_LINE`` with the dict's values."""
-    schema = ", ".join(f"{name} {field.raw_type}" for name, field in FIELDS.items())
     lines = [{ORDER: order} | PLAIN_LINE | change for order, change in enumerate(changes, start=1)]
-    return spark.createDataFrame(lines, f"{ORDER} BIGINT, export_day DATE, {schema}")
+    return small_frame(spark, lines, RAW_LINES_SCHEMA)
 
 
 def ownership(spark: SparkSession, baskets: dict) -> DataFrame:
     """``(customer_id, stock_code)`` from a dict of each customer's items."""
     pairs = [(customer, item) for customer, items in baskets.items() for item in items]
-    return spark.createDataFrame(pairs, "customer_id BIGINT, stock_code STRING")
+    return frame_of(spark, "customer_id BIGINT, stock_code STRING", pairs)
+
+
+def baskets_of(data_dir: str) -> dict[int, set[str]]:
+    """Each customer's items in the store of a data folder."""
+    with connect(data_dir) as connection:
+        query = f"SELECT customer_id, list(stock_code) FROM ({STORED_OWNERSHIP}) GROUP BY ALL"
+        return {customer: set(items) for customer, items in connection.sql(query).fetchall()}
+
+
+def neighbors_by_hand(baskets: dict, k: int) -> list[tuple]:
+    """The neighbor model, by comparing every item's owners with every other's."""
+    owners = defaultdict(set)
+    for customer, items in baskets.items():
+        for item in items:
+            owners[item].add(customer)
+    model = []
+    for item, mine in owners.items():
+        partners = sorted(
+            (-round(len(mine & theirs) / math.sqrt(len(mine) * len(theirs)), 12), other)
+            for other, theirs in owners.items()
+            if other != item and mine & theirs
+        )
+        model += [(item, n, other, -value) for n, (value, other) in enumerate(partners[:k], 1)]
+    return model
+
+
+def contents(store: Store) -> dict[str, list[tuple]]:
+    """All rows of a store, by table name."""
+    return {table.name: rows(frame) for table, frame in store.tables().items()}
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def crash_before_changing(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the body to be cut off when it is about to change ``table``, after some changes."""
+    alter, changes = Warehouse._alter, itertools.count()
+
+    def failing(warehouse: Warehouse, name: str, change: str) -> None:
+        if name == table and next(changes) >= after:
+            raise Crash(f"crash before {name}")
+        alter(warehouse, name, change)
+
+    with mock.patch.object(Warehouse, "_alter", failing):
+        with pytest.raises(Exception, match=f"crash before {table}"):
+            yield
 
 
 def _same(got, wanted) -> bool:

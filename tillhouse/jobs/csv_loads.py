@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_timestamp
-from tillhouse.jobs.etl import load_lines
+from tillhouse.jobs.etl import load_lines, load_lines_strictly
 from tillhouse.jobs.loading import TableReport
-from tillhouse.operators.cleaning import conform, drop_corrupt, drop_signs, with_faults
+from tillhouse.operators.cleaning import conform, drop_corrupt, drop_signs, fill_text, with_faults
 from tillhouse.operators.grouping import union_all
 from tillhouse.operators.normalise import flatten, split
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
@@ -37,9 +37,20 @@ def load_exports(store: Store, folder: str, load_id: str | None = None) -> list[
     load_id = load_id or new_load_id()
     records = materialize(Exports(scan_exports(store.spark, folder)).records(), "records")
     store.warehouse.append({UNREADABLE_RECORDS: records.where(F.col("status") != "ok")}, load_id)
-    position = F.struct("file_name", "record_no").alias(ORDER)
-    lines = _well_formed(records).select(position, *DATA_COLUMNS)
-    return load_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
+    return load_lines(store, _as_lines(records), load_id, quarantine=QUARANTINED_RECORDS)
+
+
+def load_exports_strictly(
+    store: Store, folder: str, load_id: str | None = None
+) -> list[TableReport]:
+    """Run ``load_lines_strictly`` on all files of a folder as one load.
+
+    A malformed line or an unreadable date on any line raises ``ValueError`` before that.
+    """
+    records = materialize(Exports(scan_exports(store.spark, folder)).records(), "records")
+    if example := _unreadable_lines(records).first():
+        raise ValueError(f"{example.file_name}, record {example.record_no}: {example.reason}")
+    return load_lines_strictly(store, _as_lines(records), load_id)
 
 
 def load_each_export_strictly(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -50,11 +61,12 @@ def load_each_export_strictly(spark: SparkSession, folder: str, output: str) ->
     has each file's row counts and the ``reasons`` for a refusal.
     """
     exports = Exports(scan_exports(spark, folder))
-    records = materialize(exports.records().withColumnRenamed("record_no", ORDER), "records")
-    lines = drop_signs(drop_corrupt(_well_formed(records)))
+    records = materialize(exports.records(), "records")
+    numbered = _well_formed(records).withColumnRenamed("record_no", ORDER)
+    lines = fill_text(drop_signs(drop_corrupt(numbered)))
     tables = materialize_all(split(lines, per=["file_name"]), "batch")
 
-    refusals = _refusal_reasons(records, lines, tables)
+    refusals = _refusal_reasons(records, tables)
     verdicts = exports.files().join(refusals, "file_name", "left")
     verdicts = materialize(verdicts.withColumn("loaded", F.col("reasons").isNull()), "verdicts")
 
@@ -81,18 +93,23 @@ def _well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != "malformed")
 
 
-def _refusal_reasons(records: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
-    """Per refused file, its distinct reasons, of which there are a few per column at most.
+def _as_lines(records: DataFrame) -> DataFrame:
+    position = F.struct("file_name", "record_no").alias(ORDER)
+    return _well_formed(records).select(position, *DATA_COLUMNS)
 
-    A date must be readable on every line. Other values matter only if they reach a table.
-    """
+
+def _unreadable_lines(records: DataFrame) -> DataFrame:
+    """The lines that stop a strict load even if they are not the first of any key."""
     date = F.col("invoice_date")
-    malformed = records.where(F.col("status") == "malformed")
-    undated = lines.where(date.isNotNull() & parse_timestamp(date).isNull())
-    found = [
-        malformed.select("file_name", F.lit("malformed line").alias("reason")),
-        undated.select("file_name", F.lit("invoice_date unreadable").alias("reason")),
-    ]
+    reason = F.when(F.col("status") == "malformed", "malformed line").when(
+        date.isNotNull() & parse_timestamp(date).isNull(), "invoice_date unreadable"
+    )
+    return drop_corrupt(records).select("file_name", "record_no", reason.alias("reason")).dropna()
+
+
+def _refusal_reasons(records: DataFrame, tables: Tables) -> DataFrame:
+    """Per refused file, its distinct reasons, of which there are a few per column at most."""
+    found = [_unreadable_lines(records).drop("record_no")]
     for table, rows in tables.items():
         faults = with_faults(rows, table.columns).select("file_name", F.inline("faults"))
         reason = F.concat_ws(" ", "column_name", "reason")

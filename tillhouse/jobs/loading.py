@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import fault_list, is_sound
 from tillhouse.operators.cleaning import conform, faulty_rows, with_faults
-from tillhouse.operators.grouping import last_per_key, matching, union_all, with_match_flag
+from tillhouse.operators.grouping import (
+    last_per_key,
+    mentioned,
+    splittable,
+    union_all,
+    with_match_flag,
+)
 from tillhouse.operators.integrity import audit, with_actions
 from tillhouse.schema import TABLES, Table, Tables
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel, materialize, small_frame
 from tillhouse.sources.store import Store, count_rows
 from tillhouse.sources.warehouse import new_load_id
 
@@ -51,8 +57,9 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     load_id = load_id or new_load_id()
     batch = {table: rows.select(*table.columns) for table, rows in batch.items()}
     stored = store.tables(without_load=load_id)
-    findings = audit(batch, stored).collect()
-    before = dict(count_rows(stored).collect())
+    checks = {"findings": audit(batch, stored), "sizes": count_rows(stored)}
+    findings, sizes = in_parallel(store.spark, lambda name: checks[name].collect(), checks).values()
+    before = dict(sizes)
 
     def reports(after: dict[str, int]) -> list[TableReport]:
         return [
@@ -66,16 +73,6 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     return _reconciled(reports(store.row_counts()))
 
 
-def insert_new_keys(store: Store, batch: Tables, load_id: str) -> None:
-    """Append the sound, conformed rows of a batch whose keys the store lacks."""
-    stored = store.tables()
-    new = {
-        table: rows.join(matching(stored[table], rows, table.key), list(table.key), "left_anti")
-        for table, rows in batch.items()
-    }
-    store.append(new, load_id)
-
-
 def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
     """Offer each ``load_day`` to ``append_checked`` in turn, and report on every table of each.
 
@@ -91,7 +88,8 @@ def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
             log.warning("%s: %s", day, refusal)
             accepted, reports = False, refusal.reports
         outcomes += [{"load_day": day, "accepted": accepted, **vars(each)} for each in reports]
-    return store.spark.createDataFrame(
+    return small_frame(
+        store.spark,
         outcomes,
         "load_day DATE, table_name STRING, offered_rows BIGINT, faulty_rows BIGINT,"
         " accepted BOOLEAN, rows_before BIGINT, rows_after BIGINT",
@@ -132,9 +130,10 @@ def _with_missing_parent(
     """Extend ``faults`` where a row's parent is neither stored nor validly offered."""
     (column,) = parent.key
     used = conform(rows.select(column))
-    merged = matching(stored.select(column), used, [column]).union(offered.select(column))
+    merged = mentioned(stored.select(column), used, [column]).union(offered.select(column))
     keyed = rows.withColumn("parent_key", F.col(column)).fillna("", ["parent_key"])
-    flagged = with_match_flag(keyed, merged.toDF("parent_key").distinct(), ["parent_key"], "found")
+    parents = splittable(merged.toDF("parent_key").distinct())
+    flagged = with_match_flag(keyed, parents, ["parent_key"], "found")
     missing = F.when(F.col("parent_key").isNotNull() & ~F.col("found"), "missing_parent")
     faults = F.concat("faults", fault_list({column: missing}))
     return flagged.withColumn("faults", faults).select(rows.columns)

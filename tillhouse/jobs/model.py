@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cascade import survivors
-from tillhouse.operators.grouping import matching
+from tillhouse.operators.grouping import unstored
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, updated_neighbors
 from tillhouse.operators.purchases import PAIR, stored_ownership
 from tillhouse.schema import DETAILS, INVOICE, Tables
@@ -39,7 +39,7 @@ class NeighborModel:
             ownership = materialize(ownership, "ownership")
             gone = self.ownership().join(ownership, list(PAIR), "left_anti")
             self.warehouse.delete(OWNERSHIP, materialize(gone, "gone"))
-            ownership = self._unsaved(ownership)
+            ownership = unstored(ownership, self.ownership(), PAIR)
         self.warehouse.append({OWNERSHIP: ownership}, new_load_id())
         neighbors = self.warehouse.replace(NEIGHBORS, item_neighbors(self.ownership(), depth))
         self.warehouse.set_properties(NEIGHBORS, {"depth": str(depth)})
@@ -54,7 +54,7 @@ class NeighborModel:
         """
         if not self.exists():
             return self.build(ownership)
-        added = materialize(self._unsaved(ownership), "added")
+        added = materialize(unstored(ownership, self.ownership(), PAIR), "added")
         if not added.isEmpty():
             everything = self.ownership().unionByName(added)
             updated = updated_neighbors(self.neighbors(), everything, added, self.depth())
@@ -71,6 +71,3 @@ class NeighborModel:
         left = survivors({table: tables[table] for table in (INVOICE, DETAILS)}, delete_requests)
         depth = self.depth() if self.exists() else DEFAULT_TOP_N
         return self.build(stored_ownership(left[INVOICE], left[DETAILS]), depth)
-
-    def _unsaved(self, pairs: DataFrame) -> DataFrame:
-        return pairs.join(matching(self.ownership(), pairs, PAIR), list(PAIR), "left_anti")

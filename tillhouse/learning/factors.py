@@ -53,7 +53,8 @@ def train(
     ratings = ownership.withColumn("rating", F.lit(1.0))
     for key in keys:
         ratings = ratings.join(shards[key].where(F.col("shard") == 0), key, "left")
-        index = F.col("id") + hash_share(keys, F.col("shards"))
+        # The two sides are sharded independently, or the shards would form unconnected worlds.
+        index = F.col("id") + hash_share([F.lit(key), *keys], F.col("shards"))
         ratings = ratings.withColumn(f"{key}_index", index).drop("id", "shard", "shards")
     als = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=0)
     als.setUserCol("customer_id_index").setItemCol("stock_code_index")

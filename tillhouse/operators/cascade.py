@@ -8,7 +8,7 @@ without children stays. Unknown keys and repeated requests have no effect.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import matching, with_match_flag
+from tillhouse.operators.grouping import matching, splittable, with_match_flag
 from tillhouse.schema import INVOICE, KEY_COLUMNS, Tables
 
 
@@ -20,9 +20,9 @@ def doomed_keys(tables: Tables, requests: DataFrame) -> Tables:
 
 def survivors(tables: Tables, requests: DataFrame) -> Tables:
     """The rows of ``tables`` that ``requests`` leave."""
-    marked = _mark(tables, requests)
     return {
-        table: rows.where(~F.col("doomed")).select(*table.columns) for table, rows in marked.items()
+        table: rows.where(~F.col("doomed")).select(tables[table].columns)
+        for table, rows in _mark(tables, requests).items()
     }
 
 
@@ -36,7 +36,8 @@ def _mark(tables: Tables, requests: DataFrame) -> Tables:
     for table, rows in tables.items():
         doomed = F.lit(False)
         for column in table.key:
-            rows = with_match_flag(rows, named[column].distinct(), [column], f"{column}_named")
+            keys = splittable(named[column].distinct())
+            rows = with_match_flag(rows, keys, [column], f"{column}_named")
             doomed |= F.col(f"{column}_named")
         marked[table] = rows.withColumn("doomed", doomed)
     return marked

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import magnitude, parse_timestamp
 from tillhouse.functions.rules import as_stored, fault_list, is_corrupt, is_sound, value_fault
-from tillhouse.schema import DATA_COLUMNS, ORDER
+from tillhouse.schema import DATA_COLUMNS, ORDER, TEXT_COLUMNS
 
 
 def drop_corrupt(lines: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def drop_signs(lines: DataFrame) -> DataFrame:
     return lines.withColumn("quantity", magnitude(F.col("quantity")))
 
 
+def fill_text(rows: DataFrame) -> DataFrame:
+    """Turn missing text into ``''``, as it is stored. A null code and an empty one become one key."""
+    return rows.fillna("", [name for name in TEXT_COLUMNS if name in rows.columns])
+
+
 def clean(lines: DataFrame) -> DataFrame:
     """All cleaning steps.
 

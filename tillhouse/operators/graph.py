@@ -72,18 +72,20 @@ def walk_offers(
     In each hop an item passes ``decay`` of its weight on, in proportion to similarity. That is
     linear, so the walk is made once per item and only then summed over each customer's items.
     """
-    hop = _shares(model).withColumn("share", F.col("share") * decay)
+    hop = materialize(_shares(model).withColumn("share", F.col("share") * decay), "shares")
     onward = hop.toDF("neighbor_code", "next_code", "next_share")
     reached = [hop]
     for _ in range(hops - 1):
         reached.append(
             reached[-1]
-            .join(onward.hint("rebalance"), "neighbor_code")
+            .join(onward, "neighbor_code")
             .groupBy("stock_code", F.col("next_code").alias("neighbor_code"))
             .agg(F.sum(F.col("share") * F.col("next_share")).alias("share"))
         )
-    reach = union_all(reached).groupBy("stock_code", "neighbor_code").agg(F.sum("share").alias("w"))
-    scores = nominations(ownership, reach).groupBy(*PAIR).agg(F.sum("w").alias("score"))
+    paths = union_all(reached).groupBy("stock_code", "neighbor_code")
+    reach = paths.agg(F.sum("share").alias("weight"))
+    arrivals = nominations(ownership, materialize(reach, "reach"))
+    scores = arrivals.groupBy(*PAIR).agg(F.sum("weight").alias("score"))
     best_first = [to_decimals(F.col("score"), WALK_RANK_DECIMALS).desc(), "stock_code"]
     ranked = top_per_key(unowned(scores, ownership), ["customer_id"], best_first, top_n)
     return ranked.select("customer_id", "rank", "stock_code", "score")

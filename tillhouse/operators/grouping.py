@@ -60,15 +60,20 @@ def hash_share(columns: Sequence[Column | str], shares: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("INT")
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a frame that was just grouped by a key for a join with rows in which that key is hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle,
+    and a side that is still partitioned by the key does not.
+    """
+    return summary.hint("rebalance")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just aggregated to one row per key.
-
-    Adaptive execution splits a hot key of ``rows`` only if both sides of the join come straight
-    from a shuffle. A summary that is still partitioned by its key does not, so it is rebalanced.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that was just grouped by it."""
+    return rows.join(splittable(summary), list(keys), how)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,9 +81,19 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. A null key matches nothing."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+def mentioned(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stored``, which is unique by key, whose key occurs in ``batch``.
+
+    Joining a batch to this instead of to the whole table lets Spark broadcast the batch's keys
+    while they are few, so that a small batch does not shuffle a large table.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def unstored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``stored`` lacks, where both are unique by key."""
+    taken = stored.join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(taken.select(*keys), list(keys), "left_anti")
 
 
 def with_match_flag(
@@ -86,7 +101,7 @@ def with_match_flag(
 ) -> DataFrame:
     """``rows`` with a boolean column ``flag``: whether ``others``, unique by key, has the key."""
     found = others.select(*keys, F.lit(True).alias(flag))
-    return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(found, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def salted_join(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:

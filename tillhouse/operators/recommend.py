@@ -3,6 +3,8 @@
 Each owned item nominates its neighbors. An unowned item scores the sum of the similarities that
 nominate it. Neighbors are cut before owned items are removed, so owned items use up neighbor
 slots and a customer can get fewer offers than asked for. Ties go to the smaller code.
+
+``ownership`` and ``model`` should be stored or materialized tables.
 """
 
 from collections.abc import Sequence
@@ -22,7 +24,7 @@ def nominations(ownership: DataFrame, model: DataFrame) -> DataFrame:
     owned = ownership.withColumnRenamed("stock_code", "owned_code")
     nominated = model.withColumnRenamed("stock_code", "owned_code")
     nominated = nominated.withColumnRenamed("neighbor_code", "stock_code")
-    return lookup(owned, nominated, ["owned_code"], "inner")
+    return owned.join(nominated, "owned_code")
 
 
 def unowned(candidates: DataFrame, ownership: DataFrame) -> DataFrame:

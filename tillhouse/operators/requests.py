@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
-from tillhouse.operators.grouping import lookup, matching, not_matching, with_match_flag
+from tillhouse.operators.grouping import lookup, mentioned, splittable, with_match_flag
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors
 from tillhouse.operators.recommend import best_offers, nominations, unowned
 from tillhouse.session import materialize
@@ -25,7 +25,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def unknown_customers(requests: DataFrame, ownership: DataFrame, customer: DataFrame) -> DataFrame:
     """The requested customers who own nothing; requests without a customer make one row."""
     asked = distinct_requests(requests).groupBy("customer_id").agg(F.count("*").alias("n_requests"))
-    unknown = not_matching(asked, ownership, ["customer_id"])
+    unknown = asked.join(ownership.select("customer_id").distinct(), "customer_id", "left_anti")
     return with_match_flag(unknown, customer, ["customer_id"], "is_stored")
 
 
@@ -53,8 +53,9 @@ def offers_for_requests(
         .agg(exact_sum(F.col("similarity")).alias("score"))
     )
     offers = best_offers(scores, deepest, per=QUESTION).where(within_size)
-    owners = matching(ownership, requests, ["customer_id"]).select("customer_id").distinct()
-    return lookup(with_match_flag(requests, owners, ["customer_id"], "known"), offers, QUESTION)
+    owners = mentioned(ownership.select("customer_id").distinct(), requests, ["customer_id"])
+    flagged = with_match_flag(requests, splittable(owners), ["customer_id"], "known")
+    return lookup(flagged, offers, QUESTION)
 
 
 def as_ranked_answers(offers: DataFrame) -> DataFrame:

@@ -4,3 +4,31 @@ Where SQL can state a query's result, a ``*_SQL`` constant beside it does so in
 and the tests compare the two. Queries that write tables do so in a scratch warehouse of their own
 and never change the data folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """A module's functions of ``(spark, data_dir)``, by name."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        found |= queries_in(importlib.import_module(module.name))
+    return found

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.etl import loadable_tables
 from tillhouse.operators import integrity
-from tillhouse.operators.cleaning import loadable_lines
-from tillhouse.operators.normalise import split
 from tillhouse.plans.sql_parts import CENTS, KEPT, READY, first_rows, for_tables, stacked
 from tillhouse.schema import TABLES, TEXT_COLUMNS
-from tillhouse.session import materialize
 from tillhouse.sources.data_folder import DataFolder
 
 
@@ -82,8 +80,7 @@ FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 def export_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, how many keys of the exports are new, unchanged or changed, or only stored."""
     data = DataFolder(spark, data_dir)
-    ready = materialize(loadable_lines(data.raw_lines()), "ready-lines")
-    return integrity.compare(split(ready), data.stored_tables())
+    return integrity.compare(loadable_tables(data.raw_lines()), data.stored_tables())
 
 
 _DIFFERENCES = for_tables("""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import etl
+from tillhouse.jobs.backfill import backfill, export_months
 from tillhouse.jobs.csv_loads import export_store
 from tillhouse.jobs.deletion import delete_requested
 from tillhouse.jobs.loading import LoadRefused, apply_staged_loads, upsert_staged
-from tillhouse.operators.cleaning import loadable_lines
-from tillhouse.operators.normalise import split, stack
+from tillhouse.operators.normalise import stack
 from tillhouse.plans.sql_parts import (
     CENTS,
     DATA,
@@ -23,7 +23,7 @@ from tillhouse.plans.sql_parts import (
     stacked,
 )
 from tillhouse.schema import CUSTOMER, KEY_COLUMNS, PRODUCT, VALUE_COLUMNS
-from tillhouse.session import materialize, scratch_path
+from tillhouse.session import scratch_path, small_frame
 from tillhouse.sources.csv_exports import read_flat_lines
 from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.store import Store, count_rows
@@ -76,8 +76,8 @@ TABLE_SCAN_SQL = stacked("db")
 
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-append the rows derived from the loadable raw lines, and count each table's rows."""
-    ready = materialize(loadable_lines(DataFolder(spark, data_dir).raw_lines()), "ready-lines")
-    return count_rows(Store.scratch(spark, split(ready)).tables())
+    batch = etl.loadable_tables(DataFolder(spark, data_dir).raw_lines())
+    return count_rows(Store.scratch(spark, batch).tables())
 
 
 TABLE_LOAD_SQL = f"WITH {_NEW_ROWS} " + for_tables(
@@ -103,8 +103,9 @@ def etl_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
         committed, reports = True, etl.load_lines_strictly(store, data.raw_lines())
     except LoadRefused as refusal:
         committed, reports = False, refusal.reports
-    return spark.createDataFrame(
-        [vars(each) | {"batch_rows": each.offered_rows, "committed": committed} for each in reports],
+    return small_frame(
+        spark,
+        [vars(row) | {"batch_rows": row.offered_rows, "committed": committed} for row in reports],
         "table_name STRING, batch_rows BIGINT, null_rows BIGINT, unfit_rows BIGINT,"
         " clashing_rows BIGINT, committed BOOLEAN, rows_after BIGINT",
     )
@@ -175,9 +176,9 @@ def resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill month by month in two runs: one that stops midway and one that resumes."""
     data = DataFolder(spark, data_dir)
     store, lines = Store.scratch(spark, data.stored_tables()), data.raw_lines()
-    if months := etl.export_months(lines):
-        etl.backfill(store, lines, before=months[len(months) // 2])
-    return etl.backfill(store, lines)
+    if months := export_months(lines):
+        backfill(store, lines, before=months[len(months) // 2])
+    return backfill(store, lines)
 
 
 RESUMABLE_LOAD_SQL = f"""

@@ -6,8 +6,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -17,6 +20,9 @@ START_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans, and with these they reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
@@ -59,7 +65,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     Unlike a cache, the table outlives lost executors and cuts the lineage. Its real size is known
@@ -68,7 +76,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -78,6 +86,13 @@ def materialize_all(frames: Mapping[K, DataFrame], label: str) -> dict[K, DataFr
     return in_parallel(spark, lambda key: materialize(frames[key], label), frames)
 
 
+def small_frame(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A frame of a few report rows. It goes through Arrow, so no task has to start Python."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
     """Run ``action`` on each of a few items as concurrent Spark jobs; results keep item order."""
     with ThreadPoolExecutor() as pool:

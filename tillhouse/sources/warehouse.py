@@ -12,6 +12,7 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Warehouse:
         placement = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` {placement}")
         described = dict(spark.sql(f"DESCRIBE DATABASE `{name}`").collect())
-        self.location = described["Location"].rstrip("/")
+        self.location = unquote(described["Location"]).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.model import NeighborModel
-from tillhouse.operators.grouping import matching, with_match_flag
+from tillhouse.operators.grouping import unstored, with_match_flag
 from tillhouse.operators.purchases import PAIR, line_ownership, line_purchases
+from tillhouse.session import materialize_all
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Run, for_each_batch
 
@@ -20,12 +21,12 @@ def first_purchases(
 
     ``new_customer`` and ``new_item`` say whether it lacks the customer or the item altogether.
     """
+    known = materialize_all({key: ownership.select(key).distinct() for key in PAIR}, "known")
 
     def append(pairs: DataFrame, load_id: str) -> None:
-        new = pairs.join(matching(ownership, pairs, PAIR), list(PAIR), "left_anti")
+        new = unstored(pairs, ownership, PAIR)
         for key, flag in zip(PAIR, ("new_customer", "new_item")):
-            known = matching(ownership, pairs, [key]).select(key).distinct()
-            new = with_match_flag(new, known, [key], flag).withColumn(flag, ~F.col(flag))
+            new = with_match_flag(new, known[key], [key], flag).withColumn(flag, ~F.col(flag))
         warehouse.append({FIRST_PURCHASES: new.select(*PAIR, "new_customer", "new_item")}, load_id)
 
     return for_each_batch(line_ownership(lines), append, run)
