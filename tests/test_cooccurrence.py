@@ -1,14 +1,20 @@
 """The tiled and pruned pair counts against brute force, with tiles small enough to matter."""
 
+import math
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import groupby, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, ownership, rows
-from tillhouse.operators.cooccurrence import MASK_BITS, contending_pairs, shared_pairs
+from tillhouse.operators.cooccurrence import (
+    MASK_BITS,
+    contending_pairs,
+    shared_pairs,
+    weighted_contending_pairs,
+)
 from tillhouse.operators.neighbors import item_neighbors
 
 TILE = 6
@@ -68,6 +74,31 @@ def test_some_items_get_the_same_partners_as_in_the_whole(spark, n_wide):
     assert best(found, 3, True) == best(theirs, 3, True)
 
 
+@pytest.mark.parametrize("decimals", [9, 2])
+@pytest.mark.parametrize("n_wide", [1, 4, MASK_BITS + 5])
+def test_weighted_pruning_keeps_every_best_partner(spark, n_wide, decimals):
+    dice, k = random.Random(n_wide), 2
+    weights = {
+        (basket, item): dice.choice([1.0, 1.0, 2.0, 3.0, 12.0])
+        for basket, items in random_baskets(n_wide, seed=n_wide).items()
+        for item in items
+    }
+    dots = Counter()
+    for ((basket, a), x), ((other_basket, b), y) in product(weights.items(), repeat=2):
+        if basket == other_basket:
+            dots[a, b] += x * y
+    everything = [(a, b, dot, dots[a, a], dots[b, b]) for (a, b), dot in dots.items() if a != b]
+
+    def nearest(pairs):
+        ranked = sorted((a, -round(c / math.sqrt(m * n), decimals), b) for a, b, c, m, n in pairs)
+        return {item: list(group)[:k] for item, group in groupby(ranked, lambda row: row[0])}
+
+    records = [(*key, weight) for key, weight in weights.items()]
+    entries = frame_of(spark, "basket INT, item STRING, weight DOUBLE", records)
+    found = rows(weighted_contending_pairs(entries, k, 10.0**-decimals, TILE), *COLUMNS)
+    assert set(found) <= set(everything) and nearest(found) == nearest(everything)
+
+
 def test_a_customer_who_owns_everything_is_not_expanded(spark):
     """The 100,000 items of customer -1 make ten billion pairs, far too many to count here."""
     code = F.format_string("%06d", "id").alias("stock_code")

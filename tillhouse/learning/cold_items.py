@@ -18,7 +18,7 @@ LINK = ("stock_code", "neighbor_code")
 
 
 def product_profiles(product: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Per product: whether it is ``sold``, its ``log_price`` and its ``terms`` as a TF-IDF map.
+    """Per product: whether it is ``sold``, its ``log_price`` and a TF-IDF map of hashed ``terms``.
 
     The terms are the words of the whole description and a price band, so that a product without a
     description still has something in common with others.
@@ -30,7 +30,7 @@ def product_profiles(product: DataFrame, ownership: DataFrame) -> DataFrame:
         "stock_code",
         log_price.alias("log_price"),
         F.explode(F.array_distinct(F.array_append(words, band))).alias("term"),
-    )
+    ).withColumn("term", F.xxhash64("term"))
     rarity = terms.groupBy("term").agg(F.log1p(product.count() / F.count("*")).alias("weight"))
     weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight"))))
     weighted = lookup(terms, rarity, ["term"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import hash_share, lookup, with_position
 from tillhouse.operators.recommend import best_offers
+from tillhouse.operators.sets import equal_sets
 from tillhouse.session import in_parallel, materialize, shuffle_width
 from tillhouse.sources.warehouse import Warehouse
 
@@ -77,7 +78,7 @@ def recommend(
     of the two lengths, so a customer then visits only the blocks that are long enough to beat it.
     """
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x))
-    measured = model.items.withColumn("length", length)
+    measured = _without_surplus_twins(model.items, ownership, top_n).withColumn("length", length)
     items = with_position(measured, [F.desc("length"), "stock_code"], "position")
     items = materialize(
         items.withColumn("block", F.ceil(F.col("position") / block_size).cast("INT")), "blocks"
@@ -104,6 +105,14 @@ def _shard_ids(ownership: DataFrame, key: str, rows_per_shard: int) -> DataFrame
     return materialize(numbered.withColumn("id", F.col("id").cast("INT")), "ids")
 
 
+def _without_surplus_twins(items: DataFrame, ownership: DataFrame, top_n: int) -> DataFrame:
+    """Of items with the same owners and factors, only the ``top_n`` first codes are ever offered."""
+    classes = equal_sets(ownership.select("stock_code", "customer_id").toDF("id", "element"))
+    twins = items.join(classes.withColumnRenamed("id", "stock_code"), "stock_code")
+    kept = top_per_key(twins, ["first_id", "factors"], ["stock_code"], top_n)
+    return materialize(kept.select(items.columns), "item-factors")
+
+
 def _later_visits(customers: DataFrame, items: DataFrame) -> DataFrame:
     """A row per customer and ``block`` after the first that could hold a better item.
 
@@ -137,7 +146,9 @@ def _best_in_blocks(
     visitors = lookup(visits.join(owned, ["customer_id", "block"], "left"), parties, ["block"])
     visitors = visitors.withColumn("party", hash_share(["customer_id"], F.col("parties")))
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties").cast("INT") - 1))
-    shelves = lookup(items, parties, ["block"], "inner").withColumn("party", every_party)
+    width = shuffle_width(visits.sparkSession)
+    visited = lookup(items, parties, ["block"], "inner").repartition(width, "position")
+    shelves = visited.withColumn("party", every_party)
 
     def best(party: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
         shelf = shelf.sort_values("stock_code")
@@ -157,7 +168,6 @@ def _best_in_blocks(
     def by_cell(rows: DataFrame) -> GroupedData:
         # Both sides descend from the same tables, and new column identities keep them apart.
         renewed = rows.toDF(*rows.columns)
-        width = shuffle_width(rows.sparkSession)
         return renewed.repartition(width, "block", "party").groupBy("block", "party")
 
     cells = by_cell(visitors).cogroup(by_cell(shelves))

@@ -1,94 +1,37 @@
-"""How often two items share a basket: the sparse product of a 0/1 matrix with its transpose.
+"""How often two items share a basket: the product of a sparse matrix with its transpose.
 
 The input is always ``entries``, distinct rows of ``(basket, item)`` without nulls. It is read
 several times, so it should be a stored or materialized table. A basket is whatever holds items: a
 customer's history, or one invoice.
 
-Every count is exact. Two things keep a very large basket from dominating the cost:
+The output is ``(item, other, common, item_total, other_total)``: for an ordered pair of different
+items, the number of baskets with both and with each. Every count is exact.
 
-* ``tile_pairs`` cuts a basket into tiles, so no task or array ever holds more than two of them.
-* ``contending_pairs`` does not expand the widest baskets at all. They become bits of a mask on
-  each item, and a pair's count in them is the number of bits that its two masks share.
+Where only each item's best partners are wanted, the widest baskets are not expanded into pairs.
+Each becomes a bit in a mask on its items, and two masks tell which of them a pair shares. Items
+with the same mask are interchangeable there, so only the few leaders among them are paired up. A
+customer who owns the whole catalogue thus costs a few pairs per item, not the catalogue squared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import (
-    hash_share,
-    lookup,
-    matching,
-    salted_join,
-    top_per_key,
-    with_match_flag,
-)
-from tillhouse.session import shuffle_width
-
-TILE_SIZE = 512
-MASK_BITS = 63
-
-
-def oversized_baskets(entries: DataFrame, tile_size: int) -> DataFrame:
-    """``(basket, size)`` for the baskets that do not fit one tile."""
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") > tile_size)
-
-
-def tile_pairs(members: DataFrame, oversized: DataFrame | None, tile_size: int) -> DataFrame:
-    """Pair up the ``member`` structs of each ``basket``, one bounded cell of work at a time.
-
-    The baskets in ``oversized`` are hashed into tiles, and each pair of tiles is a cell that can
-    run in a task of its own. Pass None if it is known that there are no such baskets.
-
-    Returns each unordered pair once: ``low < high``, with their positions from 0 among the sorted
-    members of their cell.
-    """
-    if oversized is None:
-        cell, belongs_here = ["basket"], F.lit(True)
-        placed = members.select("basket", F.struct("member").alias("slot"))
-    else:
-        cell = ["basket", "row", "column"]
-        belongs_here = (F.col("row") == F.col("column")) | (F.col("a.tile") != F.col("b.tile"))
-        placed = _place_in_cells(members, oversized, tile_size)
-    # Cells are small but their output is not, so the number of tasks is not left to their size.
-    cells = (
-        placed.repartition(shuffle_width(members.sparkSession), *cell)
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    )
-    return (
-        cells.select("*", F.posexplode("slots").alias("low_position", "a"))
-        .select("*", F.posexplode("slots").alias("high_position", "b"))
-        .where((F.col("low_position") < F.col("high_position")) & belongs_here)
-        .select(
-            F.col("a.member").alias("low"),
-            F.col("b.member").alias("high"),
-            "low_position",
-            "high_position",
-        )
-    )
+from tillhouse.functions.totals import total_if
+from tillhouse.operators.grouping import lookup, matching, salted_join, top_per_key, with_match_flag
+from tillhouse.operators.tiles import TILE_SIZE, oversized_baskets, tile_pairs
+from tillhouse.session import materialize
 
+MASK_BITS = 63
 
-def shared_pairs(entries: DataFrame, weight: str | None = None, tile_size: int = TILE_SIZE):
-    """Every ordered pair of different items that share a basket.
 
-    Returns ``(item, other, common, item_total, other_total)``: the number of baskets with both
-    items and with each. With a ``weight`` column these are the dot product and squared lengths.
-    """
-    weighted = entries.select(
-        "basket", "item", (F.col(weight) if weight else F.lit(1)).alias("weight")
-    )
-    totals = weighted.groupBy("item").agg(F.sum(F.col("weight") * F.col("weight")).alias("total"))
-    members = lookup(weighted, totals, ["item"]).select(
-        "basket", F.struct("item", "total", "weight").alias("member")
-    )
+def shared_pairs(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Every pair that shares a basket, for callers whose result really has a row for each."""
+    totals = entries.groupBy("item").agg(F.count("*").alias("total"))
+    members = lookup(entries, totals, ["item"]).withColumn("member", F.struct("item", "total"))
     pairs = tile_pairs(members, oversized_baskets(entries, tile_size), tile_size)
-    counted = pairs.groupBy(*_sides(["item", "total"])).agg(
-        F.sum(F.col("low.weight") * F.col("high.weight")).alias("common")
-    )
-    return _both_directions(counted, F.lit(True), F.lit(True))
+    return _both_directions(pairs.groupBy(*_pair_key()).agg(F.count("*").alias("common")))
 
 
 def contending_pairs(
@@ -98,7 +41,7 @@ def contending_pairs(
     only: DataFrame | None = None,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """The rows of ``shared_pairs`` that can be among an item's ``k`` best.
+    """The pairs that can be among an item's ``k`` best.
 
     The caller must rank an item's partners so that a higher ``common`` is better, and at equal
     ``common`` by ascending ``other_total`` if ``prefer_rare``, and then by ascending ``other``.
@@ -110,32 +53,23 @@ def contending_pairs(
     ``only``, distinct rows of ``item``, limits the result to those items' partners. Counts still
     cover all baskets.
     """
-    preference = ["total", "item"] if prefer_rare else ["item", "total"]
-    oversized = oversized_baskets(entries, tile_size)
-    widest = [row.basket for row in oversized.orderBy(F.desc("size"), "basket").take(MASK_BITS + 1)]
-    marked = entries.select("basket", "item", _bit_of_basket(widest[:MASK_BITS]).alias("bit"))
-
+    wide = _WideBaskets(entries, tile_size)
+    marked = wide.marked
     items = marked.groupBy("item").agg(F.count("*").alias("total"), F.bit_or("bit").alias("mask"))
     if only is None:
         items = items.withColumn("wanted", F.lit(True))
     else:
         items = with_match_flag(items, only, ["item"], "wanted")
         marked = matching(marked, lookup(entries, only, ["item"], "left_semi"), ["basket"])
-    items = items.select("item", F.struct(*preference, "mask", "wanted").alias("member"))
-    members = lookup(marked, items, ["item"])
-
-    narrow = members.where(F.col("bit") == 0)
-    pairs = tile_pairs(narrow, oversized if len(widest) > MASK_BITS else None, tile_size)
-    pairs = pairs.withColumn("in_narrow", F.lit(1))
-    if widest:
-        pairs = pairs.unionByName(_wide_contenders(members.where(F.col("bit") != 0), items, k))
+    preference = ["total", "item"] if prefer_rare else ["item", "total"]
+    items = items.withColumn("member", F.struct(*preference, "mask", "wanted"))
 
-    in_wide = F.bit_count(F.col("low.mask").bitwiseAND(F.col("high.mask")))
+    pairs = wide.pairs(marked, items, lambda some: top_per_key(some, ["mask"], preference, k + 1))
     counted = (
         pairs.where(F.col("low.wanted") | F.col("high.wanted"))
-        .groupBy(*_sides(["item", "total", "wanted"]))
+        .groupBy(*_pair_key("wanted"))
         .agg(
-            (F.sum("in_narrow") + F.max(in_wide)).alias("common"),
+            (F.count_if("in_narrow") + F.max(F.bit_count(_shared_mask()))).alias("common"),
             (F.min("low_position") <= k).alias("low_leads"),
             (F.min("high_position") <= k).alias("high_leads"),
         )
@@ -148,69 +82,125 @@ def contending_pairs(
     )
 
 
-def _place_in_cells(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
-    """Copy each member to the cells ``(row, column)`` that pair its tile with each other tile."""
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)).cast("INT")
-    copies = lookup(members, oversized, ["basket"]).select(
-        "basket",
-        F.struct("member", hash_share(["member"], tiles).alias("tile")).alias("slot"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
-    )
-    return copies.select(
-        "basket",
-        F.least("slot.tile", "other_tile").alias("row"),
-        F.greatest("slot.tile", "other_tile").alias("column"),
-        "slot",
-    )
-
+def weighted_contending_pairs(
+    entries: DataFrame, k: int, resolution: float, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs that can be among an item's ``k`` best by the cosine of a positive ``weight``.
 
-def _bit_of_basket(wide_baskets: Sequence) -> Column:
-    """A different bit for each of the wide baskets, and 0 for any other."""
-    if not wide_baskets:
-        return F.lit(0).cast("BIGINT")
-    bits = F.map_from_arrays(
-        F.lit(list(wide_baskets)), F.lit([1 << index for index in range(len(wide_baskets))])
-    )
-    is_wide = F.col("basket").isin(list(wide_baskets))
-    return F.when(is_wide, F.element_at(bits, F.col("basket"))).otherwise(0).cast("BIGINT")
-
-
-def _wide_contenders(wide_members: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Pair each item of a wide basket with the ``k + 1`` preferred items of each mask in it."""
-    masked = items.withColumn("mask", F.col("member.mask")).where(F.col("mask") != 0)
-    all_bits = F.lit([1 << index for index in range(MASK_BITS)])
-    leaders = (
-        top_per_key(masked, ["mask"], ["member"], k + 1)
-        .select(F.col("member").alias("leader"), F.explode(all_bits).alias("bit"))
-        .where(F.col("leader.mask").bitwiseAND(F.col("bit")) != 0)
+    ``common`` is the dot product here, and the totals are squared lengths. Cosines closer than
+    ``resolution`` may count as tied, with ties going to the smaller ``other``.
+    """
+    wide = _WideBaskets(entries, tile_size)
+    weight = F.col("weight")
+    in_each = [F.sum(F.when(F.col("bit") == bit, weight).otherwise(0.0)) for bit in wide.bits]
+    items = wide.marked.groupBy("item").agg(
+        F.sum(weight * weight).alias("total"),
+        F.bit_or("bit").alias("mask"),
+        F.array(*in_each).cast("ARRAY<DOUBLE>").alias("wide"),
     )
-    shared = F.col("member.mask").bitwiseAND(F.col("leader.mask"))
-    in_first_shared_basket = shared.bitwiseAND(-shared) == F.col("bit")
-    return (
-        salted_join(wide_members.select("bit", "member"), leaders, ["bit"])
-        .where(in_first_shared_basket & (F.col("member.item") != F.col("leader.item")))
-        .select(
-            F.least("member", "leader").alias("low"),
-            F.greatest("member", "leader").alias("high"),
-            *[F.lit(0).alias(name) for name in ("low_position", "high_position", "in_narrow")],
+    items = items.withColumn("member", F.struct("item", "total", "mask", "wide"))
+    pairs = wide.pairs(wide.marked, items, lambda some: _strongest(some, k + 1, resolution))
+
+    products = (F.col("low.wide")[n] * F.col("high.wide")[n] for n in range(len(wide.bits)))
+    in_wide = F.when(_shared_mask() != 0, sum(products, F.lit(0.0))).otherwise(0.0)
+    in_narrow = total_if(F.col("in_narrow"), F.col("low.weight") * F.col("high.weight"))
+    dot = (in_narrow + F.max(in_wide)).alias("common")
+    return _both_directions(pairs.groupBy(*_pair_key()).agg(dot))
+
+
+class _WideBaskets:
+    """The largest baskets that exceed a tile. ``marked`` has each entry's ``bit``, 0 for others."""
+
+    def __init__(self, entries: DataFrame, tile_size: int):
+        oversized = oversized_baskets(entries, tile_size)
+        largest = oversized.orderBy(F.desc("size"), "basket").take(MASK_BITS + 1)
+        baskets = [row.basket for row in largest[:MASK_BITS]]
+        self._still_oversized = oversized if len(largest) > MASK_BITS else None
+        self._tile_size = tile_size
+
+        self.bits = [1 << position for position in range(len(baskets))]
+        bit = F.lit(0)
+        if baskets:
+            own_bit = F.map_from_arrays(F.lit(baskets), F.lit(self.bits))[F.col("basket")]
+            bit = F.when(F.col("basket").isin(baskets), own_bit).otherwise(0)
+        self.marked = entries.withColumn("bit", bit.cast("BIGINT"))
+
+    def pairs(
+        self, marked: DataFrame, items: DataFrame, leaders_of: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """All pairs ``in_narrow`` baskets, and each item of a wide one with the leaders in it.
+
+        ``items`` has each item's ``mask`` and ``member`` struct. Further columns of ``marked``
+        become fields of the members of narrow baskets.
+        """
+        if self.bits:
+            items = materialize(items, "items")
+        members = lookup(marked, items.select("item", "member"), ["item"])
+        own_fields = [name for name in marked.columns if name not in ("basket", "item", "bit")]
+        narrow = members.where(F.col("bit") == 0)
+        narrow = narrow.withColumn("member", F.struct("member.*", *own_fields))
+        pairs = tile_pairs(narrow, self._still_oversized, self._tile_size)
+        pairs = pairs.withColumn("in_narrow", F.lit(True))
+        if not self.bits:
+            return pairs
+
+        every_bit = F.lit(self.bits).cast("ARRAY<BIGINT>")
+        leaders = (
+            leaders_of(items.where(F.col("mask") != 0))
+            .select(F.col("member").alias("leader"), F.explode(every_bit).alias("bit"))
+            .where(F.col("leader.mask").bitwiseAND(F.col("bit")) != 0)
         )
+        in_wide = members.where(F.col("bit") != 0).select("bit", "member")
+        first_shared_bit = _shared_mask().bitwiseAND(-_shared_mask())
+        with_leaders = (
+            salted_join(in_wide, leaders, ["bit"])
+            .withColumn("low", F.least("member", "leader"))
+            .withColumn("high", F.greatest("member", "leader"))
+            .where((F.col("low.item") != F.col("high.item")) & (F.col("bit") == first_shared_bit))
+            .select("low", "high", F.lit(False).alias("in_narrow"))
+            .withColumns({"low_position": F.lit(0), "high_position": F.lit(0)})
+        )
+        return pairs.unionByName(with_leaders, allowMissingColumns=True)
+
+
+def _strongest(items: DataFrame, n: int, resolution: float) -> DataFrame:
+    """Of the items with proportional weights in the wide baskets, the ``n`` most confined to them.
+
+    Runners-up stay too if they are so close that, for some partner, the cosines could tie.
+    """
+    peak, length = F.array_max("wide"), F.sqrt("total")
+    (weakest,) = items.agg(F.min(F.array_min(F.array_remove("wide", 0.0)) / length)).first()
+    graded = items.withColumns(
+        {"direction": F.transform("wide", lambda weight: weight / peak), "strength": peak / length}
     )
+    few_per_tie = top_per_key(graded, ["direction", "strength"], ["item"], n)
+    leading = top_per_key(few_per_tie, ["direction"], [F.desc("strength"), "item"], n)
+    cutoffs = leading.groupBy("direction").agg(F.min("strength").alias("cutoff"))
+    close = F.col("strength") >= F.col("cutoff") - 2 * resolution / weakest
+    return lookup(few_per_tie, cutoffs, ["direction"]).where(close)
+
 
+def _shared_mask() -> Column:
+    return F.col("low.mask").bitwiseAND(F.col("high.mask"))
 
-def _sides(fields: Sequence[str]) -> list[Column]:
+
+def _pair_key(*more: str) -> Sequence[Column]:
+    fields = ("item", "total", *more)
     return [F.col(f"{side}.{f}").alias(f"{side}_{f}") for side in ("low", "high") for f in fields]
 
 
-def _both_directions(counted: DataFrame, upward: Column, downward: Column) -> DataFrame:
+def _both_directions(
+    counted: DataFrame, upward: Column | bool = True, downward: Column | bool = True
+) -> DataFrame:
     """Turn unordered pairs into ordered ones: low to high if ``upward``, back if ``downward``."""
 
-    def direction(source: str, target: str, keep: Column) -> Column:
+    def direction(source: str, target: str, keep: Column | bool) -> Column:
         return F.struct(
             F.col(f"{source}_item").alias("item"),
             F.col(f"{target}_item").alias("other"),
             F.col(f"{source}_total").alias("item_total"),
             F.col(f"{target}_total").alias("other_total"),
-            keep.alias("keep"),
+            F.lit(keep).alias("keep"),
         )
 
     directions = F.array(direction("low", "high", upward), direction("high", "low", downward))

@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import SIMILARITY_DECIMALS, cosine, to_decimals
-from tillhouse.operators.cooccurrence import contending_pairs, shared_pairs
+from tillhouse.operators.cooccurrence import (
+    contending_pairs,
+    shared_pairs,
+    weighted_contending_pairs,
+)
 from tillhouse.operators.grouping import matching, top_per_key
 from tillhouse.operators.purchases import PAIR
 from tillhouse.session import materialize
@@ -60,7 +64,8 @@ def quantity_weighted_neighbors(purchases: DataFrame, k: int = DEFAULT_TOP_N) ->
     """Neighbors by the cosine over each customer's total quantity instead of bought-or-not."""
     weights = purchases.groupBy(*PAIR).agg(F.sum("quantity").cast("DOUBLE").alias("weight"))
     entries = materialize(_entries(weights.where(F.col("weight") > 0)), "weights")
-    return _nearest(shared_pairs(entries, "weight"), k, WEIGHTED_DECIMALS)
+    pairs = weighted_contending_pairs(entries, k, resolution=10.0**-WEIGHTED_DECIMALS)
+    return _nearest(pairs, k, WEIGHTED_DECIMALS)
 
 
 def recent_ownership(purchases: DataFrame, n_items: int) -> DataFrame:

@@ -33,6 +33,12 @@ def stored_ownership(invoice: DataFrame, details: DataFrame) -> DataFrame:
     return purchases(invoice, details).select(*PAIR).distinct()
 
 
+def buyers(invoice: DataFrame, details: DataFrame) -> DataFrame:
+    """The ``customer_id`` of everyone who owns something. An invoice without lines does not count."""
+    filled = invoice.join(details.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    return filled.select("customer_id").distinct()
+
+
 def line_purchases(lines: DataFrame) -> DataFrame:
     """The customer and item of each raw line that has both and is not corrupt."""
     return lines.where(~is_corrupt()).select(*PAIR).dropna()

@@ -22,10 +22,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return filled.dropDuplicates(["request_id"])
 
 
-def unknown_customers(requests: DataFrame, ownership: DataFrame, customer: DataFrame) -> DataFrame:
-    """The requested customers who own nothing; requests without a customer make one row."""
+def unknown_customers(requests: DataFrame, buyers: DataFrame, customer: DataFrame) -> DataFrame:
+    """The requested customers who are not ``buyers``; requests without a customer make one row."""
     asked = distinct_requests(requests).groupBy("customer_id").agg(F.count("*").alias("n_requests"))
-    unknown = asked.join(ownership.select("customer_id").distinct(), "customer_id", "left_anti")
+    unknown = asked.join(buyers, "customer_id", "left_anti")
     return with_match_flag(unknown, customer, ["customer_id"], "is_stored")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import cosine
-from tillhouse.operators.cooccurrence import TILE_SIZE, oversized_baskets, tile_pairs
 from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position
+from tillhouse.operators.tiles import oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
 Measure = Callable[[Column, Column, Column], Column]
@@ -52,7 +52,7 @@ def similar_sets(sets: DataFrame, measure: Measure, threshold: float) -> DataFra
         close = close.join(members, side).withColumn(side, F.col("member")).drop("member")
 
     twins = classes.select(F.col("first_id").alias("basket"), F.col("id").alias("member"))
-    equal = tile_pairs(twins, oversized_baskets(twins, TILE_SIZE), TILE_SIZE)
+    equal = tile_pairs(twins, oversized_baskets(twins))
     return close.select(*_in_order(), "similarity").union(equal.select("low", "high", F.lit(1.0)))
 
 

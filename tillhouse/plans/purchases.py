@@ -77,8 +77,8 @@ FROM ({PURCHASED_ITEMS_SQL}) LEFT JOIN db_product USING (stock_code)"""
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who asked for recommendations but have bought nothing."""
     data = DataFolder(spark, data_dir)
-    bought = purchases.purchases(data.stored(INVOICE), data.stored(DETAILS))
-    return requests.unknown_customers(data.rec_requests(), bought, data.stored(CUSTOMER))
+    buyers = purchases.buyers(data.stored(INVOICE), data.stored(DETAILS))
+    return requests.unknown_customers(data.rec_requests(), buyers, data.stored(CUSTOMER))
 
 
 UNKNOWN_CUSTOMERS_SQL = f"""

@@ -8,7 +8,7 @@ from tillhouse.jobs.etl import load_lines
 from tillhouse.operators import recommend
 from tillhouse.operators.grouping import matching
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, pad_neighbors
-from tillhouse.operators.purchases import PAIR, purchases, with_descriptions
+from tillhouse.operators.purchases import PAIR, buyers, with_descriptions
 from tillhouse.plans.sql_parts import (
     BOUGHT_LATER,
     EVERY_OWNER,
@@ -102,9 +102,9 @@ def recommend_for_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases and five offers of the first requesting customer who has bought anything."""
     data = DataFolder(spark, data_dir)
     tables = data.stored_tables()
-    bought = purchases(tables[INVOICE], tables[DETAILS])
-    servable = matching(data.rec_requests(), bought, ["customer_id"])
-    (customer_id,) = servable.agg(F.min_by("customer_id", "request_id")).first()
+    asked = data.rec_requests().groupBy("customer_id").agg(F.min("request_id").alias("first"))
+    servable = asked.join(buyers(tables[INVOICE], tables[DETAILS]), "customer_id", "left_semi")
+    (customer_id,) = servable.agg(F.min_by("customer_id", "first")).first()
     if customer_id is None:
         return spark.createDataFrame(
             [],
