@@ -39,7 +39,7 @@ def backfill(store: Store, lines: DataFrame, before: datetime.date | None = None
     half-written month still lacks.
     """
     store.setup()
-    store.warehouse.declare(LOAD_RECORD, _RECORD_SCHEMA, {})
+    store.warehouse.declare(LOAD_RECORD, _RECORD_SCHEMA)
     finished = store.warehouse.loads(LOAD_RECORD)
     pending = [
         month

@@ -36,8 +36,12 @@ def revenue_by_country_month(tables: Tables) -> DataFrame:
         .when(F.grouping("invoice_month") == 1, "country")
         .otherwise("month")
     )
+    # One row of zeros, in no country, gives a store without sales its grand total.
+    zeros = dict.fromkeys(["revenue", "units", "n_invoices"], F.lit(0))
+    no_sale = per_customer.sparkSession.range(1).withColumns(zeros).drop("id")
     report = (
         per_customer.join(tables[CUSTOMER], "customer_id")
+        .unionByName(no_sale, allowMissingColumns=True)
         .rollup("country", "invoice_month")
         .agg(
             *sums,
@@ -45,6 +49,7 @@ def revenue_by_country_month(tables: Tables) -> DataFrame:
             F.count_distinct("customer_id").alias("n_customers"),
             level.alias("level"),
         )
+        .where(F.col("country").isNotNull() | (F.col("level") == "all"))
     )
     return report.select("level", *report.columns[:-1])
 

@@ -14,8 +14,9 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVENUE_BY_COUNTRY_MONTH_SQL = """
 SELECT ['month', 'country', NULL, 'all'][grouping(country, invoice_month) + 1] AS level,
-    country, invoice_month, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS revenue,
-    CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT invoice_no) AS n_invoices,
+    country, invoice_month,
+    coalesce(sum(quantity * CAST(unit_price AS DECIMAL(28,2))), 0) AS revenue,
+    CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(DISTINCT invoice_no) AS n_invoices,
     count(DISTINCT customer_id) AS n_customers
 FROM db_invoice_details
 JOIN (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month FROM db_invoice)

@@ -38,6 +38,7 @@ FIELDS = {
     "country": Field("Country", "STRING", "STRING", 50),
 }
 DATA_COLUMNS = tuple(FIELDS)
+RAW_DATA_SCHEMA = ", ".join(f"{name} {field.raw_type}" for name, field in FIELDS.items())
 TEXT_COLUMNS = tuple(name for name, field in FIELDS.items() if field.is_text)
 KEY_COLUMNS = ("customer_id", "invoice_no", "stock_code")
 VALUE_COLUMNS = ("country", "invoice_date", "unit_price", "description", "quantity")

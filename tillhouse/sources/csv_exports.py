@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_decimal_number, parse_whole_number
 from tillhouse.operators.grouping import block_offsets, lookup
-from tillhouse.schema import DATA_COLUMNS, FIELDS
+from tillhouse.schema import DATA_COLUMNS, FIELDS, RAW_DATA_SCHEMA
 from tillhouse.session import materialize
 
 # The spellings of a missing value in an export, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
+RECORDS_SCHEMA = (
+    f"file_name STRING, record_no BIGINT, {RAW_DATA_SCHEMA},"
+    " status STRING, unreadable ARRAY<STRING>, line_text STRING"
+)
 LINES_PER_FILE = 1_000_000
 
 _TEXT_SCHEMA = "value STRING"

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import FIELDS, ORDER, TABLES, Table, Tables
+from tillhouse.schema import FIELDS, ORDER, RAW_DATA_SCHEMA, TABLES, Table, Tables
 from tillhouse.session import tune
 
-RAW_LINES_SCHEMA = f"{ORDER} BIGINT, export_day DATE, " + ", ".join(
-    f"{name} {field.raw_type}" for name, field in FIELDS.items()
-)
+RAW_LINES_SCHEMA = f"{ORDER} BIGINT, export_day DATE, {RAW_DATA_SCHEMA}"
 _REQUEST = "request_id BIGINT, requested_at TIMESTAMP_NTZ, customer_id BIGINT"
 REC_REQUESTS_SCHEMA = f"{_REQUEST}, top_n INT"
 DELETE_REQUESTS_SCHEMA = f"{_REQUEST}, invoice_no STRING, stock_code STRING"

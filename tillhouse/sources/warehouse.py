@@ -76,12 +76,12 @@ class Warehouse:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return {row.partition.removeprefix(f"{LOAD_ID}=") for row in partitions}
 
-    def declare(self, table: str, columns: str, properties: Mapping[str, str]) -> None:
+    def declare(self, table: str, columns: str, properties: dict[str, str] | None = None) -> None:
         """Create a table that grows by loads, unless it exists."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}, {LOAD_ID} STRING)"
             f" USING PARQUET PARTITIONED BY ({LOAD_ID})"
-            f" LOCATION {_literal(f'{self.location}/{table}')} {_properties(properties)}"
+            f" LOCATION {_literal(f'{self.location}/{table}')} {_properties(properties or {})}"
         )
 
     def properties(self, table: str) -> dict[str, str]:
@@ -102,7 +102,7 @@ class Warehouse:
         folders = in_parallel(self.spark, lambda table: self._write(table, batch[table]), pending)
         for table, folder in folders.items():
             if not self.has(table):
-                self.declare(table, batch[table].schema.toNullable().toDDL(), {})
+                self.declare(table, batch[table].schema.toNullable().toDDL())
             self._alter(table, f"ADD {partition} LOCATION {_literal(folder)}")
 
     def update(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:

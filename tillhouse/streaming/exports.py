@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.csv_exports import Exports, watch_exports
+from tillhouse.sources.csv_exports import RECORDS_SCHEMA, Exports, watch_exports
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Run, start
 
@@ -12,6 +12,12 @@ ARRIVED_FILES = "arrived_files"
 ARRIVED_LINES = "arrived_lines"
 MALFORMED_LINES = "malformed_lines"
 
+_SCHEMAS = {
+    ARRIVED_LINES: RECORDS_SCHEMA,
+    MALFORMED_LINES: "file_name STRING, record_no BIGINT, line_text STRING",
+    ARRIVED_FILES: "file_name STRING",
+}
+
 
 def ingest_exports(folder: str, warehouse: Warehouse, run: Run, **options) -> StreamingQuery:
     """Append each arriving file's typed lines to ``arrived_lines``, exactly once.
@@ -19,6 +25,8 @@ def ingest_exports(folder: str, warehouse: Warehouse, run: Run, **options) -> St
     Malformed lines go to ``malformed_lines`` with their text, and the file's name to
     ``arrived_files``. Files must appear whole. ``options`` go to Spark's file source.
     """
+    for table, schema in _SCHEMAS.items():
+        warehouse.declare(table, schema)
 
     def append(text: DataFrame, load_id: str) -> None:
         exports = Exports(text, warehouse.spark)
@@ -35,12 +43,11 @@ def ingest_exports(folder: str, warehouse: Warehouse, run: Run, **options) -> St
 
 def file_summary(warehouse: Warehouse) -> DataFrame:
     """Per ingested file: its records, the malformed and anonymous ones, invoices and net units."""
-    typed = warehouse.read(ARRIVED_LINES).groupBy("file_name")
-    typed = typed.agg(
+    is_anonymous = F.col("customer_id").isNull() & ~F.array_contains("unreadable", "customer_id")
+    by_file = warehouse.read(ARRIVED_LINES).groupBy("file_name")
+    typed = by_file.agg(
         F.count("*").alias("n_typed"),
-        F.count_if(
-            F.col("customer_id").isNull() & ~F.array_contains("unreadable", "customer_id")
-        ).alias("n_anonymous"),
+        F.count_if(is_anonymous).alias("n_anonymous"),
         F.count_distinct("invoice_no").alias("n_invoices"),
         F.sum(F.col("quantity").cast("DECIMAL(20,0)")).alias("net_units"),
     )
