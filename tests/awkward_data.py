@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 
 from tillhouse.schema import FIELDS, TABLES
 
-CODES = [f"P{n:02d}" for n in range(40)] + ["p01", "P01 ", "007", "7", "", "é", "é", "🎁", "ｚ"]
+CODES = [f"P{n:02d}" for n in range(40)] + ["p01", "P01 ", "007", "7", ""]
+CODES += ["é", "e\u0301", "🎁", "ｚ"]
 CUSTOMERS = [-3, 0, 2**40, *range(1, 60)]
 COUNTRIES = ["Aland"] * 5 + ["ALAND", "Borea", "", "🎁" * 50]
 TEXTS = ["Mug", "", " ", "NA", "null", '12" a,b|c', "back\\", '\\"', "two\nlines", "a\r\nb", "#茶 "]
@@ -126,7 +127,7 @@ def _store(dice: random.Random) -> dict[str, list[dict]]:
     baskets = [dice.sample(CODES[:-1], dice.randrange(6)) for _ in range(130)]
     baskets += [CODES[:6] + dice.sample(CODES[6:9], dice.randrange(2)) for _ in range(16)]
     baskets += [["alone"], ["twin1", "twin2"], [], CODES[-3:]] + [CODES[2:5]] * 8
-    start = dt.datetime(2022, 3, 13, 2, 30, 0, 123456)
+    start, quantities = dt.datetime(2022, 3, 13, 2, 30, 0, 123456), [0, 2, 5, 2**31 - 1]
     return {
         "customer": [{"customer_id": c, "country": dice.choice(COUNTRIES)} for c in CUSTOMERS[:-3]],
         "invoice": [
@@ -142,7 +143,7 @@ def _store(dice: random.Random) -> dict[str, list[dict]]:
             for n, code in enumerate([*CODES[1:], "unsold"])
         ],
         "invoice_details": [
-            {"invoice_no": f"S{n}", "stock_code": code, "quantity": dice.choice([0, 2, 5, 2**31 - 1])}
+            {"invoice_no": f"S{n}", "stock_code": code, "quantity": dice.choice(quantities)}
             for n, basket in enumerate(baskets)
             for code in basket
         ],
@@ -154,7 +155,8 @@ def _staged(dice: random.Random) -> dict[str, list[dict]]:
     for table in TABLES:
         staged[table.name] = []
         for row_id in range(90):
-            line = _line(dice, 0.12) | {"invoice_date": dice.choice([dt.datetime(2023, 1, 2), None])}
+            line = _line(dice, 0.12)
+            line["invoice_date"] = dice.choice([dt.datetime(2023, 1, 2), None])
             load = {"row_id": row_id, "load_day": dt.date(2023, 1, dice.choice([1, 2]))}
             staged[table.name].append(load | {column: line[column] for column in table.columns})
     return staged

@@ -8,13 +8,14 @@ from tillhouse.session import build_session
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
+# Many short jobs run fastest with the quick compiler and the simple collector.
+JAVA_OPTIONS = "-Xmx6g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # Many short jobs run fastest with the quick compiler and the simple collector.
-    java_options = "-Xmx6g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    os.environ.setdefault("_JAVA_OPTIONS", java_options)
+    os.environ.setdefault("_JAVA_OPTIONS", JAVA_OPTIONS)
     return build_session(
         {
             "spark.master": "local[*]",

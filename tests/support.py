@@ -1,17 +1,19 @@
 """Helpers for building small inputs and for comparing results with SQL."""
 
 import datetime
+import io
 import itertools
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.plans.sql_parts import STORED_OWNERSHIP
@@ -131,6 +133,27 @@ def contents(store: Store) -> dict[str, list[tuple]]:
     return {table.name: rows(frame) for table, frame in store.tables().items()}
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def only_scalable_plans() -> Iterator[list[DataFrame]]:
+    """Refuse cross joins and row-wise Python in frames that the body writes or lists."""
+    frames, write = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
+        frames.append(frame)
+        write(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", recording):
+        yield frames
+    for plan in map(physical_plan, frames):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 

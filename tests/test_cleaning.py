@@ -29,7 +29,8 @@ def test_lines_with_equal_nulls_are_copies(spark):
 
 
 def test_every_fault_of_a_line_is_named(spark):
-    bad = {"invoice_no": "12345678", "quantity": -(2**63), "invoice_date": "soon", "unit_price": None}
+    bad = {"invoice_no": "12345678", "quantity": -(2**63), "invoice_date": "soon"}
+    bad["unit_price"] = None
     judged = cleaning.with_line_faults(raw_lines(spark, bad, {"country": None}))
     assert rows(judged.select("src_order", F.inline("faults"))) == [
         (1, "invoice_date", "unreadable"),

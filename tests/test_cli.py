@@ -1,27 +1,70 @@
+import uuid
+
+import pytest
+
+from tests.support import frame_of, raw_lines, rows
 from tests.test_csv import EXPORT, write
 from tillhouse.cli import main
+from tillhouse.plans.database import embedded_url
+from tillhouse.sources.data_folder import DELETE_REQUESTS_SCHEMA
+from tillhouse.sources.database import URL_SETTING, Database
+from tillhouse.streaming.folders import STREAM_JOBS
+
+
+class Shop:
+    """Runs commands against a store of its own."""
 
+    def __init__(self, spark, location):
+        self.spark, self.name, self.location = spark, f"shop_{uuid.uuid4().hex}", location
 
-def test_from_an_export_to_recommendations(spark, tmp_path, capsys):
-    def run(*words):
-        return main(["--store", "cli_shop", "--location", str(tmp_path / "shop"), *map(str, words)])
+    def run(self, *words) -> int:
+        return main(["--store", self.name, "--location", *map(str, (self.location, *words))])
 
+    def rows(self, table, *columns):
+        return rows(self.spark.table(f"{self.name}.{table}"), *columns)
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
     write(tmp_path / "day.csv", *EXPORT)
-    assert run("setup") == 0
-    assert run("load", tmp_path / "day.csv") == 0
-    assert run("load", "--strict", tmp_path / "day.csv") == 1
-    capsys.readouterr()
+    return Shop(spark, tmp_path / "shop")
+
 
-    assert run("recommend", "--customer-id", 2, "--top-n", 2) == 0
+def test_from_an_export_to_recommendations(shop, tmp_path, capsys):
+    assert shop.run("load", tmp_path / "day.csv") == 0
+    assert shop.run("load", "--mode", "strict", tmp_path / "day.csv") == 1
+    assert shop.run("recommend", "--customer-id", 2, "--top-n", 2) == 0
     first_row = capsys.readouterr().out.splitlines()[3]
     assert "recommended" in first_row and "Plate" in first_row
-    assert run("recommend", "--customer-id", 99) == 1
+    assert shop.run("recommend", "--customer-id", 99) == 1
+
+
+def test_a_deletion_reaches_the_saved_model(spark, shop, tmp_path):
+    erasure = frame_of(spark, DELETE_REQUESTS_SCHEMA, [(1, None, 1, None, None)])
+    erasure.write.parquet(str(tmp_path / "erasure"))
+    assert shop.run("load", "--mode", "merge", tmp_path / "day.csv") == 0
+    assert shop.run("build-model") == 0
+    assert shop.run("delete", tmp_path / "erasure") == 0
+    assert shop.rows("item_neighbors", "stock_code", "neighbor_code") == [("A", "C"), ("C", "A")]
+
+
+def test_an_export_loads_into_a_database(spark, shop, tmp_path, settings):
+    url = embedded_url(spark)
+    settings({URL_SETTING: url})
+    assert shop.run("load-database", tmp_path / "day.csv") == 0
+    assert Database(spark, url).interactions().count() == 5
+
+
+def test_every_stream_starts_and_catches_up(spark, shop, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert shop.run("setup") == shop.run("build-model") == 0
+    for job in STREAM_JOBS:
+        assert shop.run("stream", job, inbox, "--checkpoint", tmp_path / job) == 0
 
-    assert run("build-model") == 0
-    erasure = "SELECT 1L AS customer_id, string(NULL) AS invoice_no, string(NULL) AS stock_code"
-    spark.sql(erasure).write.parquet(str(tmp_path / "erasure"))
-    assert run("delete", tmp_path / "erasure") == 0
-    assert {row.stock_code for row in spark.table("cli_shop.item_neighbors").collect()} == {"A", "C"}
+    raw_lines(spark, {}, {}).write.mode("append").parquet(str(inbox))
+    assert shop.run("stream", "clean-lines", inbox, "--checkpoint", tmp_path / "clean-lines") == 0
+    assert shop.rows("clean_lines", "description") == [("Mug",)]
 
 
 def test_a_query_writes_its_whole_result(spark, sample_dir, tmp_path):

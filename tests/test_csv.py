@@ -3,9 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import contents, rows
+from tests.support import contents, raw_lines, rows
 from tillhouse.jobs import csv_loads, etl
 from tillhouse.jobs.loading import LoadRefused
+from tillhouse.sources.store import Store
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -73,7 +74,7 @@ def test_fields_quotes_and_null_markers(warehouse, inbox):
         "1,x,y,z,surplus",
         '1,x,"open,z',
         '1,x,"a"b,z',
-        header='﻿CustomerID,Till,"Description",StockCode',
+        header='\ufeffCustomerID,Till,"Description",StockCode',
         end="\r\n",
     )
     records = csv_loads.ingest_exports(warehouse, inbox)
@@ -117,6 +118,23 @@ def test_a_strict_load_stops_at_one_bad_line(store, inbox):
     assert [(r.rows_before, r.rows_after) for r in reports] == [(0, 2), (0, 3), (0, 4), (0, 5)]
 
 
+def test_a_missing_column_warns_or_stops_a_strict_load(store, inbox, caplog):
+    write(inbox / "day.csv", SALE, header=HEADER.replace("Country", "Region"))
+    with pytest.raises(ValueError, match="day.csv: the header lacks a column"):
+        csv_loads.load_exports_strictly(store, inbox)
+    csv_loads.merge_exports(store, inbox)
+    assert "day.csv" in caplog.text and contents(store)["customer"] == [(1, "")]
+
+
+def test_an_exported_store_with_line_breaks_loads_again(spark, store, tmp_path):
+    awkward = {"description": ' "two",\n\nlines\\,', "country": ""}
+    etl.merge_lines(store, raw_lines(spark, awkward, {"stock_code": "07"}))
+    csv_loads.export_store(store.tables(), tmp_path / "flat")
+    restored = Store.scratch(spark)
+    csv_loads.load_exports_strictly(restored, tmp_path / "flat", multi_line=True)
+    assert contents(restored) == contents(store)
+
+
 def test_nothing_is_written_for_a_refused_file(spark, inbox, tmp_path):
     write(inbox / "good.csv", SALE, SALE.replace("2.50", "ask"))
     write(inbox / "bad.csv", SALE.replace("100001", "12345678"), '"')

@@ -8,7 +8,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, baskets_of, connect, frame_of, ownership, rows
+from tests.support import (
+    assert_same_rows,
+    baskets_of,
+    connect,
+    frame_of,
+    only_scalable_plans,
+    ownership,
+    rows,
+)
 from tillhouse.jobs import training
 from tillhouse.learning import factors, reranker, segments
 from tillhouse.plans import learning
@@ -59,7 +67,7 @@ def test_skipping_blocks_changes_no_offer(spark):
     )
     expected = []
     for customer, scores in enumerate(tastes @ goods.T):
-        unowned = sorted((-s, code) for code, s in zip(codes, scores) if code not in baskets[customer])
+        unowned = sorted((-s, c) for c, s in zip(codes, scores) if c not in baskets[customer])
         expected += [(customer, n, code, -s) for n, (s, code) in enumerate(unowned[:3], 1)]
     found = factors.recommend(model, ownership(spark, baskets), 3, block_size=7)
     assert_same_rows(found.collect(), expected)
@@ -179,5 +187,6 @@ def test_products_whose_sales_are_hidden_find_their_true_neighbors(spark, wareho
     ],
 )
 def test_awkward_rows_give_complete_results(spark, awkward_dir, query):
-    found = query(spark, awkward_dir).toPandas()
+    with only_scalable_plans():
+        found = query(spark, awkward_dir).toPandas()
     assert len(found) and not found.isna().any(axis=None)

@@ -40,7 +40,7 @@ def test_changes_rewrite_only_the_loads_they_touch(spark, warehouse):
     untouched = warehouse.read_load("notes", "1").inputFiles()
     warehouse.update("notes", notes(spark, (2, None), (9, "absent")), ["id"])
     warehouse.delete("notes", notes(spark, (3, ""), (-3, "")).select("id"))
-    assert sorted(rows(warehouse.read("notes"))) == [(-2, "old"), (-1, "old"), (1, "old"), (2, None)]
+    assert dict(rows(warehouse.read("notes"))) == {-2: "old", -1: "old", 1: "old", 2: None}
     assert warehouse.read_load("notes", "1").inputFiles() == untouched
 
     warehouse.append({"notes": notes(spark, (3, "old"))}, "3")

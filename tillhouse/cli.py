@@ -6,21 +6,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import csv_loads, etl, serving
+from tillhouse.jobs import csv_loads, etl, serving, training
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.deletion import delete_requested
-from tillhouse.jobs.loading import LoadRefused
+from tillhouse.jobs.loading import LoadRefused, apply_staged_loads, upsert_staged
 from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.neighbors import DEFAULT_TOP_N
-from tillhouse.operators.purchases import stored_ownership
+from tillhouse.operators.normalise import stack
+from tillhouse.operators.purchases import line_ownership, stored_ownership
 from tillhouse.plans import all_queries
 from tillhouse.schema import DETAILS, INVOICE
 from tillhouse.session import build_session
+from tillhouse.sources.data_folder import DataFolder
+from tillhouse.sources.database import URL_SETTING, Database
 from tillhouse.sources.store import Store, count_rows
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.folders import STREAM_JOBS, run_on_folder
+from tillhouse.streaming.sinks import Run
 
 Arguments = argparse.Namespace
 
+_CSV_LOADS = {
+    "append": csv_loads.load_exports,
+    "strict": csv_loads.load_exports_strictly,
+    "merge": csv_loads.merge_exports,
+}
+_TRAININGS = {
+    "factors": training.train_factors,
+    "item-vectors": training.train_item_vectors,
+    "segments": training.train_segments,
+    "cold-items": training.train_cold_items,
+}
+
 log = logging.getLogger("tillhouse")
 
 
@@ -31,9 +48,14 @@ def setup(store: Store, args: Arguments) -> DataFrame:
 
 
 def load(store: Store, args: Arguments) -> None:
-    """Profile, clean, check and append a CSV export or a folder of them."""
-    job = csv_loads.load_exports_strictly if args.strict else csv_loads.load_exports
-    job(store, args.path, args.load_id)
+    """Clean a CSV export, or a folder of them, and add it to the store."""
+    _CSV_LOADS[args.mode](store, args.path, args.load_id, args.multi_line)
+
+
+def load_database(store: Store, args: Arguments) -> None:
+    """Clean CSV exports and add them to a relational database in one transaction."""
+    database = Database(store.spark, store.spark.conf.get(URL_SETTING))
+    csv_loads.load_exports_to_database(database, store.warehouse, args.path, args.multi_line)
 
 
 def merge(store: Store, args: Arguments) -> DataFrame:
@@ -47,6 +69,19 @@ def load_history(store: Store, args: Arguments) -> DataFrame:
     return backfill(store, store.spark.read.parquet(args.path)).orderBy("batch_month", "table_name")
 
 
+def load_staged(store: Store, args: Arguments) -> DataFrame:
+    """Apply the staged loads of a data folder, each all or nothing."""
+    store.setup()
+    return apply_staged_loads(store, DataFolder(store.spark, args.path).staged_tables())
+
+
+def upsert(store: Store, args: Arguments) -> DataFrame:
+    """Merge the staged rows of a data folder into the store; the latest valid row wins."""
+    store.setup()
+    changes = upsert_staged(store, DataFolder(store.spark, args.path).staged_tables(), args.load_id)
+    return stack(changes, ["action"]).groupBy("table_name", "action").count()
+
+
 def delete(store: Store, args: Arguments) -> None:
     """Apply a Parquet table of deletion requests to the store and to the saved model."""
     requests = store.spark.read.parquet(args.path)
@@ -67,6 +102,22 @@ def build_model(store: Store, args: Arguments) -> None:
     NeighborModel(store.warehouse).build(ownership, args.top_n)
 
 
+def refresh_model(store: Store, args: Arguments) -> None:
+    """Add the purchases in a Parquet table of raw lines to the saved neighbors."""
+    purchases = line_ownership(store.spark.read.parquet(args.path))
+    NeighborModel(store.warehouse).add_purchases(purchases)
+
+
+def train(store: Store, args: Arguments) -> None:
+    """Train a model on the store, and save it with its results."""
+    _TRAININGS[args.model](store.warehouse, store.tables())
+
+
+def train_reranker(store: Store, args: Arguments) -> None:
+    """Learn purchase probabilities from a Parquet table of later raw lines."""
+    training.train_reranker(store.warehouse, store.tables(), store.spark.read.parquet(args.path))
+
+
 def recommend(store: Store, args: Arguments) -> DataFrame:
     """Show one customer's recommended products and their purchases."""
     shown = serving.recommend_for_customer(store.tables(), args.customer_id, args.top_n)
@@ -83,24 +134,45 @@ def answer(store: Store, args: Arguments) -> None:
     serving.answer_requests(store.warehouse, store.tables(), store.spark.read.parquet(args.path))
 
 
+def stream(store: Store, args: Arguments) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    run_on_folder(args.job, store, args.path, Run(args.checkpoint, args.interval))
+
+
 _OPTIONS = {
     "path": {},
+    "model": {"choices": _TRAININGS},
+    "job": {"choices": STREAM_JOBS},
     "--load-id": {"help": "repeat the id of an interrupted run to complete it"},
-    "--strict": {"action": "store_true", "help": "refuse the load instead of quarantining lines"},
+    "--mode": {
+        "choices": _CSV_LOADS,
+        "default": "append",
+        "help": "append quarantines bad lines, strict refuses them, merge also skips stored keys",
+    },
+    "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--checkpoint": {"required": True, "help": "the folder in which the job keeps its progress"},
+    "--interval": {"help": 'such as "10 minutes"; without it the job stops once it has caught up'},
     "--customer-id": {"type": int, "required": True},
     "--top-n": {"type": int, "default": DEFAULT_TOP_N},
 }
 _STORE_COMMANDS: dict[Callable, list[str]] = {
     setup: [],
-    load: ["path", "--strict", "--load-id"],
+    load: ["path", "--mode", "--multi-line", "--load-id"],
+    load_database: ["path", "--multi-line"],
     merge: ["path", "--load-id"],
     load_history: ["path"],
+    load_staged: ["path"],
+    upsert: ["path", "--load-id"],
     delete: ["path", "--load-id"],
     export: ["path"],
     build_model: ["--top-n"],
+    refresh_model: ["path"],
+    train: ["model"],
+    train_reranker: ["path"],
     recommend: ["--customer-id", "--top-n"],
     recommend_all: ["--top-n"],
     answer: ["path"],
+    stream: ["job", "path", "--checkpoint", "--interval"],
 }
 
 

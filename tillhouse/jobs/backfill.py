@@ -52,7 +52,7 @@ def backfill(store: Store, lines: DataFrame, before: datetime.date | None = None
 
 
 def _load_months(store: Store, lines: DataFrame, months: list[datetime.date]) -> None:
-    """A new key belongs to the first month that offers it, so lines and store are read only once."""
+    """A new key belongs to the first month that offers it, so the store is searched only once."""
     dated = lines.where(F.col("export_day") >= months[0]).select(
         F.trunc("export_day", "month").alias(MONTH), ORDER, *DATA_COLUMNS
     )

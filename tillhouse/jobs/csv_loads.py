@@ -1,10 +1,12 @@
 """Loads that start from a folder of CSV exports, and the way back from the store to CSV."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_timestamp
-from tillhouse.jobs.etl import load_lines, load_lines_strictly
+from tillhouse.jobs.etl import load_database, load_lines, load_lines_strictly, merge_lines
 from tillhouse.jobs.loading import TableReport
 from tillhouse.operators.cleaning import conform, drop_corrupt, drop_signs, fill_text, with_faults
 from tillhouse.operators.grouping import union_all
@@ -12,6 +14,7 @@ from tillhouse.operators.normalise import flatten, split
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
 from tillhouse.session import in_parallel, materialize, materialize_all
 from tillhouse.sources.csv_exports import Exports, scan_exports, write_flat_lines
+from tillhouse.sources.database import Database
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse, new_load_id
 
@@ -19,6 +22,8 @@ EXPORT_RECORDS = "export_records"
 UNREADABLE_RECORDS = "unreadable_records"
 QUARANTINED_RECORDS = "quarantined_records"
 
+log = logging.getLogger(__name__)
+
 
 def ingest_exports(warehouse: Warehouse, folder: str, load_id: str | None = None) -> DataFrame:
     """Append the typed records of a folder's files to ``export_records`` and return them."""
@@ -28,26 +33,47 @@ def ingest_exports(warehouse: Warehouse, folder: str, load_id: str | None = None
     return warehouse.read_load(EXPORT_RECORDS, load_id)
 
 
-def load_exports(store: Store, folder: str, load_id: str | None = None) -> list[TableReport]:
+def load_exports(
+    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
+) -> list[TableReport]:
     """Run ``load_lines`` on all files of a folder as one load, in the order of their names.
 
     Records that are malformed or hold an unreadable number go to ``unreadable_records`` with
     their text, and lines that cannot be stored to ``quarantined_records`` with their faults.
     """
     load_id = load_id or new_load_id()
-    records = materialize(Exports(scan_exports(store.spark, folder)).records(), "records")
-    store.warehouse.append({UNREADABLE_RECORDS: records.where(F.col("status") != "ok")}, load_id)
-    return load_lines(store, _as_lines(records), load_id, quarantine=QUARANTINED_RECORDS)
+    lines = _readable_lines(store.warehouse, folder, load_id, multi_line)
+    return load_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
+
+
+def merge_exports(
+    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
+) -> Tables:
+    """``load_exports`` for exports that overlap with the store: runs ``merge_lines`` instead."""
+    load_id = load_id or new_load_id()
+    lines = _readable_lines(store.warehouse, folder, load_id, multi_line)
+    return merge_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
+
+
+def load_exports_to_database(
+    database: Database, warehouse: Warehouse, folder: str, multi_line: bool = False
+) -> dict[str, int]:
+    """``load_exports`` for a relational database: runs ``load_database`` instead."""
+    lines = _readable_lines(warehouse, folder, new_load_id(), multi_line)
+    return load_database(database, warehouse, lines, quarantine=QUARANTINED_RECORDS)
 
 
 def load_exports_strictly(
-    store: Store, folder: str, load_id: str | None = None
+    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
 ) -> list[TableReport]:
     """Run ``load_lines_strictly`` on all files of a folder as one load.
 
-    A malformed line or an unreadable date on any line raises ``ValueError`` before that.
+    A missing column, a malformed line or an unreadable date raises ``ValueError`` before that.
     """
-    records = materialize(Exports(scan_exports(store.spark, folder)).records(), "records")
+    exports = Exports(scan_exports(store.spark, folder, multi_line))
+    if example := exports.incomplete_files().first():
+        raise ValueError(f"{example.file_name}: the header lacks a column")
+    records = materialize(exports.records(), "records")
     if example := _unreadable_lines(records).first():
         raise ValueError(f"{example.file_name}, record {example.record_no}: {example.reason}")
     return load_lines_strictly(store, _as_lines(records), load_id)
@@ -89,6 +115,15 @@ def export_store(tables: Tables, folder: str) -> None:
     write_flat_lines(flatten(tables), folder)
 
 
+def _readable_lines(warehouse: Warehouse, folder: str, load_id: str, multi_line: bool) -> DataFrame:
+    exports = Exports(scan_exports(warehouse.spark, folder, multi_line))
+    if example := exports.incomplete_files().first():
+        log.warning("some headers lack a column, such as that of %s", example.file_name)
+    records = materialize(exports.records(), "records")
+    warehouse.append({UNREADABLE_RECORDS: records.where(F.col("status") != "ok")}, load_id)
+    return _as_lines(records)
+
+
 def _well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != "malformed")
 

@@ -57,7 +57,7 @@ def neighbors_of_unsold(profiles: DataFrame, matcher: PipelineModel | None, k: i
 
 
 def _look_alikes(wanted: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Sold products that share rare terms with the ``wanted`` ones, with the pairs' ``FEATURES``."""
+    """Sold products that share rare terms with the ``wanted`` ones, and the ``FEATURES``."""
 
     def as_sets(rows: DataFrame) -> DataFrame:
         return rows.select("stock_code", F.explode(F.map_keys("terms"))).toDF("id", "element")

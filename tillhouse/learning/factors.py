@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import hash_share, lookup, with_position
+from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position
 from tillhouse.operators.recommend import best_offers
 from tillhouse.operators.sets import equal_sets
 from tillhouse.session import in_parallel, materialize, shuffle_width
@@ -106,7 +106,7 @@ def _shard_ids(ownership: DataFrame, key: str, rows_per_shard: int) -> DataFrame
 
 
 def _without_surplus_twins(items: DataFrame, ownership: DataFrame, top_n: int) -> DataFrame:
-    """Of items with the same owners and factors, only the ``top_n`` first codes are ever offered."""
+    """Of items with the same owners and factors, only the ``top_n`` first codes can be offered."""
     classes = equal_sets(ownership.select("stock_code", "customer_id").toDF("id", "element"))
     twins = items.join(classes.withColumnRenamed("id", "stock_code"), "stock_code")
     kept = top_per_key(twins, ["first_id", "factors"], ["stock_code"], top_n)

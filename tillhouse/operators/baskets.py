@@ -13,7 +13,7 @@ def count_baskets(details: DataFrame) -> int:
 
 
 def bought_together(details: DataFrame, k: int) -> DataFrame:
-    """For each item, the ``k`` that most often share an invoice with it, with confidence and lift."""
+    """For each item, the ``k`` most often on an invoice with it, with confidence and lift."""
     pairs = contending_pairs(_entries(details), k, prefer_rare=False)
     confidence = F.col("common") / F.col("item_total")
     return top_per_key(pairs, ["item"], [F.desc("common"), "other"], k).select(
@@ -64,17 +64,17 @@ def _entries(details: DataFrame) -> DataFrame:
 
 
 def _candidates(smaller: DataFrame, size: int) -> DataFrame:
-    """The ``items`` of a size, rarest first, all of whose subsets are among the ``smaller`` sets."""
+    """The ``items`` of a size, rarest first, all of whose subsets are in ``smaller``."""
     smaller = smaller.select("items")
     tails = smaller.withColumn("middle", F.slice("items", 2, size - 2))
     heads = smaller.select(
         F.slice("items", 1, size - 2).alias("middle"), F.element_at("items", -1).alias("last")
     )
-    joined = tails.join(heads, "middle").select(F.array_append("items", F.col("last")).alias("items"))
+    joined = tails.join(heads, "middle").withColumn("items", F.array_append("items", F.col("last")))
     for index in range(1, size - 1):
         joined = joined.withColumn("subset", F.array_remove("items", F.col("items")[index]))
         joined = joined.join(smaller.toDF("subset"), "subset", "left_semi")
-    return joined
+    return joined.select("items")
 
 
 def _extend(holders: DataFrame, candidates: DataFrame, entries: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def drop_signs(lines: DataFrame) -> DataFrame:
 
 
 def fill_text(rows: DataFrame) -> DataFrame:
-    """Turn missing text into ``''``, as it is stored. A null code and an empty one become one key."""
+    """Turn missing text into ``''``, as it is stored. Null and empty codes become one key."""
     return rows.fillna("", [name for name in TEXT_COLUMNS if name in rows.columns])
 
 

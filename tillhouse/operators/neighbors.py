@@ -32,7 +32,9 @@ def item_similarity(ownership: DataFrame) -> DataFrame:
     )
 
 
-def item_neighbors(ownership: DataFrame, k: int = DEFAULT_TOP_N, only: DataFrame | None = None):
+def item_neighbors(
+    ownership: DataFrame, k: int = DEFAULT_TOP_N, only: DataFrame | None = None
+) -> DataFrame:
     """Each item's ``k`` most similar items among those with a common owner.
 
     ``only`` limits the work to the items in its ``stock_code`` column. Their neighbors are the
@@ -43,7 +45,9 @@ def item_neighbors(ownership: DataFrame, k: int = DEFAULT_TOP_N, only: DataFrame
     return _nearest(contending_pairs(_entries(ownership), k, prefer_rare=True, only=only), k)
 
 
-def neighbors_by_country(ownership: DataFrame, customer: DataFrame, k: int = DEFAULT_TOP_N):
+def neighbors_by_country(
+    ownership: DataFrame, customer: DataFrame, k: int = DEFAULT_TOP_N
+) -> DataFrame:
     """A separate model per country, built in one job.
 
     An item is a different item in each country, so a dominant country is not a hot key.
@@ -108,7 +112,9 @@ def stale_items(model: DataFrame, ownership: DataFrame, added: DataFrame) -> Dat
     return risen.select("stock_code").union(fallen.select("stock_code")).distinct()
 
 
-def updated_neighbors(model: DataFrame, ownership: DataFrame, added: DataFrame, k: int):
+def updated_neighbors(
+    model: DataFrame, ownership: DataFrame, added: DataFrame, k: int
+) -> DataFrame:
     """The model of ``ownership``, reusing the lists of ``model`` that ``added`` cannot affect."""
     stale = materialize(stale_items(model, ownership, added), "stale-items")
     kept = model.join(stale, "stock_code", "left_anti")

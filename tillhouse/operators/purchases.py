@@ -34,7 +34,7 @@ def stored_ownership(invoice: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def buyers(invoice: DataFrame, details: DataFrame) -> DataFrame:
-    """The ``customer_id`` of everyone who owns something. An invoice without lines does not count."""
+    """The ``customer_id`` of everyone who owns something. An empty invoice does not count."""
     filled = invoice.join(details.select("invoice_no").distinct(), "invoice_no", "left_semi")
     return filled.select("customer_id").distinct()
 
@@ -60,7 +60,7 @@ def item_counts(ownership: DataFrame) -> DataFrame:
 
 
 def wide_matrix(ownership: DataFrame, n_columns: int) -> DataFrame:
-    """The zero-filled matrix, with ``item_1`` for the most owned item, ``item_2`` for the next..."""
+    """The zero-filled matrix, with a column ``item_<n>`` for the n-th most owned item."""
     leaders = owner_counts(ownership).orderBy(F.desc("n_owners"), "stock_code").take(n_columns)
     codes = [row.stock_code for row in leaders] + [None] * (n_columns - len(leaders))
     cells = [

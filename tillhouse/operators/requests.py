@@ -17,7 +17,7 @@ QUESTION = ("customer_id", "top_n")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """``(request_id, customer_id, top_n)`` once per request, with the default ``top_n`` filled in."""
+    """``(request_id, customer_id, top_n)`` once per request; a null ``top_n`` is the default."""
     filled = requests.select("request_id", *QUESTION).fillna({"top_n": DEFAULT_TOP_N})
     return filled.dropDuplicates(["request_id"])
 

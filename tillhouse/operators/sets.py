@@ -97,8 +97,8 @@ def with_similarity(
 ) -> DataFrame:
     """The exact ``similarity`` of distinct ``(id, other)`` pairs that share an element.
 
-    Two small sets are intersected as arrays. Where a set is large, the elements of the smaller one
-    are looked up in it by a join.
+    Two small sets are intersected as arrays of 64-bit hashes. Where a set is large, the elements of
+    the smaller one are looked up in it by a join.
     """
     sizes = materialize(sets.groupBy("id").agg(_size()), "set-sizes")
     pairs = materialize(pairs, "candidate-pairs")
@@ -109,7 +109,7 @@ def with_similarity(
     arrays = (
         sets.join(sizes.where(F.col("size") > largest_array), "id", "left_anti")
         .groupBy("id")
-        .agg(F.collect_list("element").alias("mine"))
+        .agg(F.collect_list(F.xxhash64("element")).alias("mine"))
     )
     small = sized.where(are_small).repartition(shuffle_width(sets.sparkSession), "id", "other")
     small = lookup(lookup(small, arrays, ["id"]), arrays.toDF("other", "theirs"), ["other"])

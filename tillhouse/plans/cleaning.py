@@ -103,7 +103,7 @@ SELECT * REPLACE ({INVOICE_TIME} AS invoice_date) FROM new_invoice"""
 
 
 def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product on the raw lines, with the price, in cents, and description of its first line."""
+    """Each product on the raw lines, with the rounded price and description of its first line."""
     products = derive(drop_corrupt(spark, data_dir), PRODUCT)
     return products.withColumn("unit_price", to_cents(F.col("unit_price")))
 

@@ -50,7 +50,8 @@ _CENTRALITY_STEPS = ",\n".join(
         FROM step_{step} ANTI JOIN edges USING (stock_code)) / n) AS centrality
     FROM step_0 LEFT JOIN (
         SELECT neighbor_code AS stock_code, sum(centrality * share) AS received
-        FROM step_{step} JOIN edges USING (stock_code) GROUP BY neighbor_code) USING (stock_code))"""
+        FROM step_{step} JOIN edges USING (stock_code) GROUP BY neighbor_code
+    ) USING (stock_code))"""
     for step in range(CENTRALITY_STEPS)
 )
 ITEM_CENTRALITY_SQL = f"""

@@ -35,7 +35,8 @@ STORED_OWNERSHIP = """SELECT DISTINCT customer_id, stock_code
 LINE_OWNERSHIP = f"""SELECT DISTINCT customer_id, stock_code FROM raw_lines
     WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND NOT {IS_CORRUPT}"""
 OWNED = f"owned AS ({STORED_OWNERSHIP})"
-BOUGHT_LATER = "later AS (SELECT DISTINCT customer_id, stock_code FROM raw_lines WHERE quantity > 0)"
+BOUGHT_LATER = """later AS (
+    SELECT DISTINCT customer_id, stock_code FROM raw_lines WHERE quantity > 0)"""
 
 SURVIVORS = """left_customer AS (FROM db_customer ANTI JOIN delete_requests USING (customer_id)),
 left_product AS (FROM db_product ANTI JOIN delete_requests USING (stock_code)),

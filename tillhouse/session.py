@@ -27,6 +27,8 @@ START_DEFAULTS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keys compress very well, so a table's size on disk understates what a broadcast would hold.
+    "spark.sql.sources.fileCompressionFactor": "6",
     # Stream state grows with the number of distinct keys, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,14 +2,14 @@
 
 Spark's CSV reader applies one column order to all files of a folder, while every export has a
 header of its own. Exports are therefore read as text, in as many splits as their size calls for,
-and each line is matched to its file's header. No record of an export spans lines.
+and each line is matched to its file's header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_decimal_number, parse_whole_number
-from tillhouse.operators.grouping import block_offsets, lookup
+from tillhouse.operators.grouping import block_offsets
 from tillhouse.schema import DATA_COLUMNS, FIELDS, RAW_DATA_SCHEMA
 from tillhouse.session import materialize
 
@@ -27,18 +27,27 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _NUMBER_PARSERS = {"BIGINT": parse_whole_number, "DOUBLE": parse_decimal_number}
 
-_LOSSLESS_OPTIONS = {
-    "header": True,
+_MULTI_LINE_COLUMNS = 64
+_VERBATIM_OPTIONS = {
     "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_FLAT_OPTIONS = _VERBATIM_OPTIONS | {"header": "true", "lineSep": "\n"}
 
 
-def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The text lines of all files in a folder, for ``Exports``."""
-    return _with_origin(spark.read.schema(_TEXT_SCHEMA).text(str(folder)))
+def scan_exports(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """The text of each record in the files of a folder, for ``Exports``.
+
+    With ``multi_line``, quoted fields may hold line breaks. A file can then not be split, and
+    broken quoting is read leniently instead of being reported.
+    """
+    if not multi_line:
+        return _with_origin(spark.read.schema(_TEXT_SCHEMA).text(str(folder)))
+    schema = ", ".join(f"field_{number} STRING" for number in range(_MULTI_LINE_COLUMNS))
+    fields = spark.read.csv(str(folder), schema, multiLine=True, escape='"')
+    padded = F.to_csv(F.struct(*fields.columns), _VERBATIM_OPTIONS)
+    return _with_origin(fields.withColumn("value", F.rtrim(padded, F.lit(","))))
 
 
 def watch_exports(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -57,10 +66,16 @@ class Exports:
         is_blank = F.col("line_text").rlike(r"\A[ \t]*\z")
         numbered = text.where(~is_blank).withColumn("serial", F.monotonically_increasing_id())
         self._lines = materialize(numbered, "export-text", spark)
+        self._splits = materialize(_splits(self._lines), "export-splits")
 
     def files(self) -> DataFrame:
         """The ``file_name`` of each file that has at least a header."""
-        return self._lines.select("file_name").distinct()
+        return self._splits.select("file_name").distinct()
+
+    def incomplete_files(self) -> DataFrame:
+        """The ``files`` whose header lacks a data column, which is then null in all records."""
+        lowest = F.least(*[f"position_of.{name}" for name in DATA_COLUMNS])
+        return self._splits.where(lowest < 0).select("file_name").distinct()
 
     def records(self) -> DataFrame:
         """One typed row per non-blank line after the header, with ``record_no`` from 1 per file.
@@ -72,7 +87,7 @@ class Exports:
         text = F.col("line_text")
         is_broken = text.contains('"') & ~text.rlike(_WELL_QUOTED)
         fielded = (
-            lookup(self._lines, self._splits(), ["file_name", "block"])
+            self._lines.join(self._splits, ["file_name", "block"])
             .withColumn("record_no", F.col("serial") + F.col("offset") - 1)
             .where(F.col("record_no") > 0)
             .withColumn("fields", _split_fields(text))
@@ -101,32 +116,11 @@ class Exports:
             F.when(F.col("status") != "ok", text).alias("line_text"),
         )
 
-    def _splits(self) -> DataFrame:
-        """Per split of a file: its offset, and the width and column positions of the header."""
-        first_line = F.min_by("line_text", "serial").alias("first_line")
-        from_start = Window.partitionBy("file_name").orderBy("block")
-        splits = (
-            block_offsets(self._lines, ["file_name"], first_line)
-            .withColumn("header", F.first("first_line").over(from_start))
-            .withColumn("header", _split_fields(F.col("header")))
-        )
-        positions = [
-            (F.array_position("header", field.header) - 1).cast("INT").alias(name)
-            for name, field in FIELDS.items()
-        ]
-        return splits.select(
-            "file_name",
-            "block",
-            "offset",
-            F.size("header").alias("width"),
-            F.struct(*positions).alias("position_of"),
-        )
-
 
 def write_flat_lines(lines: DataFrame, folder: str) -> None:
     """Write stored invoice lines to a new folder, as CSV files with the exports' header names."""
     as_text = [F.col(name).cast("STRING").alias(field.header) for name, field in FIELDS.items()]
-    writer = lines.select(*as_text).write.options(**_LOSSLESS_OPTIONS, quoteAll=True)
+    writer = lines.select(*as_text).write.options(**_FLAT_OPTIONS, quoteAll=True)
     writer.option("maxRecordsPerFile", LINES_PER_FILE).csv(str(folder))
 
 
@@ -137,7 +131,7 @@ def read_flat_lines(spark: SparkSession, folder: str) -> DataFrame:
     file, of at most ``LINES_PER_FILE`` lines, is read by one task.
     """
     schema = ", ".join(f"{field.header} {field.stored_type}" for field in FIELDS.values())
-    reader = spark.read.schema(schema).options(**_LOSSLESS_OPTIONS, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_FLAT_OPTIONS, multiLine=True, mode="FAILFAST")
     return reader.csv(str(folder), enforceSchema=False).toDF(*DATA_COLUMNS).fillna("")
 
 
@@ -150,6 +144,28 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file: its offset, and the width and column positions of the header."""
+    first_line = F.min_by("line_text", "serial").alias("first_line")
+    from_start = Window.partitionBy("file_name").orderBy("block")
+    splits = (
+        block_offsets(lines, ["file_name"], first_line)
+        .withColumn("header", F.first("first_line").over(from_start))
+        .withColumn("header", _split_fields(F.col("header")))
+    )
+    positions = [
+        (F.array_position("header", field.header) - 1).cast("INT").alias(name)
+        for name, field in FIELDS.items()
+    ]
+    return splits.select(
+        "file_name",
+        "block",
+        "offset",
+        F.size("header").alias("width"),
+        F.struct(*positions).alias("position_of"),
+    )
+
+
 def _split_fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

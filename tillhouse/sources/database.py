@@ -15,6 +15,9 @@ from tillhouse.operators.purchases import with_purchase_flag
 from tillhouse.schema import FIELDS, INVOICE, KEY_COLUMNS, TABLES, Table, Tables
 from tillhouse.session import in_parallel
 
+URL_SETTING = "spark.tillhouse.jdbc.url"
+"""The session setting in which commands and queries look for a database's address."""
+
 _PURCHASES = """(
     SELECT invoice.customer_id, invoice.invoice_date, line.stock_code, line.quantity
     FROM invoice JOIN invoice_details line ON {same_invoice}) purchases"""

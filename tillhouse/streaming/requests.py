@@ -28,7 +28,7 @@ def answer_requests(requests: DataFrame, model: NeighborModel, run: Run) -> Stre
 
 
 def apply_deletions(requests: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Run ``delete_requested`` on each batch, so the removed keys collect in ``deletion_record``."""
+    """Run ``delete_requested`` on each batch. The removed keys collect in ``deletion_record``."""
     return for_each_batch(
         requests, lambda batch, load_id: delete_requested(store, batch, load_id), run
     )
