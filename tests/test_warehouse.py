@@ -39,7 +39,7 @@ def test_changes_rewrite_only_the_loads_they_touch(spark, warehouse):
         warehouse.append({"notes": notes(spark, (number, "old"), (-number, "old"))}, str(number))
     untouched = warehouse.read_load("notes", "1").inputFiles()
     warehouse.update("notes", notes(spark, (2, None), (9, "absent")), ["id"])
-    warehouse.delete("notes", notes(spark, (3, ""), (-3, "")).select("id"))
+    warehouse.delete({"notes": notes(spark, (3, ""), (-3, "")).select("id")})
     assert dict(rows(warehouse.read("notes"))) == {-2: "old", -1: "old", 1: "old", 2: None}
     assert warehouse.read_load("notes", "1").inputFiles() == untouched
 
@@ -58,7 +58,7 @@ def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     location = tmp_path / "the shop's data"
     warehouse = Warehouse(spark, "odd_location", str(location))
     warehouse.append({"grown": notes(spark, (1, "a"), (2, "b"))}, "load")
-    warehouse.delete("grown", notes(spark, (2, "b")))
+    warehouse.delete({"grown": notes(spark, (2, "b"))})
     assert rows(warehouse.replace("whole", warehouse.read("grown"))) == [(1, "a")]
     assert list(tmp_path.iterdir()) == [location]
 

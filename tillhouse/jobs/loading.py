@@ -1,7 +1,7 @@
 """Loads of rows that are already split into the four tables."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,15 @@ class TableReport:
     """What a load offered to one table. A row can break several rules but is faulty only once."""
 
     table_name: str
-    offered_rows: int
-    null_rows: int
-    unfit_rows: int
-    orphan_rows: int
-    repeated_rows: int
-    clashing_rows: int
-    faulty_rows: int
     rows_before: int
     rows_after: int
+    offered_rows: int = 0
+    null_rows: int = 0
+    unfit_rows: int = 0
+    orphan_rows: int = 0
+    repeated_rows: int = 0
+    clashing_rows: int = 0
+    faulty_rows: int = 0
 
 
 class LoadRefused(Exception):
@@ -55,22 +55,18 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     the same ``load_id`` again completes a load that was interrupted.
     """
     load_id = load_id or new_load_id()
-    batch = {table: rows.select(*table.columns) for table, rows in batch.items()}
     stored = store.tables(without_load=load_id)
-    checks = {"findings": audit(batch, stored), "sizes": count_rows(stored)}
-    findings, sizes = in_parallel(store.spark, lambda name: checks[name].collect(), checks).values()
-    before = dict(sizes)
-
-    def reports(after: dict[str, int]) -> list[TableReport]:
-        return [
-            TableReport(**row.asDict(), rows_before=before[row[0]], rows_after=after[row[0]])
-            for row in findings
-        ]
-
-    if any(row.faulty_rows for row in findings):
-        raise LoadRefused(reports(before))
+    findings = {row.table_name: row.asDict() for row in audit(batch, stored).collect()}
+    reports = [
+        replace(TableReport(name, n_rows, n_rows), **findings.get(name, {}))
+        for name, n_rows in count_rows(stored).collect()
+    ]
+    if any(report.faulty_rows for report in reports):
+        raise LoadRefused(reports)
+
     store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
-    return _reconciled(reports(store.row_counts()))
+    after = store.row_counts()
+    return _reconciled([replace(each, rows_after=after[each.table_name]) for each in reports])
 
 
 def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:

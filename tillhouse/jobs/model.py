@@ -38,7 +38,7 @@ class NeighborModel:
         if self.warehouse.has(OWNERSHIP):
             ownership = materialize(ownership, "ownership")
             gone = self.ownership().join(ownership, list(PAIR), "left_anti")
-            self.warehouse.delete(OWNERSHIP, materialize(gone, "gone"))
+            self.warehouse.delete({OWNERSHIP: materialize(gone, "gone")})
             ownership = unstored(ownership, self.ownership(), PAIR)
         self.warehouse.append({OWNERSHIP: ownership}, new_load_id())
         neighbors = self.warehouse.replace(NEIGHBORS, item_neighbors(self.ownership(), depth))

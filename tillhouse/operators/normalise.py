@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import first_per_key, union_all
@@ -42,6 +42,13 @@ def flatten(tables: Tables) -> DataFrame:
     )
 
 
+def row_key(table: Table) -> Column:
+    """A row's key as one text that no row of another table has; null if a part of it is null."""
+    parts = [F.col(name).cast("STRING") for name in table.key]
+    # The length tells where the first part of a two-part key ends.
+    return F.concat(*parts, F.lit(f":{table.name}:"), F.length(parts[0]))
+
+
 def by_table(frames: Tables) -> DataFrame:
     """Frames with the same columns as one, told apart by a leading ``table_name``."""
     return union_all(

@@ -5,13 +5,14 @@ table. So a job that fails leaves the table as it was, a query in progress keeps
 file is ever overwritten or removed.
 
 Tables that grow have a partition per load. A load is added once, however often its job is run,
-and updates and deletions rewrite only the loads that hold the rows concerned.
+and updates and deletions rewrite only the loads that hold the rows concerned. A change to several
+tables publishes nothing until all its files are written, and then goes through them in order.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,36 +92,38 @@ class Warehouse:
         self._alter(table, f"SET {_properties(properties)}")
 
     def append(self, batch: Mapping[str, DataFrame], load_id: str) -> None:
-        """Add one load to several tables, skipping those that have it already.
-
-        Nothing is published until all files are written, and then in the order of ``batch``.
-        """
+        """Add one load to several tables, skipping those that have it already."""
         partition = _partition(load_id)
-        pending = [table for table in batch if load_id not in self.loads(table)]
-        if len(pending) < len(batch):
-            log.info("load %s was begun before; still to write: %s", load_id, pending or "nothing")
-        folders = in_parallel(self.spark, lambda table: self._write(table, batch[table]), pending)
-        for table, folder in folders.items():
+
+        def prepare(table: str) -> list[str]:
             if not self.has(table):
                 self.declare(table, batch[table].schema.toNullable().toDDL())
-            self._alter(table, f"ADD {partition} LOCATION {_literal(folder)}")
+            elif load_id in self.loads(table):
+                log.info("%s has load %s already", table, load_id)
+                return []
+            return [f"ADD {partition} LOCATION {_literal(self._write(table, batch[table]))}"]
+
+        self._publish(prepare, batch)
 
     def update(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Give stored keys the values in ``rows``, which has each key at most once."""
         stored = self.read_with_loads(table)
         values = [name for name in rows.columns if name not in key]
         changes = rows.select(*key, F.struct(*values).alias("new"))
-        newest = F.coalesce("new", F.struct(*values))
-        updated = stored.join(changes, list(key), "left").withColumns(
-            {name: newest[name] for name in values}
-        )
-        self._rewrite_loads(table, updated.select(stored.columns), _loads_with(stored, rows, key))
+        newest = {name: F.coalesce("new", F.struct(*values))[name] for name in values}
+        updated = stored.join(changes, list(key), "left").withColumns(newest).drop("new")
+        touched = _loads_with(stored, rows.select(*key))
+        self._publish(lambda table: self._rewrite_loads(table, updated, touched), [table])
 
-    def delete(self, table: str, keys: DataFrame) -> None:
-        """Remove the rows that match one of the distinct ``keys`` in all its columns."""
-        stored = self.read_with_loads(table)
-        remaining = stored.join(keys, keys.columns, "left_anti")
-        self._rewrite_loads(table, remaining, _loads_with(stored, keys, keys.columns))
+    def delete(self, keys: Mapping[str, DataFrame]) -> None:
+        """Remove from each table the rows that match one of its distinct ``keys``."""
+
+        def prepare(table: str) -> list[str]:
+            stored = self.read_with_loads(table)
+            remaining = stored.join(keys[table], keys[table].columns, "left_anti")
+            return self._rewrite_loads(table, remaining, _loads_with(stored, keys[table]))
+
+        self._publish(prepare, keys)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may read the table itself, its whole contents, and return them."""
@@ -147,25 +150,32 @@ class Warehouse:
         rows.write.parquet(folder)
         return folder
 
-    def _rewrite_loads(self, table: str, rows: DataFrame, load_ids: list[str]) -> None:
-        """Replace the contents of some loads by their share of ``rows``. Others are not touched."""
+    def _rewrite_loads(self, table: str, rows: DataFrame, load_ids: list[str]) -> list[str]:
+        """Write some loads' share of ``rows``, and return the changes that would publish it."""
         if not load_ids:
-            return
+            return []
         folder = self.new_folder(table)
         rows.where(F.col(LOAD_ID).isin(load_ids)).write.partitionBy(LOAD_ID).parquet(folder)
-        no_rows = rows.drop(LOAD_ID).limit(0)
+        no_rows, changes = rows.drop(LOAD_ID).limit(0), []
         for load_id in load_ids:
             location = f"{folder}/{LOAD_ID}={load_id}"
             # A load that has lost all its rows stays known, or a repeat would bring them back.
             no_rows.write.mode("ignore").parquet(location)
-            self._alter(table, f"{_partition(load_id)} SET LOCATION {_literal(location)}")
+            changes.append(f"{_partition(load_id)} SET LOCATION {_literal(location)}")
+        return changes
+
+    def _publish(self, prepare: Callable[[str], list[str]], tables: Iterable[str]) -> None:
+        """Write all tables' files side by side, and only then change the tables, in order."""
+        for table, changes in in_parallel(self.spark, prepare, tables).items():
+            for change in changes:
+                self._alter(table, change)
 
     def _alter(self, table: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
 
 
-def _loads_with(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> list[str]:
-    holding = stored.join(rows.select(*key), list(key), "left_semi").select(LOAD_ID).distinct()
+def _loads_with(stored: DataFrame, keys: DataFrame) -> list[str]:
+    holding = stored.join(keys, keys.columns, "left_semi").select(LOAD_ID).distinct()
     return sorted(row[LOAD_ID] for row in holding.collect())
 
 
