@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame_of, neighbors_by_hand, ownership, rows
 from tillhouse.jobs import serving
+from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators import requests
 from tillhouse.operators.neighbors import item_neighbors, pad_neighbors
 from tillhouse.operators.recommend import fill_with_popular, recommend
@@ -56,6 +57,14 @@ def test_one_customer_gets_purchases_and_offers(tables):
     ]
 
 
+@pytest.mark.parametrize("depth", [1, 3])
+def test_a_saved_model_of_any_depth_gives_the_same_offers(spark, warehouse, tables, depth):
+    saved = NeighborModel(warehouse)
+    saved.build(ownership(spark, BASKETS), depth)
+    afresh = rows(serving.recommend_for_all(warehouse, tables, 2))
+    assert rows(serving.recommend_for_all(warehouse, tables, 2, saved)) == afresh
+
+
 def test_a_top_n_of_zero_offers_nothing(tables):
     assert rows(serving.recommend_for_customer(tables, 5, top_n=0), "kind") == [("purchased",)]
 

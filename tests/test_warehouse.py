@@ -1,10 +1,12 @@
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, rows
-from tillhouse.session import scratch_path
+from tillhouse.session import materialize, materialize_all, scratch_path, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -42,6 +44,8 @@ def test_changes_rewrite_only_the_loads_they_touch(spark, warehouse):
     warehouse.delete({"notes": notes(spark, (3, ""), (-3, "")).select("id")})
     assert dict(rows(warehouse.read("notes"))) == {-2: "old", -1: "old", 1: "old", 2: None}
     assert warehouse.read_load("notes", "1").inputFiles() == untouched
+    superseded = spark.read.parquet(*warehouse.superseded_files("notes"))
+    assert sorted(row.id for row in superseded.collect()) == [-3, -2, 2, 3]
 
     warehouse.append({"notes": notes(spark, (3, "old"))}, "3")
     assert warehouse.read_load("notes", "3").isEmpty()
@@ -70,6 +74,17 @@ def test_names_cannot_carry_sql(spark, warehouse):
         warehouse.append({"notes": notes(spark)}, "x') --")
 
 
+def test_a_scope_removes_only_its_own_intermediate_tables(spark, warehouse):
+    def exists(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    earlier = materialize(notes(spark, (1, "a")), "earlier")
+    with scratch_scope():
+        (inside,) = materialize_all({"copy": earlier}, "inside").values()
+        stored = warehouse.replace("notes", inside)
+    assert [exists(frame) for frame in (earlier, inside, stored)] == [True, False, True]
+
+
 def test_scratch_space_is_the_sessions_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

@@ -120,13 +120,15 @@ def train_reranker(store: Store, args: Arguments) -> None:
 
 def recommend(store: Store, args: Arguments) -> DataFrame:
     """Show one customer's recommended products and their purchases."""
-    shown = serving.recommend_for_customer(store.tables(), args.customer_id, args.top_n)
+    saved = NeighborModel(store.warehouse) if args.saved_model else None
+    shown = serving.recommend_for_customer(store.tables(), args.customer_id, args.top_n, saved)
     return shown.orderBy(shown["rank"].asc_nulls_last(), "stock_code")
 
 
 def recommend_all(store: Store, args: Arguments) -> None:
     """Save recommendations for every customer."""
-    serving.recommend_for_all(store.warehouse, store.tables(), args.top_n)
+    saved = NeighborModel(store.warehouse) if args.saved_model else None
+    serving.recommend_for_all(store.warehouse, store.tables(), args.top_n, saved)
 
 
 def answer(store: Store, args: Arguments) -> None:
@@ -154,6 +156,7 @@ _OPTIONS = {
     "--interval": {"help": 'such as "10 minutes"; without it the job stops once it has caught up'},
     "--customer-id": {"type": int, "required": True},
     "--top-n": {"type": int, "default": DEFAULT_TOP_N},
+    "--saved-model": {"action": "store_true", "help": "serve from the result of build-model"},
 }
 _STORE_COMMANDS: dict[Callable, list[str]] = {
     setup: [],
@@ -169,8 +172,8 @@ _STORE_COMMANDS: dict[Callable, list[str]] = {
     refresh_model: ["path"],
     train: ["model"],
     train_reranker: ["path"],
-    recommend: ["--customer-id", "--top-n"],
-    recommend_all: ["--top-n"],
+    recommend: ["--customer-id", "--top-n", "--saved-model"],
+    recommend_all: ["--top-n", "--saved-model"],
     answer: ["path"],
     stream: ["job", "path", "--checkpoint", "--interval"],
 }

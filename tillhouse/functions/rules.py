@@ -48,12 +48,12 @@ def value_fault(name: str, value: Column, data_type: str) -> Column:
 
 def fault_list(reasons: Mapping[str, Column]) -> Column:
     """An array of ``(column_name, reason)`` for the columns whose reason is not null."""
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), reason.alias("reason"))
-        for name, reason in reasons.items()
-    ]
-    faults = F.filter(F.array(*entries), lambda entry: entry["reason"].isNotNull())
-    return F.when(F.coalesce(*reasons.values()).isNull(), F.array()).otherwise(faults)
+
+    def listed(name: str, reason: Column) -> Column:
+        fault = F.struct(F.lit(name).alias("column_name"), reason.alias("reason"))
+        return F.when(reason.isNull(), F.array()).otherwise(F.array(fault))
+
+    return F.concat(*[listed(name, reason) for name, reason in reasons.items()])
 
 
 def is_sound() -> Column:

@@ -12,7 +12,7 @@ from tillhouse.operators.cleaning import drop_corrupt, faulty_rows, ready_lines,
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.normalise import by_table
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
-from tillhouse.session import in_parallel, materialize, small_frame
+from tillhouse.session import in_parallel, materialize, scratch_scope, small_frame
 from tillhouse.sources.store import Store, count_rows
 
 LOAD_RECORD = "load_record"
@@ -31,6 +31,7 @@ def export_months(lines: DataFrame) -> list[datetime.date]:
     return sorted(month for (month,) in months)
 
 
+@scratch_scope()
 def backfill(store: Store, lines: DataFrame, before: datetime.date | None = None) -> DataFrame:
     """Insert the keys that the store lacks, month by month, optionally only ``before`` a month.
 

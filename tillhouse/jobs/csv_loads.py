@@ -12,7 +12,7 @@ from tillhouse.operators.cleaning import conform, drop_corrupt, drop_signs, fill
 from tillhouse.operators.grouping import union_all
 from tillhouse.operators.normalise import flatten, split
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
-from tillhouse.session import in_parallel, materialize, materialize_all
+from tillhouse.session import in_parallel, materialize, materialize_all, scratch_scope
 from tillhouse.sources.csv_exports import Exports, scan_exports, write_flat_lines
 from tillhouse.sources.database import Database
 from tillhouse.sources.store import Store
@@ -25,6 +25,7 @@ QUARANTINED_RECORDS = "quarantined_records"
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def ingest_exports(warehouse: Warehouse, folder: str, load_id: str | None = None) -> DataFrame:
     """Append the typed records of a folder's files to ``export_records`` and return them."""
     load_id = load_id or new_load_id()
@@ -33,6 +34,7 @@ def ingest_exports(warehouse: Warehouse, folder: str, load_id: str | None = None
     return warehouse.read_load(EXPORT_RECORDS, load_id)
 
 
+@scratch_scope()
 def load_exports(
     store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
 ) -> list[TableReport]:
@@ -46,6 +48,7 @@ def load_exports(
     return load_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
 
 
+@scratch_scope()
 def merge_exports(
     store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
 ) -> Tables:
@@ -55,6 +58,7 @@ def merge_exports(
     return merge_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
 
 
+@scratch_scope()
 def load_exports_to_database(
     database: Database, warehouse: Warehouse, folder: str, multi_line: bool = False
 ) -> dict[str, int]:
@@ -63,6 +67,7 @@ def load_exports_to_database(
     return load_database(database, warehouse, lines, quarantine=QUARANTINED_RECORDS)
 
 
+@scratch_scope()
 def load_exports_strictly(
     store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
 ) -> list[TableReport]:
@@ -79,6 +84,7 @@ def load_exports_strictly(
     return load_lines_strictly(store, _as_lines(records), load_id)
 
 
+@scratch_scope()
 def load_each_export_strictly(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Give every file four tables of its own, unless the store would refuse any of its values.
 

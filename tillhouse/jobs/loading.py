@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import fault_list, is_sound
 from tillhouse.operators.cleaning import conform, faulty_rows, with_faults
-from tillhouse.operators.grouping import (
-    last_per_key,
-    mentioned,
-    splittable,
-    union_all,
-    with_match_flag,
-)
-from tillhouse.operators.integrity import audit, with_actions
+from tillhouse.operators.grouping import last_per_key, mentioned, splittable, with_match_flag
+from tillhouse.operators.integrity import audit, judged_rows, stored_keys, with_actions
 from tillhouse.schema import TABLES, Table, Tables
-from tillhouse.session import in_parallel, materialize, small_frame
+from tillhouse.session import in_parallel, materialize, scratch_scope, small_frame
 from tillhouse.sources.store import Store, count_rows
 from tillhouse.sources.warehouse import new_load_id
 
@@ -48,6 +42,7 @@ class LoadRefused(Exception):
         self.reports = reports
 
 
+@scratch_scope()
 def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> list[TableReport]:
     """Append all of a batch, or raise ``LoadRefused`` and append none of it.
 
@@ -55,34 +50,40 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     the same ``load_id`` again completes a load that was interrupted.
     """
     load_id = load_id or new_load_id()
-    stored = store.tables(without_load=load_id)
-    findings = {row.table_name: row.asDict() for row in audit(batch, stored).collect()}
-    reports = [
-        replace(TableReport(name, n_rows, n_rows), **findings.get(name, {}))
-        for name, n_rows in count_rows(stored).collect()
-    ]
-    if any(report.faulty_rows for report in reports):
-        raise LoadRefused(reports)
-
-    store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
-    after = store.row_counts()
-    return _reconciled([replace(each, rows_after=after[each.table_name]) for each in reports])
+    stored, rows = store.tables(without_loads=[load_id]), judged_rows(batch)
+    findings = audit(rows, stored_keys(stored, rows))
+    return _append_if_sound(store, batch, load_id, findings, dict(count_rows(stored).collect()))
 
 
+@scratch_scope()
 def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
-    """Offer each ``load_day`` to ``append_checked`` in turn, and report on every table of each.
+    """Append each ``load_day`` in turn as ``append_checked`` would, and report on every table.
 
     A refused load does not stop the following ones, which see only the accepted loads before them.
+    The store is searched once, for the keys of all loads. A second run reports the same, and
+    completes the first if that was interrupted.
     """
-    days = union_all(rows.select("load_day") for rows in staged.values()).distinct().collect()
-    outcomes = []
-    for (day,) in sorted(days):
-        batch = {table: rows.where(F.col("load_day") == day) for table, rows in staged.items()}
+    rows = materialize(judged_rows(staged, "load_day"), "judged-rows", partition_by="load_day")
+    days = sorted(day for (day,) in rows.select("load_day").distinct().collect())
+    load_ids = {day: f"staged-{day}" for day in days}
+    stored = store.tables(without_loads=list(load_ids.values()))
+    taken = materialize(stored_keys(stored, rows), "stored-keys")
+    sizes = dict(count_rows(stored).collect())
+
+    accepted_days, outcomes = [], []
+    for day, load_id in load_ids.items():
+        today = F.col("load_day") == day
+        batch = {table: offered.where(today) for table, offered in staged.items()}
+        added = rows.where(F.col("load_day").isin(accepted_days)).select("key")
+        findings = audit(rows.where(today), taken.union(added))
         try:
-            accepted, reports = True, append_checked(store, batch, f"staged-{day}")
+            reports = _append_if_sound(store, batch, load_id, findings, sizes)
+            accepted_days.append(day)
         except LoadRefused as refusal:
             log.warning("%s: %s", day, refusal)
-            accepted, reports = False, refusal.reports
+            reports = refusal.reports
+        sizes = {report.table_name: report.rows_after for report in reports}
+        accepted = day in accepted_days
         outcomes += [{"load_day": day, "accepted": accepted, **vars(each)} for each in reports]
     return small_frame(
         store.spark,
@@ -135,11 +136,22 @@ def _with_missing_parent(
     return flagged.withColumn("faults", faults).select(rows.columns)
 
 
-def _reconciled(reports: list[TableReport]) -> list[TableReport]:
-    for report in reports:
-        expected = report.rows_before + report.offered_rows
-        if report.rows_after == expected:
-            log.info("%s: added %d rows", report.table_name, report.offered_rows)
-        else:
-            log.warning("%s holds %d rows, not %d", report.table_name, report.rows_after, expected)
-    return reports
+def _append_if_sound(
+    store: Store, batch: Tables, load_id: str, findings: DataFrame, sizes: dict[str, int]
+) -> list[TableReport]:
+    found = {row.table_name: row.asDict() for row in findings.collect()}
+    reports = [replace(TableReport(name, n, n), **found.get(name, {})) for name, n in sizes.items()]
+    if any(report.faulty_rows for report in reports):
+        raise LoadRefused(reports)
+    store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
+    added = dict(count_rows(store.added_by(load_id)).collect())
+    return [_reconciled(report, added[report.table_name]) for report in reports]
+
+
+def _reconciled(report: TableReport, added: int) -> TableReport:
+    name, offered = report.table_name, report.offered_rows
+    if added == offered:
+        log.info("%s: added %d rows", name, added)
+    else:
+        log.warning("%s holds %d rows, not %d, of this load", name, added, offered)
+    return replace(report, rows_after=report.rows_before + added)

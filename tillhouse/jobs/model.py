@@ -7,7 +7,7 @@ from tillhouse.operators.grouping import unstored
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, updated_neighbors
 from tillhouse.operators.purchases import PAIR, stored_ownership
 from tillhouse.schema import DETAILS, INVOICE, Tables
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, new_load_id
 
 NEIGHBORS = "item_neighbors"
@@ -33,6 +33,7 @@ class NeighborModel:
     def ownership(self) -> DataFrame:
         return self.warehouse.read(OWNERSHIP)
 
+    @scratch_scope()
     def build(self, ownership: DataFrame, depth: int = DEFAULT_TOP_N) -> DataFrame:
         """Replace whatever is saved by the model of ``ownership``, and return its neighbors."""
         if self.warehouse.has(OWNERSHIP):
@@ -45,6 +46,7 @@ class NeighborModel:
         self.warehouse.set_properties(NEIGHBORS, {"depth": str(depth)})
         return neighbors
 
+    @scratch_scope()
     def add_purchases(self, ownership: DataFrame) -> DataFrame:
         """Bring the model up to date with more owned pairs, and return its neighbors.
 

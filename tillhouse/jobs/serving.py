@@ -1,14 +1,19 @@
-"""Recommendations from the stored purchases: for one customer, for all, or on request."""
+"""Recommendations from the stored purchases: for one customer, for all, or on request.
+
+``top_n`` is both the number of offers and the number of neighbors per item. Given a ``saved``
+model, a job serves from its purchases and neighbors instead of computing them from the store.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors
 from tillhouse.operators.purchases import stored_ownership, with_descriptions
 from tillhouse.operators.recommend import recommend
 from tillhouse.operators.requests import as_ranked_answers, distinct_requests, offers_for_requests
 from tillhouse.schema import DETAILS, INVOICE, PRODUCT, Tables
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = "recommendations"
@@ -25,19 +30,18 @@ def current_ownership(tables: Tables) -> DataFrame:
 
 
 def recommend_for_customer(
-    tables: Tables, customer_id: int, top_n: int = DEFAULT_TOP_N
+    tables: Tables, customer_id: int, top_n: int = DEFAULT_TOP_N, saved: NeighborModel | None = None
 ) -> DataFrame:
     """A customer's ``purchased`` items and up to ``top_n`` ``recommended`` ones, described.
 
-    ``top_n`` is also the number of neighbors per item. Only the neighbors of this customer's items
-    are computed.
+    Without a saved model, only the neighbors of this customer's items are computed.
     """
     _check_top_n(top_n)
-    ownership = current_ownership(tables)
+    ownership = saved.ownership() if saved else current_ownership(tables)
     owned = ownership.where(F.col("customer_id") == customer_id)
     if owned.isEmpty():
         raise UnknownCustomer(f"customer {customer_id} has no stored purchases")
-    offers = recommend(owned, item_neighbors(ownership, top_n, only=owned), top_n)
+    offers = recommend(owned, _neighbors(ownership, top_n, saved, only=owned), top_n)
     both = owned.withColumn("kind", F.lit("purchased")).unionByName(
         offers.withColumn("kind", F.lit("recommended")), allowMissingColumns=True
     )
@@ -46,19 +50,23 @@ def recommend_for_customer(
     )
 
 
+@scratch_scope()
 def recommend_for_all(
-    warehouse: Warehouse, tables: Tables, top_n: int = DEFAULT_TOP_N
+    warehouse: Warehouse,
+    tables: Tables,
+    top_n: int = DEFAULT_TOP_N,
+    saved: NeighborModel | None = None,
 ) -> DataFrame:
     """Replace the table ``recommendations`` by every customer's described offers, and return it."""
     _check_top_n(top_n)
-    ownership = current_ownership(tables)
-    model = materialize(item_neighbors(ownership, top_n), "neighbors")
-    offers = with_descriptions(recommend(ownership, model, top_n), tables[PRODUCT])
-    return warehouse.replace(
-        RECOMMENDATIONS, offers.select("customer_id", "rank", "stock_code", "description", "score")
-    )
+    ownership = saved.ownership() if saved else current_ownership(tables)
+    offers = recommend(ownership, _neighbors(ownership, top_n, saved), top_n)
+    described = with_descriptions(offers, tables[PRODUCT])
+    columns = ["customer_id", "rank", "stock_code", "description", "score"]
+    return warehouse.replace(RECOMMENDATIONS, described.select(*columns))
 
 
+@scratch_scope()
 def answer_requests(warehouse: Warehouse, tables: Tables, requests: DataFrame) -> DataFrame:
     """Replace the table ``request_answers`` by the answers to ``requests``, and return it.
 
@@ -68,6 +76,14 @@ def answer_requests(warehouse: Warehouse, tables: Tables, requests: DataFrame) -
     return warehouse.replace(ANSWERS, as_ranked_answers(offers))
 
 
+def _neighbors(
+    ownership: DataFrame, k: int, saved: NeighborModel | None, only: DataFrame | None = None
+) -> DataFrame:
+    if saved and k <= saved.depth():
+        return saved.neighbors().where(F.col("rank") <= k)
+    return materialize(item_neighbors(ownership, k, only), "neighbors")
+
+
 def _check_top_n(top_n: int) -> None:
     if top_n < 0:
         raise ValueError(f"top_n must not be negative, but is {top_n}")

@@ -59,7 +59,7 @@ def train(
         ratings = ratings.withColumn(f"{key}_index", index).drop("id", "shard", "shards")
     als = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=0)
     als.setUserCol("customer_id_index").setItemCol("stock_code_index")
-    fitted = als.setNumBlocks(shuffle_width(spark)).fit(ratings)
+    fitted = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
 
     def averaged(factors: DataFrame, key: str) -> DataFrame:
         means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)])
@@ -135,7 +135,10 @@ def _later_visits(customers: DataFrame, items: DataFrame) -> DataFrame:
 def _best_in_blocks(
     visits: DataFrame, items: DataFrame, ownership: DataFrame, top_n: int, block_size: int
 ) -> DataFrame:
-    """The ``top_n`` best unowned items of each visited block, by one matrix product per party."""
+    """The ``top_n`` best unowned items of each visited block, by one matrix product per party.
+
+    A party is a hashed share of a block's visitors, and meets its own copy of the block's items.
+    """
     visits = materialize(visits.select("customer_id", "block", "factors"), "visits")
     parties = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("parties"))
     owned = (

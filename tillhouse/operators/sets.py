@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import cosine
 from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position
-from tillhouse.operators.tiles import oversized_baskets, tile_pairs
+from tillhouse.operators.tiles import member_tiles, oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
 Measure = Callable[[Column, Column, Column], Column]
@@ -47,13 +47,19 @@ def similar_sets(sets: DataFrame, measure: Measure, threshold: float) -> DataFra
     firsts = classes.where(F.col("id") == F.col("first_id")).select("id", "size")
     candidates = _prefix_candidates(sets.join(firsts, "id"), measure, threshold)
     close = with_similarity(candidates, sets, measure).where(F.col("similarity") >= threshold)
-    for side in ("id", "other"):
-        members = classes.select(F.col("first_id").alias(side), F.col("id").alias("member"))
-        close = close.join(members, side).withColumn(side, F.col("member")).drop("member")
 
     twins = classes.select(F.col("first_id").alias("basket"), F.col("id").alias("member"))
-    equal = tile_pairs(twins, oversized_baskets(twins))
-    return close.select(*_in_order(), "similarity").union(equal.select("low", "high", F.lit(1.0)))
+    oversized = oversized_baskets(twins)
+    tiles = materialize(member_tiles(twins, oversized), "twins")
+    expanded = (
+        close.join(tiles.toDF("id", "ids"), "id")
+        .join(tiles.toDF("other", "others"), "other")
+        .repartition(shuffle_width(sets.sparkSession), F.col("ids")[0], F.col("others")[0])
+        .withColumn("id", F.explode("ids"))
+        .withColumn("other", F.explode("others"))
+        .select(*_in_order(), "similarity")
+    )
+    return expanded.union(tile_pairs(twins, oversized).select("low", "high", F.lit(1.0)))
 
 
 def nearest_sets(sets: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pairing the members of a basket in cells of bounded size, however large the basket is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import hash_share, lookup
@@ -51,9 +51,20 @@ def tile_pairs(
     )
 
 
+def member_tiles(members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """``(basket, members)``: each basket's members as one or more arrays of bounded size."""
+    tile = hash_share(["member"], _tile_count(tile_size))
+    tiles = lookup(members, oversized, ["basket"]).groupBy("basket", tile)
+    return tiles.agg(F.collect_list("member").alias("members")).select("basket", "members")
+
+
+def _tile_count(tile_size: int) -> Column:
+    return F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)).cast("INT")
+
+
 def _place_in_cells(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
     """Copy each member to the cells ``(row, column)`` that pair its tile with each other tile."""
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)).cast("INT")
+    tiles = _tile_count(tile_size)
     copies = lookup(members, oversized, ["basket"]).select(
         "basket",
         F.struct("member", hash_share(["member"], tiles).alias("tile")).alias("slot"),

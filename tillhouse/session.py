@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,6 +38,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_WRITTEN_IN_SCOPE: ContextVar[list | None] = ContextVar("written_in_scope", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` take precedence."""
@@ -67,6 +71,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote inside, and nothing else.
+
+    Jobs whose results are stored elsewhere use this as a decorator.
+    """
+    written = []
+    token = _WRITTEN_IN_SCOPE.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN_IN_SCOPE.reset(token)
+        for spark, path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(
     rows: DataFrame, label: str, spark: SparkSession | None = None, partition_by: str | None = None
 ) -> DataFrame:
@@ -79,6 +100,8 @@ def materialize(
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path, partitionBy=partition_by)
+    if (written := _WRITTEN_IN_SCOPE.get()) is not None:
+        written.append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -99,6 +122,7 @@ def in_parallel(spark: SparkSession, action: Callable[[K], V], items: Iterable[K
     """Run ``action`` on each of a few items as concurrent Spark jobs; results keep item order."""
     with ThreadPoolExecutor() as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}

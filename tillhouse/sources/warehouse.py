@@ -81,8 +81,7 @@ class Warehouse:
         """Create a table that grows by loads, unless it exists."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}, {LOAD_ID} STRING)"
-            f" USING PARQUET PARTITIONED BY ({LOAD_ID})"
-            f" LOCATION {_literal(f'{self.location}/{table}')} {_properties(properties or {})}"
+            f" USING PARQUET PARTITIONED BY ({LOAD_ID}) {_properties(properties or {})}"
         )
 
     def properties(self, table: str) -> dict[str, str]:
@@ -137,6 +136,12 @@ class Warehouse:
             )
         return self.read(table)
 
+    def superseded_files(self, table: str) -> set[str]:
+        """The files in a table's folder that it does not use, to be purged while no job runs."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        written = reader.load(f"{self.location}/{table}").inputFiles()
+        return set(written) - set(self.spark.table(self.qualified(table)).inputFiles())
+
     def new_folder(self, name: str) -> str:
         """An unused path for the next version of a table or model."""
         return f"{self.location}/{name}/{uuid.uuid4().hex}"
