@@ -1,11 +1,15 @@
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from tests.support import contents, raw_lines, rows
 from tillhouse.jobs import csv_loads, etl
 from tillhouse.jobs.loading import LoadRefused
+from tillhouse.operators.cleaning import conform
+from tillhouse.schema import DATA_COLUMNS, TEXT_COLUMNS
+from tillhouse.sources.csv_exports import read_flat_lines, write_flat_lines
 from tillhouse.sources.store import Store
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -126,6 +130,14 @@ def test_a_missing_column_warns_or_stops_a_strict_load(store, inbox, caplog):
     assert "day.csv" in caplog.text and contents(store)["customer"] == [(1, "")]
 
 
+def test_every_short_text_of_special_characters_survives_the_flat_export(spark, tmp_path):
+    symbols = '",\\\r\n #\t\0\ufeffa'
+    texts = ["".join(text) for size in range(4) for text in product(symbols, repeat=size)]
+    lines = conform(raw_lines(spark, *[dict.fromkeys(TEXT_COLUMNS, text) for text in texts]))
+    write_flat_lines(lines, tmp_path / "flat")
+    assert rows(read_flat_lines(spark, tmp_path / "flat")) == rows(lines, *DATA_COLUMNS)
+
+
 def test_an_exported_store_with_line_breaks_loads_again(spark, store, tmp_path):
     awkward = {"description": ' "two",\n\nlines\\,', "country": ""}
     etl.merge_lines(store, raw_lines(spark, awkward, {"stock_code": "07"}))

@@ -25,7 +25,7 @@ def test_positions_run_on_across_tasks(spark, settings):
     numbers = spark.range(1000).withColumn("key", F.col("id") >= 900).repartition(5)
     overall = grouping.with_position(numbers, [F.desc("id")], "place")
     assert all(row.place == 1000 - row.id for row in overall.collect())
-    per_key = grouping.with_position(numbers, ["id"], "place", within=["key"])
+    per_key = grouping.with_position_per_key(numbers, ["key"], ["id"], "place")
     assert sorted(rows(per_key, "id", "place")) == [(n, n % 900 + 1) for n in range(1000)]
 
 

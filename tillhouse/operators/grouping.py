@@ -113,23 +113,28 @@ def salted_join(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataF
     return salted.repartition(width, *on).join(copies.hint("merge"), on).drop("salt")
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``. Only one count per task is gathered for that."""
+    ordered = _sorted_blocks(rows, order)
+    blocks = ordered.groupBy("block").agg(F.count("*"), F.max("serial")).collect()
+    offsets, position = [0] * (max((row.block for row in blocks), default=0) + 1), 0
+    for block, n_rows, last_serial in sorted(blocks):
+        position += n_rows
+        offsets[block] = position - last_serial
+    offset = F.lit(offsets)[F.col("block")]
+    return ordered.select(*rows.columns, (F.col("serial") + offset).alias(name))
+
+
+def with_position_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of each non-null ``within`` group from 1, or all rows if there is no group.
-
-    Unlike ``row_number``, this lets a large group span as many tasks as it needs.
-    """
-    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    ordered = ordered.withColumns(
-        {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    )
-    ordered = materialize(ordered, "ordered")
-    numbered = lookup(ordered, block_offsets(ordered, within), [*within, "block"])
+    """Number each non-null key's rows from 1. Unlike in ``row_number``, a key may span tasks."""
+    ordered = _sorted_blocks(rows, [*keys, *order])
+    numbered = lookup(ordered, block_offsets(ordered, keys), [*keys, "block"])
     return numbered.select(*rows.columns, (F.col("serial") + F.col("offset")).alias(name))
 
 
-def block_offsets(rows: DataFrame, within: Sequence[str] = (), *extras: Column) -> DataFrame:
+def block_offsets(rows: DataFrame, within: Sequence[str], *extras: Column) -> DataFrame:
     """Per ``block``, the ``offset`` that turns its consecutive ``serial`` numbers into positions.
 
     Positions count from 1 through the blocks of each ``within`` group. ``extras`` are further
@@ -150,3 +155,10 @@ def explode_range(rows: DataFrame, last: str, name: str) -> DataFrame:
     chunks = chunks.repartition(shuffle_width(rows.sparkSession), *chunks.columns)
     stop = F.least(F.col("start") + (RANGE_CHUNK - 1), F.col(last))
     return chunks.select(*rows.columns, F.explode(F.sequence("start", stop)).alias(name))
+
+
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into numbered blocks, with consecutive ``serial`` numbers inside each."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(numbers), "ordered")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
-from tillhouse.operators.grouping import explode_range, lookup, top_per_key, with_position
+from tillhouse.operators.grouping import explode_range, top_per_key, with_position
 from tillhouse.operators.neighbors import DEFAULT_TOP_N
 from tillhouse.operators.purchases import PAIR, item_counts, owner_counts, with_later_purchase
 from tillhouse.session import materialize
@@ -88,7 +88,7 @@ def popular_offers(
     """
     most_owned_first = [F.desc("n_owners"), "stock_code"]
     chart = with_position(owner_counts(ownership), most_owned_first, "position").drop("n_owners")
-    depths = lookup(wanted.select("customer_id"), item_counts(excluded), ["customer_id"]).select(
+    depths = wanted.join(item_counts(excluded), "customer_id", "left").select(
         "customer_id", (F.coalesce("n_items", F.lit(0)) + top_n).alias("depth")
     )
     considered = explode_range(depths, "depth", "position").join(chart, "position")
@@ -102,13 +102,13 @@ def fill_with_popular(
     """Give each customer ``top_n`` offers: their own (``similar``), then ``popular`` items."""
     offers = materialize(offers.join(customer, "customer_id", "left_semi"), "offers")
     given = item_counts(offers).withColumnRenamed("n_items", "given")
-    short = lookup(customer.select("customer_id"), given, ["customer_id"]).fillna({"given": 0})
-    short = short.where(F.col("given") < top_n)
+    served = customer.select("customer_id").join(given, "customer_id", "left").fillna({"given": 0})
+    short = served.where(F.col("given") < top_n)
     excluded = ownership.select(*PAIR).union(offers.select(*PAIR))
     filling = (
         popular_offers(short, excluded, ownership, top_n)
         .join(short, "customer_id")
-        .withColumns({"rank": (F.col("rank") + F.col("given")).cast("INT")})
+        .withColumn("rank", (F.col("rank") + F.col("given")).cast("INT"))
         .where(F.col("rank") <= top_n)
         .withColumn("source", F.lit("popular"))
     )

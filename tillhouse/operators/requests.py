@@ -15,6 +15,9 @@ from tillhouse.session import materialize
 
 QUESTION = ("customer_id", "top_n")
 
+USUAL_DEPTH = 20
+"""Neighbors per item that serve nearly all requests. A larger one does not slow down the others."""
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """``(request_id, customer_id, top_n)`` once per request; a null ``top_n`` is the default."""
@@ -41,8 +44,9 @@ def offers_for_requests(
     owned = materialize(lookup(ownership, questions, ["customer_id"], "inner"), "asked")
     deepest = owned.agg(F.max("top_n")).first()[0] or 1
     if model is None:
-        model = item_neighbors(ownership, deepest, only=owned)
-    elif deepest > depth:
+        depth = min(deepest, USUAL_DEPTH)
+        model = materialize(item_neighbors(ownership, depth, only=owned), "neighbors")
+    if deepest > depth:
         longer = item_neighbors(ownership, deepest, only=owned.where(F.col("top_n") > depth))
         model = model.unionByName(longer.where(F.col("rank") > depth))
 

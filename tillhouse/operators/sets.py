@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import cosine
-from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position
+from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position_per_key
 from tillhouse.operators.tiles import member_tiles, oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
@@ -145,8 +145,8 @@ def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) ->
     their first common element. So a set need only be found by its first, rare elements.
     """
     holders = sized.groupBy("element").agg(F.count("*").alias("holders"))
-    rarest_first = ["holders", "element"]
-    placed = with_position(lookup(sized, holders, ["element"]), rarest_first, "position", ["id"])
+    counted = lookup(sized, holders, ["element"])
+    placed = with_position_per_key(counted, ["id"], ["holders", "element"], "position")
     size, left = F.col("size"), F.col("size") - F.col("position") + 1
 
     def side(name: str, best_partner_size: Column) -> DataFrame:

@@ -30,6 +30,8 @@ _NUMBER_PARSERS = {"BIGINT": parse_whole_number, "DOUBLE": parse_decimal_number}
 _MULTI_LINE_COLUMNS = 64
 _VERBATIM_OPTIONS = {
     "escape": '"',
+    # Left unset, this is NUL, and the reader would drop that character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,7 +47,7 @@ def scan_exports(spark: SparkSession, folder: str, multi_line: bool = False) ->
     if not multi_line:
         return _with_origin(spark.read.schema(_TEXT_SCHEMA).text(str(folder)))
     schema = ", ".join(f"field_{number} STRING" for number in range(_MULTI_LINE_COLUMNS))
-    fields = spark.read.csv(str(folder), schema, multiLine=True, escape='"')
+    fields = spark.read.options(**_VERBATIM_OPTIONS).csv(str(folder), schema, multiLine=True)
     padded = F.to_csv(F.struct(*fields.columns), _VERBATIM_OPTIONS)
     return _with_origin(fields.withColumn("value", F.rtrim(padded, F.lit(","))))
 
@@ -87,7 +89,7 @@ class Exports:
         text = F.col("line_text")
         is_broken = text.contains('"') & ~text.rlike(_WELL_QUOTED)
         fielded = (
-            self._lines.join(self._splits, ["file_name", "block"])
+            self._lines.join(self._splits, ["path", "block"])
             .withColumn("record_no", F.col("serial") + F.col("offset") - 1)
             .where(F.col("record_no") > 0)
             .withColumn("fields", _split_fields(text))
@@ -136,9 +138,8 @@ def read_flat_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -147,9 +148,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split of a file: its offset, and the width and column positions of the header."""
     first_line = F.min_by("line_text", "serial").alias("first_line")
-    from_start = Window.partitionBy("file_name").orderBy("block")
+    from_start = Window.partitionBy("path").orderBy("block")
     splits = (
-        block_offsets(lines, ["file_name"], first_line)
+        block_offsets(lines, ["path"], first_line)
         .withColumn("header", F.first("first_line").over(from_start))
         .withColumn("header", _split_fields(F.col("header")))
     )
@@ -157,8 +158,10 @@ def _splits(lines: DataFrame) -> DataFrame:
         (F.array_position("header", field.header) - 1).cast("INT").alias(name)
         for name, field in FIELDS.items()
     ]
+    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return splits.select(
-        "file_name",
+        F.url_decode(encoded_name).alias("file_name"),
+        "path",
         "block",
         "offset",
         F.size("header").alias("width"),
