@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cascade import survivors
-from tillhouse.operators.grouping import unstored
+from tillhouse.operators.grouping import splittable, unstored
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, updated_neighbors
 from tillhouse.operators.purchases import PAIR, stored_ownership
 from tillhouse.schema import DETAILS, INVOICE, Tables
@@ -72,4 +72,4 @@ class NeighborModel:
         """
         left = survivors({table: tables[table] for table in (INVOICE, DETAILS)}, delete_requests)
         depth = self.depth() if self.exists() else DEFAULT_TOP_N
-        return self.build(stored_ownership(left[INVOICE], left[DETAILS]), depth)
+        return self.build(stored_ownership(splittable(left[INVOICE]), left[DETAILS]), depth)

@@ -158,14 +158,13 @@ def _best_in_blocks(
         scores = np.stack(party["factors"]) @ np.stack(shelf["factors"].to_numpy()).T
         owns = party["owned"].explode().dropna()
         scores[owns.index, pd.Index(shelf["position"]).get_indexer(owns)] = -np.inf
-        columns = np.argsort(-scores, axis=1, kind="stable")[:, :top_n]
-        offers = pd.DataFrame(
-            {
-                "customer_id": party["customer_id"].to_numpy().repeat(columns.shape[1]),
-                "stock_code": shelf["stock_code"].to_numpy()[columns.ravel()],
-                "score": np.take_along_axis(scores, columns, axis=1).ravel(),
-            }
-        )
+        picks = []
+        for _ in range(min(top_n, len(shelf))):
+            highest = party.index, scores.argmax(axis=1)
+            codes = shelf["stock_code"].to_numpy()[highest[1]]
+            picks.append(party[["customer_id"]].assign(stock_code=codes, score=scores[highest]))
+            scores[highest] = -np.inf
+        offers = pd.concat(picks)
         return offers[offers["score"] > -np.inf]
 
     def by_cell(rows: DataFrame) -> GroupedData:

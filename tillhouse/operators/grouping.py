@@ -61,7 +61,7 @@ def hash_share(columns: Sequence[Column | str], shares: Column | int) -> Column:
 
 
 def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare a frame that was just grouped by a key for a join with rows in which that key is hot.
+    """Prepare a frame just grouped or joined by a key for a join with rows where the key is hot.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle,
     and a side that is still partitioned by the key does not.

@@ -45,7 +45,7 @@ def line_purchases(lines: DataFrame) -> DataFrame:
 
 
 def line_ownership(lines: DataFrame) -> DataFrame:
-    """The items on each customer's raw lines. On a stream, each pair comes once."""
+    """The items on each customer's raw lines."""
     return line_purchases(lines).distinct()
 
 

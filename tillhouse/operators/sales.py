@@ -1,13 +1,37 @@
-"""Sales reports over the four stored tables. Returns count as stored, without a sign."""
+"""Sales reports. In those over the stored tables, returns count as stored, without a sign."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import magnitude, parse_timestamp, to_cents
 from tillhouse.functions.totals import MONEY
 from tillhouse.operators.grouping import top_per_key
 from tillhouse.operators.purchases import PAIR, purchases, stored_ownership, with_descriptions
 from tillhouse.schema import CUSTOMER, DETAILS, INVOICE, PRODUCT, Tables
 
+DAY_KEY = ("invoice_day", "country")
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Per invoice day and country, totals of raw lines with a sound date, quantity and price."""
+    quantity = F.col("quantity")
+    units = magnitude(quantity).try_cast("INT")
+    sales = lines.select(
+        parse_timestamp(F.col("invoice_date")).cast("DATE").alias("invoice_day"),
+        "country",
+        F.lit(1).alias("n_lines"),
+        units.alias("units"),
+        F.when(quantity < 0, units).otherwise(0).alias("returned_units"),
+        (quantity * to_cents(F.col("unit_price"))).alias("net_value"),
+    )
+    return add_up_days(sales.dropna(subset=["invoice_day", "units", "net_value"]))
+
+
+def add_up_days(parts: DataFrame) -> DataFrame:
+    """Merge the ``daily_totals`` of several sets of lines."""
+    counts = [F.sum(name).alias(name) for name in ("n_lines", "units", "returned_units")]
+    return parts.groupBy(*DAY_KEY).agg(*counts, F.sum("net_value").cast(MONEY).alias("net_value"))
+
 
 def revenue_by_country_month(tables: Tables) -> DataFrame:
     """Revenue per country and ``month``, per ``country`` and over ``all``, named in ``level``.

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.grouping import unstored, with_match_flag
-from tillhouse.operators.purchases import PAIR, line_ownership, line_purchases
+from tillhouse.operators.purchases import PAIR, line_purchases
 from tillhouse.session import materialize_all
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Run, for_each_batch
+from tillhouse.streaming.state import first_arrivals
 
 FIRST_PURCHASES = "first_purchases"
 
@@ -29,7 +30,7 @@ def first_purchases(
             new = with_match_flag(new, known[key], [key], flag).withColumn(flag, ~F.col(flag))
         warehouse.append({FIRST_PURCHASES: new.select(*PAIR, "new_customer", "new_item")}, load_id)
 
-    return for_each_batch(line_ownership(lines), append, run)
+    return for_each_batch(first_arrivals(line_purchases(lines)), append, run)
 
 
 def item_neighbors(lines: DataFrame, model: NeighborModel, run: Run) -> StreamingQuery:

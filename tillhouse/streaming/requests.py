@@ -8,6 +8,7 @@ from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.requests import as_listed_answers, distinct_requests, offers_for_requests
 from tillhouse.sources.store import Store
 from tillhouse.streaming.sinks import Run, for_each_batch
+from tillhouse.streaming.state import first_arrivals
 
 STREAMED_ANSWERS = "streamed_answers"
 
@@ -21,10 +22,10 @@ def answer_requests(requests: DataFrame, model: NeighborModel, run: Run) -> Stre
     ownership, neighbors, depth = model.ownership(), model.neighbors(), model.depth()
 
     def answer(new_requests: DataFrame, load_id: str) -> None:
-        offers = offers_for_requests(new_requests, ownership, neighbors, depth)
+        offers = offers_for_requests(distinct_requests(new_requests), ownership, neighbors, depth)
         model.warehouse.append({STREAMED_ANSWERS: as_listed_answers(offers)}, load_id)
 
-    return for_each_batch(distinct_requests(requests), answer, run)
+    return for_each_batch(first_arrivals(requests), answer, run)
 
 
 def apply_deletions(requests: DataFrame, store: Store, run: Run) -> StreamingQuery:
