@@ -24,7 +24,8 @@ from tillhouse.llm.token_files import (
 )
 
 CORPUS = ODD_DOCUMENTS + [(number * 7 % 61, prose(number, 20 * number)) for number in range(60)]
-FRAGMENTS = [*" \n\t\r'.,_-9aZéß字😀  　\x85\x1c\x00", "'s", "'ll", "<|endoftext|>"]
+WHITE_SPACE = "   \n\n\t\r\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*WHITE_SPACE, *"'.,_-9aZéß字😀\x00", "'s", "'ll", "<|endoftext|>"]
 
 
 def ids_of(data: bytes) -> list[int]:
@@ -61,7 +62,8 @@ def test_bytes_that_are_not_utf8_become_replacement_characters():
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
     name, text = "word_bpe_49k.json", "It's  ONE,\ntext"
-    assert encode([text], name) == [plain_tokenizer(name).encode(text, add_special_tokens=False).ids]
+    whole = plain_tokenizer(name).encode(text, add_special_tokens=False)
+    assert encode([text], name) == [whole.ids]
 
 
 @pytest.mark.parametrize("percentile", [0.1, 50, 90, 100])

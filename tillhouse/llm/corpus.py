@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the column expressions that all text operators share."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("BINARY"), F.lit(b""))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A-Z lower-cased, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def document_key() -> Column:
     """A join key that is never null, and tells apart different texts under one id."""
     return F.struct(doc_id(), F.xxhash64(utf8()).alias("text_hash"))
@@ -31,6 +38,16 @@ def digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
+def is_held_out() -> Column:
+    """Whether the document is in the fifth whose labels no model may see. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("STRING")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Replace the texts, and where one changes bring ``n_chars`` up to date, if it is there."""
     both = documents.select(F.struct("*").alias("old"), text.alias("new"))

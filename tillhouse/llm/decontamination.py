@@ -9,7 +9,6 @@ The corpus is read once and its text is not shuffled: a hash table of bounded si
 shingles into the join that stand among enough other benchmark shingles.
 """
 
-import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import document_key, utf8
+from tillhouse.llm.corpus import document_key, lower_ascii, utf8
 from tillhouse.llm.sieve import sifted_join
 from tillhouse.llm.tasks import per_text
 from tillhouse.llm.texts import SpanHashes, Texts, Words, folding_table, lists_by_owner, top_bits
@@ -119,8 +118,7 @@ def _runs(values: Column, length: int) -> Column:
 
 def _probe_elements(benchmark: DataFrame, window_words: int, min_containment: float) -> DataFrame:
     """A row per ``shingle`` of a ``probe``, which has ``size`` of them and ``needed`` to match."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    words = F.regexp_extract_all(lower_ascii("text"), F.lit(WORD_PATTERN), 0)
     probes = (
         benchmark.select("item_id", words.alias("words"))
         .where(F.size("words") > 0)
