@@ -49,6 +49,14 @@ def pack(
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, by which a reader can verify each one's ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per sequence of ``pack``: its ``n_tokens``, its ``ids`` and the ``boundaries`` within it.
 

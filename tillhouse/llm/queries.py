@@ -3,20 +3,32 @@
 Each applies one operator to a whole table, and reports bulky outputs by their checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_table, utf8
+from tillhouse.llm.corpus import is_held_out, read_table, training_labels, utf8
 from tillhouse.llm.decontamination import contamination
-from tillhouse.llm.packing import pack
+from tillhouse.llm.embeddings import near_duplicate_vectors
+from tillhouse.llm.packing import pack, with_checksums
+from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.secret_scan import PATTERNS, TAGGED, fit_tagger, secret_spans
 from tillhouse.llm.sharding import SlotMapStore, assign, with_positions
 from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from tillhouse.llm.urls import ALLOW, BLOCK, Rule, fit_templates, judge_urls, label_pages
 from tillhouse.session import scratch_path
 
 FILE_END_ID = 0
 SEQUENCE_END_ID = 1
 N_SHARDS = 40
+URL_RULES = [
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +88,38 @@ WHERE NOT is_item
 """
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the patterns' spans, and all spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", secret_spans(spark, fit_tagger(documents)).alias("spans"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("BIGINT").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(of_kinds(*PATTERNS, TAGGED)).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the ``held_out`` ones' labels."""
+    documents = read_table(spark, data_dir, "documents")
+    score = toxicity_score(spark, fit_toxicity(documents, training_labels(spark, data_dir)))
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("INT"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = pack(read_table(spark, data_dir, "documents"), SEQUENCE_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pieces).drop("ids")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +150,28 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, and its class."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each URL: by ``URL_RULES``, else by the other pages of its template."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, fit_templates(label_pages(pages, URL_RULES)))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is long repeated passages, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("BIGINT").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and class of near duplicates."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
