@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, ownership, rows
+from tillhouse.operators import cooccurrence
 from tillhouse.operators.cooccurrence import (
-    MASK_BITS,
+    WORD_BITS,
     contending_pairs,
     shared_pairs,
     weighted_contending_pairs,
 )
 from tillhouse.operators.neighbors import item_neighbors
+from tillhouse.operators.tiles import tile_pairs
 
 TILE = 6
 COLUMNS = ("item", "other", "common", "item_total", "other_total")
@@ -54,7 +56,7 @@ def test_tiles_count_every_pair_once(spark):
 
 
 @pytest.mark.parametrize("by_cosine", [True, False])
-@pytest.mark.parametrize("n_wide", [0, 1, 4, MASK_BITS, MASK_BITS + 20])
+@pytest.mark.parametrize("n_wide", [0, 1, 4, 20, WORD_BITS, 100])
 def test_pruning_keeps_every_best_partner(spark, n_wide, by_cosine):
     baskets, k = random_baskets(n_wide, seed=n_wide), 2
     entries = ownership(spark, baskets).toDF("basket", "item")
@@ -64,7 +66,30 @@ def test_pruning_keeps_every_best_partner(spark, n_wide, by_cosine):
     assert best(found, k, by_cosine) == best(everything, k, by_cosine)
 
 
-@pytest.mark.parametrize("n_wide", [0, 3, MASK_BITS + 20])
+def test_wide_baskets_without_a_bit_are_counted_too(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "MASK_WORDS", 1)
+    baskets = random_baskets(WORD_BITS + 20, seed=1)
+    entries = ownership(spark, baskets).toDF("basket", "item")
+    found = rows(contending_pairs(entries, 2, True, tile_size=TILE), *COLUMNS)
+    assert best(found, 2, True) == best(pairs_by_hand(baskets), 2, True)
+
+
+def test_irregular_wide_baskets_leave_few_pairs_per_item(spark):
+    dice, k = random.Random(1), 2
+    baskets = {basket: map(str, dice.sample(range(300), 150)) for basket in range(20)}
+    entries = ownership(spark, baskets).toDF("basket", "item")
+    assert contending_pairs(entries, k, True, tile_size=50).count() <= 2 * k * 300
+
+
+def test_only_pairs_with_a_flagged_member_are_generated(spark):
+    member = F.struct("id", F.col("id").isin(3, 7).alias("wanted")).alias("member")
+    members = spark.range(10).select(F.lit(1).alias("basket"), member)
+    pairs = tile_pairs(members, None, flag="wanted")
+    expected = [(a, b) for a, b in permutations(range(10), 2) if a < b and {a, b} & {3, 7}]
+    assert sorted(rows(pairs, "low.id", "high.id")) == expected
+
+
+@pytest.mark.parametrize("n_wide", [0, 3, WORD_BITS + 20])
 def test_some_items_get_the_same_partners_as_in_the_whole(spark, n_wide):
     baskets, wanted = random_baskets(n_wide, seed=7), [f"i{n:03d}" for n in range(0, 150, 11)]
     entries = ownership(spark, baskets).toDF("basket", "item")
@@ -75,7 +100,7 @@ def test_some_items_get_the_same_partners_as_in_the_whole(spark, n_wide):
 
 
 @pytest.mark.parametrize("decimals", [9, 2])
-@pytest.mark.parametrize("n_wide", [1, 4, MASK_BITS + 5])
+@pytest.mark.parametrize("n_wide", [1, 4, WORD_BITS + 5])
 def test_weighted_pruning_keeps_every_best_partner(spark, n_wide, decimals):
     dice, k = random.Random(n_wide), 2
     weights = {

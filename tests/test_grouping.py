@@ -36,8 +36,8 @@ def test_ranges_are_whole_across_chunks(spark):
     assert rows(counts) == [(1, 1, 1, 1), (2 * grouping.RANGE_CHUNK + 1,) * 4]
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
-    left = spark.range(200).select((F.col("id") % 3).alias("key"), "id")
-    right = frame_of(spark, "key BIGINT, tag STRING", [(0, "a"), (0, "b"), (2, "c"), (5, "d")])
-    salted = grouping.salted_join(left, right, ["key"])
-    assert rows(salted, "key", "id", "tag") == rows(left.join(right, "key"))
+def test_a_grid_join_equals_a_plain_one(spark):
+    left = spark.range(200).select(F.least(F.col("id") % 9, F.lit(3)).alias("key"), "id")
+    right = spark.range(2, 60).select(F.floor(F.log2("id")).alias("key"), F.col("id").alias("tag"))
+    tiled = grouping.grid_join(left, right, ["key"], tile_size=3)
+    assert rows(tiled, "key", "id", "tag") == rows(left.join(right, "key"))

@@ -11,6 +11,8 @@ Where only each item's best partners are wanted, the widest baskets are not expa
 Each becomes a bit in a mask on its items, and two masks tell which of them a pair shares. Items
 with the same mask are interchangeable there, so only the few leaders among them are paired up. A
 customer who owns the whole catalogue thus costs a few pairs per item, not the catalogue squared.
+Where wide baskets overlap so irregularly that most items lead, the comparisons are quadratic. They
+are then shared out in tiles, and only each item's best leave a task.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,12 +20,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.scores import cosine, to_decimals
 from tillhouse.functions.totals import total_if
-from tillhouse.operators.grouping import lookup, matching, salted_join, top_per_key, with_match_flag
+from tillhouse.operators.grouping import grid_join, lookup, matching, top_per_key, with_match_flag
 from tillhouse.operators.tiles import TILE_SIZE, oversized_baskets, tile_pairs
 from tillhouse.session import materialize
 
-MASK_BITS = 63
+WORD_BITS = 63
+MASK_WORDS = 16
+"""The most words in a mask. Baskets that get no bit are expanded in tiles like any other."""
 
 
 def shared_pairs(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -43,19 +48,19 @@ def contending_pairs(
 ) -> DataFrame:
     """The pairs that can be among an item's ``k`` best.
 
-    The caller must rank an item's partners so that a higher ``common`` is better, and at equal
-    ``common`` by ascending ``other_total`` if ``prefer_rare``, and then by ascending ``other``.
-    A pair is left out only if ``k`` other partners are sure to beat it under such a ranking:
+    The caller must rank an item's partners by their cosine if ``prefer_rare``, else by ``common``,
+    and then by ascending ``other``. A pair is left out only if ``k`` other partners are sure to
+    beat it:
 
     * it shares a single basket, in which ``k`` preferred partners lie as well; or
-    * it shares only wide baskets, and ``k`` preferred partners lie in exactly the same ones.
+    * it shares only wide baskets, and ``k`` partners beat it by the wide baskets alone.
 
     ``only``, distinct rows of ``item``, limits the result to those items' partners. Counts still
     cover all baskets.
     """
     wide = _WideBaskets(entries, tile_size)
     marked = wide.marked
-    items = marked.groupBy("item").agg(F.count("*").alias("total"), F.bit_or("bit").alias("mask"))
+    items = marked.groupBy("item").agg(F.count("*").alias("total"), wide.mask)
     if only is None:
         items = items.withColumn("wanted", F.lit(True))
     else:
@@ -64,15 +69,20 @@ def contending_pairs(
     preference = ["total", "item"] if prefer_rare else ["item", "total"]
     items = items.withColumn("member", F.struct(*preference, "mask", "wanted"))
 
-    pairs = wide.pairs(marked, items, lambda some: top_per_key(some, ["mask"], preference, k + 1))
-    counted = (
-        pairs.where(F.col("low.wanted") | F.col("high.wanted"))
-        .groupBy(*_pair_key("wanted"))
-        .agg(
-            (F.count_if("in_narrow") + F.max(F.bit_count(_shared_mask()))).alias("common"),
-            (F.min("low_position") <= k).alias("low_leads"),
-            (F.min("high_position") <= k).alias("high_leads"),
-        )
+    def leaders_of(some: DataFrame) -> DataFrame:
+        return top_per_key(some, ["mask"], preference, k + 1)
+
+    def best_leaders(met: DataFrame) -> DataFrame:
+        merit = wide.n_shared("member", "leader")
+        if prefer_rare:
+            merit = to_decimals(cosine(merit, F.col("member.total"), F.col("leader.total")))
+        return top_per_key(met, ["member.item"], [merit.desc(), "leader.item"], k)
+
+    pairs = wide.pairs(marked, items, leaders_of, best_leaders, None if only is None else "wanted")
+    counted = pairs.groupBy(*_pair_key("wanted")).agg(
+        (F.count_if("in_narrow") + F.max(wide.n_shared("low", "high"))).alias("common"),
+        (F.min("low_position") <= k).alias("low_leads"),
+        (F.min("high_position") <= k).alias("high_leads"),
     )
     repeated = F.col("common") > 1
     return _both_directions(
@@ -92,76 +102,105 @@ def weighted_contending_pairs(
     """
     wide = _WideBaskets(entries, tile_size)
     weight = F.col("weight")
-    in_each = [F.sum(F.when(F.col("bit") == bit, weight).otherwise(0.0)) for bit in wide.bits]
+    by_bit = F.collect_list(F.when(F.col("bit").isNotNull(), F.struct("bit", weight)))
     items = wide.marked.groupBy("item").agg(
-        F.sum(weight * weight).alias("total"),
-        F.bit_or("bit").alias("mask"),
-        F.array(*in_each).cast("ARRAY<DOUBLE>").alias("wide"),
+        F.sum(weight * weight).alias("total"), wide.mask, F.map_from_entries(by_bit).alias("wide")
     )
+    in_each = F.transform(
+        F.array_repeat(F.lit(0.0), wide.count),
+        lambda zero, bit: F.coalesce(F.try_element_at("wide", bit), zero),
+    )
+    items = items.withColumn("wide", in_each)
     items = items.withColumn("member", F.struct("item", "total", "mask", "wide"))
     pairs = wide.pairs(wide.marked, items, lambda some: _strongest(some, k + 1, resolution))
 
-    products = (F.col("low.wide")[n] * F.col("high.wide")[n] for n in range(len(wide.bits)))
-    in_wide = F.when(_shared_mask() != 0, sum(products, F.lit(0.0))).otherwise(0.0)
+    products = F.zip_with("low.wide", "high.wide", lambda ours, theirs: ours * theirs)
+    summed = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    in_wide = F.when(wide.n_shared("low", "high") > 0, summed).otherwise(0.0)
     in_narrow = total_if(F.col("in_narrow"), F.col("low.weight") * F.col("high.weight"))
     dot = (in_narrow + F.max(in_wide)).alias("common")
     return _both_directions(pairs.groupBy(*_pair_key()).agg(dot))
 
 
 class _WideBaskets:
-    """The largest baskets that exceed a tile. ``marked`` has each entry's ``bit``, 0 for others."""
+    """The ``count`` largest baskets that exceed a tile.
+
+    ``marked`` has the number of each entry's ``bit``, which is null in other baskets, and ``mask``
+    aggregates those bits into an array of words.
+    """
 
     def __init__(self, entries: DataFrame, tile_size: int):
-        oversized = oversized_baskets(entries, tile_size)
-        largest = oversized.orderBy(F.desc("size"), "basket").take(MASK_BITS + 1)
-        baskets = [row.basket for row in largest[:MASK_BITS]]
-        self._still_oversized = oversized if len(largest) > MASK_BITS else None
+        oversized, most = oversized_baskets(entries, tile_size), MASK_WORDS * WORD_BITS
+        largest = oversized.orderBy(F.desc("size"), "basket").take(most + 1)
+        baskets = [row.basket for row in largest[:most]]
+        self._still_oversized = oversized if len(largest) > most else None
         self._tile_size = tile_size
+        self.count, self._first_bits = len(baskets), range(0, len(baskets), WORD_BITS)
 
-        self.bits = [1 << position for position in range(len(baskets))]
-        bit = F.lit(0)
+        number = F.lit(None)
         if baskets:
-            own_bit = F.map_from_arrays(F.lit(baskets), F.lit(self.bits))[F.col("basket")]
-            bit = F.when(F.col("basket").isin(baskets), own_bit).otherwise(0)
-        self.marked = entries.withColumn("bit", bit.cast("BIGINT"))
+            position = F.array_position(F.lit(baskets), F.col("basket"))
+            number = F.when(F.col("basket").isin(baskets), position - 1)
+        self.marked = entries.withColumn("bit", number.cast("INT"))
+        words = [F.bit_or(_bit_in_word(first_bit)) for first_bit in self._first_bits]
+        self.mask = F.array(*words).cast("ARRAY<BIGINT>").alias("mask")
+
+    def n_shared(self, one: str, other: str) -> Column:
+        """The number of wide baskets that hold both of two members."""
+        return sum(map(F.bit_count, self._shared_words(one, other)), F.lit(0))
 
     def pairs(
-        self, marked: DataFrame, items: DataFrame, leaders_of: Callable[[DataFrame], DataFrame]
+        self,
+        marked: DataFrame,
+        items: DataFrame,
+        leaders_of: Callable[[DataFrame], DataFrame],
+        best_leaders: Callable[[DataFrame], DataFrame] = lambda met: met,
+        flag: str | None = None,
     ) -> DataFrame:
         """All pairs ``in_narrow`` baskets, and each item of a wide one with the leaders in it.
 
         ``items`` has each item's ``mask`` and ``member`` struct. Further columns of ``marked``
-        become fields of the members of narrow baskets.
+        become fields of the members of narrow baskets. ``best_leaders`` may thin out the rows of
+        ``member`` and ``leader``, and ``flag`` is as for ``tile_pairs``.
         """
-        if self.bits:
+        if self.count:
             items = materialize(items, "items")
         members = lookup(marked, items.select("item", "member"), ["item"])
         own_fields = [name for name in marked.columns if name not in ("basket", "item", "bit")]
-        narrow = members.where(F.col("bit") == 0)
+        narrow = members.where(F.col("bit").isNull())
         narrow = narrow.withColumn("member", F.struct("member.*", *own_fields))
-        pairs = tile_pairs(narrow, self._still_oversized, self._tile_size)
+        pairs = tile_pairs(narrow, self._still_oversized, self._tile_size, flag)
         pairs = pairs.withColumn("in_narrow", F.lit(True))
-        if not self.bits:
+        if not self.count:
             return pairs
 
-        every_bit = F.lit(self.bits).cast("ARRAY<BIGINT>")
-        leaders = (
-            leaders_of(items.where(F.col("mask") != 0))
-            .select(F.col("member").alias("leader"), F.explode(every_bit).alias("bit"))
-            .where(F.col("leader.mask").bitwiseAND(F.col("bit")) != 0)
+        leading = leaders_of(items.where(F.array_max("mask") > 0))
+        in_wide = with_match_flag(members.dropna(subset=["bit"]), leading, ["item"], "leads")
+        in_wide = materialize(in_wide.select("bit", "member", "leads"), "wide-members")
+        leaders = in_wide.where("leads").select("bit", F.col("member").alias("leader"))
+        asking = in_wide.where(F.col("member")[flag] if flag else F.lit(True)).drop("leads")
+        met = grid_join(asking, leaders, ["bit"], self._tile_size).where(
+            (F.col("member.item") != F.col("leader.item")) & self._is_first_shared_bit()
         )
-        in_wide = members.where(F.col("bit") != 0).select("bit", "member")
-        first_shared_bit = _shared_mask().bitwiseAND(-_shared_mask())
-        with_leaders = (
-            salted_join(in_wide, leaders, ["bit"])
-            .withColumn("low", F.least("member", "leader"))
-            .withColumn("high", F.greatest("member", "leader"))
-            .where((F.col("low.item") != F.col("high.item")) & (F.col("bit") == first_shared_bit))
-            .select("low", "high", F.lit(False).alias("in_narrow"))
-            .withColumns({"low_position": F.lit(0), "high_position": F.lit(0)})
+        with_leaders = best_leaders(met).select(
+            F.least("member", "leader").alias("low"),
+            F.greatest("member", "leader").alias("high"),
+            F.lit(False).alias("in_narrow"),
+            *[F.lit(0).alias(name) for name in ("low_position", "high_position")],
         )
         return pairs.unionByName(with_leaders, allowMissingColumns=True)
 
+    def _shared_words(self, one: str, other: str) -> list[Column]:
+        ours, theirs = F.col(f"{one}.mask"), F.col(f"{other}.mask")
+        return [ours[word].bitwiseAND(theirs[word]) for word in range(len(self._first_bits))]
+
+    def _is_first_shared_bit(self) -> Column:
+        """True in just one of the wide baskets in which a member meets a leader."""
+        words = zip(self._first_bits, self._shared_words("member", "leader"))
+        return F.coalesce(
+            *[F.when(word != 0, word.bitwiseAND(-word) == _bit_in_word(at)) for at, word in words]
+        )
+
 
 def _strongest(items: DataFrame, n: int, resolution: float) -> DataFrame:
     """Of the items with proportional weights in the wide baskets, the ``n`` most confined to them.
@@ -180,8 +219,11 @@ def _strongest(items: DataFrame, n: int, resolution: float) -> DataFrame:
     return lookup(few_per_tie, cutoffs, ["direction"]).where(close)
 
 
-def _shared_mask() -> Column:
-    return F.col("low.mask").bitwiseAND(F.col("high.mask"))
+def _bit_in_word(first_bit: int) -> Column:
+    """The value of ``bit`` in the mask word that starts at ``first_bit``; 0 if it is elsewhere."""
+    place = F.col("bit") - first_bit
+    value = F.call_function("shiftleft", F.lit(1).cast("BIGINT"), place)
+    return F.when(place.between(0, WORD_BITS - 1), value).otherwise(0)
 
 
 def _pair_key(*more: str) -> Sequence[Column]:

@@ -104,13 +104,32 @@ def with_match_flag(
     return rows.join(found, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def salted_join(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on a handful of keys, spread over all tasks by copying ``fewer`` to each."""
-    width = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("salt", hash_share(rows.columns, width))
-    copies = fewer.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    on = [*keys, "salt"]
-    return salted.repartition(width, *on).join(copies.hint("merge"), on).drop("salt")
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    A key's rows are hashed into tiles of about ``tile_size``, and each two tiles meet in a cell of
+    their own. A row is copied once per tile of the other side, which for most keys is once.
+    """
+    sides = {"left": left, "right": right}
+    tagged = union_all(rows.select(*keys, F.lit(s).alias("side")) for s, rows in sides.items())
+    counts = [F.ceil(F.count_if(F.col("side") == s) / tile_size).alias(f"{s}_tiles") for s in sides]
+    grids = tagged.groupBy(*keys).agg(*counts).where(F.greatest("left_tiles", "right_tiles") > 1)
+    cell = [*keys, "left_tile", "right_tile"]
+
+    def in_cells(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        own, others = (F.coalesce(f"{s}_tiles", F.lit(1)).cast("INT") for s in (side, other))
+        placed = lookup(rows, grids, keys).where(others > 0)
+        placed = placed.select(
+            *rows.columns,
+            hash_share(rows.columns, own).alias(f"{side}_tile"),
+            F.explode(F.sequence(F.lit(0), others - 1)).alias(f"{other}_tile"),
+        )
+        # Cells are small but their output is not, so the number of tasks is not left to their size.
+        return placed.repartition(shuffle_width(rows.sparkSession), *cell)
+
+    joined = in_cells("left", "right").join(in_cells("right", "left").hint("merge"), cell)
+    return joined.drop("left_tile", "right_tile")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -16,12 +16,16 @@ def oversized_baskets(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
 
 
 def tile_pairs(
-    members: DataFrame, oversized: DataFrame | None, tile_size: int = TILE_SIZE
+    members: DataFrame,
+    oversized: DataFrame | None,
+    tile_size: int = TILE_SIZE,
+    flag: str | None = None,
 ) -> DataFrame:
     """Each unordered pair of ``member`` values in a ``basket``, once per basket.
 
     The baskets in ``oversized`` are hashed into tiles, and each pair of tiles is a cell that can
-    run in a task of its own. Pass None if it is known that there are no such baskets.
+    run in a task of its own. Pass None if it is known that there are no such baskets. ``flag``
+    names a boolean field of the members: only the pairs with a flagged one are then generated.
 
     Returns ``low < high``, with their positions from 0 among the sorted members of their cell.
     """
@@ -38,15 +42,23 @@ def tile_pairs(
         .groupBy(*cell)
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     )
+    slots, i, j = F.col("slots"), F.col("i"), F.col("j")
+    firsts = cells.select("*", F.posexplode(slots).alias("i", "a"))
+    if flag:
+        firsts, partners = firsts.where(F.col("a.member")[flag]), F.lit(0)
+        belongs_here &= (i < j) | ~F.col("b.member")[flag]
+    else:
+        firsts, partners = firsts.where(i < F.size(slots) - 1), i + 1
+    pairs = firsts.withColumn("j", F.explode(F.sequence(partners, F.size(slots) - 1)))
+    low, high = F.least(i, j), F.greatest(i, j)
     return (
-        cells.select("*", F.posexplode("slots").alias("low_position", "a"))
-        .select("*", F.posexplode("slots").alias("high_position", "b"))
-        .where((F.col("low_position") < F.col("high_position")) & belongs_here)
+        pairs.withColumn("b", slots[j])
+        .where(belongs_here)
         .select(
-            F.col("a.member").alias("low"),
-            F.col("b.member").alias("high"),
-            "low_position",
-            "high_position",
+            slots[low]["member"].alias("low"),
+            slots[high]["member"].alias("high"),
+            low.alias("low_position"),
+            high.alias("high_position"),
         )
     )
 
