@@ -2,7 +2,9 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, baskets_of, frame_of, ownership, rows
 from tillhouse.functions.scores import cosine, jaccard
@@ -10,6 +12,7 @@ from tillhouse.operators import sets
 from tillhouse.operators.baskets import frequent_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.plans.baskets import similar_customers
+from tillhouse.session import materialize
 
 BY_HAND = {
     cosine: lambda a, b: len(a & b) / math.sqrt(len(a) * len(b)),
@@ -57,6 +60,26 @@ def test_similar_customers_come_close_to_the_best(spark, data_dir):
     assert sum(map(sum, lists.values())) >= 0.95 * best
 
 
+def best_seller_sets(spark, n_sets: int, size: int):
+    """Random sets out of 300 elements, as a table and as a matrix."""
+    chosen = np.random.default_rng(0).random((n_sets, 300)).argsort().argsort() < size
+    table = frame_of(spark, "id BIGINT, element BIGINT", np.argwhere(chosen).tolist())
+    return materialize(table.repartition(8), "sets"), chosen.astype(np.float32)
+
+
+def test_nearest_sets_stay_close_to_the_best_among_many_holders(spark):
+    table, matrix = best_seller_sets(spark, 20_000, 10)
+    best = np.sort(matrix[:1000] @ matrix.T)[:, -6:-1].sum() / 10
+    found = sets.nearest_sets(table, 5).where(F.col("id") < 1000)
+    assert found.agg(F.sum("similarity")).first()[0] >= 0.9 * best
+
+
+def test_small_sets_of_best_sellers_give_few_candidates(spark):
+    table, _ = best_seller_sets(spark, 20_000, 6)
+    candidates = sets._prefix_candidates(table.withColumn("size", F.lit(6)), jaccard, 0.8)
+    assert candidates.count() < 100_000
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(10, 310), 300)
     links = [*zip(chain, chain[1:]), (1, 2), (2, 3), (1, 3)]

@@ -5,16 +5,25 @@ logistic regression learns that, and then ranks sold products for each unsold on
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.logistic import fit_logistic, with_probability
-from tillhouse.operators.grouping import lookup, top_per_key, with_match_flag
+from tillhouse.operators.grouping import (
+    grid_join,
+    lookup,
+    top_per_key,
+    with_match_flag,
+    with_position,
+    with_position_per_key,
+)
 from tillhouse.operators.sets import likely_pairs
+from tillhouse.operators.tiles import TILE_SIZE
 from tillhouse.session import materialize
 
 FEATURES = ("text_similarity", "price_similarity")
 LINK = ("stock_code", "neighbor_code")
+GRADES = 8
 
 
 def product_profiles(product: DataFrame, ownership: DataFrame) -> DataFrame:
@@ -43,26 +52,39 @@ def product_profiles(product: DataFrame, ownership: DataFrame) -> DataFrame:
 
 def train(profiles: DataFrame, model: DataFrame, k: int) -> PipelineModel | None:
     """Learn which look-alike pairs of sold products are neighbors in the purchase ``model``."""
-    pairs = _look_alikes(profiles.where("sold"), profiles, k)
+    sold = profiles.where("sold")
+    pairs = with_features(_look_alikes(sold, sold, k), profiles)
     examples = materialize(with_match_flag(pairs, model, LINK, "are_neighbors"), "examples")
-    return fit_logistic(examples, FEATURES, "are_neighbors")
+    return fit_logistic(examples, FEATURES, "are_neighbors", monotone=True)
 
 
 def neighbors_of_unsold(profiles: DataFrame, matcher: PipelineModel | None, k: int) -> DataFrame:
-    """For each unsold product, up to ``k`` sold ones, likeliest neighbor first."""
-    scored = with_probability(matcher, _look_alikes(profiles.where(~F.col("sold")), profiles, k))
-    order = [F.desc(name) for name in ("probability", *FEATURES)] + ["neighbor_code"]
-    ranked = top_per_key(scored, ["stock_code"], order, k)
-    return ranked.select("stock_code", "rank", "neighbor_code", "probability", *FEATURES)
+    """For each unsold product, exactly the ``k`` sold ones that the model ranks first.
 
-
-def _look_alikes(wanted: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Sold products that share rare terms with the ``wanted`` ones, and the ``FEATURES``."""
-
-    def as_sets(rows: DataFrame) -> DataFrame:
-        return rows.select("stock_code", F.explode(F.map_keys("terms"))).toDF("id", "element")
-
-    pairs = likely_pairs(as_sets(wanted), as_sets(profiles.where("sold")), k).distinct().toDF(*LINK)
+    Look-alikes and the products nearest in price give a first list. Nothing without a common term
+    can beat the latter, and the list's last score tells which terms a better product must share.
+    """
+    unsold, sold = profiles.where(~F.col("sold")), profiles.where("sold")
+    # Of products with the same terms and price, only the first codes can be listed.
+    twins = ["log_price", F.map_keys("terms")]
+    sold = materialize(top_per_key(sold, twins, ["stock_code"], k).drop("rank"), "sold-profiles")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = with_probability(matcher, with_features(pairs.distinct(), profiles))
+        order = [F.desc(name) for name in ("probability", *FEATURES)] + ["neighbor_code"]
+        ranked = top_per_key(scored, ["stock_code"], order, k)
+        return ranked.select("stock_code", "rank", "neighbor_code", "probability", *FEATURES)
+
+    first = best(_look_alikes(unsold, sold, k).union(_nearest_in_price(unsold, sold, k)))
+    first = materialize(first, "first-lists")
+    to_beat = unsold.join(first.where(F.col("rank") == k), "stock_code")
+    weights = matcher.stages[-1].coefficients.toArray().tolist() if matcher else []
+    challengers = _challengers(to_beat, sold, *(weights if any(weights) else (1.0, 0.0)))
+    return best(challengers.union(first.select(*LINK)))
+
+
+def with_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair of products with its ``FEATURES``."""
     for code, side in zip(LINK, "ab"):
         profile = profiles.select("stock_code", F.struct("terms", "length", "log_price"))
         pairs = pairs.join(profile.toDF(code, side), code, "left")
@@ -72,5 +94,63 @@ def _look_alikes(wanted: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     return pairs.select(
         *LINK,
         (dot / (F.col("a.length") * F.col("b.length"))).alias("text_similarity"),
-        F.exp(-F.abs(F.col("a.log_price") - F.col("b.log_price"))).alias("price_similarity"),
+        _price_similarity().alias("price_similarity"),
     )
+
+
+def _price_similarity() -> Column:
+    return F.exp(-F.abs(F.col("a.log_price") - F.col("b.log_price")))
+
+
+def _look_alikes(wanted: DataFrame, sold: DataFrame, k: int) -> DataFrame:
+    """Some sold products that share rare terms with each of the ``wanted`` ones."""
+
+    def as_sets(rows: DataFrame) -> DataFrame:
+        return rows.select("stock_code", F.explode(F.map_keys("terms"))).toDF("id", "element")
+
+    return likely_pairs(as_sets(wanted), as_sets(sold), k).distinct().toDF(*LINK)
+
+
+def _nearest_in_price(unsold: DataFrame, sold: DataFrame, k: int) -> DataFrame:
+    """Per unsold product, the first ``k`` codes at each of the next ``k`` prices either way."""
+    step = ["log_price", "sold"]
+    prices = with_position(unsold.select(*step).union(sold.select(*step)).distinct(), step, "place")
+    prices = with_position_per_key(prices, ["sold"], ["log_price"], "own_place")
+    n_cheaper = F.col("place") - F.col("own_place")
+    around = F.explode(F.sequence(n_cheaper - k + 1, n_cheaper + k))
+    asking = lookup(unsold, prices, step).select("stock_code", around.alias("own_place"))
+    firsts = top_per_key(sold, step, ["stock_code"], k).join(prices, step)
+    offered = firsts.select("own_place", F.col("stock_code").alias("neighbor_code"))
+    return lookup(asking, offered, ["own_place"], "inner").select(*LINK)
+
+
+def _challengers(
+    to_beat: DataFrame, sold: DataFrame, text_weight: float, price_weight: float
+) -> DataFrame:
+    """The pairs with a common term that could score as much as the ``FEATURES`` in ``to_beat``.
+
+    With terms ordered rarest first, the text similarity is at most the product of the shares of
+    their lengths that two products have left at their first common term. Those shares are graded,
+    and a term is joined only at the grades that leave enough.
+    """
+
+    def by_term(products: DataFrame, side: str, *fields: Column) -> DataFrame:
+        commonest_first = F.sort_array(F.arrays_zip(F.map_values("terms"), F.map_keys("terms")))
+        ordered = products.withColumn("ordered", commonest_first)
+        terms = ordered.select("*", F.posexplode("ordered").alias("n_commoner", "entry"))
+        rest = F.slice("ordered", 1, F.col("n_commoner") + 1)
+        squares = F.aggregate(rest, F.lit(0.0), lambda so_far, entry: so_far + entry["0"] ** 2)
+        left = F.least(F.sqrt(squares) / F.col("length"), F.lit(1.0)).alias("left")
+        described = F.struct("stock_code", "log_price", left, *fields).alias(side)
+        return materialize(terms.select(F.col("entry")["1"].alias("term"), described), "terms")
+
+    def score(text: Column, price: Column) -> Column:
+        return text * text_weight + price * price_weight
+
+    asking = by_term(to_beat, "a", (score(*map(F.col, FEATURES)) - 1e-9).alias("goal"))
+    asking = asking.withColumn("grade", F.explode(F.sequence(F.lit(1), F.lit(GRADES))))
+    at_best = score(F.col("a.left") * F.col("grade") / GRADES, F.lit(1.0))
+    offered = by_term(sold, "b").withColumn("grade", F.ceil(F.col("b.left") * GRADES).cast("INT"))
+    met = grid_join(asking.where(at_best >= F.col("a.goal")), offered, ["term", "grade"], TILE_SIZE)
+    may_win = score(F.col("a.left") * F.col("b.left"), _price_similarity()) >= F.col("a.goal")
+    return met.where(may_win).select("a.stock_code", "b.stock_code").toDF(*LINK)

@@ -6,20 +6,31 @@ size is safe: it becomes an array only if it is known to be small.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import cosine
-from tillhouse.operators.grouping import hash_share, lookup, top_per_key, with_position_per_key
-from tillhouse.operators.tiles import member_tiles, oversized_baskets, tile_pairs
+from tillhouse.functions.totals import total
+from tillhouse.operators.grouping import (
+    grid_join,
+    hash_share,
+    lookup,
+    top_per_key,
+    with_position_per_key,
+)
+from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
 Measure = Callable[[Column, Column, Column], Column]
 """A similarity from the number of common elements and the two sizes, such as Jaccard or cosine."""
 
 LARGEST_ARRAY = 512
-BUCKET_SIZE = 12
+FIRST_BUCKET_SIZE = 12
+MIN_HASHES = 8
+PROBED_SETS = 256
+PAIRED_PREFIX = 8
 
 
 def equal_sets(sets: DataFrame) -> DataFrame:
@@ -62,40 +73,74 @@ def similar_sets(sets: DataFrame, measure: Measure, threshold: float) -> DataFra
     return expanded.union(tile_pairs(twins, oversized).select("low", "high", F.lit(1.0)))
 
 
-def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
+def nearest_sets(sets: DataFrame, k: int, quality: float = 0.92) -> DataFrame:
     """``(id, rank, other, similarity)``: nearly each set's ``k`` closest by cosine.
 
-    The search is approximate, see ``likely_pairs``. The similarities are exact.
+    The similarities are exact, and the search is approximate: see ``likely_pairs``. It is repeated
+    with ever larger buckets until it is good enough, however much data there is. That is measured
+    on ``PROBED_SETS`` sets chosen by hash, whose true best are computed: the similarities found for
+    them must add up to a share ``quality`` of the true ones.
     """
-    candidates = likely_pairs(sets, sets, k).select(*_in_order()).distinct()
+    sizes = materialize(sets.groupBy("id").agg(_size()), "set-sizes")
+    probes = materialize(sizes.orderBy(F.xxhash64("id")).limit(PROBED_SETS), "probes")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_key(scored, ["id"], [F.desc("similarity"), "other"], k)
+
+    def probed_sum(ranked: DataFrame) -> float:
+        return ranked.join(probes, "id", "left_semi").agg(total("similarity")).first()[0]
+
+    others = lookup(sets, sizes, ["id"]).withColumnsRenamed({"id": "other", "size": "other_size"})
+    met = others.join(sets.join(probes, "id"), "element").where(F.col("id") != F.col("other"))
+    exact = cosine(F.count("*"), F.max("size"), F.max("other_size")).alias("similarity")
+    goal = quality * probed_sum(best(met.groupBy("id", "other").agg(exact))) * (1 - 1e-9)
+
     both_ways = F.array(
         F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
     )
-    scored = with_similarity(candidates, sets, cosine).select(F.inline(both_ways), "similarity")
-    ranked = top_per_key(scored, ["id"], [F.desc("similarity"), "other"], k)
-    return ranked.select("id", "rank", "other", "similarity")
+    found = met.select("id", "other").limit(0)
+    for attempt in count():
+        pairs = likely_pairs(sets, sets, k, attempt).union(found.select("id", "other"))
+        scored = with_similarity(pairs.select(*_in_order()).distinct(), sets, cosine)
+        found = materialize(best(scored.select(F.inline(both_ways), "similarity")), "nearest-sets")
+        if probed_sum(found) >= goal:
+            return found.select("id", "rank", "other", "similarity")
 
 
-def likely_pairs(sets: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def likely_pairs(sets: DataFrame, targets: DataFrame, k: int, attempt: int = 0) -> DataFrame:
     """``(id, other)``, with repeats: for each of ``sets``, ``targets`` that are likely to be close.
 
-    The holders of an element are hashed into buckets of about ``BUCKET_SIZE`` targets, so two sets
-    meet the more surely the more and the rarer elements they share. A set also meets the smallest
-    holders of each of its elements, which are its best matches among those that share just that
-    one. The number of pairs is linear in the input, however popular an element is.
+    The holders of an element are dealt into buckets by a min-hash of their whole set, so those that
+    share more elements tend to meet. Buckets hold about ``FIRST_BUCKET_SIZE`` targets, and twice as
+    many with each further ``attempt``. A set also meets the smallest holders of each of its
+    elements, which are its best matches among those that share just that one. The number of pairs
+    is linear in the input, however popular an element is.
     """
-    spread = targets.groupBy("element").agg(F.ceil(F.count("*") / BUCKET_SIZE).alias("buckets"))
-
-    def bucketed(rows: DataFrame, name: str) -> DataFrame:
-        bucket = hash_share(["id", "element"], F.col("buckets")).alias("bucket")
-        return lookup(rows, spread, ["element"]).select("element", bucket, F.col("id").alias(name))
-
-    bucket_mates = bucketed(sets, "id").join(bucketed(targets, "other"), ["element", "bucket"])
-    sized = lookup(targets, targets.groupBy("id").agg(_size()), ["id"])
-    smallest = top_per_key(sized, ["element"], ["size", "id"], k + 1)
+    n_buckets = F.ceil(F.count("*") / (FIRST_BUCKET_SIZE << attempt))
+    hashes = [F.min(F.xxhash64("element", F.lit(attempt), F.lit(n))) for n in range(MIN_HASHES)]
+    spread = targets.groupBy("element").agg(n_buckets.alias("buckets"))
+    bucket = ["element", "bucket"]
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        signatures = rows.groupBy("id").agg(_size(), F.array(*hashes).alias("hashes"))
+        signed = lookup(lookup(rows, signatures, ["id"]), spread, ["element"], "inner")
+        min_hash = F.col("hashes")[hash_share(["element"], MIN_HASHES)]
+        own = hash_share(["element", min_hash], F.col("buckets")).alias("bucket")
+        return materialize(signed.select("id", "size", "element", own), "buckets")
+
+    held = bucketed(targets)
+    asking = held if sets is targets else bucketed(sets)
+    overfull = held.groupBy(*bucket).agg(n_buckets.alias("parts")).where(F.col("parts") > 2)
+
+    def in_parts(rows: DataFrame, name: str) -> DataFrame:
+        part = hash_share(["id", "element"], F.coalesce("parts", F.lit(1))).alias("part")
+        return lookup(rows, overfull, bucket).select(*bucket, part, F.col("id").alias(name))
+
+    mates = in_parts(asking, "id").join(in_parts(held, "other"), [*bucket, "part"])
+    smallest = top_per_key(held, ["element"], ["size", "id"], k + 1)
     smallest = smallest.select("element", F.col("id").alias("other"))
-    pairs = lookup(sets, smallest, ["element"], "inner").unionByName(bucket_mates.drop("bucket"))
-    return pairs.where(F.col("id") != F.col("other")).select("id", "other")
+    pairs = lookup(sets, smallest, ["element"], "inner").select("id", "other")
+    return pairs.union(mates.select("id", "other")).where(F.col("id") != F.col("other"))
 
 
 def with_similarity(
@@ -142,21 +187,45 @@ def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) ->
     """All pairs that can reach the threshold, by prefix filtering (Xiao et al., WWW 2008).
 
     With elements ordered rarest first, two sets have no more in common than either has left at
-    their first common element. So a set need only be found by its first, rare elements.
+    their first common element. So a set need only be found by its first, rare elements. Where
+    those are few and a match needs two common elements, it is found by each two of them, which far
+    fewer sets share. Keys that many sets share all the same are joined in tiles.
     """
     holders = sized.groupBy("element").agg(F.count("*").alias("holders"))
     counted = lookup(sized, holders, ["element"])
     placed = with_position_per_key(counted, ["id"], ["holders", "element"], "position")
     size, left = F.col("size"), F.col("size") - F.col("position") + 1
 
-    def side(name: str, best_partner_size: Column) -> DataFrame:
-        prefix = placed.where(measure(left, size, best_partner_size) >= threshold)
-        return prefix.select("element", F.struct("size", "id", left.alias("left")).alias(name))
-
+    def reaches(common: Column, partner_size: Column) -> Column:
+        return measure(common, size, partner_size) >= threshold
+
+    beyond_prefix = F.greatest(size - PAIRED_PREFIX + 1, F.lit(1))
+    is_short = (size <= PAIRED_PREFIX) | ~reaches(beyond_prefix, beyond_prefix)
+    in_twos = is_short & ~reaches(F.lit(1), F.lit(1))
+    # Two sets have at most one more in common than they have left at their second common element.
+    with_first = F.least(left + 1, size)
+    placed = materialize(placed.where(reaches(with_first, with_first)), "prefixes")
+
+    def keyed(name: str, singly: Column, doubly: Column) -> DataFrame:
+        entry = F.struct("position", F.xxhash64("element").alias("hash"), with_first.alias("left"))
+        twos = (
+            placed.where(doubly)
+            .groupBy("size", "id")
+            .agg(F.collect_list(entry).alias("prefix"))
+            .withColumn("first", F.explode("prefix"))
+            .withColumn("second", F.explode("prefix"))
+            .where(F.col("first.position") < F.col("second.position"))
+            .select(F.xxhash64("first.hash", "second.hash"), "size", "id", "second.left")
+        )
+        ones = placed.where(singly).select(F.xxhash64("element"), "size", "id", left)
+        keys = ones.union(twos).toDF("key", "size", "id", "left")
+        return keys.select("key", F.struct("size", "id", "left").alias(name))
+
+    smaller = keyed("a", reaches(left, size), is_short & reaches(with_first, size))
+    larger = keyed("b", reaches(left, left) & ~in_twos, in_twos)
     at_best = measure(F.least("a.left", "b.left"), F.col("a.size"), F.col("b.size"))
     return (
-        side("a", size)
-        .join(side("b", left), "element")
+        grid_join(smaller, larger, ["key"], TILE_SIZE)
         .where((F.col("a") < F.col("b")) & (at_best >= threshold))
         .select(F.col("a.id").alias("id"), F.col("b.id").alias("other"))
         .distinct()
