@@ -18,10 +18,12 @@ from tests.support import (
     rows,
 )
 from tillhouse.jobs import training
-from tillhouse.learning import factors, reranker, segments
+from tillhouse.jobs.serving import current_ownership
+from tillhouse.learning import cold_items, factors, reranker, segments
+from tillhouse.learning.logistic import with_probability
 from tillhouse.plans import learning
 from tillhouse.plans.sql_parts import BOUGHT_LATER, OWNED, offers
-from tillhouse.schema import DETAILS
+from tillhouse.schema import DETAILS, PRODUCT
 from tillhouse.sources.data_folder import DataFolder
 
 
@@ -81,6 +83,20 @@ def test_large_customers_and_items_are_trained_in_shards(spark):
     assert rows(found, "customer_id", "stock_code") == [(0, "Z"), (1, "D")]
 
 
+@pytest.mark.parametrize("rows_per_shard", [4, 1000])
+def test_closing_factors_are_the_least_squares_solution(spark, rows_per_shard):
+    tastes = np.random.default_rng(0).normal(size=(40, 3))
+    fixed = frame_of(spark, "customer_id BIGINT, factors ARRAY<DOUBLE>", enumerate(tastes.tolist()))
+    owned = ownership(spark, {n: "AB"[: 1 + (n < 2)] for n in range(30)})
+    solved = dict(factors.least_squares(owned, fixed, "stock_code", rows_per_shard).collect())
+    for item, n_owners in (("A", 30), ("B", 2)):
+        owns = np.arange(40) < n_owners
+        weighted = tastes.T * (1 + factors.CONFIDENCE * owns)
+        penalty = factors.REGULARIZATION * n_owners * np.eye(3)
+        best = np.linalg.solve(weighted @ tastes + penalty, weighted @ owns)
+        assert solved[item] == pytest.approx(best)
+
+
 def test_item_vectors_put_the_best_match_near_the_front(spark, sample_dir):
     matrix = matrix_of(baskets_of(sample_dir))
     found = learning.item_vectors(spark, sample_dir).toPandas().set_index("stock_code").sort_index()
@@ -119,6 +135,12 @@ def test_segments_stay_empty_only_for_lack_of_different_customers(spark, n_taste
     assert rows(sizes, "count") == [(3,)] * n_tastes
 
 
+def test_unconverged_segments_come_with_a_warning(spark, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    segments.fit_segments(ownership(spark, {n: [f"i{n % 5}", f"j{n % 7}"] for n in range(70)}), 3)
+    assert "have not converged" in caplog.text
+
+
 def test_the_reranker_is_calibrated_and_ranks_as_well_as_the_score(spark, warehouse, sample_dir):
     data = DataFolder(spark, sample_dir)
     predicted = training.train_reranker(warehouse, data.stored_tables(), data.raw_lines())
@@ -175,6 +197,16 @@ def test_products_whose_sales_are_hidden_find_their_true_neighbors(spark, wareho
     ]
     assert len(hits) == 5 * len(hidden) and np.mean(hits) > 0.5
 
+    profiles = cold_items.product_profiles(tables[PRODUCT], current_ownership(tables))
+    unsold, sold = (profiles.where(F.col("sold") == is_sold) for is_sold in (False, True))
+    all_pairs = unsold.select("stock_code").crossJoin(sold.select("stock_code"))
+    described = cold_items.with_features(all_pairs.toDF(*cold_items.LINK), profiles)
+    matcher = PipelineModel.load(warehouse.properties("cold_item_neighbors")["model.matcher"])
+    order = ["probability", *cold_items.FEATURES, "neighbor_code"]
+    scored = with_probability(matcher, described).toPandas()
+    best = scored.sort_values(order, ascending=[False] * 3 + [True]).groupby("stock_code").head(5)
+    assert len(best.merge(found, on=list(cold_items.LINK))) == len(found) == 5 * unsold.count()
+
 
 @pytest.mark.parametrize(
     "query",

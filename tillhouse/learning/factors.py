@@ -1,5 +1,7 @@
 """Recommendations from customer and item factors, learned by implicit-feedback ALS."""
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -18,8 +20,10 @@ from tillhouse.sources.warehouse import Warehouse
 CUSTOMER_FACTORS = "customer_factors"
 ITEM_FACTORS = "item_factors"
 
-ROWS_PER_SHARD = 1_000_000
-"""A customer or item with more purchases is trained in shards, whose factors are then averaged."""
+CONFIDENCE, REGULARIZATION = 10.0, 0.1
+
+ROWS_PER_SHARD = 50_000
+"""About the most purchases of one customer or item that meet in a task."""
 
 BLOCK_SIZE = 1024
 """Items per block, and about the most customers that one call scores against a block."""
@@ -46,7 +50,12 @@ class FactorModel:
 def train(
     ownership: DataFrame, rank: int = 24, iterations: int = 6, rows_per_shard: int = ROWS_PER_SHARD
 ) -> FactorModel:
-    """Fit factors to a non-empty, stored or materialized ``ownership``."""
+    """Fit factors to a non-empty, stored or materialized ``ownership``.
+
+    MLlib gathers all purchases of a key in one task, so it is given large keys in shards, and
+    provides only a start. The closing steps then solve the factors of every item and every customer
+    from all of its purchases, however many those are.
+    """
     spark = ownership.sparkSession
     keys = ["customer_id", "stock_code"]
     shards = in_parallel(spark, lambda key: _shard_ids(ownership, key, rows_per_shard), keys)
@@ -57,15 +66,54 @@ def train(
         # The two sides are sharded independently, or the shards would form unconnected worlds.
         index = F.col("id") + hash_share([F.lit(key), *keys], F.col("shards"))
         ratings = ratings.withColumn(f"{key}_index", index).drop("id", "shard", "shards")
-    als = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=0)
-    als.setUserCol("customer_id_index").setItemCol("stock_code_index")
+    als = ALS(rank=rank, maxIter=iterations - 1, implicitPrefs=True, alpha=CONFIDENCE, seed=0)
+    als.setRegParam(REGULARIZATION).setUserCol("customer_id_index").setItemCol("stock_code_index")
     fitted = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
 
-    def averaged(factors: DataFrame, key: str) -> DataFrame:
-        means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)])
-        return factors.join(shards[key], "id").groupBy(key).agg(means.alias("factors"))
+    means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)]).alias("factors")
+    start = fitted.userFactors.join(shards["customer_id"], "id").groupBy("customer_id").agg(means)
+    items = least_squares(ownership, materialize(start, "factors"), "stock_code", rows_per_shard)
+    return FactorModel(least_squares(ownership, items, "customer_id", rows_per_shard), items)
+
 
-    return FactorModel(*map(averaged, (fitted.userFactors, fitted.itemFactors), keys))
+def least_squares(
+    ownership: DataFrame, fixed: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """The best factors of each ``key``, given the stored ``fixed`` factors of the other side.
+
+    They depend only on sums of products over the key's purchases. Each shard of those is reduced to
+    a small triangular matrix with the same sums, so the shards do not affect the result.
+    """
+    other = fixed.columns[0]
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in (np.stack(batch["factors"].to_numpy()) for batch in batches):
+            yield pd.DataFrame(enumerate((rows.T @ rows).ravel()))
+
+    cells = fixed.mapInPandas(products, "cell INT, product DOUBLE").groupBy("cell").sum("product")
+    overall = np.array([product for _, product in sorted(cells.collect())])
+    rank = math.isqrt(len(overall))
+
+    def reduce_shard(purchases: np.ndarray) -> np.ndarray:
+        rows = np.insert(purchases.reshape(-1, rank), rank, 1, axis=1)
+        return (np.linalg.qr(rows, "r") if len(rows) > rank else rows).ravel()
+
+    def solve(reduced: np.ndarray) -> np.ndarray:
+        sums = (rows := reduced.reshape(-1, rank + 1)).T @ rows
+        penalty = REGULARIZATION * sums[rank, rank] * np.eye(rank)
+        weights = overall.reshape(rank, rank) + CONFIDENCE * sums[:rank, :rank] + penalty
+        # In single precision, so that keys with the same purchases get the same factors.
+        return np.linalg.solve(weights, (1 + CONFIDENCE) * sums[rank, :rank]).astype(np.float32)
+
+    def gathered(function: Callable, kind: str) -> Column:
+        applied = F.pandas_udf(lambda arrays: arrays.map(function), f"ARRAY<{kind}>")
+        return applied(F.flatten(F.collect_list("factors"))).cast("ARRAY<DOUBLE>").alias("factors")
+
+    sizes = ownership.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
+    sharded = lookup(ownership, sizes.where(F.col("shards") > 1), [key]).fillna({"shards": 1})
+    shards = sharded.join(fixed, other).groupBy(key, hash_share([other], F.col("shards")))
+    solved = shards.agg(gathered(reduce_shard, "DOUBLE")).groupBy(key).agg(gathered(solve, "FLOAT"))
+    return materialize(solved, "factors")
 
 
 def recommend(

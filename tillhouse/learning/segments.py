@@ -5,6 +5,7 @@ Both steps of Lloyd's algorithm are then a join and a sum. The sums are exact, w
 with equal items in the same segment.
 """
 
+import logging
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from tillhouse.session import materialize
 MAX_ITERATIONS = 50
 _WEIGHT_UNIT = 2.0**-24
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -29,7 +32,10 @@ class Segments:
 
 
 def fit_segments(ownership: DataFrame, k: int, tolerance: float = 0.04) -> Segments:
-    """Iterate until at most a share ``tolerance`` of customers is nearer to another mean."""
+    """Iterate until at most a share ``tolerance`` of customers is nearer to another mean.
+
+    If ``MAX_ITERATIONS`` do not get there, the last segments are returned with a warning.
+    """
     fingerprint = F.bit_xor(F.xxhash64("stock_code")).alias("fingerprint")
     customers = ownership.groupBy("customer_id").agg(F.count("*").alias("n_items"), fingerprint)
     moved = materialize(customers.withColumn("segment", hash_share(["fingerprint"], k)), "segments")
@@ -51,6 +57,8 @@ def fit_segments(ownership: DataFrame, k: int, tolerance: float = 0.04) -> Segme
         if len(sizes) < k:
             moved = _refill(moved, min(set(range(k)) - set(sizes)))
             sizes = _sizes(moved)
+    else:
+        log.warning("segments have not converged: %d customers would still move", n_moved)
     return Segments(members.select("customer_id", "n_items", "segment"), means)
 
 
