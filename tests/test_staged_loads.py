@@ -93,6 +93,13 @@ def test_a_load_sees_only_the_accepted_loads_before_it(spark, store):
     assert contents(store)["invoice"] == [("y", 1, NOON)]
 
 
+def test_a_second_delivery_for_one_day_is_a_load_of_its_own(spark, store):
+    for *customer, accepted in [(1, "A", True), (2, "B", True), (2, "B", True), (1, "C", False)]:
+        report = apply_staged_loads(store, staged(spark, customer=[(1, *customer)]))
+        assert set(rows(report, "accepted")) == {(accepted,)}
+    assert contents(store)["customer"] == [(1, "A"), (2, "B")]
+
+
 def test_the_latest_valid_row_wins_and_a_rerun_changes_nothing(spark, store):
     upsert_staged(store, staged(spark, customer=[(1, 1, "old"), (1, 2, "kept"), (1, 3, "same")]))
     corrections = staged(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame_of, rows
 from tillhouse.session import materialize, materialize_all, scratch_path, scratch_scope
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import LoadIdTaken, Warehouse
 
 
 def notes(spark, *records):
@@ -21,6 +21,14 @@ def test_a_load_is_added_once(spark, warehouse):
     assert rows(warehouse.read_load("notes", "tuesday")) == [(1, "tuesday")]
 
 
+def test_other_rows_under_a_known_id_are_refused(spark, warehouse):
+    warehouse.append({"notes": notes(spark, (1, None))}, "monday")
+    for other in ([(2, None)], [(1, "")], [(1, None)] * 2, []):
+        with pytest.raises(LoadIdTaken):
+            warehouse.append({"more": notes(spark), "notes": notes(spark, *other)}, "monday")
+    assert rows(warehouse.read("notes")) == [(1, None)] and not warehouse.loads("more")
+
+
 def test_a_failed_write_publishes_no_table_of_the_load(spark, warehouse):
     failing = spark.range(1).select(F.raise_error("disk full").cast("INT").alias("id"))
     with pytest.raises(Exception, match="disk full"):
@@ -47,7 +55,8 @@ def test_changes_rewrite_only_the_loads_they_touch(spark, warehouse):
     superseded = spark.read.parquet(*warehouse.superseded_files("notes"))
     assert sorted(row.id for row in superseded.collect()) == [-3, -2, 2, 3]
 
-    warehouse.append({"notes": notes(spark, (3, "old"))}, "3")
+    with pytest.raises(LoadIdTaken):
+        warehouse.append({"notes": notes(spark, (3, "old"), (-3, "old"))}, "3")
     assert warehouse.read_load("notes", "3").isEmpty()
 
 

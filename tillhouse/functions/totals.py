@@ -1,5 +1,7 @@
 """Sums that are 0, not null, when there is nothing to add."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def total(value: Column | str) -> Column:
 def total_if(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows where ``condition`` holds."""
     return total(F.when(condition, value))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a short text that stands for the rows' number and values, in any order."""
+    row = F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
+    return F.hex(F.xxhash64(F.count("*"), F.sum(row.cast("DECIMAL(28,0)")))).alias("checksum")

@@ -7,13 +7,14 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.totals import checksum
 from tillhouse.jobs.etl import QUARANTINED_LINES
 from tillhouse.operators.cleaning import drop_corrupt, faulty_rows, ready_lines, with_line_faults
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.normalise import by_table
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
 from tillhouse.session import in_parallel, materialize, scratch_scope, small_frame
-from tillhouse.sources.store import Store, count_rows
+from tillhouse.sources.store import Store
 
 LOAD_RECORD = "load_record"
 MONTH = "batch_month"
@@ -35,31 +36,34 @@ def export_months(lines: DataFrame) -> list[datetime.date]:
 def backfill(store: Store, lines: DataFrame, before: datetime.date | None = None) -> DataFrame:
     """Insert the keys that the store lacks, month by month, optionally only ``before`` a month.
 
-    Each month must be complete in ``lines``. It enters ``load_record``, which is returned, once all
-    its tables are written. A restart skips the recorded months, and writes only the tables that a
-    half-written month still lacks.
+    A month enters ``load_record``, which is returned, once all its tables are written. A restart
+    skips the recorded months, and writes only the tables that a half-written month still lacks. A
+    month that comes with other lines than were recorded is a further batch.
     """
     store.setup()
     store.warehouse.declare(LOAD_RECORD, _RECORD_SCHEMA)
     finished = store.warehouse.loads(LOAD_RECORD)
-    pending = [
-        month
-        for month in export_months(lines)
-        if _load_id(month) not in finished and (before is None or month < before)
-    ]
+    monthly = lines.groupBy(F.trunc("export_day", "month")).agg(checksum([ORDER, *DATA_COLUMNS]))
+    load_ids = {month: f"backfill-{month}-{summary}" for month, summary in monthly.collect()}
+    pending = {
+        month: load_id
+        for month, load_id in sorted(load_ids.items())
+        if load_id not in finished and (before is None or month < before)
+    }
     if pending:
         _load_months(store, lines, pending)
     return store.warehouse.read(LOAD_RECORD)
 
 
-def _load_months(store: Store, lines: DataFrame, months: list[datetime.date]) -> None:
+def _load_months(store: Store, lines: DataFrame, load_ids: dict[datetime.date, str]) -> None:
     """A new key belongs to the first month that offers it, so the store is searched only once."""
+    months, unfinished = list(load_ids), list(load_ids.values())
     dated = lines.where(F.col("export_day") >= months[0]).select(
         F.trunc("export_day", "month").alias(MONTH), ORDER, *DATA_COLUMNS
     )
     judged = with_line_faults(drop_corrupt(dated.where(F.col(MONTH).isin(months))))
     judged = materialize(judged, "judged-lines", partition_by=MONTH)
-    ready, stored = ready_lines(judged), store.tables()
+    ready, stored = ready_lines(judged), store.tables(without_loads=unfinished)
 
     def new_rows(table: Table) -> DataFrame:
         firsts = first_per_key(ready, table.key, [*table.values, MONTH], F.struct(MONTH, ORDER))
@@ -69,16 +73,13 @@ def _load_months(store: Store, lines: DataFrame, months: list[datetime.date]) ->
     new = in_parallel(store.spark, new_rows, TABLES)
     keys = {table: ready.select(MONTH, *table.key).distinct() for table in TABLES}
     offered, inserted = _count_by_month(keys), _count_by_month(new)
-    totals = Counter(store.row_counts())
-    for name, half_written in count_rows(store.added_by(_load_id(months[0]))).collect():
-        inserted[months[0], name] += half_written
-        totals[name] -= half_written
+    totals = Counter(store.row_counts(without_loads=unfinished))
 
-    for month in months:
+    for month, load_id in load_ids.items():
         in_month = F.col(MONTH) == month
         store.append(
             {table: rows.where(in_month) for table, rows in new.items()},
-            _load_id(month),
+            load_id,
             alongside={QUARANTINED_LINES: faulty_rows(judged.where(in_month)).drop(MONTH)},
         )
         totals.update({table.name: inserted[month, table.name] for table in TABLES})
@@ -93,14 +94,10 @@ def _load_months(store: Store, lines: DataFrame, months: list[datetime.date]) ->
             for name, rows_after in totals.items()
         ]
         rows = small_frame(store.spark, record, _RECORD_SCHEMA)
-        store.warehouse.append({LOAD_RECORD: rows}, _load_id(month))
-        log.info("finished %s", _load_id(month))
+        store.warehouse.append({LOAD_RECORD: rows}, load_id)
+        log.info("finished %s", load_id)
 
 
 def _count_by_month(tables: Tables) -> Counter:
     counts = by_table({table: rows.groupBy(MONTH).count() for table, rows in tables.items()})
     return Counter({(month, name): n_rows for name, month, n_rows in counts.collect()})
-
-
-def _load_id(month: datetime.date) -> str:
-    return f"backfill-{month}"

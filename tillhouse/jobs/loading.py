@@ -1,18 +1,24 @@
 """Loads of rows that are already split into the four tables."""
 
+import datetime
+import hashlib
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import fault_list, is_sound
+from tillhouse.functions.totals import checksum
 from tillhouse.operators.cleaning import conform, faulty_rows, with_faults
 from tillhouse.operators.grouping import last_per_key, mentioned, splittable, with_match_flag
 from tillhouse.operators.integrity import audit, judged_rows, stored_keys, with_actions
+from tillhouse.operators.normalise import by_table
 from tillhouse.schema import TABLES, Table, Tables
 from tillhouse.session import in_parallel, materialize, scratch_scope, small_frame
-from tillhouse.sources.store import Store, count_rows
+from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import new_load_id
 
 log = logging.getLogger(__name__)
@@ -52,7 +58,35 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     load_id = load_id or new_load_id()
     stored, rows = store.tables(without_loads=[load_id]), judged_rows(batch)
     findings = audit(rows, stored_keys(stored, rows))
-    return _append_if_sound(store, batch, load_id, findings, dict(count_rows(stored).collect()))
+    return append_if_sound(store, batch, load_id, findings, store.row_counts([load_id]))
+
+
+def append_if_sound(
+    store: Store,
+    batch: Tables,
+    load_id: str,
+    findings: DataFrame,
+    rows_before: dict[str, int],
+    later_loads: Sequence[str] = (),
+) -> list[TableReport]:
+    """Append a batch unless its ``findings``, counts as from ``audit``, include a faulty row.
+
+    Either way the store, less any ``later_loads``, is counted afterwards. If it has not grown by
+    what was sent to it, a warning is logged.
+    """
+    found = {row.table_name: row.asDict() for row in findings.collect()}
+    is_sound_batch = not any(counts.get("faulty_rows") for counts in found.values())
+    if is_sound_batch:
+        store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
+    reports = [
+        replace(TableReport(name, rows_before[name], rows_after), **found.get(name, {}))
+        for name, rows_after in store.row_counts(later_loads).items()
+    ]
+    for report in reports:
+        _reconcile(report, sent=report.offered_rows if is_sound_batch else 0)
+    if not is_sound_batch:
+        raise LoadRefused(reports)
+    return reports
 
 
 @scratch_scope()
@@ -61,14 +95,13 @@ def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
 
     A refused load does not stop the following ones, which see only the accepted loads before them.
     The store is searched once, for the keys of all loads. A second run reports the same, and
-    completes the first if that was interrupted.
+    completes the first if that was interrupted. Other rows for a known day are a new load.
     """
     rows = materialize(judged_rows(staged, "load_day"), "judged-rows", partition_by="load_day")
-    days = sorted(day for (day,) in rows.select("load_day").distinct().collect())
-    load_ids = {day: f"staged-{day}" for day in days}
+    load_ids = _staged_load_ids(staged)
     stored = store.tables(without_loads=list(load_ids.values()))
     taken = materialize(stored_keys(stored, rows), "stored-keys")
-    sizes = dict(count_rows(stored).collect())
+    sizes = store.row_counts(list(load_ids.values()))
 
     accepted_days, outcomes = [], []
     for day, load_id in load_ids.items():
@@ -76,8 +109,9 @@ def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
         batch = {table: offered.where(today) for table, offered in staged.items()}
         added = rows.where(F.col("load_day").isin(accepted_days)).select("key")
         findings = audit(rows.where(today), taken.union(added))
+        later = [name for other_day, name in load_ids.items() if other_day > day]
         try:
-            reports = _append_if_sound(store, batch, load_id, findings, sizes)
+            reports = append_if_sound(store, batch, load_id, findings, sizes, later)
             accepted_days.append(day)
         except LoadRefused as refusal:
             log.warning("%s: %s", day, refusal)
@@ -100,7 +134,7 @@ def upsert_staged(store: Store, staged: Tables, load_id: str | None = None) -> T
     each with its ``action``.
     """
     load_id = load_id or new_load_id()
-    stored = store.tables()
+    stored = store.tables(without_loads=[load_id])
 
     judged, valid = {}, {}
     for table in TABLES:
@@ -136,22 +170,17 @@ def _with_missing_parent(
     return flagged.withColumn("faults", faults).select(rows.columns)
 
 
-def _append_if_sound(
-    store: Store, batch: Tables, load_id: str, findings: DataFrame, sizes: dict[str, int]
-) -> list[TableReport]:
-    found = {row.table_name: row.asDict() for row in findings.collect()}
-    reports = [replace(TableReport(name, n, n), **found.get(name, {})) for name, n in sizes.items()]
-    if any(report.faulty_rows for report in reports):
-        raise LoadRefused(reports)
-    store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
-    added = dict(count_rows(store.added_by(load_id)).collect())
-    return [_reconciled(report, added[report.table_name]) for report in reports]
+def _staged_load_ids(staged: Tables) -> dict[datetime.date, str]:
+    """For each day in order, an id that is the same exactly when its rows are."""
+    daily = {t: rows.groupBy("load_day").agg(checksum(t.columns)) for t, rows in staged.items()}
+    digests = defaultdict(hashlib.sha256)
+    for table_name, day, summary in sorted(by_table(daily).collect()):
+        digests[day].update(f"{table_name} {summary}".encode())
+    return {day: f"staged-{day}-{digests[day].hexdigest()[:16]}" for day in sorted(digests)}
 
 
-def _reconciled(report: TableReport, added: int) -> TableReport:
-    name, offered = report.table_name, report.offered_rows
-    if added == offered:
-        log.info("%s: added %d rows", name, added)
+def _reconcile(report: TableReport, sent: int) -> None:
+    if (grown := report.rows_after - report.rows_before) == sent:
+        log.info("%s: added %d rows", report.table_name, grown)
     else:
-        log.warning("%s holds %d rows, not %d, of this load", name, added, offered)
-    return replace(report, rows_after=report.rows_before + added)
+        log.warning("%s grew by %d rows, not %d", report.table_name, grown, sent)

@@ -157,13 +157,13 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw lines into the store, and check that each table grew by what was sent to it."""
     data = DataFolder(spark, data_dir)
     store = Store.scratch(spark, data.stored_tables())
-    before = count_rows(store.tables(), "rows_before")
-    inserted = etl.merge_lines(store, data.raw_lines())
-    return (
-        before.join(count_rows(inserted, "batch_rows"), "table_name")
-        .join(count_rows(store.tables(), "stored_rows"), "table_name")
-        .withColumn("matches", F.col("rows_before") + F.col("batch_rows") == F.col("stored_rows"))
-    )
+    counts = [
+        vars(report) | {"batch_rows": report.offered_rows, "stored_rows": report.rows_after}
+        for report in etl.merge_and_count(store, data.raw_lines())
+    ]
+    schema = "table_name STRING, rows_before BIGINT, batch_rows BIGINT, stored_rows BIGINT"
+    matches = F.col("rows_before") + F.col("batch_rows") == F.col("stored_rows")
+    return small_frame(spark, counts, schema).withColumn("matches", matches)
 
 
 LOAD_RECONCILIATION_SQL = f"WITH {_NEW_ROWS}, {_INSERTED} " + for_tables("""

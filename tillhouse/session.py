@@ -71,6 +71,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system by which Spark reaches ``path``, and the path as that takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` wrote inside, and nothing else.
@@ -84,8 +90,8 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _WRITTEN_IN_SCOPE.reset(token)
         for spark, path in written:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            files, folder = hadoop_path(spark, path)
+            files.delete(folder, True)
 
 
 def materialize(

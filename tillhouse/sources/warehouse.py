@@ -4,9 +4,10 @@ Every write goes to a folder that did not exist, and a catalog statement then ma
 table. So a job that fails leaves the table as it was, a query in progress keeps its files, and no
 file is ever overwritten or removed.
 
-Tables that grow have a partition per load. A load is added once, however often its job is run,
-and updates and deletions rewrite only the loads that hold the rows concerned. A change to several
-tables publishes nothing until all its files are written, and then goes through them in order.
+Tables that grow are partitioned by load, and within a load by a hash of their key. A load is added
+once, however often its job is run, and updates and deletions rewrite only the partitions that hold
+the rows concerned. A change to several tables publishes nothing until all its files are written,
+and then goes through them in order.
 """
 
 import logging
@@ -18,13 +19,23 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import in_parallel, scratch_path, tune
+from tillhouse.functions.totals import checksum
+from tillhouse.operators.grouping import hash_share
+from tillhouse.session import hadoop_path, in_parallel, scratch_path, tune
 
-LOAD_ID = "load_id"
+LOAD_ID, BUCKET = PARTITION = ("load_id", "key_bucket")
+BUCKETED_BY = "bucketed_by"
+"""The table property that names the column to hash. Without it, a load is one partition."""
+
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tillhouse.buckets", "16"
 
 log = logging.getLogger(__name__)
 
 
+class LoadIdTaken(ValueError):
+    """A table already has a load of this id, and its rows are not the offered ones."""
+
+
 def new_load_id() -> str:
     """A name for a load that will not be repeated."""
     return f"load-{uuid.uuid4().hex}"
@@ -55,10 +66,10 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows as of now."""
-        return self.read_with_loads(table).drop(LOAD_ID)
+        return self.read_with_loads(table).drop(*PARTITION)
 
     def read_with_loads(self, table: str) -> DataFrame:
-        """The table's rows as of now, with the ``load_id`` of each if the table has loads."""
+        """The table's rows as of now, with the ``PARTITION`` of each if the table has loads."""
         rows = self.spark.table(self.qualified(table))
         if LOAD_ID not in rows.columns:
             return rows
@@ -68,20 +79,20 @@ class Warehouse:
     def read_load(self, table: str, load_id: str) -> DataFrame:
         """The rows that one load added."""
         rows = self.spark.table(self.qualified(table))
-        return rows.where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        return rows.where(F.col(LOAD_ID) == load_id).drop(*PARTITION)
 
     def loads(self, table: str) -> set[str]:
         """The loads published to a table; none if it does not exist."""
         if not self.has(table):
             return set()
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return {row.partition.removeprefix(f"{LOAD_ID}=") for row in partitions}
+        return {row.partition.split("/")[0].removeprefix(f"{LOAD_ID}=") for row in partitions}
 
     def declare(self, table: str, columns: str, properties: dict[str, str] | None = None) -> None:
         """Create a table that grows by loads, unless it exists."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}, {LOAD_ID} STRING)"
-            f" USING PARQUET PARTITIONED BY ({LOAD_ID}) {_properties(properties or {})}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING PARQUET"
+            f" PARTITIONED BY ({LOAD_ID} STRING, {BUCKET} INT) {_properties(properties or {})}"
         )
 
     def properties(self, table: str) -> dict[str, str]:
@@ -91,19 +102,33 @@ class Warehouse:
         self._alter(table, f"SET {_properties(properties)}")
 
     def append(self, batch: Mapping[str, DataFrame], load_id: str) -> None:
-        """Add one load to several tables, skipping those that have it already."""
-        partition = _partition(load_id)
+        """Add one load to several tables, skipping those that have exactly these rows as that load.
+
+        If a table has other rows under this id, even because some were since updated or deleted,
+        nothing changes and ``LoadIdTaken`` is raised.
+        """
+        _checked(load_id, r"[\w.-]+")
 
         def prepare(table: str) -> list[str]:
+            rows = batch[table]
             if not self.has(table):
-                self.declare(table, batch[table].schema.toNullable().toDDL())
-            elif load_id in self.loads(table):
-                log.info("%s has load %s already", table, load_id)
-                return []
-            return [f"ADD {partition} LOCATION {_literal(self._write(table, batch[table]))}"]
+                self.declare(table, rows.schema.toNullable().toDDL())
+            self._check_columns(table, rows)
+            if load_id not in self.loads(table):
+                return [self._write_load(table, rows, load_id)]
+            stored, summary = self.read_load(table, load_id), checksum(rows.columns)
+            if rows.agg(summary).first() != stored.agg(summary).first():
+                raise LoadIdTaken(f"table {table} has other rows as load {load_id}")
+            log.info("%s has load %s already", table, load_id)
+            return []
 
         self._publish(prepare, batch)
 
+    def complete(self, batch: Mapping[str, DataFrame], load_id: str) -> None:
+        """``append`` to only the tables that lack the load, where the id is bound to one input."""
+        lacking = {table: rows for table, rows in batch.items() if load_id not in self.loads(table)}
+        self.append(lacking, load_id)
+
     def update(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Give stored keys the values in ``rows``, which has each key at most once."""
         stored = self.read_with_loads(table)
@@ -111,8 +136,8 @@ class Warehouse:
         changes = rows.select(*key, F.struct(*values).alias("new"))
         newest = {name: F.coalesce("new", F.struct(*values))[name] for name in values}
         updated = stored.join(changes, list(key), "left").withColumns(newest).drop("new")
-        touched = _loads_with(stored, rows.select(*key))
-        self._publish(lambda table: self._rewrite_loads(table, updated, touched), [table])
+        touched = _partitions_with(stored, rows.select(*key))
+        self._publish(lambda table: self._rewrite(table, updated, touched), [table])
 
     def delete(self, keys: Mapping[str, DataFrame]) -> None:
         """Remove from each table the rows that match one of its distinct ``keys``."""
@@ -120,13 +145,15 @@ class Warehouse:
         def prepare(table: str) -> list[str]:
             stored = self.read_with_loads(table)
             remaining = stored.join(keys[table], keys[table].columns, "left_anti")
-            return self._rewrite_loads(table, remaining, _loads_with(stored, keys[table]))
+            return self._rewrite(table, remaining, _partitions_with(stored, keys[table]))
 
         self._publish(prepare, keys)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may read the table itself, its whole contents, and return them."""
-        location = _literal(self._write(table, rows))
+        self._check_columns(table, rows)
+        rows.write.parquet(folder := self.new_folder(table))
+        location = _literal(folder)
         if self.has(table):
             self._alter(table, f"SET LOCATION {location}")
         else:
@@ -146,28 +173,48 @@ class Warehouse:
         """An unused path for the next version of a table or model."""
         return f"{self.location}/{name}/{uuid.uuid4().hex}"
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _check_columns(self, table: str, rows: DataFrame) -> None:
         if self.has(table):
-            expected = dict(self.spark.table(self.qualified(table)).drop(LOAD_ID).dtypes)
+            expected = dict(self.spark.table(self.qualified(table)).drop(*PARTITION).dtypes)
             if dict(rows.dtypes) != expected:
                 raise ValueError(f"table {table} holds {expected}, not {dict(rows.dtypes)}")
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
-        return folder
 
-    def _rewrite_loads(self, table: str, rows: DataFrame, load_ids: list[str]) -> list[str]:
-        """Write some loads' share of ``rows``, and return the changes that would publish it."""
-        if not load_ids:
+    def _write_load(self, table: str, rows: DataFrame, load_id: str) -> str:
+        """Write a new load, and return the change that would publish it."""
+        folder, buckets = self.new_folder(table), []
+        if key := self.properties(table).get(BUCKETED_BY):
+            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+            bucketed = rows.withColumn(BUCKET, hash_share([key], n_buckets))
+            bucketed.hint("rebalance", BUCKET).write.parquet(folder, partitionBy=BUCKET)
+            files, path = hadoop_path(self.spark, folder)
+            names = [status.getPath().getName() for status in files.listStatus(path)]
+            buckets = [int(name.split("=")[1]) for name in names if name.startswith(BUCKET)]
+        else:
+            rows.write.parquet(f"{folder}/{BUCKET}=0")
+        return "ADD " + " ".join(
+            f"{_partition(load_id, bucket)} {self._located(f'{folder}/{BUCKET}={bucket}')}"
+            for bucket in buckets or [0]
+        )
+
+    def _rewrite(self, table: str, rows: DataFrame, partitions: list[tuple[str, int]]) -> list[str]:
+        """Write some partitions' share of ``rows``, and return the changes that publish it."""
+        if not partitions:
             return []
-        folder = self.new_folder(table)
-        rows.where(F.col(LOAD_ID).isin(load_ids)).write.partitionBy(LOAD_ID).parquet(folder)
-        no_rows, changes = rows.drop(LOAD_ID).limit(0), []
-        for load_id in load_ids:
-            location = f"{folder}/{LOAD_ID}={load_id}"
-            # A load that has lost all its rows stays known, or a repeat would bring them back.
-            no_rows.write.mode("ignore").parquet(location)
-            changes.append(f"{_partition(load_id)} SET LOCATION {_literal(location)}")
-        return changes
+        folder, names = self.new_folder(table), [f"{load}/{bucket}" for load, bucket in partitions]
+        share = rows.where(F.concat_ws("/", *PARTITION).isin(names)).hint("rebalance", *PARTITION)
+        share.write.parquet(folder, partitionBy=list(PARTITION))
+        return [
+            f"{_partition(load_id, bucket)} SET "
+            + self._located(f"{folder}/{LOAD_ID}={load_id}/{BUCKET}={bucket}")
+            for load_id, bucket in partitions
+        ]
+
+    def _located(self, folder: str) -> str:
+        """A LOCATION clause. An emptied partition is an empty folder, so its load stays known."""
+        files, path = hadoop_path(self.spark, folder)
+        if not files.exists(path):
+            files.mkdirs(path)
+        return f"LOCATION {_literal(folder)}"
 
     def _publish(self, prepare: Callable[[str], list[str]], tables: Iterable[str]) -> None:
         """Write all tables' files side by side, and only then change the tables, in order."""
@@ -179,9 +226,9 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
 
 
-def _loads_with(stored: DataFrame, keys: DataFrame) -> list[str]:
-    holding = stored.join(keys, keys.columns, "left_semi").select(LOAD_ID).distinct()
-    return sorted(row[LOAD_ID] for row in holding.collect())
+def _partitions_with(stored: DataFrame, keys: DataFrame) -> list[tuple[str, int]]:
+    holding = stored.join(keys, keys.columns, "left_semi").select(*PARTITION).distinct()
+    return sorted(holding.collect())
 
 
 def _properties(properties: Mapping[str, str]) -> str:
@@ -189,8 +236,8 @@ def _properties(properties: Mapping[str, str]) -> str:
     return f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
 
 
-def _partition(load_id: str) -> str:
-    return "PARTITION ({} = '{}')".format(LOAD_ID, _checked(load_id, r"[\w.-]+"))
+def _partition(load_id: str, bucket: int) -> str:
+    return f"PARTITION ({LOAD_ID} = {_literal(load_id)}, {BUCKET} = {bucket})"
 
 
 def _checked(name: str, pattern: str) -> str:

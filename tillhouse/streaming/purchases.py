@@ -28,7 +28,8 @@ def first_purchases(
         new = unstored(pairs, ownership, PAIR)
         for key, flag in zip(PAIR, ("new_customer", "new_item")):
             new = with_match_flag(new, known[key], [key], flag).withColumn(flag, ~F.col(flag))
-        warehouse.append({FIRST_PURCHASES: new.select(*PAIR, "new_customer", "new_item")}, load_id)
+        new = new.select(*PAIR, "new_customer", "new_item")
+        warehouse.complete({FIRST_PURCHASES: new}, load_id)
 
     return for_each_batch(first_arrivals(line_purchases(lines)), append, run)
 
