@@ -55,7 +55,8 @@ def test_an_interrupted_update_can_be_repeated(spark, model, baskets, table):
 
 def test_forgotten_purchases_leave_both_tables(spark, warehouse):
     model = NeighborModel(warehouse)
-    model.build(ownership(spark, {1: "ABC", 2: "AD"}), DEPTH)
+    # Customer 3's purchases came from a refresh, and are not in the store.
+    model.build(ownership(spark, {1: "ABC", 2: "AD", 3: "XYZ"}), DEPTH)
     invoices = [("x", 1), ("y", 1), ("z", 2)]
     details = [("x", "A"), ("x", "B"), ("y", "A"), ("y", "C"), ("z", "A"), ("z", "D")]
     tables = {
@@ -63,7 +64,10 @@ def test_forgotten_purchases_leave_both_tables(spark, warehouse):
         DETAILS: frame_of(spark, "invoice_no STRING, stock_code STRING", details),
     }
     schema = "customer_id BIGINT, invoice_no STRING, stock_code STRING"
-    model.forget(tables, frame_of(spark, schema, [(2, "y", None)]))
-    assert rows(model.neighbors()) == [("A", 1, "B", 1.0), ("B", 1, "A", 1.0)]
-    assert rows(model.ownership()) == [(1, "A"), (1, "B")]
+    before = model.neighbors().inputFiles()
+    assert model.forget(tables, frame_of(spark, schema, [(99, None, None)])).inputFiles() == before
+
+    model.forget(tables, frame_of(spark, schema, [(2, "y", "Z")]))
+    assert rows(model.neighbors()) == sorted(neighbors_by_hand({1: "AB", 3: "XY"}, DEPTH))
+    assert rows(model.ownership()) == [(1, "A"), (1, "B"), (3, "X"), (3, "Y")]
     assert model.depth() == DEPTH

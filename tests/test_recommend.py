@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame_of, neighbors_by_hand, ownership, rows
+from tests.support import assert_same_rows, frame_of, ownership, physical_plan, rows
 from tillhouse.jobs import serving
-from tillhouse.jobs.model import NeighborModel
+from tillhouse.jobs.model import LONGER_LISTS, NeighborModel
 from tillhouse.operators import requests
 from tillhouse.operators.neighbors import item_neighbors, pad_neighbors
 from tillhouse.operators.recommend import fill_with_popular, recommend
@@ -113,11 +113,25 @@ def test_popular_items_fill_lists_until_they_run_out(spark):
     ]
 
 
-def test_requests_beyond_the_saved_depth_are_still_exact(spark):
-    owned = ownership(spark, BASKETS)
-    schema = "stock_code STRING, rank INT, neighbor_code STRING, similarity DOUBLE"
-    shallow = frame_of(spark, schema, neighbors_by_hand(BASKETS, 1))
-    asked = [(1, 4, 1), (2, 4, 3), (3, 5, 2)]
-    asked = frame_of(spark, "request_id BIGINT, customer_id BIGINT, top_n INT", asked)
-    answers = requests.as_listed_answers(requests.offers_for_requests(asked, owned, shallow, 1))
-    assert rows(answers) == [(1, True, ["A"]), (2, True, ["A", "C"]), (3, True, ["C", "B"])]
+def asking(spark, *records):
+    return frame_of(spark, "request_id BIGINT, customer_id BIGINT, top_n INT", records)
+
+
+def test_lists_beyond_the_saved_depth_are_exact_and_computed_once(spark, warehouse):
+    saved, asked = NeighborModel(warehouse), asking(spark, (1, 4, 1), (2, 4, 3), (3, 5, 2))
+    saved.build(ownership(spark, BASKETS), 1)
+    for _ in range(2):
+        offers = requests.offers_for_requests(asked, saved.ownership(), saved.lists_of)
+        answers = requests.as_listed_answers(offers)
+        assert rows(answers) == [(1, True, ["A"]), (2, True, ["A", "C"]), (3, True, ["C", "B"])]
+    assert len(warehouse.loads(LONGER_LISTS)) == 1
+
+    saved.add_purchases(ownership(spark, {4: "E"}))
+    assert warehouse.read(LONGER_LISTS).isEmpty()
+
+
+def test_a_huge_request_leaves_the_others_their_limit(spark):
+    asked = asking(spark, (1, 4, 2), (2, 5, 1_000_000))
+    offers = requests.offers_for_requests(asked, ownership(spark, BASKETS))
+    assert "row_number(), 2, Partial" in physical_plan(offers)
+    assert rows(requests.as_listed_answers(offers)) == [(1, True, ["A"]), (2, True, ["C", "B"])]

@@ -4,12 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.cascade import doomed_keys
 from tillhouse.operators.normalise import stack, unstack
 from tillhouse.schema import KEY_COLUMNS, TABLES
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import new_load_id
 
+DELETION_REQUESTS = "deletion_requests"
 DELETION_RECORD = "deletion_record"
 
 log = logging.getLogger(__name__)
@@ -21,11 +23,16 @@ def delete_requested(
     """Remove the requested rows and their dependants, and return how many went from each table.
 
     The keys enter ``deletion_record`` before any table changes, and the removal works from that
-    record. Running the same ``load_id`` again therefore finishes a half-applied cascade.
+    record. Running the same ``load_id`` again therefore finishes a half-applied cascade. A saved
+    neighbor model forgets the purchases as well.
     """
     load_id = load_id or new_load_id()
     doomed = stack(doomed_keys(store.tables(), requests), KEY_COLUMNS)
-    store.warehouse.append({DELETION_RECORD: doomed}, load_id)
+    store.warehouse.append({DELETION_REQUESTS: requests.select(*KEY_COLUMNS)}, load_id)
+    store.warehouse.complete({DELETION_RECORD: doomed}, load_id)
+    # The model goes first, while the store still tells what was on the invoices.
+    if (model := NeighborModel(store.warehouse)).exists():
+        model.forget(store.tables(), requests)
     record = store.warehouse.read_load(DELETION_RECORD, load_id)
     store.delete(unstack(record))
 

@@ -1,16 +1,19 @@
 """Building the saved neighbor model and keeping it current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cascade import survivors
-from tillhouse.operators.grouping import splittable, unstored
+from tillhouse.operators.grouping import matching, splittable, union_all, unstored
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, updated_neighbors
 from tillhouse.operators.purchases import PAIR, stored_ownership
+from tillhouse.operators.requests import band_limit
 from tillhouse.schema import DETAILS, INVOICE, Tables
 from tillhouse.session import materialize, scratch_scope
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.warehouse import BUCKETED_BY, Warehouse, new_load_id
 
 NEIGHBORS = "item_neighbors"
+LONGER_LISTS = "longer_neighbor_lists"
 OWNERSHIP = "ownership"
 
 
@@ -33,6 +36,24 @@ class NeighborModel:
     def ownership(self) -> DataFrame:
         return self.warehouse.read(OWNERSHIP)
 
+    def lists_of(self, items: DataFrame, depth: int) -> DataFrame:
+        """A model that reaches ``depth`` for at least each ``stock_code`` in ``items``.
+
+        Lists beyond the saved depth are computed when first needed, and are then kept in a table of
+        their own until the model changes.
+        """
+        if depth <= self.depth():
+            return self.neighbors()
+        depth = band_limit(depth)
+        saved = self.warehouse.read(LONGER_LISTS).where(F.col("depth") >= depth)
+        lacking = items.select("stock_code").distinct().join(saved, "stock_code", "left_anti")
+        if not (lacking := materialize(lacking, "lacking-lists")).isEmpty():
+            lists = item_neighbors(self.ownership(), depth, only=lacking)
+            lists = lacking.join(lists, "stock_code", "left").withColumn("depth", F.lit(depth))
+            self.warehouse.append({LONGER_LISTS: lists}, new_load_id())
+        saved = self.warehouse.read(LONGER_LISTS).where(F.col("depth") >= depth)
+        return saved.drop("depth").where(F.col("rank") <= depth).distinct()
+
     @scratch_scope()
     def build(self, ownership: DataFrame, depth: int = DEFAULT_TOP_N) -> DataFrame:
         """Replace whatever is saved by the model of ``ownership``, and return its neighbors."""
@@ -41,8 +62,10 @@ class NeighborModel:
             gone = self.ownership().join(ownership, list(PAIR), "left_anti")
             self.warehouse.delete({OWNERSHIP: materialize(gone, "gone")})
             ownership = unstored(ownership, self.ownership(), PAIR)
+        by_customer = {BUCKETED_BY: "customer_id"}
+        self.warehouse.declare(OWNERSHIP, "customer_id BIGINT, stock_code STRING", by_customer)
         self.warehouse.append({OWNERSHIP: ownership}, new_load_id())
-        neighbors = self.warehouse.replace(NEIGHBORS, item_neighbors(self.ownership(), depth))
+        neighbors = self._publish(item_neighbors(self.ownership(), depth))
         self.warehouse.set_properties(NEIGHBORS, {"depth": str(depth)})
         return neighbors
 
@@ -59,17 +82,35 @@ class NeighborModel:
         added = materialize(unstored(ownership, self.ownership(), PAIR), "added")
         if not added.isEmpty():
             everything = self.ownership().unionByName(added)
-            updated = updated_neighbors(self.neighbors(), everything, added, self.depth())
-            self.warehouse.replace(NEIGHBORS, updated)
+            self._publish(updated_neighbors(self.neighbors(), everything, added, self.depth()))
             self.warehouse.append({OWNERSHIP: added}, new_load_id())
         return self.neighbors()
 
+    @scratch_scope()
     def forget(self, tables: Tables, delete_requests: DataFrame) -> DataFrame:
-        """Replace the model by that of the stored purchases which the requests leave.
+        """Remove the purchases that the requests reach, and return the neighbors.
 
-        An item that loses an owner moves closer to all its other partners, so hardly any list is
-        safe, and the model is built anew.
+        Those are all of a named customer or product, and those that only deleted invoices have in
+        ``tables``, the store before the deletion. Other purchases stay, stored or not. An item that
+        loses an owner moves closer to all its other partners, so the lists are then built anew.
         """
-        left = survivors({table: tables[table] for table in (INVOICE, DETAILS)}, delete_requests)
-        depth = self.depth() if self.exists() else DEFAULT_TOP_N
-        return self.build(stored_ownership(splittable(left[INVOICE]), left[DETAILS]), depth)
+        sales = {table: tables[table] for table in (INVOICE, DETAILS)}
+        left = survivors(sales, delete_requests)
+        named = matching(tables[INVOICE], delete_requests, ["invoice_no"])
+        on_named = stored_ownership(splittable(named), tables[DETAILS])
+        lost = unstored(on_named, stored_ownership(splittable(left[INVOICE]), left[DETAILS]), PAIR)
+        owned = self.ownership()
+        reached = [matching(owned, delete_requests.select(key).dropna(), [key]) for key in PAIR]
+        gone = materialize(union_all([*reached, matching(owned, lost, PAIR)]).distinct(), "gone")
+        if not gone.isEmpty():
+            remaining = materialize(owned.join(gone, list(PAIR), "left_anti"), "ownership")
+            self._publish(item_neighbors(remaining, self.depth()))
+            self.warehouse.delete({OWNERSHIP: gone})
+        return self.neighbors()
+
+    def _publish(self, neighbors: DataFrame) -> DataFrame:
+        self.warehouse.declare(LONGER_LISTS, f"{neighbors.schema.toNullable().toDDL()}, depth INT")
+        if self.warehouse.loads(LONGER_LISTS):
+            depths = self.warehouse.read(LONGER_LISTS).select("depth").distinct()
+            self.warehouse.delete({LONGER_LISTS: depths})
+        return self.warehouse.replace(NEIGHBORS, neighbors)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.model import NeighborModel
+from tillhouse.operators.grouping import splittable
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors
-from tillhouse.operators.purchases import stored_ownership, with_descriptions
+from tillhouse.operators.purchases import PAIR, stored_ownership, with_descriptions
 from tillhouse.operators.recommend import recommend
 from tillhouse.operators.requests import as_ranked_answers, distinct_requests, offers_for_requests
 from tillhouse.schema import DETAILS, INVOICE, PRODUCT, Tables
 from tillhouse.session import materialize, scratch_scope
+from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = "recommendations"
@@ -36,8 +38,27 @@ def recommend_for_customer(
 
     Without a saved model, only the neighbors of this customer's items are computed.
     """
-    _check_top_n(top_n)
     ownership = saved.ownership() if saved else current_ownership(tables)
+    return customer_offers(ownership, tables[PRODUCT], customer_id, top_n, saved)
+
+
+def recommend_from_database(
+    database: Database, customer_id: int, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """``recommend_for_customer`` from the purchases and products in a relational database."""
+    ownership = materialize(database.interactions().select(*PAIR).distinct(), "ownership")
+    return customer_offers(ownership, database.descriptions(), customer_id, top_n)
+
+
+def customer_offers(
+    ownership: DataFrame,
+    product: DataFrame,
+    customer_id: int,
+    top_n: int = DEFAULT_TOP_N,
+    saved: NeighborModel | None = None,
+) -> DataFrame:
+    """``recommend_for_customer`` from an ``ownership`` that is stored or materialized."""
+    _check_top_n(top_n)
     owned = ownership.where(F.col("customer_id") == customer_id)
     if owned.isEmpty():
         raise UnknownCustomer(f"customer {customer_id} has no stored purchases")
@@ -45,7 +66,7 @@ def recommend_for_customer(
     both = owned.withColumn("kind", F.lit("purchased")).unionByName(
         offers.withColumn("kind", F.lit("recommended")), allowMissingColumns=True
     )
-    return with_descriptions(both, tables[PRODUCT]).select(
+    return with_descriptions(both, product).select(
         "customer_id", "kind", "stock_code", "description", "rank", "score"
     )
 
@@ -81,7 +102,7 @@ def _neighbors(
 ) -> DataFrame:
     if saved and k <= saved.depth():
         return saved.neighbors().where(F.col("rank") <= k)
-    return materialize(item_neighbors(ownership, k, only), "neighbors")
+    return splittable(item_neighbors(ownership, k, only))
 
 
 def _check_top_n(top_n: int) -> None:

@@ -1,22 +1,32 @@
 """Answering many recommendation requests at once, each with its own customer and ``top_n``.
 
 A request's ``top_n`` sets both the number of neighbors per item and the number of offers. Requests
-that ask the same question are computed once.
+that ask the same question are computed once. They are ranked in bands of similar ``top_n``, each
+with a limit and neighbor lists of its own, so a huge request leaves the plan of the others alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
-from tillhouse.operators.grouping import lookup, mentioned, splittable, with_match_flag
+from tillhouse.operators.grouping import lookup, mentioned, splittable, union_all, with_match_flag
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors
 from tillhouse.operators.recommend import best_offers, nominations, unowned
 from tillhouse.session import materialize
 
 QUESTION = ("customer_id", "top_n")
 
-USUAL_DEPTH = 20
-"""Neighbors per item that serve nearly all requests. A larger one does not slow down the others."""
+BAND_LIMITS = (30, 1000, 30_000, 2**31 - 1)
+
+ListSource = Callable[[DataFrame, int], DataFrame]
+"""Takes rows with a ``stock_code`` and a depth, and gives a model that deep for those items."""
+
+
+def band_limit(top_n: int) -> int:
+    """The largest ``top_n`` of the same band."""
+    return min(limit for limit in BAND_LIMITS if limit >= top_n)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -33,30 +43,32 @@ def unknown_customers(requests: DataFrame, buyers: DataFrame, customer: DataFram
 
 
 def offers_for_requests(
-    requests: DataFrame, ownership: DataFrame, model: DataFrame | None = None, depth: int = 0
+    requests: DataFrame, ownership: DataFrame, saved_lists: ListSource | None = None
 ) -> DataFrame:
     """Each of ``distinct_requests`` with ``known`` and its offers; a null ``rank`` if it has none.
 
-    ``model`` is a saved model with ``depth`` neighbors per item. Where a request needs more than
-    that, the longer lists are computed for its customer's items alone.
+    Without ``saved_lists``, neighbors are computed for the asking customers' items alone.
     """
     questions = requests.where(F.col("top_n") > 0).select(*QUESTION).distinct()
-    owned = materialize(lookup(ownership, questions, ["customer_id"], "inner"), "asked")
-    deepest = owned.agg(F.max("top_n")).first()[0] or 1
-    if model is None:
-        depth = min(deepest, USUAL_DEPTH)
-        model = materialize(item_neighbors(ownership, depth, only=owned), "neighbors")
-    if deepest > depth:
-        longer = item_neighbors(ownership, deepest, only=owned.where(F.col("top_n") > depth))
-        model = model.unionByName(longer.where(F.col("rank") > depth))
-
+    asked = materialize(lookup(ownership, questions, ["customer_id"], "inner"), "asked")
+    band = F.coalesce(*[F.when(F.col("top_n") <= limit, limit) for limit in BAND_LIMITS])
     within_size = F.col("rank") <= F.col("top_n")
-    scores = (
-        unowned(nominations(owned, model).where(within_size), owned)
-        .groupBy(*QUESTION, "stock_code")
-        .agg(exact_sum(F.col("similarity")).alias("score"))
-    )
-    offers = best_offers(scores, deepest, per=QUESTION).where(within_size)
+
+    def offers_in(limit: int, deepest: int) -> DataFrame:
+        owned = asked.where(band == limit)
+        if saved_lists:
+            model = saved_lists(owned, deepest).where(F.col("rank") <= deepest)
+        else:
+            model = materialize(item_neighbors(ownership, deepest, only=owned), "neighbors")
+        scores = (
+            unowned(nominations(owned, model).where(within_size), owned)
+            .groupBy(*QUESTION, "stock_code")
+            .agg(exact_sum(F.col("similarity")).alias("score"))
+        )
+        return best_offers(scores, deepest, per=QUESTION).where(within_size)
+
+    bands = asked.groupBy(band).agg(F.max("top_n")).collect() or [(BAND_LIMITS[0], 1)]
+    offers = union_all(offers_in(*each) for each in bands)
     owners = mentioned(ownership.select("customer_id").distinct(), requests, ["customer_id"])
     flagged = with_match_flag(requests, splittable(owners), ["customer_id"], "known")
     return lookup(flagged, offers, QUESTION)

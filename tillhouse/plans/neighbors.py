@@ -59,9 +59,10 @@ WHERE a.rank IS DISTINCT FROM b.rank"""
 
 
 def neighbors_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model in which the customers, invoices and products to delete leave no trace."""
+    """Save the model, and replace it by one in which the deleted rows leave no trace."""
     data = DataFolder(spark, data_dir)
     model = NeighborModel(Warehouse.scratch(spark))
+    model.build(stored_ownership(data.stored(INVOICE), data.stored(DETAILS)))
     return model.forget(data.stored_tables(), data.delete_requests())
 
 

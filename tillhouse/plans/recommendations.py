@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import serving
 from tillhouse.jobs.etl import load_lines
 from tillhouse.operators import recommend
-from tillhouse.operators.grouping import matching
+from tillhouse.operators.grouping import matching, mentioned
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, pad_neighbors
-from tillhouse.operators.purchases import PAIR, buyers, with_descriptions
+from tillhouse.operators.purchases import PAIR, with_descriptions
 from tillhouse.plans.sql_parts import (
     BOUGHT_LATER,
     EVERY_OWNER,
@@ -21,7 +21,7 @@ from tillhouse.plans.sql_parts import (
     offers,
     ranked_partners,
 )
-from tillhouse.schema import CUSTOMER, DETAILS, INVOICE, PRODUCT
+from tillhouse.schema import CUSTOMER, PRODUCT
 from tillhouse.session import materialize
 from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.store import Store
@@ -103,7 +103,8 @@ def recommend_for_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     tables = data.stored_tables()
     asked = data.rec_requests().groupBy("customer_id").agg(F.min("request_id").alias("first"))
-    servable = asked.join(buyers(tables[INVOICE], tables[DETAILS]), "customer_id", "left_semi")
+    ownership = serving.current_ownership(tables)
+    servable = mentioned(asked, ownership, ["customer_id"])
     (customer_id,) = servable.agg(F.min_by("customer_id", "first")).first()
     if customer_id is None:
         return spark.createDataFrame(
@@ -111,7 +112,7 @@ def recommend_for_customer(spark: SparkSession, data_dir: str) -> DataFrame:
             "customer_id BIGINT, kind STRING, stock_code STRING, description STRING, rank INT,"
             " score DOUBLE",
         )
-    return serving.recommend_for_customer(tables, customer_id)
+    return serving.customer_offers(ownership, tables[PRODUCT], customer_id)
 
 
 RECOMMEND_FOR_CUSTOMER_SQL = f"""

@@ -98,6 +98,12 @@ class Database:
         columns = ("customer_id", "stock_code", "quantity")
         return with_purchase_flag(rows.select(*[F.col(c).alias(c, metadata={}) for c in columns]))
 
+    def descriptions(self) -> DataFrame:
+        """Each product's ``stock_code`` and ``description``."""
+        reader = self.spark.read.option("fetchsize", 10_000)
+        rows = reader.jdbc(self.url, "product", properties=self.properties)
+        return rows.select(*[F.col(c).alias(c, metadata={}) for c in ("stock_code", "description")])
+
     @contextmanager
     def transaction(self) -> Iterator:
         """A JDBC statement whose work is committed on leaving, or rolled back on an error."""

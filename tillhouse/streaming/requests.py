@@ -16,20 +16,20 @@ STREAMED_ANSWERS = "streamed_answers"
 def answer_requests(requests: DataFrame, model: NeighborModel, run: Run) -> StreamingQuery:
     """Append one answer per ``request_id`` to ``streamed_answers``, however late a copy comes.
 
-    All requests are answered from the model as it is saved when the stream starts. One whose
-    ``top_n`` exceeds the model's depth is still answered exactly, only more slowly.
+    Each batch is answered from the model as it is saved then. A ``top_n`` beyond the model's depth
+    is still answered exactly, from longer lists that are computed once and kept.
     """
-    ownership, neighbors, depth = model.ownership(), model.neighbors(), model.depth()
 
     def answer(new_requests: DataFrame, load_id: str) -> None:
-        offers = offers_for_requests(distinct_requests(new_requests), ownership, neighbors, depth)
-        model.warehouse.append({STREAMED_ANSWERS: as_listed_answers(offers)}, load_id)
+        asked = distinct_requests(new_requests)
+        offers = offers_for_requests(asked, model.ownership(), model.lists_of)
+        model.warehouse.complete({STREAMED_ANSWERS: as_listed_answers(offers)}, load_id)
 
     return for_each_batch(first_arrivals(requests), answer, run)
 
 
 def apply_deletions(requests: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Run ``delete_requested`` on each batch. The removed keys collect in ``deletion_record``."""
+    """Run ``delete_requested``, which changes the store and the saved model, on each batch."""
     return for_each_batch(
         requests, lambda batch, load_id: delete_requested(store, batch, load_id), run
     )
