@@ -48,11 +48,26 @@ def test_a_deletion_reaches_the_saved_model(spark, shop, tmp_path):
     assert shop.rows("item_neighbors", "stock_code", "neighbor_code") == [("A", "C"), ("C", "A")]
 
 
-def test_an_export_loads_into_a_database(spark, shop, tmp_path, settings):
+def test_a_database_is_loaded_and_recommended_from(spark, shop, tmp_path, settings, capsys):
     url = embedded_url(spark)
     settings({URL_SETTING: url})
     assert shop.run("load-database", tmp_path / "day.csv") == 0
     assert Database(spark, url).interactions().count() == 5
+    assert shop.run("recommend", "--from-database", "--customer-id", 2, "--top-n", 2) == 0
+    assert "Plate" in capsys.readouterr().out.splitlines()[3]
+
+
+def test_other_dates_quotes_and_null_markers_load_when_asked(shop, tmp_path):
+    # Made-up lines. The second time does not exist in the session's zone.
+    ruler, sodium = '1,R,12" RULER,1,2021-01-04,1.5,7,Peru', "2,S,NA,1,2021-03-14T02:30,2,7,Peru"
+    write(tmp_path / "odd.csv", ruler, sodium)
+    assert shop.run("load", tmp_path / "odd.csv") == 0 and not shop.rows("product")
+
+    dates = ["--date-format", "yyyy-MM-dd", "--date-format", "yyyy-MM-dd'T'HH:mm"]
+    assert shop.run("load", tmp_path / "odd.csv", "--lenient-quotes", "--null-marker=", *dates) == 0
+    assert sorted(shop.rows("product", "description")) == [('12" RULER',), ("NA",)]
+    times = [str(time) for (time,) in shop.rows("invoice", "invoice_date")]
+    assert times == ["2021-01-04 00:00:00", "2021-03-14 02:30:00"]
 
 
 def test_every_stream_starts_and_catches_up(spark, shop, tmp_path):

@@ -3,13 +3,14 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import contents, raw_lines, rows
+from tests.support import contents, frame_of, raw_lines, rows
 from tillhouse.jobs import csv_loads, etl
 from tillhouse.jobs.loading import LoadRefused
 from tillhouse.operators.cleaning import conform
 from tillhouse.schema import DATA_COLUMNS, TEXT_COLUMNS
-from tillhouse.sources.csv_exports import read_flat_lines, write_flat_lines
+from tillhouse.sources.csv_exports import Dialect, read_flat_lines, write_flat_lines
 from tillhouse.sources.store import Store
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -110,6 +111,42 @@ def test_the_first_file_by_name_wins_and_bad_lines_are_kept_aside(store, inbox):
     assert rows(unreadable, "record_no", "status") == [(1, "bad_number"), (2, "malformed")]
 
 
+def test_a_given_order_interleaves_files(spark, store, inbox):
+    other = SALE.replace(",1,France", ",2,France")
+    write(inbox / "a.csv", SALE, other.replace("France", "Spain"))
+    write(inbox / "b.csv", other, SALE.replace("France", "Unlisted"))
+    order = [("a.csv", 1, 1), ("b.csv", 1, 2), ("a.csv", 2, 3)]
+    schema = "file_name STRING, record_no BIGINT, src_order BIGINT"
+    csv_loads.load_exports(store, inbox, order=frame_of(spark, schema, order))
+    assert contents(store)["customer"] == [(1, "France"), (2, "France")]
+
+
+@pytest.mark.parametrize("job", [csv_loads.load_exports, csv_loads.merge_exports])
+def test_unreadable_numbers_are_neither_nulls_nor_copies(store, inbox, job):
+    write(inbox / "day.csv", *[SALE.replace(",2,", f",{text},") for text in ("two", "six", "")])
+    job(store, inbox)
+    quarantined = store.warehouse.read(csv_loads.QUARANTINED_RECORDS)
+    reasons = rows(quarantined.select("unreadable.quantity", F.explode("faults.reason")))
+    assert reasons == [("six", "unreadable"), ("two", "unreadable"), (None, "null")]
+    if job is csv_loads.load_exports:
+        assert rows(store.warehouse.read(etl.CLEANING_COUNTS), "duplicate_rows") == [(0,)]
+        assert ("quantity", 1, 3) in rows(store.warehouse.read(etl.NULL_PROFILE))
+
+
+def test_a_wide_multi_line_file_is_read_whole(warehouse, inbox):
+    header, line = "".join(f"Extra{n}," for n in range(92)) + HEADER, '"a\nb"' + "," * 92 + SALE
+    write(inbox / "wide.csv", line, f"{line},surplus", header=header)
+    records = csv_loads.ingest_exports(warehouse, inbox, dialect=Dialect(multi_line=True))
+    assert rows(records, "country", "status") == [("France", "ok"), (None, "malformed")]
+
+
+def test_a_file_that_its_name_hides_is_reported(warehouse, inbox, caplog):
+    for name in ("a.csv", "_b.csv"):
+        write(inbox / name, SALE)
+    assert rows(csv_loads.ingest_exports(warehouse, inbox), "file_name") == [("a.csv",)]
+    assert "_b.csv is hidden" in caplog.text
+
+
 def test_a_strict_load_stops_at_one_bad_line(store, inbox):
     write(inbox / "dates.csv", SALE, SALE.replace("2021-01-04", "soon"))
     write(inbox / "anonymous.csv", SALE, SALE.replace(",1,France", ",,France"))
@@ -143,7 +180,7 @@ def test_an_exported_store_with_line_breaks_loads_again(spark, store, tmp_path):
     etl.merge_lines(store, raw_lines(spark, awkward, {"stock_code": "07"}))
     csv_loads.export_store(store.tables(), tmp_path / "flat")
     restored = Store.scratch(spark)
-    csv_loads.load_exports_strictly(restored, tmp_path / "flat", multi_line=True)
+    csv_loads.load_exports_strictly(restored, tmp_path / "flat", dialect=Dialect(multi_line=True))
     assert contents(restored) == contents(store)
 
 

@@ -17,6 +17,7 @@ from tillhouse.operators.purchases import line_ownership, stored_ownership
 from tillhouse.plans import all_queries
 from tillhouse.schema import DETAILS, INVOICE
 from tillhouse.session import build_session
+from tillhouse.sources.csv_exports import NULL_MARKERS, Dialect
 from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.database import URL_SETTING, Database
 from tillhouse.sources.store import Store, count_rows
@@ -49,13 +50,12 @@ def setup(store: Store, args: Arguments) -> DataFrame:
 
 def load(store: Store, args: Arguments) -> None:
     """Clean a CSV export, or a folder of them, and add it to the store."""
-    _CSV_LOADS[args.mode](store, args.path, args.load_id, args.multi_line)
+    _CSV_LOADS[args.mode](store, args.path, args.load_id, _dialect(args))
 
 
 def load_database(store: Store, args: Arguments) -> None:
     """Clean CSV exports and add them to a relational database in one transaction."""
-    database = Database(store.spark, store.spark.conf.get(URL_SETTING))
-    csv_loads.load_exports_to_database(database, store.warehouse, args.path, args.multi_line)
+    csv_loads.load_exports_to_database(_database(store), store.warehouse, args.path, _dialect(args))
 
 
 def merge(store: Store, args: Arguments) -> DataFrame:
@@ -84,10 +84,7 @@ def upsert(store: Store, args: Arguments) -> DataFrame:
 
 def delete(store: Store, args: Arguments) -> None:
     """Apply a Parquet table of deletion requests to the store and to the saved model."""
-    requests = store.spark.read.parquet(args.path)
-    delete_requested(store, requests, args.load_id)
-    if (model := NeighborModel(store.warehouse)).exists():
-        model.forget(store.tables(), requests)
+    delete_requested(store, store.spark.read.parquet(args.path), args.load_id)
 
 
 def export(store: Store, args: Arguments) -> None:
@@ -120,8 +117,11 @@ def train_reranker(store: Store, args: Arguments) -> None:
 
 def recommend(store: Store, args: Arguments) -> DataFrame:
     """Show one customer's recommended products and their purchases."""
-    saved = NeighborModel(store.warehouse) if args.saved_model else None
-    shown = serving.recommend_for_customer(store.tables(), args.customer_id, args.top_n, saved)
+    if args.from_database:
+        shown = serving.recommend_from_database(_database(store), args.customer_id, args.top_n)
+    else:
+        saved = NeighborModel(store.warehouse) if args.saved_model else None
+        shown = serving.recommend_for_customer(store.tables(), args.customer_id, args.top_n, saved)
     return shown.orderBy(shown["rank"].asc_nulls_last(), "stock_code")
 
 
@@ -141,6 +141,15 @@ def stream(store: Store, args: Arguments) -> None:
     run_on_folder(args.job, store, args.path, Run(args.checkpoint, args.interval))
 
 
+def _dialect(args: Arguments) -> Dialect:
+    null_markers = args.null_marker or NULL_MARKERS
+    return Dialect(args.multi_line, args.lenient_quotes, null_markers, args.date_format or ())
+
+
+def _database(store: Store) -> Database:
+    return Database(store.spark, store.spark.conf.get(URL_SETTING))
+
+
 _OPTIONS = {
     "path": {},
     "model": {"choices": _TRAININGS},
@@ -152,16 +161,21 @@ _OPTIONS = {
         "help": "append quarantines bad lines, strict refuses them, merge also skips stored keys",
     },
     "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--lenient-quotes": {"action": "store_true", "help": "a quote inside a field is plain text"},
+    "--null-marker": {"action": "append", "help": "a missing value; replaces the usual spellings"},
+    "--date-format": {"action": "append", "help": 'a further spelling, such as "yyyy-MM-dd"'},
     "--checkpoint": {"required": True, "help": "the folder in which the job keeps its progress"},
     "--interval": {"help": 'such as "10 minutes"; without it the job stops once it has caught up'},
     "--customer-id": {"type": int, "required": True},
     "--top-n": {"type": int, "default": DEFAULT_TOP_N},
     "--saved-model": {"action": "store_true", "help": "serve from the result of build-model"},
+    "--from-database": {"action": "store_true", "help": "serve from the result of load-database"},
 }
+_DIALECT_OPTIONS = ["--multi-line", "--lenient-quotes", "--null-marker", "--date-format"]
 _STORE_COMMANDS: dict[Callable, list[str]] = {
     setup: [],
-    load: ["path", "--mode", "--multi-line", "--load-id"],
-    load_database: ["path", "--multi-line"],
+    load: ["path", "--mode", "--load-id", *_DIALECT_OPTIONS],
+    load_database: ["path", *_DIALECT_OPTIONS],
     merge: ["path", "--load-id"],
     load_history: ["path"],
     load_staged: ["path"],
@@ -172,7 +186,7 @@ _STORE_COMMANDS: dict[Callable, list[str]] = {
     refresh_model: ["path"],
     train: ["model"],
     train_reranker: ["path"],
-    recommend: ["--customer-id", "--top-n", "--saved-model"],
+    recommend: ["--customer-id", "--top-n", "--saved-model", "--from-database"],
     recommend_all: ["--top-n", "--saved-model"],
     answer: ["path"],
     stream: ["job", "path", "--checkpoint", "--interval"],

@@ -1,5 +1,7 @@
 """Conversions that give null instead of failing, so that one bad value cannot stop a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def parse_timestamp(text: Column) -> Column:
     return year_first.try_cast("TIMESTAMP_NTZ")
 
 
+def respell_timestamp(text: Column, formats: Sequence[str]) -> Column:
+    """Rewrite a time in one of the Spark ``formats`` for ``parse_timestamp``; other text stays."""
+    epoch, respelled = F.lit("1970-01-01").cast("TIMESTAMP_NTZ"), []
+    for pattern in formats:
+        # Read as UTC, so that the session's zone plays no part.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        respelled.append((epoch + F.make_dt_interval(secs=F.unix_seconds(instant))).cast("STRING"))
+    return F.coalesce(*respelled, text)
+
+
 def parse_whole_number(text: Column) -> Column:
     """Read a 64-bit integer. ``7.0`` counts, as spreadsheets write ids that way."""
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("BIGINT")

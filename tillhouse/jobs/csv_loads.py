@@ -11,9 +11,9 @@ from tillhouse.jobs.loading import TableReport
 from tillhouse.operators.cleaning import conform, drop_corrupt, drop_signs, fill_text, with_faults
 from tillhouse.operators.grouping import union_all
 from tillhouse.operators.normalise import flatten, split
-from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
+from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, UNREADABLE, Table, Tables
 from tillhouse.session import in_parallel, materialize, materialize_all, scratch_scope
-from tillhouse.sources.csv_exports import Exports, scan_exports, write_flat_lines
+from tillhouse.sources.csv_exports import Dialect, Exports, write_flat_lines
 from tillhouse.sources.database import Database
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse, new_load_id
@@ -26,56 +26,64 @@ log = logging.getLogger(__name__)
 
 
 @scratch_scope()
-def ingest_exports(warehouse: Warehouse, folder: str, load_id: str | None = None) -> DataFrame:
+def ingest_exports(
+    warehouse: Warehouse, folder: str, load_id: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Append the typed records of a folder's files to ``export_records`` and return them."""
     load_id = load_id or new_load_id()
-    records = Exports(scan_exports(warehouse.spark, folder)).records()
+    records = Exports.read(warehouse.spark, folder, dialect).records()
     warehouse.append({EXPORT_RECORDS: records}, load_id)
     return warehouse.read_load(EXPORT_RECORDS, load_id)
 
 
 @scratch_scope()
 def load_exports(
-    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
+    store: Store,
+    folder: str,
+    load_id: str | None = None,
+    dialect: Dialect = Dialect(),
+    order: DataFrame | None = None,
 ) -> list[TableReport]:
     """Run ``load_lines`` on all files of a folder as one load, in the order of their names.
 
     Records that are malformed or hold an unreadable number go to ``unreadable_records`` with
-    their text, and lines that cannot be stored to ``quarantined_records`` with their faults.
+    their text, and lines that cannot be stored to ``quarantined_records`` with their faults. Where
+    files interleave, ``order`` gives the ``src_order`` of each ``file_name`` and ``record_no``;
+    records that it lacks come last.
     """
     load_id = load_id or new_load_id()
-    lines = _readable_lines(store.warehouse, folder, load_id, multi_line)
+    lines = _readable_lines(store.warehouse, folder, load_id, dialect, order)
     return load_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
 
 
 @scratch_scope()
 def merge_exports(
-    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
+    store: Store, folder: str, load_id: str | None = None, dialect: Dialect = Dialect()
 ) -> Tables:
     """``load_exports`` for exports that overlap with the store: runs ``merge_lines`` instead."""
     load_id = load_id or new_load_id()
-    lines = _readable_lines(store.warehouse, folder, load_id, multi_line)
+    lines = _readable_lines(store.warehouse, folder, load_id, dialect)
     return merge_lines(store, lines, load_id, quarantine=QUARANTINED_RECORDS)
 
 
 @scratch_scope()
 def load_exports_to_database(
-    database: Database, warehouse: Warehouse, folder: str, multi_line: bool = False
+    database: Database, warehouse: Warehouse, folder: str, dialect: Dialect = Dialect()
 ) -> dict[str, int]:
     """``load_exports`` for a relational database: runs ``load_database`` instead."""
-    lines = _readable_lines(warehouse, folder, new_load_id(), multi_line)
+    lines = _readable_lines(warehouse, folder, new_load_id(), dialect)
     return load_database(database, warehouse, lines, quarantine=QUARANTINED_RECORDS)
 
 
 @scratch_scope()
 def load_exports_strictly(
-    store: Store, folder: str, load_id: str | None = None, multi_line: bool = False
+    store: Store, folder: str, load_id: str | None = None, dialect: Dialect = Dialect()
 ) -> list[TableReport]:
     """Run ``load_lines_strictly`` on all files of a folder as one load.
 
     A missing column, a malformed line or an unreadable date raises ``ValueError`` before that.
     """
-    exports = Exports(scan_exports(store.spark, folder, multi_line))
+    exports = Exports.read(store.spark, folder, dialect)
     if example := exports.incomplete_files().first():
         raise ValueError(f"{example.file_name}: the header lacks a column")
     records = materialize(exports.records(), "records")
@@ -85,14 +93,16 @@ def load_exports_strictly(
 
 
 @scratch_scope()
-def load_each_export_strictly(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_each_export_strictly(
+    spark: SparkSession, folder: str, output: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Give every file four tables of its own, unless the store would refuse any of its values.
 
     All files are judged in one job. The tables of an accepted file are written to
     ``<output>/<table>/file_name=<file>``. The report, written to ``<output>/report`` and returned,
     has each file's row counts and the ``reasons`` for a refusal.
     """
-    exports = Exports(scan_exports(spark, folder))
+    exports = Exports.read(spark, folder, dialect)
     records = materialize(exports.records(), "records")
     numbered = _well_formed(records).withColumnRenamed("record_no", ORDER)
     lines = fill_text(drop_signs(drop_corrupt(numbered)))
@@ -121,22 +131,32 @@ def export_store(tables: Tables, folder: str) -> None:
     write_flat_lines(flatten(tables), folder)
 
 
-def _readable_lines(warehouse: Warehouse, folder: str, load_id: str, multi_line: bool) -> DataFrame:
-    exports = Exports(scan_exports(warehouse.spark, folder, multi_line))
+def _readable_lines(
+    warehouse: Warehouse,
+    folder: str,
+    load_id: str,
+    dialect: Dialect,
+    order: DataFrame | None = None,
+) -> DataFrame:
+    exports = Exports.read(warehouse.spark, folder, dialect)
     if example := exports.incomplete_files().first():
         log.warning("some headers lack a column, such as that of %s", example.file_name)
     records = materialize(exports.records(), "records")
     warehouse.append({UNREADABLE_RECORDS: records.where(F.col("status") != "ok")}, load_id)
-    return _as_lines(records)
+    return _as_lines(records, order)
 
 
 def _well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != "malformed")
 
 
-def _as_lines(records: DataFrame) -> DataFrame:
-    position = F.struct("file_name", "record_no").alias(ORDER)
-    return _well_formed(records).select(position, *DATA_COLUMNS)
+def _as_lines(records: DataFrame, order: DataFrame | None = None) -> DataFrame:
+    record, given = ["file_name", "record_no"], F.lit(None)
+    if order is not None:
+        records, given = records.join(order.select(*record, ORDER), record, "left"), F.col(ORDER)
+    listed = [given.isNull().alias("unlisted"), given.cast("BIGINT").alias("listed_as")]
+    position = F.struct(*listed, *record).alias(ORDER)
+    return _well_formed(records).select(position, *DATA_COLUMNS, UNREADABLE)
 
 
 def _unreadable_lines(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import magnitude, parse_timestamp
 from tillhouse.functions.rules import as_stored, fault_list, is_corrupt, is_sound, value_fault
-from tillhouse.schema import DATA_COLUMNS, ORDER, TEXT_COLUMNS
+from tillhouse.schema import DATA_COLUMNS, ORDER, TEXT_COLUMNS, UNREADABLE
 
 
 def drop_corrupt(lines: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def drop_corrupt(lines: DataFrame) -> DataFrame:
 
 def group_copies(lines: DataFrame, *extras: Column) -> DataFrame:
     """One row per distinct line, with its first position, its ``copies`` and any ``extras``."""
-    return lines.groupBy(*DATA_COLUMNS).agg(
+    return lines.groupBy(*_content(lines)).agg(
         F.min(ORDER).alias(ORDER), F.count("*").alias("copies"), *extras
     )
 
 
 def drop_copies(lines: DataFrame) -> DataFrame:
     """Keep the first of the lines that are equal in all data columns, nulls included."""
-    return group_copies(lines).select(ORDER, *DATA_COLUMNS)
+    return group_copies(lines).select(ORDER, *_content(lines))
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:
@@ -53,6 +53,13 @@ def clean(lines: DataFrame) -> DataFrame:
     return drop_corrupt(lines).transform(drop_copies).transform(parse_dates).transform(drop_signs)
 
 
+def is_unreadable(lines: DataFrame, name: str) -> Column:
+    """Whether a column is null only because the export's text for it is not a number."""
+    if UNREADABLE in lines.columns and name in lines.schema[UNREADABLE].dataType.names:
+        return F.col(UNREADABLE)[name].isNotNull()
+    return F.lit(False)
+
+
 def with_faults(rows: DataFrame, columns: Sequence[str], **judged_as: Column) -> DataFrame:
     """Add ``faults``, the ``(column_name, reason)`` of each value that the store would refuse.
 
@@ -60,7 +67,10 @@ def with_faults(rows: DataFrame, columns: Sequence[str], **judged_as: Column) ->
     """
     types = dict(rows.dtypes)
     reasons = {
-        name: value_fault(name, judged_as.get(name, F.col(name)), types[name]) for name in columns
+        name: F.when(is_unreadable(rows, name), "unreadable").otherwise(
+            value_fault(name, judged_as.get(name, F.col(name)), types[name])
+        )
+        for name in columns
     }
     return rows.withColumn("faults", fault_list(reasons))
 
@@ -102,3 +112,8 @@ def loadable_lines(lines: DataFrame) -> DataFrame:
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The raw lines to quarantine, each once and with its ``faults``. Only they are shuffled."""
     return with_line_faults(drop_copies(faulty_rows(with_line_faults(drop_corrupt(lines)))))
+
+
+def _content(lines: DataFrame) -> list[str]:
+    """The columns in which copies of a line agree."""
+    return [name for name in (*DATA_COLUMNS, UNREADABLE) if name in lines.columns]

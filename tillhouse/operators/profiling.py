@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import magnitude, to_cents
 from tillhouse.functions.rules import is_corrupt
 from tillhouse.functions.totals import MONEY, total, total_if
-from tillhouse.operators.cleaning import drop_copies, drop_corrupt, group_copies
+from tillhouse.operators.cleaning import drop_copies, drop_corrupt, group_copies, is_unreadable
 from tillhouse.operators.grouping import first_per_key, union_all
 from tillhouse.operators.normalise import stack
 from tillhouse.schema import DATA_COLUMNS, KEY_COLUMNS, ORDER, TABLES, Table
 
 
 def null_profile(lines: DataFrame, weight: str | None = None) -> DataFrame:
-    """Missing values per data column; a NaN price is missing too.
+    """Missing values per data column; a NaN price is missing too, an unreadable number is not.
 
     ``weight`` names a column that says how many lines a row stands for.
     """
     n_lines = F.col(weight) if weight else F.lit(1)
-    missing = {name: F.col(name).isNull() for name in DATA_COLUMNS}
+    missing = {name: F.col(name).isNull() & ~is_unreadable(lines, name) for name in DATA_COLUMNS}
     missing["unit_price"] |= F.isnan("unit_price")
     counts = lines.agg(
         total(n_lines).alias("total_rows"),

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 ORDER = "src_order"
 """The column that orders raw lines. "First" always means the smallest value in it."""
 
+UNREADABLE = "unreadable"
+"""In lines from CSV, a struct with the text of each number that could not be read."""
+
 
 @dataclass(frozen=True)
 class Field:

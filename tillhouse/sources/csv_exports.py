@@ -5,29 +5,32 @@ header of its own. Exports are therefore read as text, in as many splits as thei
 and each line is matched to its file's header.
 """
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_decimal_number, parse_whole_number
+from tillhouse.functions.parsing import parse_decimal_number, parse_whole_number, respell_timestamp
 from tillhouse.operators.grouping import block_offsets
-from tillhouse.schema import DATA_COLUMNS, FIELDS, RAW_DATA_SCHEMA
-from tillhouse.session import materialize
+from tillhouse.schema import DATA_COLUMNS, FIELDS, RAW_DATA_SCHEMA, UNREADABLE
+from tillhouse.session import hadoop_path, materialize
 
 # The spellings of a missing value in an export, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
 RECORDS_SCHEMA = (
     f"file_name STRING, record_no BIGINT, {RAW_DATA_SCHEMA},"
-    " status STRING, unreadable ARRAY<STRING>, line_text STRING"
+    f" status STRING, {UNREADABLE} STRUCT<quantity STRING, unit_price STRING, customer_id STRING>,"
+    " line_text STRING"
 )
 LINES_PER_FILE = 1_000_000
 
 _TEXT_SCHEMA = "value STRING"
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _NUMBER_PARSERS = {"BIGINT": parse_whole_number, "DOUBLE": parse_decimal_number}
 
-_MULTI_LINE_COLUMNS = 64
 _VERBATIM_OPTIONS = {
     "escape": '"',
     # Left unset, this is NUL, and the reader would drop that character next to a quote.
@@ -37,16 +40,39 @@ _VERBATIM_OPTIONS = {
 }
 _FLAT_OPTIONS = _VERBATIM_OPTIONS | {"header": "true", "lineSep": "\n"}
 
+log = logging.getLogger(__name__)
 
-def scan_exports(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """The text of each record in the files of a folder, for ``Exports``.
+
+@dataclass(frozen=True)
+class Dialect:
+    """How exports are written, where that differs from the usual.
 
     With ``multi_line``, quoted fields may hold line breaks. A file can then not be split, and
-    broken quoting is read leniently instead of being reported.
+    broken quoting is read leniently instead of being reported. With ``lenient_quotes``, a quote is
+    plain text unless it starts its field. ``date_formats`` are Spark datetime patterns for further
+    spellings of a date.
     """
+
+    multi_line: bool = False
+    lenient_quotes: bool = False
+    null_markers: Sequence[str] = NULL_MARKERS
+    date_formats: Sequence[str] = ()
+
+    @property
+    def field_pattern(self) -> str:
+        return _QUOTED_FIELD + (r'|(?!")[^,]*+' if self.lenient_quotes else r'|[^",]*+')
+
+
+def scan_exports(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """The text of each record in the files of a folder, for ``Exports``."""
+    warn_of_hidden_files(spark, folder)
+    lines = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(str(folder)))
     if not multi_line:
-        return _with_origin(spark.read.schema(_TEXT_SCHEMA).text(str(folder)))
-    schema = ", ".join(f"field_{number} STRING" for number in range(_MULTI_LINE_COLUMNS))
+        return lines
+    # Twice the widest header, so that surplus fields are seen too.
+    headers = _numbered(lines.where(F.col("block") == 0)).groupBy("path").agg(_first_line())
+    (n_commas,) = headers.agg(F.max(F.regexp_count("first_line", F.lit(",")))).fillna(0).first()
+    schema = ", ".join(f"field_{number} STRING" for number in range(2 * n_commas + 2))
     fields = spark.read.options(**_VERBATIM_OPTIONS).csv(str(folder), schema, multiLine=True)
     padded = F.to_csv(F.struct(*fields.columns), _VERBATIM_OPTIONS)
     return _with_origin(fields.withColumn("value", F.rtrim(padded, F.lit(","))))
@@ -57,6 +83,13 @@ def watch_exports(spark: SparkSession, folder: str, **options) -> DataFrame:
     return _with_origin(spark.readStream.schema(_TEXT_SCHEMA).options(**options).text(str(folder)))
 
 
+def warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Name the CSV files that Spark passes over because they start with ``_`` or ``.``."""
+    files, pattern = hadoop_path(spark, f"{folder}/[_.]*.[cC][sS][vV]")
+    for status in files.globStatus(pattern) or []:
+        log.warning("%s is hidden by its name and is not read", status.getPath().toString())
+
+
 class Exports:
     """Export files, from ``scan_exports`` or from one batch of ``watch_exports``.
 
@@ -64,11 +97,17 @@ class Exports:
     not be split alike, so the numbers are taken only once.
     """
 
-    def __init__(self, text: DataFrame, spark: SparkSession | None = None):
-        is_blank = F.col("line_text").rlike(r"\A[ \t]*\z")
-        numbered = text.where(~is_blank).withColumn("serial", F.monotonically_increasing_id())
-        self._lines = materialize(numbered, "export-text", spark)
-        self._splits = materialize(_splits(self._lines), "export-splits")
+    def __init__(
+        self, text: DataFrame, dialect: Dialect = Dialect(), spark: SparkSession | None = None
+    ):
+        self._dialect = dialect
+        self._lines = materialize(_numbered(text), "export-text", spark)
+        self._splits = materialize(_splits(self._lines, dialect), "export-splits")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> "Exports":
+        """The files of a folder, or one file."""
+        return cls(scan_exports(spark, folder, dialect.multi_line), dialect)
 
     def files(self) -> DataFrame:
         """The ``file_name`` of each file that has at least a header."""
@@ -83,30 +122,31 @@ class Exports:
         """One typed row per non-blank line after the header, with ``record_no`` from 1 per file.
 
         ``status`` is ``malformed`` for surplus fields or broken quoting, and all values are then
-        null; ``bad_number`` if the numbers listed in ``unreadable`` became null; else ``ok``.
+        null; ``bad_number`` if a number became null, whose text is in ``unreadable``; else ``ok``.
         ``line_text`` keeps the text of the lines that are not ok.
         """
-        text = F.col("line_text")
-        is_broken = text.contains('"') & ~text.rlike(_WELL_QUOTED)
+        text, dialect, one = F.col("line_text"), self._dialect, self._dialect.field_pattern
+        is_broken = text.contains('"') & ~text.rlike(rf"\A(?:{one})(?:,(?:{one}))*+\z")
         fielded = (
             self._lines.join(self._splits, ["path", "block"])
             .withColumn("record_no", F.col("serial") + F.col("offset") - 1)
             .where(F.col("record_no") > 0)
-            .withColumn("fields", _split_fields(text))
+            .withColumn("fields", _split_fields(text, dialect))
             .withColumn("malformed", is_broken | (F.size("fields") > F.col("width")))
         )
-        cells = fielded.withColumns({name: _cell(name) for name in DATA_COLUMNS})
+        cells = fielded.withColumns({name: _cell(name, dialect) for name in DATA_COLUMNS})
 
         numbers = {
             name: _NUMBER_PARSERS[field.raw_type](F.col(name))
             for name, field in FIELDS.items()
             if field.raw_type in _NUMBER_PARSERS
         }
-        lost = [F.when(F.col(n).isNotNull() & number.isNull(), n) for n, number in numbers.items()]
-        typed = cells.withColumns(numbers | {"unreadable": F.array_compact(F.array(*lost))})
+        lost = [F.when(number.isNull(), F.col(n)).alias(n) for n, number in numbers.items()]
+        date = respell_timestamp(F.col("invoice_date"), dialect.date_formats)
+        typed = cells.withColumns(numbers | {UNREADABLE: F.struct(*lost), "invoice_date": date})
         status = (
             F.when(F.col("malformed"), "malformed")
-            .when(F.size("unreadable") > 0, "bad_number")
+            .when(F.coalesce(*[f"{UNREADABLE}.{n}" for n in numbers]).isNotNull(), "bad_number")
             .otherwise("ok")
         )
         return typed.withColumn("status", status).select(
@@ -114,11 +154,16 @@ class Exports:
             "record_no",
             *DATA_COLUMNS,
             "status",
-            "unreadable",
+            UNREADABLE,
             F.when(F.col("status") != "ok", text).alias("line_text"),
         )
 
 
+def is_blank() -> Column:
+    """Whether ``line_text`` is no record, but at most spaces and tabs."""
+    return F.col("line_text").rlike(r"\A[ \t]*\z")
+
+
 def write_flat_lines(lines: DataFrame, folder: str) -> None:
     """Write stored invoice lines to a new folder, as CSV files with the exports' header names."""
     as_text = [F.col(name).cast("STRING").alias(field.header) for name, field in FIELDS.items()]
@@ -145,14 +190,21 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _splits(lines: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank()).withColumn("serial", F.monotonically_increasing_id())
+
+
+def _first_line() -> Column:
+    return F.min_by("line_text", "serial").alias("first_line")
+
+
+def _splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Per split of a file: its offset, and the width and column positions of the header."""
-    first_line = F.min_by("line_text", "serial").alias("first_line")
     from_start = Window.partitionBy("path").orderBy("block")
     splits = (
-        block_offsets(lines, ["path"], first_line)
+        block_offsets(lines, ["path"], _first_line())
         .withColumn("header", F.first("first_line").over(from_start))
-        .withColumn("header", _split_fields(F.col("header")))
+        .withColumn("header", _split_fields(F.col("header"), dialect))
     )
     positions = [
         (F.array_position("header", field.header) - 1).cast("INT").alias(name)
@@ -169,15 +221,15 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(line: Column) -> Column:
+def _split_fields(line: Column, dialect: Dialect) -> Column:
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inside).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({dialect.field_pattern}),"))
     return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
 
 
-def _cell(name: str) -> Column:
+def _cell(name: str, dialect: Dialect) -> Column:
     field = F.get("fields", F.col(f"position_of.{name}"))
-    return F.when(~F.col("malformed") & ~field.isin(*NULL_MARKERS), field)
+    return F.when(~F.col("malformed") & ~field.isin(list(dialect.null_markers)), field)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.csv_exports import RECORDS_SCHEMA, Exports, watch_exports
+from tillhouse.sources.csv_exports import (
+    RECORDS_SCHEMA,
+    Dialect,
+    Exports,
+    warn_of_hidden_files,
+    watch_exports,
+)
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Run, start
 
@@ -19,31 +25,37 @@ _SCHEMAS = {
 }
 
 
-def ingest_exports(folder: str, warehouse: Warehouse, run: Run, **options) -> StreamingQuery:
+def ingest_exports(
+    folder: str, warehouse: Warehouse, run: Run, dialect: Dialect = Dialect(), **options
+) -> StreamingQuery:
     """Append each arriving file's typed lines to ``arrived_lines``, exactly once.
 
     Malformed lines go to ``malformed_lines`` with their text, and the file's name to
-    ``arrived_files``. Files must appear whole. ``options`` go to Spark's file source.
+    ``arrived_files``. Files must appear whole, with one record per line. ``options`` go to Spark's
+    file source.
     """
+    if dialect.multi_line:
+        raise ValueError("a stream of exports must have one record per line")
     for table, schema in _SCHEMAS.items():
         warehouse.declare(table, schema)
 
     def append(text: DataFrame, load_id: str) -> None:
-        exports = Exports(text, warehouse.spark)
+        warn_of_hidden_files(warehouse.spark, folder)
+        exports = Exports(text, dialect, warehouse.spark)
         records, malformed = exports.records(), F.col("status") == "malformed"
         tables = {
             ARRIVED_LINES: records.where(~malformed),
             MALFORMED_LINES: records.where(malformed).select("file_name", "record_no", "line_text"),
             ARRIVED_FILES: exports.files(),
         }
-        warehouse.append(tables, load_id)
+        warehouse.complete(tables, load_id)
 
     return start(watch_exports(warehouse.spark, folder, **options), append, run)
 
 
 def file_summary(warehouse: Warehouse) -> DataFrame:
     """Per ingested file: its records, the malformed and anonymous ones, invoices and net units."""
-    is_anonymous = F.col("customer_id").isNull() & ~F.array_contains("unreadable", "customer_id")
+    is_anonymous = F.col("customer_id").isNull() & F.col("unreadable.customer_id").isNull()
     by_file = warehouse.read(ARRIVED_LINES).groupBy("file_name")
     typed = by_file.agg(
         F.count("*").alias("n_typed"),
