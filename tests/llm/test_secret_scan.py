@@ -65,7 +65,8 @@ def test_patterns_match_in_code_points(spark, tagger):
         None: [],
     }
     found = spans_of(spark, tagger, list(expected))
-    assert [[span for span in spans if span[0] != TAGGED] for spans in found] == [*expected.values()]
+    matched = [[span for span in spans if span[0] != TAGGED] for spans in found]
+    assert matched == list(expected.values())
 
 
 def test_the_tagger_finds_unseen_secrets_that_no_pattern_matches(spark, tagger):

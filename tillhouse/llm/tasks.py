@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import SLICE_BYTES, Texts, slices
-from tillhouse.session import scratch_path, tune
+from tillhouse.session import hadoop_path, scratch_path, tune
 
 # Spark's default batch is sized for narrow rows, and a worker holds several copies of one.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
@@ -60,13 +61,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urlsplit(uri)
     if parts.scheme in ("", "file"):
         return fs.LocalFileSystem(use_mmap=True), os.path.abspath(parts.path)
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme that Spark assumes for it, so that tasks open the same place."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system, location = hadoop_path(spark, path)
     return system.makeQualified(location).toString()
 
 
