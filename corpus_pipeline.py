@@ -5,16 +5,18 @@ passage. Secrets in the rest are redacted, and the result is tokenized and packe
 on what the one before it kept, and its result is stored as Parquet before the next one starts.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.corpus import read_table, training_labels
 from tillhouse.llm.decontamination import drop_contaminated
-from tillhouse.llm.packing import pack, with_checksums
+from tillhouse.llm.packing import assemble, pack, with_checksums
 from tillhouse.llm.queries import SEQUENCE_END_ID
 from tillhouse.llm.secret_scan import fit_tagger, redact_secrets
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tillhouse.session import materialize
+from tillhouse.session import build_session, scratch_path, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder := scratch_path(spark, name))
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the training sequences, as Parquet")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.corpus), SEQUENCE_END_ID).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
