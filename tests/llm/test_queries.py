@@ -73,8 +73,12 @@ def test_secret_findings(result, texts):
         kinds = Counter(kind for kind, _, _ in pattern_spans(text))
         listed = ",".join("{}:{}:{}".format(*span) for span in pattern_spans(text))
         counts = [kinds[kind] for kind in ("assign", "access", "hex")]
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
-    assert_same_rows(result(queries.secret_findings), expected)
+        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
+    found = result(queries.secret_findings)
+    assert_same_rows([row[:-1] for row in found], expected)
+    # The sample's secrets are all hexadecimal, and the tagger finds the same ones by itself.
+    for row in found:
+        assert re.findall(r"tagged:([\d:]+)", row.spans) == re.findall(r"hex:([\d:]+)", row.spans)
 
 
 def test_packed_pieces(result, texts):

@@ -87,9 +87,8 @@ def fit_tagger_to(
 def secret_spans(spark: SparkSession, tagger: SecretTagger) -> Column:
     """The ``kind``, ``start`` and exclusive ``end``, in code points, of each secret in ``text``.
 
-    Spans are sorted by start and then as in ``KINDS``. A pattern's span is its whole match, and
-    matches of one pattern do not overlap. A tagged span is left out if it lies within one of those.
-    An empty or null text has no spans.
+    Spans are sorted by start and then as in ``KINDS``. A pattern's span is its whole match. Only
+    spans of different kinds can overlap. An empty or null text has no spans.
     """
 
     def in_code_points(texts: Texts) -> pa.Array:
@@ -133,21 +132,17 @@ def _matches(kind: str, text: bytes) -> Iterator[re.Match]:
 def _byte_spans(texts: Texts, tagger: SecretTagger) -> list[list[tuple[int, int, int]]]:
     """For each text, the sorted start, number in ``KINDS`` and end of its spans."""
     spans, column = [[] for _ in range(texts.size)], texts.to_arrow()
-    tokens = Tokens(texts)
-    offsets = tokens.texts.offsets
-    matched_until = np.zeros(offsets[-1], np.int32)
     for number, (kind, (pattern, _)) in enumerate(PATTERNS.items()):
         may_match = pc.match_substring_regex(column, pattern)
         for text in pc.indices_nonzero(may_match).to_pylist():
             for match in _matches(kind, column[text].as_py()):
                 spans[text].append((match.start(), number, match.end()))
-                within = matched_until[offsets[text] :][match.start() : match.end()]
-                np.maximum(within, match.end(), out=within)
 
+    tokens = Tokens(texts)
+    offsets = tokens.texts.offsets
     tags = tagger.field.viterbi(tokens.chains(tagger.vocabulary)[0])
     starts = tokens.starts[tags == BEGIN]
     ends = tokens.stops[(tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)]
     for text, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends):
-        if end - offsets[text] > matched_until[start]:
-            spans[text].append((start - offsets[text], len(PATTERNS), end - offsets[text]))
+        spans[text].append((start - offsets[text], len(PATTERNS), end - offsets[text]))
     return list(map(sorted, spans))
