@@ -17,11 +17,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries_in(module: ModuleType) -> dict[str, Query]:
-    """A module's functions of ``(spark, data_dir)``, by name."""
+    """A module's own functions of ``(spark, data_dir)``, by name."""
     return {
         name: function
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
