@@ -28,7 +28,7 @@ def test_links_and_components_equal_those_from_all_pairs(spark, cell_rows):
     classes = classes_by_all_pairs(range(len(vectors)), linked.item)
 
     rows = embeddings(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())))
-    found = near_duplicate_vectors(rows, CollisionSearch(recall=1 - 1e-7, cell_rows=cell_rows))
+    found = near_duplicate_vectors(rows, CollisionSearch(cell_rows=cell_rows))
     assert bag(found, *COLUMNS) == Counter(
         (vec_id, linked[vec_id].sum() - 1, min(members), vec_id == min(members))
         for vec_id, members in enumerate(classes)
@@ -43,7 +43,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
         records += [(2 * pair, plane[:, 0].tolist(), 1), (2 * pair + 1, turned.tolist(), 1)]
     linked = near_duplicate_vectors(embeddings(spark, records)).where("n_links > 0").collect()
     assert all(row.vec_id // 2 % 3 and row.n_links == 1 for row in linked)
-    assert len(linked) >= 0.999 * 4000
+    assert len(linked) == 4000
 
 
 def test_odd_vectors(spark):

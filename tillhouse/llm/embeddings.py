@@ -38,7 +38,7 @@ class CollisionSearch:
     """
 
     threshold: float = 0.98
-    recall: float = 0.9999
+    recall: float = 0.999999
     n_projections: int = 24
     window: float = 1.5
     cell_rows: int = 1024
