@@ -48,6 +48,16 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def hashed_sample(rows: DataFrame, columns: list[str], size: int) -> DataFrame:
+    """The ``size`` rows with the least hash of ``columns``.
+
+    A cut-off on the hash comes first, or every task would send in that many rows.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw < share * 2.0**63).orderBy(draw).limit(size)
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Replace the texts, and where one changes bring ``n_chars`` up to date, if it is there."""
     both = documents.select(F.struct("*").alias("old"), text.alias("new"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import utf8, with_text
+from tillhouse.llm.corpus import hashed_sample, utf8, with_text
 from tillhouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Field, fit_field
 from tillhouse.llm.secret_examples import Example, Inventor
 from tillhouse.llm.secret_tokens import Tokens
@@ -54,9 +54,9 @@ def fit_tagger(
     The sample is chosen by hash: at most ``max_documents`` texts of up to ``max_document_bytes``.
     Its own words count as harmless, except where a pattern matches. An empty corpus is fine.
     """
-    hashed = documents.select(F.xxhash64("doc_id", utf8()).alias("draw"), utf8().alias("data"))
-    fitting = hashed.where(F.length("data").between(1, max_document_bytes))
-    sample = fitting.orderBy("draw").limit(max_documents).collect()
+    fitting = documents.where(F.length(utf8()).between(1, max_document_bytes))
+    fitting = fitting.select("doc_id", utf8().alias("data"))
+    sample = hashed_sample(fitting, fitting.columns, max_documents).collect()
     texts = [text.split(" ") for text in sorted({r.data.decode(errors="replace") for r in sample})]
 
     inventor = Inventor([word for words in texts for word in words if word.isalpha()], seed)
