@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import utf8
+from tillhouse.llm.corpus import hashed_sample, utf8
 from tillhouse.llm.lbfgs import minimize
 from tillhouse.llm.tasks import Batches, map_batches, per_text
 from tillhouse.llm.texts import (
@@ -63,13 +63,9 @@ def fit_toxicity(
     example: its least text, toxic if any of its labels says so. Without examples of both classes
     nothing can be learned, and every text scores 0.
     """
-    chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("BOOLEAN")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    labelled = by_id.agg(F.max(F.col("toxic").cast("BOOLEAN")).alias("toxic"))
+    chosen = hashed_sample(labelled, ["doc_id"], max_examples)
     texts = documents.select("doc_id", utf8().alias("data")).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("data").alias("data"))
     examples = materialize(one_per_id, "examples")
