@@ -12,10 +12,12 @@ Each becomes a bit in a mask on its items, and two masks tell which of them a pa
 with the same mask are interchangeable there, so only the few leaders among them are paired up. A
 customer who owns the whole catalogue thus costs a few pairs per item, not the catalogue squared.
 Where wide baskets overlap so irregularly that most items lead, the comparisons are quadratic. They
-are then shared out in tiles, and only each item's best leave a task.
+are then shared out in tiles, an item skips the baskets in which nothing can beat its k-th best
+partner so far, and only each item's best leave a task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ WORD_BITS = 63
 MASK_WORDS = 16
 """The most words in a mask. Baskets that get no bit are expanded in tiles like any other."""
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def shared_pairs(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every pair that shares a basket, for callers whose result really has a row for each."""
@@ -72,13 +76,8 @@ def contending_pairs(
     def leaders_of(some: DataFrame) -> DataFrame:
         return top_per_key(some, ["mask"], preference, k + 1)
 
-    def best_leaders(met: DataFrame) -> DataFrame:
-        merit = wide.n_shared("member", "leader")
-        if prefer_rare:
-            merit = to_decimals(cosine(merit, F.col("member.total"), F.col("leader.total")))
-        return top_per_key(met, ["member.item"], [merit.desc(), "leader.item"], k)
-
-    pairs = wide.pairs(marked, items, leaders_of, best_leaders, None if only is None else "wanted")
+    search = partial(_best_leaders, wide.n_shared("member", "leader"), k, prefer_rare)
+    pairs = wide.pairs(marked, items, leaders_of, search, None if only is None else "wanted")
     counted = pairs.groupBy(*_pair_key("wanted")).agg(
         (F.count_if("in_narrow") + F.max(wide.n_shared("low", "high"))).alias("common"),
         (F.min("low_position") <= k).alias("low_leads"),
@@ -153,15 +152,16 @@ class _WideBaskets:
         self,
         marked: DataFrame,
         items: DataFrame,
-        leaders_of: Callable[[DataFrame], DataFrame],
-        best_leaders: Callable[[DataFrame], DataFrame] = lambda met: met,
+        leaders_of: Step,
+        search: Callable[[DataFrame, Step], DataFrame] = lambda asking, meet: meet(asking),
         flag: str | None = None,
     ) -> DataFrame:
         """All pairs ``in_narrow`` baskets, and each item of a wide one with the leaders in it.
 
         ``items`` has each item's ``mask`` and ``member`` struct. Further columns of ``marked``
-        become fields of the members of narrow baskets. ``best_leaders`` may thin out the rows of
-        ``member`` and ``leader``, and ``flag`` is as for ``tile_pairs``.
+        become fields of the members of narrow baskets. ``flag`` is as for ``tile_pairs``.
+        ``search`` gets each ``member`` of a wide basket, with the number of its wide baskets that
+        are ``left`` from that one on, and a step by which such rows meet each new ``leader``.
         """
         if self.count:
             items = materialize(items, "items")
@@ -178,11 +178,14 @@ class _WideBaskets:
         in_wide = with_match_flag(members.dropna(subset=["bit"]), leading, ["item"], "leads")
         in_wide = materialize(in_wide.select("bit", "member", "leads"), "wide-members")
         leaders = in_wide.where("leads").select("bit", F.col("member").alias("leader"))
-        asking = in_wide.where(F.col("member")[flag] if flag else F.lit(True)).drop("leads")
-        met = grid_join(asking, leaders, ["bit"], self._tile_size).where(
-            (F.col("member.item") != F.col("leader.item")) & self._is_first_shared_bit()
-        )
-        with_leaders = best_leaders(met).select(
+        asking = in_wide.where(F.col("member")[flag] if flag else F.lit(True))
+        asking = asking.select("bit", "member", self._n_left().alias("left"))
+
+        def meet(some: DataFrame) -> DataFrame:
+            is_new = (F.col("member.item") != F.col("leader.item")) & self._is_first_shared_bit()
+            return grid_join(some, leaders, ["bit"], self._tile_size).where(is_new)
+
+        with_leaders = search(asking, meet).select(
             F.least("member", "leader").alias("low"),
             F.greatest("member", "leader").alias("high"),
             F.lit(False).alias("in_narrow"),
@@ -194,6 +197,13 @@ class _WideBaskets:
         ours, theirs = F.col(f"{one}.mask"), F.col(f"{other}.mask")
         return [ours[word].bitwiseAND(theirs[word]) for word in range(len(self._first_bits))]
 
+    def _n_left(self) -> Column:
+        passed = [F.greatest(F.col("bit") - first_bit, F.lit(0)) for first_bit in self._first_bits]
+        return sum(
+            F.bit_count(F.call_function("shiftright", word, F.least(n, F.lit(WORD_BITS))))
+            for word, n in zip(self._shared_words("member", "member"), passed)
+        )
+
     def _is_first_shared_bit(self) -> Column:
         """True in just one of the wide baskets in which a member meets a leader."""
         words = zip(self._first_bits, self._shared_words("member", "leader"))
@@ -202,6 +212,36 @@ class _WideBaskets:
         )
 
 
+def _best_leaders(
+    n_shared: Column, k: int, by_cosine: bool, asking: DataFrame, meet: Step
+) -> DataFrame:
+    """Each member's ``k`` best leaders, judged by the wide baskets alone.
+
+    A member's first basket gives it a merit to beat. A leader that it first meets in a later one
+    shares at most the baskets that are ``left`` there.
+    """
+
+    def merit(common: Column, other_total: Column) -> Column:
+        if by_cosine:
+            return to_decimals(cosine(common, F.col("member.total"), other_total))
+        return common
+
+    def rated(some: DataFrame) -> DataFrame:
+        value = merit(n_shared, F.col("leader.total")).alias("merit")
+        return meet(some).select("member.item", "member", "leader", value)
+
+    def best(met: DataFrame) -> DataFrame:
+        return top_per_key(met, ["item"], [F.desc("merit"), "leader.item"], k)
+
+    n_wide = F.aggregate("member.mask", F.lit(0), lambda so_far, word: so_far + F.bit_count(word))
+    left = F.col("left")
+    first = materialize(best(rated(asking.where(left == n_wide))), "first-leaders")
+    to_beat = first.where(F.col("rank") == k).select("item", "merit")
+    later = asking.where(left < n_wide).select("*", "member.item").join(to_beat, "item", "left")
+    promising = later.where(F.coalesce(merit(left, left) >= F.col("merit"), F.lit(True)))
+    return best(first.drop("rank").union(rated(promising.select(asking.columns))))
+
+
 def _strongest(items: DataFrame, n: int, resolution: float) -> DataFrame:
     """Of the items with proportional weights in the wide baskets, the ``n`` most confined to them.
 
