@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import contending_pairs, shared_pairs
-from tillhouse.operators.grouping import lookup, top_per_key, union_all
+from tillhouse.operators.grouping import grid_join, lookup, top_per_key, union_all
+from tillhouse.operators.tiles import TILE_SIZE
 from tillhouse.session import materialize
 
 
@@ -70,7 +71,8 @@ def _candidates(smaller: DataFrame, size: int) -> DataFrame:
     heads = smaller.select(
         F.slice("items", 1, size - 2).alias("middle"), F.element_at("items", -1).alias("last")
     )
-    joined = tails.join(heads, "middle").withColumn("items", F.array_append("items", F.col("last")))
+    joined = grid_join(tails, heads, ["middle"], TILE_SIZE)
+    joined = joined.withColumn("items", F.array_append("items", F.col("last")))
     for index in range(1, size - 1):
         joined = joined.withColumn("subset", F.array_remove("items", F.col("items")[index]))
         joined = joined.join(smaller.toDF("subset"), "subset", "left_semi")
