@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import fault_list, is_sound
@@ -57,7 +57,7 @@ def append_checked(store: Store, batch: Tables, load_id: str | None = None) -> l
     """
     load_id = load_id or new_load_id()
     stored, rows = store.tables(without_loads=[load_id]), judged_rows(batch)
-    findings = audit(rows, stored_keys(stored, rows))
+    findings = audit(rows, stored_keys(stored, rows)).collect()
     return append_if_sound(store, batch, load_id, findings, store.row_counts([load_id]))
 
 
@@ -65,7 +65,7 @@ def append_if_sound(
     store: Store,
     batch: Tables,
     load_id: str,
-    findings: DataFrame,
+    findings: Sequence[Row],
     rows_before: dict[str, int],
     later_loads: Sequence[str] = (),
 ) -> list[TableReport]:
@@ -74,7 +74,7 @@ def append_if_sound(
     Either way the store, less any ``later_loads``, is counted afterwards. If it has not grown by
     what was sent to it, a warning is logged.
     """
-    found = {row.table_name: row.asDict() for row in findings.collect()}
+    found = {row.table_name: row.asDict() for row in findings}
     is_sound_batch = not any(counts.get("faulty_rows") for counts in found.values())
     if is_sound_batch:
         store.append({table: conform(rows) for table, rows in batch.items()}, load_id)
@@ -108,7 +108,7 @@ def apply_staged_loads(store: Store, staged: Tables) -> DataFrame:
         today = F.col("load_day") == day
         batch = {table: offered.where(today) for table, offered in staged.items()}
         added = rows.where(F.col("load_day").isin(accepted_days)).select("key")
-        findings = audit(rows.where(today), taken.union(added))
+        findings = audit(rows.where(today), taken.union(added)).collect()
         later = [name for other_day, name in load_ids.items() if other_day > day]
         try:
             reports = append_if_sound(store, batch, load_id, findings, sizes, later)
