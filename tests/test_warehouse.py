@@ -94,9 +94,10 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark, warehouse):
     assert [exists(frame) for frame in (earlier, inside, stored)] == [True, False, True]
 
 
-def test_scratch_space_is_the_sessions_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_scratch_space_is_the_sessions_shared_folder(master):
     cluster = mock.Mock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert scratch_path(cluster, "rows").startswith("hdfs:///shared/tillhouse-")
 
