@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.totals import total
 from tillhouse.llm.corpus import digest, doc_id, utf8
 from tillhouse.llm.induced_sort import by_position, descending_suffixes
 from tillhouse.llm.sieve import sift, sifted_join
@@ -87,15 +88,16 @@ def _repeated_starts(
     copies = F.least(F.sum("copies"), F.lit(2)).alias("copies")
     distinct = placed.groupBy(F.col("passage").alias("key"), "bin", "crowded", "data").agg(copies)
     distinct = materialize(distinct, "distinct-passages")
-    n_bytes = dict(distinct.groupBy("crowded").agg(F.sum(F.length("data"))).collect())
+    crowded, binned = distinct.where("crowded"), distinct.where(~F.col("crowded"))
+    # A passage with copies is repeated throughout, and is sorted only for the sake of the others.
+    open_bins = binned.where(F.col("copies") == 1).select("bin").distinct()
 
     everywhere = [F.lit(0).alias("start"), (F.length("data") - min_bytes + 1).alias("stop")]
     found = [
         distinct.where(F.col("copies") > 1).select("key", *everywhere),
-        _sort_shards(distinct.where(~F.col("crowded")), n_bytes.get(False, 0), min_bytes, limits),
+        _sort_shards(binned, open_bins, min_bytes, limits),
     ]
-    if True in n_bytes:
-        crowded = distinct.where("crowded")
+    if not crowded.isEmpty():
         found.append(_repeated_starts(crowded, min_bytes, anchor_lengths[1:], limits))
     within = materialize(union_all(found).withColumnRenamed("key", "passage"), "repeated-starts")
     located = placed.select("key", "passage", "offset").distinct().join(within, "passage")
@@ -187,8 +189,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _sort_shards(passages: DataFrame, n_bytes: int, min_bytes: int, limits: Limits) -> DataFrame:
-    """The ranges at which windows start that occur twice among the distinct passages of a bin."""
+def _sort_shards(passages: DataFrame, bins: DataFrame, min_bytes: int, limits: Limits) -> DataFrame:
+    """The ranges at which windows start that occur twice among the passages in some ``bins``."""
     spark = passages.sparkSession
     folder = qualified(spark, scratch_path(spark, "suffix-queues"))
 
@@ -196,8 +198,10 @@ def _sort_shards(passages: DataFrame, n_bytes: int, min_bytes: int, limits: Limi
         with Scratch(folder, limits.queue_bytes) as scratch:
             yield from _repeats_in_shard(batches, min_bytes, scratch)
 
+    (n_bytes,) = passages.agg(total(F.length("data"))).first()
     n_shards = max(n_bytes // limits.shard_bytes + 1, spark.sparkContext.defaultParallelism)
-    shards = passages.repartition(n_shards, "bin").select("key", "data")
+    passages, bins = (rows.repartition(n_shards, "bin") for rows in (passages, bins))
+    shards = passages.join(bins.hint("shuffle_hash"), "bin", "left_semi").select("key", "data")
     return map_batches(shards, search, "key BINARY, start INT, stop INT")
 
 
