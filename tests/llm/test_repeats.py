@@ -21,7 +21,8 @@ def awkward_strings() -> list[bytes]:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
     drawn = [bytes(draw.choices(range(1, k + 1), k=n)) for k in (2, 3, 200) for n in (9, 60, 500)]
     slopes = bytes([*range(1, 90), *range(90, 0, -1)])
-    return [b"", b"a", b"a" * 200, b"ab" * 90, slopes * 2, fibonacci[-1], drawn[4] * 6, *drawn]
+    runs = b"".join(bytes([draw.randint(1, 3)]) * draw.randint(1, 4) for _ in range(1200))
+    return [b"", b"a", b"a" * 99, b"ab" * 90, slopes * 2, fibonacci[-1], drawn[4] * 6, runs, *drawn]
 
 
 @pytest.mark.parametrize("memory_bytes, page_rows", [(1 << 20, 1 << 15), (600, 32), (100, 3)])

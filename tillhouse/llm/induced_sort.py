@@ -20,7 +20,9 @@ import numpy as np
 from tillhouse.llm.spill import ExternalQueue, Scratch, sorted_rows, stable_order
 
 SAMPLES_PER_BUCKET = 16
-LONGEST_STRIDE = 32
+LONGEST_STRIDE = 64
+# With more runs of one symbol under way than this, they advance through the queue step by step.
+RUNS_AT_ONCE = 128
 
 _UNKNOWN = -1
 _UPWARDS, _DOWNWARDS = 1, -1
@@ -36,7 +38,8 @@ def descending_suffixes(text: np.ndarray, longest: int, scratch: Scratch) -> Ite
     """
     if len(text) > 1:
         level = _Level(text, scratch)
-        yield from level.induce(level.sorted_seeds(longest), longest)
+        falling = level.upwards(level.sorted_seeds(longest), longest)
+        yield from level.downwards(falling, longest)
 
 
 def by_position(pages: Iterable[np.ndarray], size: int, width: int, scratch: Scratch) -> Iterator:
@@ -59,11 +62,14 @@ class _Level:
         drawn = np.random.default_rng(0).integers(self.size, size=n_buckets * SAMPLES_PER_BUCKET)
         self._splitters = np.sort(self.keys[drawn])[::SAMPLES_PER_BUCKET].astype(np.int64)
 
-    def induce(self, seeds: Iterable[Page], longest: int) -> Iterator[Page]:
-        """All suffixes in descending order, from the seeds in ascending order."""
+    def upwards(self, seeds: Iterable[Page], longest: int) -> Iterator[Page]:
+        """The falling suffixes in ascending order, from the seeds in that order."""
         end = (np.array([self.size - 1]), np.zeros(1, np.int64))
-        upwards = self._sweep(chain([end], seeds), _UPWARDS, longest)
-        falling = (rows.compress(rows[:, 0] & 1 == 0, axis=0)[:, 1:].T for rows in upwards)
+        for rows in self._sweep(chain([end], seeds), _UPWARDS, longest):
+            yield tuple(rows.compress(rows[:, 0] & 1 == 0, axis=0)[:, 1:].T)
+
+    def downwards(self, falling: Iterable[Page], longest: int) -> Iterator[Page]:
+        """Some ascending falling suffixes and the rising ones they induce, in descending order."""
         for rows in self._sweep(self._reversed(falling), _DOWNWARDS, longest):
             yield rows[:, 1].astype(np.int64), rows[:, 2]
 
@@ -89,10 +95,16 @@ class _Level:
                 at = self._seeds_among(at)
                 yield at, np.zeros_like(at)
 
+        def peaks() -> Iterator[Page]:
+            """Only the falling suffixes that follow a rising one lead on to a seed."""
+            for at, _ in self.upwards(unsorted(), longest=0):
+                at = at[self._inducing(at, _DOWNWARDS)[0]]
+                yield at, np.zeros_like(at)
+
         def counted_down() -> Iterator[np.ndarray]:
             nonlocal n_names
             last = self.size - 1
-            for at, _ in self.induce(unsorted(), longest=0):
+            for at, _ in self.downwards(peaks(), longest=0):
                 if len(at := self._seeds_among(at)):
                     counts = n_names + np.cumsum(self._differ(at, np.append(last, at[:-1])))
                     last, n_names = at[-1], int(counts[-1])
@@ -108,14 +120,16 @@ class _Level:
         In the queue, a row's common prefix is that with the previous row of the same priority.
         """
         limits, splitters = np.iinfo(self.kind), sign * self._splitters
-        edges = np.unique([limits.min, *splitters, *(splitters + 1), limits.max])
+        frequent = splitters[1:][splitters[1:] == splitters[:-1]]
+        edges = np.unique([limits.min, *splitters, *(frequent + 1), limits.max])
         queue = ExternalQueue(self.scratch, edges.astype(self.kind), self.kind, 3)
         for at, common in given:
             queue.push(sorted_rows(self._rows(self._priorities(at, sign), at, common)))
         last = self._rows([sign], [self.size - 1], [0])[0]
         for rows, bound in queue.drain():
             source, priority = self._inducing(rows[:, 1], sign)
-            if len(priority) and priority.min() < bound:
+            n_within = np.count_nonzero(priority < bound)
+            if n_within and (n_within <= RUNS_AT_ONCE or rows[0, 0] < rows[-1, 0]):
                 rows = self._with_induced_below(bound, rows, sign)
                 source, priority = self._inducing(rows[:, 1], sign)
                 source, priority = source[priority >= bound], priority[priority >= bound]
@@ -140,13 +154,19 @@ class _Level:
         They follow the queued rows of their priority, in the order of the suffixes that induce
         them. That order is refined by doubling, since those may be new to the page as well.
         """
-        waves, sources, size = [rows], [np.arange(len(rows))], 0
-        while len(waves[-1]):
-            source, priority = self._inducing(waves[-1][:, 1], sign)
+        at, index, size = rows[:, 1].astype(np.int64), np.arange(len(rows)), len(rows)
+        waves, sources = [rows], [index]
+        while len(at):
+            source, priority = self._inducing(at, sign)
             source, priority = source[priority < bound], priority[priority < bound]
-            sources.append(size + source)
-            size += len(waves[-1])
-            waves.append(self._rows(priority, waves[-1][source, 1] - 1, _UNKNOWN))
+            at = at[source]
+            lengths = self._run_lengths(at - 1)
+            run = np.repeat(np.arange(len(at)), lengths)
+            place = np.arange(len(run))
+            depth = place - _run_starts(run)
+            waves.append(self._rows(priority[run], at[run] - 1 - depth, _UNKNOWN))
+            sources.append(np.where(depth == 0, index[source][run], size + place - 1))
+            at, index, size = at - lengths, size + np.cumsum(lengths) - 1, size + len(run)
         merged, onward = np.concatenate(waves), np.concatenate(sources)
         order, rank = stable_order(merged[:, 0]), np.empty(size, np.int64)
         rank[order] = np.arange(size)
@@ -162,6 +182,16 @@ class _Level:
         order[rank] = np.arange(size)
         return merged.take(order, axis=0)
 
+    def _run_lengths(self, at: np.ndarray) -> np.ndarray:
+        """How many equal keys end at each position. Such a run is induced all at once."""
+        lengths, going, stride = np.ones_like(at), np.arange(len(at)), 1
+        while len(going):
+            behind = np.maximum((at - lengths)[going] - np.arange(stride)[:, None], -1)
+            gained = _leading(self.keys[behind] == self.keys[at[going]])
+            lengths[going] += gained
+            going, stride = going[gained == stride], 4 * stride
+        return lengths
+
     def _settle_common_prefixes(self, rows: np.ndarray, last: np.ndarray, longest: int) -> None:
         """Fill in what the queue cannot carry: the values at new priorities and between pages."""
         priority, at, common = rows.T
@@ -183,10 +213,10 @@ class _Level:
         while len(pairs):
             ahead = common[pairs] + np.arange(stride)[:, None]
             ours, theirs = (self.keys[np.minimum(i[pairs] + ahead, self.size - 1)] for i in (a, b))
-            gained = np.logical_and.accumulate(ours ^ theirs < 2).sum(axis=0)
+            gained = _leading(ours ^ theirs < 2)
             common[pairs] += gained
             pairs = pairs[(gained == stride) & (common[pairs] < longest)]
-            stride = min(2 * stride, LONGEST_STRIDE)
+            stride = min(4 * stride, LONGEST_STRIDE)
         return np.minimum(common, longest)
 
     def _differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -202,7 +232,7 @@ class _Level:
         return differ
 
     def _reversed(self, pages: Iterable[Page]) -> Iterator[Page]:
-        stored = self.scratch.array((np.column_stack(tuple(page)) for page in pages), self.kind)
+        stored = self.scratch.array(map(np.column_stack, pages), self.kind)
         at, with_next = stored.reshape(-1, 2)[::-1].T
         carried = 0
         for start in range(0, len(at), self.scratch.page_rows):
@@ -251,7 +281,14 @@ def _keys_backwards(text: np.ndarray, page_rows: int) -> Iterator[np.ndarray]:
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """For each of some sorted values, the index of the first that equals it."""
-    return np.searchsorted(values, values)
+    starts = np.arange(len(values))
+    starts[1:] *= values[1:] != values[:-1]
+    return np.maximum.accumulate(starts)
+
+
+def _leading(matches: np.ndarray) -> np.ndarray:
+    """For each column, how many of its first values are true."""
+    return np.logical_and.accumulate(matches).sum(axis=0)
 
 
 def _integer_for(size: int) -> np.dtype:

@@ -139,4 +139,5 @@ def stable_order(values: np.ndarray) -> np.ndarray:
 
 def sorted_rows(rows: np.ndarray) -> np.ndarray:
     """Rows in the stable order of their first column."""
-    return rows.take(stable_order(rows[:, 0]), axis=0)
+    keys = rows[:, 0].copy()
+    return rows if np.all(keys[:-1] <= keys[1:]) else rows.take(stable_order(keys), axis=0)
