@@ -8,6 +8,8 @@ from tillhouse.session import shuffle_width
 
 TILE_SIZE = 512
 
+_PAIR_COLUMNS = ("low", "high", "low_position", "high_position")
+
 
 def oversized_baskets(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """``(basket, size)`` for the baskets that do not fit one tile."""
@@ -44,23 +46,17 @@ def tile_pairs(
     )
     slots, i, j = F.col("slots"), F.col("i"), F.col("j")
     firsts = cells.select("*", F.posexplode(slots).alias("i", "a"))
+    ends = [F.col("a.member"), F.col("b.member"), i, j]
     if flag:
-        firsts, partners = firsts.where(F.col("a.member")[flag]), F.lit(0)
-        belongs_here &= (i < j) | ~F.col("b.member")[flag]
+        flagged = firsts.where(ends[0][flag])
+        pairs = flagged.select("*", F.posexplode(slots).alias("j", "b"))
+        pairs = pairs.where((i < j) | ~ends[1][flag])
+        turned = [ends[1], ends[0], j, i]
+        ends = [F.when(i < j, end).otherwise(other) for end, other in zip(ends, turned)]
     else:
-        firsts, partners = firsts.where(i < F.size(slots) - 1), i + 1
-    pairs = firsts.withColumn("j", F.explode(F.sequence(partners, F.size(slots) - 1)))
-    low, high = F.least(i, j), F.greatest(i, j)
-    return (
-        pairs.withColumn("b", slots[j])
-        .where(belongs_here)
-        .select(
-            slots[low]["member"].alias("low"),
-            slots[high]["member"].alias("high"),
-            low.alias("low_position"),
-            high.alias("high_position"),
-        )
-    )
+        later = F.posexplode(F.slice(slots, i + 2, F.size(slots))).alias("gap", "b")
+        pairs = firsts.select("*", later).withColumn("j", i + 1 + F.col("gap"))
+    return pairs.where(belongs_here).select(ends).toDF(*_PAIR_COLUMNS)
 
 
 def member_tiles(members: DataFrame, oversized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
