@@ -102,7 +102,8 @@ def _neighbors(
 ) -> DataFrame:
     if saved and k <= saved.depth():
         return saved.neighbors().where(F.col("rank") <= k)
-    return splittable(item_neighbors(ownership, k, only))
+    lists = item_neighbors(ownership, k, only)
+    return materialize(lists, "neighbors") if only is None else splittable(lists)
 
 
 def _check_top_n(top_n: int) -> None:
