@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     os.environ.setdefault("_JAVA_OPTIONS", JAVA_OPTIONS)
     return build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.log.level": "ERROR",
             # A zone with daylight saving, which must not affect times that have no zone.
             "spark.sql.session.timeZone": "America/New_York",
