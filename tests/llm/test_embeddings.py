@@ -16,13 +16,7 @@ def embeddings(spark, records):
     return frame(spark, records, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
 
 
-@pytest.mark.parametrize("cell_rows", [1024, 40])
-def test_links_and_components_equal_those_from_all_pairs(spark, cell_rows):
-    draw = np.random.default_rng(3)
-    centres = draw.normal(size=(60, 16))[np.append(draw.integers(60, size=300), [0] * 150)]
-    vectors = (centres + draw.normal(size=centres.shape) * 0.14) * draw.uniform(1, 9, (450, 1))
-    vectors = np.vstack([vectors, vectors[:20], vectors[[5] * 100]])
-    labels = draw.integers(2, size=len(vectors))
+def assert_equals_all_pairs(spark, vectors, labels, cell_rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     classes = classes_by_all_pairs(range(len(vectors)), linked.item)
@@ -35,6 +29,41 @@ def test_links_and_components_equal_those_from_all_pairs(spark, cell_rows):
     )
 
 
+@pytest.mark.parametrize("cell_rows", [1024, 40])
+def test_links_and_components_equal_those_from_all_pairs(spark, cell_rows):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(60, 16))[np.append(draw.integers(60, size=300), [0] * 150)]
+    vectors = (centres + draw.normal(size=centres.shape) * 0.14) * draw.uniform(1, 9, (450, 1))
+    vectors = np.vstack([vectors, vectors[:20], vectors[[5] * 100]])
+    assert_equals_all_pairs(spark, vectors, draw.integers(2, size=len(vectors)), cell_rows)
+
+
+def test_cliques_and_their_fringes_have_the_links_of_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=16) + draw.normal(size=(3, 16)) * [[0], [0.2], [3]]
+    spread = draw.choice([0.02, 0.02, 0.09, 0.2], (900, 1))
+    vectors = centres[draw.integers(3, size=900)] + draw.normal(size=(900, 16)) * spread
+    vectors = np.vstack([vectors, vectors[:60], draw.normal(size=(100, 16))])
+    assert_equals_all_pairs(spark, vectors, draw.integers(2, size=len(vectors)), cell_rows=25)
+
+
+def test_a_dense_group_is_not_compared_with_itself(spark):
+    n_dense, compared = 20_000, spark.sparkContext.accumulator(0)
+
+    class CountingSearch(CollisionSearch):
+        def links_in_tile(self, left, right):
+            compared.add(len(left) * len(right))
+            return super().links_in_tile(left, right)
+
+    draw = np.random.default_rng(6)
+    dense = draw.normal(size=32) + draw.normal(size=(n_dense, 32)) * 0.03
+    vectors = np.vstack([dense, draw.normal(size=(1000, 32))]).tolist()
+    rows = embeddings(spark, [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)])
+    found = near_duplicate_vectors(rows, CountingSearch()).where("n_links > 0")
+    assert bag(found, "n_links", "component_id") == {(n_dense - 1, 0): n_dense}
+    assert 0 < compared.value < n_dense**2 / 20
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     planes, records = np.linalg.qr(np.random.default_rng(4).normal(size=(3000, 64, 2))).Q, []
     for pair, plane in enumerate(planes):

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import Batches, map_batches, prepare
@@ -22,21 +22,31 @@ def search_cells(
     block_rows: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    settled: Column | bool = False,
 ) -> DataFrame:
     """Call ``search(left, right)`` so that any two members of a ``cell`` meet in exactly one call.
 
     A cell of more than ``block_rows`` members is hashed by ``identity`` into blocks of about that
     size, and each two blocks make a tile of their own, so a crowded cell is shared among tasks. For
     the pairs within one block, ``right`` is ``left``.
+
+    Members that are ``settled`` among themselves get blocks of their own, and meet only the others.
     """
-    spark = prepare(members.sparkSession)
-    n_blocks = F.ceil(F.count("*") / block_rows).cast("INT").alias("n_blocks")
-    crowded = members.groupBy("cell").agg(n_blocks).where(F.col("n_blocks") > 1)
+    spark, settled = prepare(members.sparkSession), F.lit(settled)
+    n_open, n_settled = F.col("n_open"), F.col("n_settled")
+    blocks = members.groupBy("cell").agg(
+        F.ceil(F.count_if(~settled) / block_rows).cast("INT").alias("n_open"),
+        F.ceil(F.count_if(settled) / block_rows).cast("INT").alias("n_settled"),
+    )
+    crowded = blocks.where((n_open > 1) | (n_settled > 0))
+    block = F.when(settled, n_open + hash_share([identity], n_settled))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     placed = (
         lookup(members, crowded, ["cell"])
-        .fillna({"n_blocks": 1})
-        .withColumn("block", hash_share([identity], F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .fillna({"n_open": 1, "n_settled": 0})
+        .where(n_partners > 0)
+        .withColumn("block", block.otherwise(hash_share([identity], n_open)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     )
     tiled = placed.select(
         *members.columns,

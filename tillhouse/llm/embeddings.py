@@ -8,11 +8,16 @@ threshold still reaches with the wanted probability.
 A window holds a fixed share of all vectors, so counting over a whole label would be quadratic. The
 signs of further projections therefore cut each label into cells of bounded size, in as many
 independent ways as the recall needs, and counting is done within cells.
+
+No cut divides a dense group of near copies. But vectors within half the threshold's angle of one
+centre all link with each other, so such a clique's links follow from its size. Its members are
+compared only with the other vectors of their cells.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -23,10 +28,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.clusters import class_roots, search_cells, smallest_reachable
 from tillhouse.llm.tasks import Batches, map_batches
-from tillhouse.operators.grouping import lookup
+from tillhouse.operators.grouping import lookup, top_per_key
 from tillhouse.session import materialize
 
+# Centres come from a few vectors of each of the fullest cells. They only save work: any pair that
+# is not in one clique is searched for.
+MAX_CENTRES, VECTORS_PER_CENTRE = 128, 32
+
 _CELL_SEED, _COUNTING_SEED = 1, 2
+_NO_CLIQUE = -1
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,6 +81,17 @@ class CollisionSearch:
                 codes = signs.reshape(len(rows), n_cuttings, n_signs) @ (1 << np.arange(n_signs))
                 yield rows.append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
 
+    def with_cliques(self, centres: dict[int, np.ndarray], batches: Batches) -> Batches:
+        """Add ``clique``: the number of the first close one among the centres of the ``group``."""
+        least_cosine = math.cos(math.acos(self.threshold) / 2) + _ROUNDING_MARGIN
+        for batch in batches:
+            groups, cliques = batch["group"].to_numpy(), np.full(len(batch), _NO_CLIQUE, np.int32)
+            for group in centres.keys() & set(groups.tolist()):
+                close = _units(batch.filter(groups == group)) @ centres[group].T >= least_cosine
+                first = close.argmax(axis=1)
+                cliques[groups == group] = np.where(close.any(axis=1), first, _NO_CLIQUE)
+            yield batch.append_column("clique", pa.array(cliques))
+
     def links_in_tile(self, left: pa.Table, right: pa.Table) -> pa.Table:
         """For each linked ``node``: how many rows it links with here, and a ``root`` it reaches."""
         a = b = np.empty(0, np.int64)
@@ -80,6 +102,8 @@ class CollisionSearch:
             our_codes, their_codes = _matrix(left, "codes"), _matrix(right, "codes")
             for earlier in range(left["cell"][0]["cutting"].as_py()):
                 candidates &= our_codes[:, earlier, None] != their_codes[:, earlier]
+            our_cliques, their_cliques = left["clique"].to_numpy(), right["clique"].to_numpy()
+            candidates &= (our_cliques[:, None] != their_cliques) | (their_cliques == _NO_CLIQUE)
             if right is left:
                 candidates = np.triu(candidates, 1)
             a, b = self._verified(candidates, ours, theirs)
@@ -132,12 +156,9 @@ def near_duplicate_vectors(
     groups = distinct.groupBy("label", "dimensions").agg(signs, F.min("node").alias("group"))
     members = lookup(distinct, groups, ["label", "dimensions"]).drop("label", "vec_id")
     schema = f"{members.schema.toNullable().toDDL()}, codes ARRAY<BIGINT>"
-    coded = map_batches(members, search.with_cells, schema)
-    in_cells = coded.select("*", F.posexplode("codes").alias("cutting", "code")).select(
-        "node", "copies", "embedding", "codes", F.struct("group", "cutting", "code").alias("cell")
-    )
-    schema = "node BIGINT, root BIGINT, n_links BIGINT"
-    links = search_cells(in_cells, "node", search.cell_rows, search.links_in_tile, schema)
+    coded = materialize(map_batches(members, search.with_cells, schema), "vector-cells")
+    marked = _with_cliques(coded, search)
+    links = _searched_links(marked, search).unionByName(_clique_links(marked))
     links = materialize(links, "vector-links")
 
     rooted = (
@@ -173,6 +194,55 @@ def _distinct_usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _with_cliques(coded: DataFrame, search: CollisionSearch) -> DataFrame:
+    if not (centres := _dense_centres(coded, 2 * search.cell_rows)):
+        return coded.withColumn("clique", F.lit(_NO_CLIQUE))
+    schema = f"{coded.schema.toNullable().toDDL()}, clique INT"
+    return materialize(map_batches(coded, partial(search.with_cliques, centres), schema), "cliques")
+
+
+def _dense_centres(coded: DataFrame, min_rows: int) -> dict[int, np.ndarray]:
+    """By ``group``, the median directions of the first cutting's overfull cells, fullest first."""
+    cell = ["group", "code"]
+    members = coded.select("group", F.col("codes")[0].alias("code"), "embedding")
+    overfull = members.groupBy(*cell).count().where(F.col("count") > min_rows)
+    fullest = F.broadcast(overfull.orderBy(F.desc("count"), *cell).limit(MAX_CENTRES))
+    by_hash = [F.xxhash64("embedding")]
+    some = top_per_key(members.join(fullest, cell), cell, by_hash, VECTORS_PER_CENTRE)
+    samples = some.groupBy(-F.col("count"), *cell).agg(F.collect_list("embedding"))
+
+    medians = defaultdict(list)
+    for _, group, _, vectors in sorted(samples.collect()):
+        if (median := np.median(_normalized(vectors), axis=0)).any():
+            medians[group].append(median)
+    return {group: _normalized(found) for group, found in medians.items()}
+
+
+def _clique_links(marked: DataFrame) -> DataFrame:
+    """Rows as from ``links_in_tile``, for the links within cliques."""
+    members, clique = marked.where(F.col("clique") != _NO_CLIQUE), ["group", "clique"]
+    totals = [F.min("node").alias("root"), F.sum("copies").alias("n_rows")]
+    counted = lookup(members, members.groupBy(*clique).agg(*totals), clique)
+    return counted.select("node", "root", (F.col("n_rows") - F.col("copies")).alias("n_links"))
+
+
+def _searched_links(marked: DataFrame, search: CollisionSearch) -> DataFrame:
+    """All other links. The largest clique of a cell is not paired with itself."""
+    in_cells = marked.select("*", F.posexplode("codes").alias("cutting", "code"))
+    cell = F.struct("group", "cutting", "code").alias("cell")
+    in_cells = in_cells.select("node", "copies", "embedding", "codes", "clique", cell)
+    largest = F.mode("clique", deterministic=True).alias("largest")
+    cliques = in_cells.where(F.col("clique") != _NO_CLIQUE).groupBy("cell").agg(largest)
+    return search_cells(
+        lookup(in_cells, cliques, ["cell"]),
+        "node",
+        search.cell_rows,
+        search.links_in_tile,
+        "node BIGINT, root BIGINT, n_links BIGINT",
+        settled=F.col("clique").eqNullSafe(F.col("largest")),
+    )
+
+
 @lru_cache(maxsize=64)
 def _lines(seed: int, dimensions: int, count: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dimensions, count))
@@ -183,7 +253,11 @@ def _matrix(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = _matrix(rows, "embedding").astype(np.float64)
+    return _normalized(_matrix(rows, "embedding"))
+
+
+def _normalized(rows: np.ndarray | list) -> np.ndarray:
+    vectors = np.array(rows, np.float64)
     # First to a scale at which squares neither overflow nor vanish.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
