@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 from tests.support import physical_plan
@@ -26,6 +27,26 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark, tmp_pat
     assert all(shard_of[doc_id] == shard_of[doc_id - 5000] for doc_id, _ in PAIRS)
 
 
+@pytest.mark.parametrize("row", [(7, prose(-1, 25)), (None, None)])
+def test_one_row_that_is_repeated_very_often_is_spread(spark, tmp_path, row):
+    records = DISTINCT + [row] * 1000
+    corpus = documents(spark, records).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    assigned = assign(corpus, SlotMapStore(spark, tmp_path / "map").create(corpus, 10))
+    assert bag(assigned, "document.doc_id", "document.text") == Counter(records)
+    sizes = bytes_by_shard(assigned)
+    assert max(sizes) < 1.01 * min(sizes) and max(bag(assigned, "virtual_slot").values()) < 10
+    assert "Python" not in physical_plan(assigned)
+
+
+def test_rebalancing_spreads_groups_that_came_after_the_first_version(spark, tmp_path):
+    store = SlotMapStore(spark, tmp_path / "map")
+    store.create(documents(spark, DISTINCT), 10)
+    grown = documents(spark, DISTINCT + HOT_GROUP + DISTINCT[:1] * 500)
+    assert store.rebalance(grown) == (second := store.load())
+    sizes = bytes_by_shard(assign(grown, second))
+    assert max(sizes) < 1.02 * sum(sizes) / 10
+
+
 @pytest.mark.parametrize("n_shards, most_moved", [(10, 0), (11, 0.11), (9, 0.11)])
 def test_rebalancing_moves_little_and_keeps_the_old_version(spark, tmp_path, n_shards, most_moved):
     corpus, store = documents(spark, DISTINCT), SlotMapStore(spark, tmp_path / "map")

@@ -2,37 +2,43 @@
 
 A document is hashed by its text into a virtual slot, so equal texts travel together. A stored,
 versioned map gives each slot a shard. Rebalancing writes a new version in which few slots have
-moved, and never changes a document's slot. Everything that touches documents is plain SQL.
+moved. A document keeps its slot unless that outgrows a shard. Everything that touches documents is
+plain SQL.
 """
 
 import heapq
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import doc_id, utf8
+from tillhouse.operators.grouping import explode_range, hash_share
 
 VIRTUAL_SLOTS = 8192
 RECORD_OVERHEAD = 16
 TOLERANCE = 0.01
 
-_MAP_SCHEMA = "virtual_slot INT, shard INT, n_shards INT, overflows BOOLEAN, bytes BIGINT"
+_MAP_SCHEMA = (
+    "virtual_slot INT, shard INT, n_shards INT, by_id BOOLEAN, by_copy BOOLEAN, bytes BIGINT"
+)
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the map. ``shards`` has an entry for each virtual slot.
 
-    The ``overflowing`` slots held more bytes or rows than one shard should when the first version
-    was made. Their documents are hashed again, by id, over all slots.
+    A slot that has held more bytes or rows than one shard should is listed in ``by_id``, and its
+    documents are hashed again, by id, over all slots. One that is too full even then holds a much
+    repeated row. It is listed in ``by_copy``, and each copy of its rows is hashed by its number.
     """
 
     version: int
     n_shards: int
-    shards: list[int]
-    overflowing: list[int]
+    shards: list[int | None]
+    by_id: list[int]
+    by_copy: list[int]
 
 
 class SlotMapStore:
@@ -44,27 +50,12 @@ class SlotMapStore:
 
     def create(self, documents: DataFrame, n_shards: int, n_slots: int = VIRTUAL_SLOTS) -> SlotMap:
         """Measure the documents and store version 1."""
-        if not 1 <= n_shards <= n_slots:
-            raise ValueError("n_shards must be between 1 and the number of slots")
-        sizes, counts = _slot_totals(documents, n_slots, [])
-        most_bytes, most_rows = sum(sizes) / n_shards, sum(counts) / n_shards
-        overflowing = [
-            slot
-            for slot, (size, count) in enumerate(zip(sizes, counts))
-            if count > 1 and (size > most_bytes or count > most_rows)
-        ]
-        if overflowing:
-            sizes, _ = _slot_totals(documents, n_slots, overflowing)
-        shards = _balance(sizes, n_shards, [None] * n_slots)
-        return self._save(SlotMap(1, n_shards, shards, overflowing), sizes)
+        return self._save_next(SlotMap(0, n_shards, [None] * n_slots, [], []), documents)
 
     def rebalance(self, documents: DataFrame, n_shards: int | None = None) -> SlotMap:
         """Store the next version, for the documents as they are now or another shard count."""
         old = self.load()
-        n_shards = n_shards or old.n_shards
-        sizes, _ = _slot_totals(documents, len(old.shards), old.overflowing)
-        shards = _balance(sizes, n_shards, old.shards)
-        return self._save(SlotMap(old.version + 1, n_shards, shards, old.overflowing), sizes)
+        return self._save_next(replace(old, n_shards=n_shards or old.n_shards), documents)
 
     def load(self, version: int | None = None) -> SlotMap:
         """A stored version, by default the latest."""
@@ -73,8 +64,20 @@ class SlotMapStore:
         slots = sorted(stored.where(F.col("version") == version).collect())
         if not slots:
             raise ValueError(f"{self.folder} has no version {version}")
-        overflowing = [slot.virtual_slot for slot in slots if slot.overflows]
-        return SlotMap(version, slots[0].n_shards, [slot.shard for slot in slots], overflowing)
+        by_id = [slot.virtual_slot for slot in slots if slot.by_id]
+        by_copy = [slot.virtual_slot for slot in slots if slot.by_copy]
+        return SlotMap(version, slots[0].n_shards, [slot.shard for slot in slots], by_id, by_copy)
+
+    def _save_next(self, old: SlotMap, documents: DataFrame) -> SlotMap:
+        if not 1 <= old.n_shards <= len(old.shards):
+            raise ValueError("n_shards must be between 1 and the number of slots")
+        new = replace(old, version=old.version + 1, by_id=[], by_copy=[])
+        sizes, overfull = _measure(documents, new)
+        if by_id := sorted({*old.by_id, *overfull}):
+            sizes, overfull = _measure(documents, new := replace(new, by_id=by_id))
+        if by_copy := sorted({*old.by_copy, *overfull}):
+            sizes, _ = _measure(documents, new := replace(new, by_copy=by_copy))
+        return self._save(replace(new, shards=_balance(sizes, new.n_shards, old.shards)), sizes)
 
     def _save(self, slot_map: SlotMap, sizes: list[int]) -> SlotMap:
         slot = F.col("id").cast("INT")
@@ -82,7 +85,8 @@ class SlotMapStore:
             slot.alias("virtual_slot"),
             _constant(slot_map.shards, "INT")[slot].alias("shard"),
             F.lit(slot_map.n_shards).alias("n_shards"),
-            slot.isin(slot_map.overflowing).alias("overflows"),
+            slot.isin(slot_map.by_id).alias("by_id"),
+            slot.isin(slot_map.by_copy).alias("by_copy"),
             _constant(sizes, "BIGINT")[slot].alias("bytes"),
         ).write.parquet(f"{self.folder}/version={slot_map.version}")
         return slot_map
@@ -91,14 +95,11 @@ class SlotMapStore:
 def assign(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Each row as a struct ``document``, with its ``size``, ``virtual_slot`` and ``shard``.
 
-    A size is the text's bytes, none for null, plus ``RECORD_OVERHEAD``. Rows that are equal in id
-    and text always share a shard.
+    A size is the text's bytes, none for null, plus ``RECORD_OVERHEAD``. Equal texts share a shard
+    unless their slot is too full for one.
     """
-    slot = _virtual_slot(len(slot_map.shards), slot_map.overflowing)
-    slotted = documents.select(
-        F.struct("*").alias("document"), _size().alias("size"), slot.alias("virtual_slot")
-    )
-    return slotted.withColumn("shard", _constant(slot_map.shards, "INT")[F.col("virtual_slot")])
+    shard = _constant(slot_map.shards, "INT")[F.col("virtual_slot")]
+    return _in_slots(documents, slot_map).withColumn("shard", shard)
 
 
 def with_positions(assigned: DataFrame, *order: Column | str) -> DataFrame:
@@ -120,29 +121,39 @@ def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> None:
     by_slot.sortWithinPartitions("shard", "virtual_slot").write.parquet(folder, partitionBy="shard")
 
 
-def _size() -> Column:
-    return F.length(utf8()).cast("BIGINT") + RECORD_OVERHEAD
-
-
-def _virtual_slot(n_slots: int, overflowing: list[int]) -> Column:
-    by_text = F.pmod(F.xxhash64(utf8()), F.lit(n_slots))
-    by_id = F.pmod(F.xxhash64(utf8(), doc_id()), F.lit(n_slots))
-    return F.when(by_text.isin(overflowing), by_id).otherwise(by_text).cast("INT")
+def _in_slots(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
+    n_slots = len(slot_map.shards)
+    by_text, by_id = hash_share([utf8()], n_slots), hash_share([utf8(), doc_id()], n_slots)
+    slotted = documents.select(
+        F.struct("*").alias("document"),
+        (F.length(utf8()).cast("BIGINT") + RECORD_OVERHEAD).alias("size"),
+        F.when(by_text.isin(slot_map.by_id), by_id).otherwise(by_text).alias("virtual_slot"),
+    )
+    if not slot_map.by_copy:
+        return slotted
+    is_crowded = F.col("virtual_slot").isin(slot_map.by_copy)
+    distinct = slotted.where(is_crowded).groupBy(slotted.columns).count()
+    by_copy = hash_share([F.to_json("document"), "copy"], n_slots).alias("virtual_slot")
+    spread = explode_range(distinct, "count", "copy").select("document", "size", by_copy)
+    return slotted.where(~is_crowded).unionByName(spread)
 
 
 def _constant(values: list[int], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{kind}>")
 
 
-def _slot_totals(
-    documents: DataFrame, n_slots: int, overflowing: list[int]
-) -> tuple[list[int], list[int]]:
-    """The bytes and the rows of each virtual slot."""
-    sizes, counts = [0] * n_slots, [0] * n_slots
-    by_slot = documents.groupBy(_virtual_slot(n_slots, overflowing))
-    for slot, size, count in by_slot.agg(F.sum(_size()), F.count("*")).collect():
+def _measure(documents: DataFrame, slot_map: SlotMap) -> tuple[list[int], list[int]]:
+    """Each slot's bytes, and the slots of several rows with over a shard's bytes or rows."""
+    sizes, counts = [0] * len(slot_map.shards), {}
+    by_slot = _in_slots(documents, slot_map).groupBy("virtual_slot")
+    for slot, size, count in by_slot.agg(F.sum("size"), F.count("*")).collect():
         sizes[slot], counts[slot] = size, count
-    return sizes, counts
+    most_bytes, most_rows = sum(sizes) / slot_map.n_shards, sum(counts.values()) / slot_map.n_shards
+    return sizes, [
+        slot
+        for slot, count in counts.items()
+        if count > 1 and (sizes[slot] > most_bytes or count > most_rows)
+    ]
 
 
 def _balance(sizes: list[int], n_shards: int, previous: list[int | None]) -> list[int]:
