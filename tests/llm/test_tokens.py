@@ -85,6 +85,13 @@ def test_outliers_become_exceptions_instead_of_widening_a_block():
     assert len(data) == HEADER.itemsize + 3 * BLOCK_IDS // 8 + 2 * (1 + 2)
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_token_files(documents(spark, [(1, "again")] * 900), str(tmp_path), end_id=0)
+    sizes = [file.n_documents for file in read_manifest(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == 900 and len(sizes) == 3 and max(sizes) < 310
+
+
 def test_token_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path, settings):
     settings(
         {

@@ -64,8 +64,9 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([place | writer.close()])
             start += writer.n_tokens
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("data")]
-    texts = documents.select(doc_id(), utf8().alias("data"))
+    # Equal rows may come in any order, so their origin lets a much repeated row span several tasks.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("data"), F.col("origin")]
+    texts = documents.select(doc_id(), utf8().alias("data"), F.spark_partition_id().alias("origin"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "part BIGINT, start BIGINT, file STRING, n_tokens BIGINT, n_documents BIGINT"
     files = materialize(map_batches(in_order, write, schema), "token-files")
