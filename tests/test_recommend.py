@@ -124,7 +124,7 @@ def test_lists_beyond_the_saved_depth_are_exact_and_computed_once(spark, warehou
         offers = requests.offers_for_requests(asked, saved.ownership(), saved.lists_of)
         answers = requests.as_listed_answers(offers)
         assert rows(answers) == [(1, True, ["A"]), (2, True, ["A", "C"]), (3, True, ["C", "B"])]
-    assert len(warehouse.loads(LONGER_LISTS)) == 1
+    assert warehouse.last_load_no(LONGER_LISTS) == 1
 
     saved.add_purchases(ownership(spark, {4: "E"}))
     assert warehouse.read(LONGER_LISTS).isEmpty()

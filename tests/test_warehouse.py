@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, rows
+from tests.support import crash_before_changing, frame_of, physical_plan, rows
 from tillhouse.session import materialize, materialize_all, scratch_path, scratch_scope
 from tillhouse.sources.warehouse import LoadIdTaken, Warehouse
 
@@ -26,14 +26,14 @@ def test_other_rows_under_a_known_id_are_refused(spark, warehouse):
     for other in ([(2, None)], [(1, "")], [(1, None)] * 2, []):
         with pytest.raises(LoadIdTaken):
             warehouse.append({"more": notes(spark), "notes": notes(spark, *other)}, "monday")
-    assert rows(warehouse.read("notes")) == [(1, None)] and not warehouse.loads("more")
+    assert rows(warehouse.read("notes")) == [(1, None)] and not warehouse.has_load("more", "monday")
 
 
 def test_a_failed_write_publishes_no_table_of_the_load(spark, warehouse):
     failing = spark.range(1).select(F.raise_error("disk full").cast("INT").alias("id"))
     with pytest.raises(Exception, match="disk full"):
         warehouse.append({"first": notes(spark, (1, "a")), "second": failing}, "load")
-    assert warehouse.loads("first") == warehouse.loads("second") == set()
+    assert not any(warehouse.has_load(table, "load") for table in ("first", "second"))
 
 
 def test_columns_are_matched_by_name_and_checked(spark, warehouse):
@@ -67,6 +67,21 @@ def test_a_reader_keeps_the_version_it_opened(spark, warehouse):
     assert rows(spark.sql(f"SELECT * FROM {warehouse.name}.notes")) == [(1, "A")]
 
 
+def test_a_reader_misses_later_loads_without_naming_the_earlier_ones(spark, warehouse):
+    warehouse.append({"notes": notes(spark, (1, "a"))}, "monday")
+    opened = warehouse.read("notes")
+    warehouse.append({"notes": notes(spark, (2, "b"))}, "friday")
+    assert rows(opened) == [(1, "a")] and "monday" not in physical_plan(opened)
+
+
+def test_a_load_that_took_a_number_but_was_not_published_can_be_repeated(spark, warehouse):
+    with crash_before_changing("notes", after=1):
+        warehouse.append({"notes": notes(spark, (1, "a"))}, "monday")
+    assert warehouse.read("notes").isEmpty()
+    warehouse.append({"notes": notes(spark, (1, "a"))}, "monday")
+    assert rows(warehouse.read("notes")) == [(1, "a")]
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     location = tmp_path / "the shop's data"
     warehouse = Warehouse(spark, "odd_location", str(location))

@@ -3,6 +3,7 @@
 import datetime
 import logging
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillhouse.operators.normalise import by_table
 from tillhouse.schema import DATA_COLUMNS, ORDER, TABLES, Table, Tables
 from tillhouse.session import in_parallel, materialize, scratch_scope, small_frame
 from tillhouse.sources.store import Store
+from tillhouse.sources.warehouse import LOAD_ID
 
 LOAD_RECORD = "load_record"
 MONTH = "batch_month"
@@ -38,17 +40,17 @@ def backfill(store: Store, lines: DataFrame, before: datetime.date | None = None
 
     A month enters ``load_record``, which is returned, once all its tables are written. A restart
     skips the recorded months, and writes only the tables that a half-written month still lacks. A
-    month that comes with other lines than were recorded is a further batch.
+    month that comes with other lines than were recorded is a further batch, which quarantines only
+    the bad lines that are new.
     """
     store.setup()
     store.warehouse.declare(LOAD_RECORD, _RECORD_SCHEMA)
-    finished = store.warehouse.loads(LOAD_RECORD)
     monthly = lines.groupBy(F.trunc("export_day", "month")).agg(checksum([ORDER, *DATA_COLUMNS]))
     load_ids = {month: f"backfill-{month}-{summary}" for month, summary in monthly.collect()}
     pending = {
         month: load_id
         for month, load_id in sorted(load_ids.items())
-        if load_id not in finished and (before is None or month < before)
+        if (before is None or month < before) and not store.warehouse.has_load(LOAD_RECORD, load_id)
     }
     if pending:
         _load_months(store, lines, pending)
@@ -74,13 +76,20 @@ def _load_months(store: Store, lines: DataFrame, load_ids: dict[datetime.date, s
     keys = {table: ready.select(MONTH, *table.key).distinct() for table in TABLES}
     offered, inserted = _count_by_month(keys), _count_by_month(new)
     totals = Counter(store.row_counts(without_loads=unfinished))
+    batches = store.warehouse.read_with_loads(LOAD_RECORD).groupBy(MONTH)
+    recorded = dict(batches.agg(F.collect_set(LOAD_ID)).collect())
 
     for month, load_id in load_ids.items():
         in_month = F.col(MONTH) == month
+        faulty = faulty_rows(judged.where(in_month)).drop(MONTH)
+        quarantined = [
+            store.warehouse.read_load(QUARANTINED_LINES, earlier).select(faulty.columns)
+            for earlier in recorded.get(month, [])
+        ]
         store.append(
             {table: rows.where(in_month) for table, rows in new.items()},
             load_id,
-            alongside={QUARANTINED_LINES: faulty_rows(judged.where(in_month)).drop(MONTH)},
+            alongside={QUARANTINED_LINES: reduce(DataFrame.exceptAll, quarantined, faulty)},
         )
         totals.update({table.name: inserted[month, table.name] for table in TABLES})
         record = [

@@ -108,7 +108,7 @@ class NeighborModel:
 
     def _publish(self, neighbors: DataFrame) -> DataFrame:
         self.warehouse.declare(LONGER_LISTS, f"{neighbors.schema.toNullable().toDDL()}, depth INT")
-        if self.warehouse.loads(LONGER_LISTS):
+        if self.warehouse.last_load_no(LONGER_LISTS):
             depths = self.warehouse.read(LONGER_LISTS).select("depth").distinct()
             self.warehouse.delete({LONGER_LISTS: depths})
         return self.warehouse.replace(NEIGHBORS, neighbors)

@@ -16,14 +16,17 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import checksum
 from tillhouse.operators.grouping import hash_share
 from tillhouse.session import hadoop_path, in_parallel, scratch_path, tune
 
-LOAD_ID, BUCKET = PARTITION = ("load_id", "key_bucket")
+LOAD_ID, LOAD_NO, BUCKET = PARTITION = ("load_id", "load_no", "key_bucket")
+LAST_LOAD_NO = "last_load_no"
+"""The table property that counts the loads, so that no read has to list them."""
+
 BUCKETED_BY = "bucketed_by"
 """The table property that names the column to hash. Without it, a load is one partition."""
 
@@ -73,26 +76,29 @@ class Warehouse:
         rows = self.spark.table(self.qualified(table))
         if LOAD_ID not in rows.columns:
             return rows
-        # Naming the loads hides later ones, and lets the planner see the table's real size.
-        return rows.where(F.col(LOAD_ID).isin(sorted(self.loads(table))))
+        # The filter hides later loads, and lets the planner see the table's real size.
+        return rows.where(F.col(LOAD_NO) <= self.last_load_no(table))
 
     def read_load(self, table: str, load_id: str) -> DataFrame:
         """The rows that one load added."""
         rows = self.spark.table(self.qualified(table))
         return rows.where(F.col(LOAD_ID) == load_id).drop(*PARTITION)
 
-    def loads(self, table: str) -> set[str]:
-        """The loads published to a table; none if it does not exist."""
-        if not self.has(table):
-            return set()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return {row.partition.split("/")[0].removeprefix(f"{LOAD_ID}=") for row in partitions}
+    def has_load(self, table: str, load_id: str) -> bool:
+        """Whether the table exists and this load was published to it."""
+        wanted = f"{self.qualified(table)} PARTITION ({LOAD_ID} = {_literal(load_id)})"
+        return self.has(table) and bool(self.spark.sql(f"SHOW PARTITIONS {wanted}").collect())
+
+    def last_load_no(self, table: str) -> int:
+        """The number of the table's latest load, or 0 before the first."""
+        return int(self.properties(table).get(LAST_LOAD_NO, 0))
 
     def declare(self, table: str, columns: str, properties: dict[str, str] | None = None) -> None:
         """Create a table that grows by loads, unless it exists."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING PARQUET"
-            f" PARTITIONED BY ({LOAD_ID} STRING, {BUCKET} INT) {_properties(properties or {})}"
+            f" PARTITIONED BY ({LOAD_ID} STRING, {LOAD_NO} INT, {BUCKET} INT)"
+            f" {_properties(properties or {})}"
         )
 
     def properties(self, table: str) -> dict[str, str]:
@@ -109,24 +115,26 @@ class Warehouse:
         """
         _checked(load_id, r"[\w.-]+")
 
-        def prepare(table: str) -> list[str]:
+        def write(table: str) -> dict[int, str]:
             rows = batch[table]
             if not self.has(table):
                 self.declare(table, rows.schema.toNullable().toDDL())
             self._check_columns(table, rows)
-            if load_id not in self.loads(table):
-                return [self._write_load(table, rows, load_id)]
+            if not self.has_load(table, load_id):
+                return self._write_load(table, rows)
             stored, summary = self.read_load(table, load_id), checksum(rows.columns)
             if rows.agg(summary).first() != stored.agg(summary).first():
                 raise LoadIdTaken(f"table {table} has other rows as load {load_id}")
             log.info("%s has load %s already", table, load_id)
-            return []
+            return {}
 
-        self._publish(prepare, batch)
+        for table, folders in in_parallel(self.spark, write, batch).items():
+            if folders:
+                self._add_load(table, load_id, folders)
 
     def complete(self, batch: Mapping[str, DataFrame], load_id: str) -> None:
         """``append`` to only the tables that lack the load, where the id is bound to one input."""
-        lacking = {table: rows for table, rows in batch.items() if load_id not in self.loads(table)}
+        lacking = {table: batch[table] for table in batch if not self.has_load(table, load_id)}
         self.append(lacking, load_id)
 
     def update(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -179,8 +187,8 @@ class Warehouse:
             if dict(rows.dtypes) != expected:
                 raise ValueError(f"table {table} holds {expected}, not {dict(rows.dtypes)}")
 
-    def _write_load(self, table: str, rows: DataFrame, load_id: str) -> str:
-        """Write a new load, and return the change that would publish it."""
+    def _write_load(self, table: str, rows: DataFrame) -> dict[int, str]:
+        """Write a new load, and return the folder of each of its buckets."""
         folder, buckets = self.new_folder(table), []
         if key := self.properties(table).get(BUCKETED_BY):
             n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
@@ -191,22 +199,29 @@ class Warehouse:
             buckets = [int(name.split("=")[1]) for name in names if name.startswith(BUCKET)]
         else:
             rows.write.parquet(f"{folder}/{BUCKET}=0")
-        return "ADD " + " ".join(
-            f"{_partition(load_id, bucket)} {self._located(f'{folder}/{BUCKET}={bucket}')}"
-            for bucket in buckets or [0]
-        )
+        return {bucket: f"{folder}/{BUCKET}={bucket}" for bucket in buckets or [0]}
+
+    def _add_load(self, table: str, load_id: str, folders: Mapping[int, str]) -> None:
+        """The number is taken first, so a crash in between leaves only an unused number."""
+        load_no = self.last_load_no(table) + 1
+        self.set_properties(table, {LAST_LOAD_NO: str(load_no)})
+        partitions = [
+            f"{_partition(load_id, load_no, bucket)} {self._located(folder)}"
+            for bucket, folder in folders.items()
+        ]
+        self._alter(table, f"ADD {' '.join(partitions)}")
 
-    def _rewrite(self, table: str, rows: DataFrame, partitions: list[tuple[str, int]]) -> list[str]:
+    def _rewrite(self, table: str, rows: DataFrame, partitions: list[Row]) -> list[str]:
         """Write some partitions' share of ``rows``, and return the changes that publish it."""
         if not partitions:
             return []
-        folder, names = self.new_folder(table), [f"{load}/{bucket}" for load, bucket in partitions]
+        folder, names = self.new_folder(table), ["/".join(map(str, each)) for each in partitions]
         share = rows.where(F.concat_ws("/", *PARTITION).isin(names)).hint("rebalance", *PARTITION)
         share.write.parquet(folder, partitionBy=list(PARTITION))
         return [
-            f"{_partition(load_id, bucket)} SET "
-            + self._located(f"{folder}/{LOAD_ID}={load_id}/{BUCKET}={bucket}")
-            for load_id, bucket in partitions
+            f"{_partition(*each)} SET "
+            + self._located("/".join([folder, *(f"{name}={each[name]}" for name in PARTITION)]))
+            for each in partitions
         ]
 
     def _located(self, folder: str) -> str:
@@ -226,7 +241,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
 
 
-def _partitions_with(stored: DataFrame, keys: DataFrame) -> list[tuple[str, int]]:
+def _partitions_with(stored: DataFrame, keys: DataFrame) -> list[Row]:
     holding = stored.join(keys, keys.columns, "left_semi").select(*PARTITION).distinct()
     return sorted(holding.collect())
 
@@ -236,8 +251,9 @@ def _properties(properties: Mapping[str, str]) -> str:
     return f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
 
 
-def _partition(load_id: str, bucket: int) -> str:
-    return f"PARTITION ({LOAD_ID} = {_literal(load_id)}, {BUCKET} = {bucket})"
+def _partition(load_id: str, load_no: int, bucket: int) -> str:
+    values = f"{LOAD_ID} = {_literal(load_id)}, {LOAD_NO} = {load_no}, {BUCKET} = {bucket}"
+    return f"PARTITION ({values})"
 
 
 def _checked(name: str, pattern: str) -> str:
