@@ -48,6 +48,15 @@ def test_a_deletion_reaches_the_saved_model(spark, shop, tmp_path):
     assert shop.rows("item_neighbors", "stock_code", "neighbor_code") == [("A", "C"), ("C", "A")]
 
 
+def test_the_files_that_still_hold_deleted_rows_are_listed(spark, shop, tmp_path, capsys):
+    erasure = frame_of(spark, DELETE_REQUESTS_SCHEMA, [(1, None, 1, None, None)])
+    erasure.write.parquet(str(tmp_path / "erasure"))
+    assert shop.run("load", tmp_path / "day.csv") == shop.run("delete", tmp_path / "erasure") == 0
+    assert shop.run("superseded", "customer") == 0
+    assert rows(spark.read.parquet(*capsys.readouterr().out.split()), "customer_id") == [(1,)]
+    assert shop.run("superseded", "unknown") == 1
+
+
 def test_a_database_is_loaded_and_recommended_from(spark, shop, tmp_path, settings, capsys):
     url = embedded_url(spark)
     settings({URL_SETTING: url})

@@ -87,6 +87,14 @@ def delete(store: Store, args: Arguments) -> None:
     delete_requested(store, store.spark.read.parquet(args.path), args.load_id)
 
 
+def superseded(store: Store, args: Arguments) -> None:
+    """List the files that a table no longer uses. Deleted rows remain in them until purged."""
+    if not store.warehouse.has(args.table):
+        raise ValueError(f"there is no table {args.table}")
+    for path in sorted(store.warehouse.superseded_files(args.table)):
+        print(path)
+
+
 def export(store: Store, args: Arguments) -> None:
     """Write the store to a new folder as flat CSV invoice lines."""
     csv_loads.export_store(store.tables(), args.path)
@@ -152,6 +160,7 @@ def _database(store: Store) -> Database:
 
 _OPTIONS = {
     "path": {},
+    "table": {},
     "model": {"choices": _TRAININGS},
     "job": {"choices": STREAM_JOBS},
     "--load-id": {"help": "repeat the id of an interrupted run to complete it"},
@@ -181,6 +190,7 @@ _STORE_COMMANDS: dict[Callable, list[str]] = {
     load_staged: ["path"],
     upsert: ["path", "--load-id"],
     delete: ["path", "--load-id"],
+    superseded: ["table"],
     export: ["path"],
     build_model: ["--top-n"],
     refresh_model: ["path"],
