@@ -80,6 +80,9 @@ def test_irregular_wide_baskets_leave_few_pairs_per_item(spark):
     entries = ownership(spark, baskets).toDF("basket", "item")
     assert contending_pairs(entries, k, True, tile_size=50).count() <= 2 * k * 300
 
+    weighted = entries.withColumn("weight", F.pmod(F.hash("basket", "item"), F.lit(5)) + 1.0)
+    assert weighted_contending_pairs(weighted, k, 9, tile_size=50).count() <= 2 * k * 300
+
 
 def test_only_pairs_with_a_flagged_member_are_generated(spark):
     member = F.struct("id", F.col("id").isin(3, 7).alias("wanted")).alias("member")
@@ -120,7 +123,7 @@ def test_weighted_pruning_keeps_every_best_partner(spark, n_wide, decimals):
 
     records = [(*key, weight) for key, weight in weights.items()]
     entries = frame_of(spark, "basket INT, item STRING, weight DOUBLE", records)
-    found = rows(weighted_contending_pairs(entries, k, 10.0**-decimals, TILE), *COLUMNS)
+    found = rows(weighted_contending_pairs(entries, k, decimals, TILE), *COLUMNS)
     assert set(found) <= set(everything) and nearest(found) == nearest(everything)
 
 

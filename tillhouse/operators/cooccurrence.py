@@ -76,7 +76,13 @@ def contending_pairs(
     def leaders_of(some: DataFrame) -> DataFrame:
         return top_per_key(some, ["mask"], preference, k + 1)
 
-    search = partial(_best_leaders, wide.n_shared("member", "leader"), k, prefer_rare)
+    def merit(common: Column, other_total: Column) -> Column:
+        if prefer_rare:
+            return to_decimals(cosine(common, F.col("member.total"), other_total))
+        return common
+
+    shared, left = wide.n_shared("member", "leader"), F.col("left")
+    search = partial(_best_leaders, merit(shared, F.col("leader.total")), merit(left, left), k)
     pairs = wide.pairs(marked, items, leaders_of, search, None if only is None else "wanted")
     counted = pairs.groupBy(*_pair_key("wanted")).agg(
         (F.count_if("in_narrow") + F.max(wide.n_shared("low", "high"))).alias("common"),
@@ -92,12 +98,12 @@ def contending_pairs(
 
 
 def weighted_contending_pairs(
-    entries: DataFrame, k: int, resolution: float, tile_size: int = TILE_SIZE
+    entries: DataFrame, k: int, decimals: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The pairs that can be among an item's ``k`` best by the cosine of a positive ``weight``.
 
-    ``common`` is the dot product here, and the totals are squared lengths. Cosines closer than
-    ``resolution`` may count as tied, with ties going to the smaller ``other``.
+    ``common`` is the dot product here, and the totals are squared lengths. The caller must rank by
+    the cosine rounded ``to_decimals``, with ties going to the smaller ``other``.
     """
     wide = _WideBaskets(entries, tile_size)
     weight = F.col("weight")
@@ -111,13 +117,20 @@ def weighted_contending_pairs(
     )
     items = items.withColumn("wide", in_each)
     items = items.withColumn("member", F.struct("item", "total", "mask", "wide"))
-    pairs = wide.pairs(wide.marked, items, lambda some: _strongest(some, k + 1, resolution))
 
-    products = F.zip_with("low.wide", "high.wide", lambda ours, theirs: ours * theirs)
-    summed = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    in_wide = F.when(wide.n_shared("low", "high") > 0, summed).otherwise(0.0)
+    def in_wide(one: str, other: str) -> Column:
+        summed = _dot(F.col(f"{one}.wide"), F.col(f"{other}.wide"))
+        return F.when(wide.n_shared(one, other) > 0, summed).otherwise(0.0)
+
+    resolution, total = 10.0**-decimals, F.col("member.total")
+    merit = to_decimals(cosine(in_wide("member", "leader"), total, F.col("leader.total")), decimals)
+    # No cosine within some baskets exceeds the share of the member's length that lies in them.
+    onward = F.slice("member.wide", F.col("bit") + 1, wide.count)
+    search = partial(_best_leaders, merit, F.sqrt(_dot(onward, onward) / total) + resolution, k)
+    pairs = wide.pairs(wide.marked, items, lambda some: _strongest(some, k + 1, resolution), search)
+
     in_narrow = total_if(F.col("in_narrow"), F.col("low.weight") * F.col("high.weight"))
-    dot = (in_narrow + F.max(in_wide)).alias("common")
+    dot = (in_narrow + F.max(in_wide("low", "high"))).alias("common")
     return _both_directions(pairs.groupBy(*_pair_key()).agg(dot))
 
 
@@ -153,7 +166,7 @@ class _WideBaskets:
         marked: DataFrame,
         items: DataFrame,
         leaders_of: Step,
-        search: Callable[[DataFrame, Step], DataFrame] = lambda asking, meet: meet(asking),
+        search: Callable[[DataFrame, Step], DataFrame],
         flag: str | None = None,
     ) -> DataFrame:
         """All pairs ``in_narrow`` baskets, and each item of a wide one with the leaders in it.
@@ -213,22 +226,16 @@ class _WideBaskets:
 
 
 def _best_leaders(
-    n_shared: Column, k: int, by_cosine: bool, asking: DataFrame, meet: Step
+    merit: Column, at_most: Column, k: int, asking: DataFrame, meet: Step
 ) -> DataFrame:
-    """Each member's ``k`` best leaders, judged by the wide baskets alone.
+    """Each member's ``k`` leaders of the highest ``merit``, judged by the wide baskets alone.
 
     A member's first basket gives it a merit to beat. A leader that it first meets in a later one
-    shares at most the baskets that are ``left`` there.
+    shares only baskets that are ``left`` there, and so has ``at_most`` some merit.
     """
 
-    def merit(common: Column, other_total: Column) -> Column:
-        if by_cosine:
-            return to_decimals(cosine(common, F.col("member.total"), other_total))
-        return common
-
     def rated(some: DataFrame) -> DataFrame:
-        value = merit(n_shared, F.col("leader.total")).alias("merit")
-        return meet(some).select("member.item", "member", "leader", value)
+        return meet(some).select("member.item", "member", "leader", merit.alias("merit"))
 
     def best(met: DataFrame) -> DataFrame:
         return top_per_key(met, ["item"], [F.desc("merit"), "leader.item"], k)
@@ -238,7 +245,7 @@ def _best_leaders(
     first = materialize(best(rated(asking.where(left == n_wide))), "first-leaders")
     to_beat = first.where(F.col("rank") == k).select("item", "merit")
     later = asking.where(left < n_wide).select("*", "member.item").join(to_beat, "item", "left")
-    promising = later.where(F.coalesce(merit(left, left) >= F.col("merit"), F.lit(True)))
+    promising = later.where(F.coalesce(at_most >= F.col("merit"), F.lit(True)))
     return best(first.drop("rank").union(rated(promising.select(asking.columns))))
 
 
@@ -259,6 +266,11 @@ def _strongest(items: DataFrame, n: int, resolution: float) -> DataFrame:
     return lookup(few_per_tie, cutoffs, ["direction"]).where(close)
 
 
+def _dot(one: Column, other: Column) -> Column:
+    products = F.zip_with(one, other, lambda ours, theirs: ours * theirs)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
 def _bit_in_word(first_bit: int) -> Column:
     """The value of ``bit`` in the mask word that starts at ``first_bit``; 0 if it is elsewhere."""
     place = F.col("bit") - first_bit

@@ -68,7 +68,7 @@ def quantity_weighted_neighbors(purchases: DataFrame, k: int = DEFAULT_TOP_N) ->
     """Neighbors by the cosine over each customer's total quantity instead of bought-or-not."""
     weights = purchases.groupBy(*PAIR).agg(F.sum("quantity").cast("DOUBLE").alias("weight"))
     entries = materialize(_entries(weights.where(F.col("weight") > 0)), "weights")
-    pairs = weighted_contending_pairs(entries, k, resolution=10.0**-WEIGHTED_DECIMALS)
+    pairs = weighted_contending_pairs(entries, k, WEIGHTED_DECIMALS)
     return _nearest(pairs, k, WEIGHTED_DECIMALS)
 
 
