@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import Batches, map_batches, prepare
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.grouping import hash_share, lookup
-from tillhouse.session import shuffle_width
+from tillhouse.operators.grouping import hash_share
+from tillhouse.session import materialize, shuffle_width
 
 EDGES_PER_TASK = 1_000_000
 
@@ -38,11 +38,12 @@ def search_cells(
         F.ceil(F.count_if(~settled) / block_rows).cast("INT").alias("n_open"),
         F.ceil(F.count_if(settled) / block_rows).cast("INT").alias("n_settled"),
     )
-    crowded = blocks.where((n_open > 1) | (n_settled > 0))
+    # Stored, so that while it is small the members are not shuffled just to look it up.
+    crowded = materialize(blocks.where((n_open > 1) | (n_settled > 0)), "crowded-cells")
     block = F.when(settled, n_open + hash_share([identity], n_settled))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     placed = (
-        lookup(members, crowded, ["cell"])
+        members.join(crowded, "cell", "left")
         .fillna({"n_open": 1, "n_settled": 0})
         .where(n_partners > 0)
         .withColumn("block", block.otherwise(hash_share([identity], n_open)))
