@@ -36,7 +36,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` on a prepared session."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers are reused, and would otherwise hold on to what their largest task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def per_text(
