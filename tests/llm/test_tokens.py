@@ -54,6 +54,25 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert encode([prose(seed, 500)]) == [plain_ids(prose(seed, 500))]
 
 
+def test_a_short_piece_is_encoded_once_and_a_long_one_each_time():
+    memory, asked, long = tokenizer.PieceMemory(), [], b"x" * 100
+
+    def shout(pieces: list[bytes]) -> list[bytes]:
+        asked.extend(pieces)
+        return [piece.upper() for piece in pieces]
+
+    for pieces in ([b"a", long, b"b"], [], [b"c", b"b", long, b"a"]):
+        found = memory.ids_of(pa.array(pieces, pa.binary()), shout)
+        assert found.to_pylist() == [piece.upper() for piece in pieces]
+    assert asked == [b"a", long, b"b", b"c", long]
+
+
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "hash", len, raising=False)
+    for seed in range(3):
+        assert encode([prose(seed, 200)]) == [plain_ids(prose(seed, 200))]
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters():
     # Deliberately corrupted text.
     broken = b"a \xc3 b\xff, \xe5\xad c"

@@ -23,6 +23,8 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Batches = Iterator[pa.RecordBatch]
 
+_KEPT_IN_WORKER: dict[tuple, object] = {}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Ready a session for this package's tasks, leaving alone whatever its owner has set."""
@@ -39,9 +41,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        # Workers are reused, and would otherwise hold on to what their largest task has freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -57,12 +57,21 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def on_texts(column: pa.Array) -> pa.Array:
+        _give_up_kept()
         return pa.concat_arrays([function(texts) for _, texts in slices(column, slice_bytes)])
 
     # The mark keeps the optimizer from repeating the call for a filter on its result.
     return on_texts.asNondeterministic()
 
 
+def kept_in_worker[T](build: Callable[[str], T], definition: str) -> T:
+    """``build(definition)``, shared by a worker's tasks until it turns to ``per_text`` work."""
+    if (key := (build, definition)) not in _KEPT_IN_WORKER:
+        _give_up_kept()
+        _KEPT_IN_WORKER[key] = build(definition)
+    return _KEPT_IN_WORKER[key]
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a shared location, and its path there. Mounted files are memory-mapped."""
     parts = urlsplit(uri)
@@ -77,6 +86,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _give_up_kept() -> None:
+    if _KEPT_IN_WORKER:
+        _KEPT_IN_WORKER.clear()
+        _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Workers are reused, and would otherwise hold on to what their largest task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _shipped_archives(context: SparkContext) -> list[str]:
     return []

@@ -4,16 +4,16 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import Batches
+from tillhouse.llm.tasks import Batches, kept_in_worker
 from tillhouse.llm.texts import SPACE, Texts, slices
 
 ID = np.dtype("<u4")
@@ -51,7 +51,7 @@ def document_encoder(
     def encode(batches: Batches) -> Iterator[Encoded]:
         for batch in batches:
             for rows, texts in slices(batch.column(1), ENCODED_BYTES):
-                encoded = _encoder(definition.value).encode(texts)
+                encoded = kept_in_worker(_encoder, definition.value).encode(texts)
                 offsets = encoded.offsets // ID.itemsize
                 ids = np.insert(encoded.data.view(ID), offsets[1:], end_id)
                 yield batch.column(0)[rows], ids, offsets + np.arange(len(offsets))
@@ -59,6 +59,49 @@ def document_encoder(
     return encode
 
 
+class PieceMemory:
+    """The ids of short pieces met before.
+
+    They lie in flat arrays, which take a quarter of the memory of a dictionary. A hash only
+    suggests a place; the piece stored there decides.
+    """
+
+    def __init__(self):
+        # The empty piece has no ids, and stands at the end of every search.
+        self._pieces = self._ids = pa.array([b""], pa.binary())
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """The ids of distinct ``pieces``. Only the unknown ones are given to ``encode``."""
+        spellings = pieces.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spellings), np.int64, len(pieces))
+        by_hash, places = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        places[by_hash] = self._places[np.searchsorted(self._hashes, hashes[by_hash])]
+        is_new = pc.not_equal(self._pieces.take(places), pieces)
+        new = pc.indices_nonzero(is_new).to_numpy()
+        new_ids = pa.array(encode(spellings[new].tolist()), pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+        short = new[pc.binary_length(pieces).to_numpy()[new] <= REMEMBERED_PIECE_BYTES]
+        if len(short):
+            self._remember(pieces.take(short), ids.take(short), hashes[short])
+        return ids
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        if (n_kept := len(self._pieces)) > REMEMBERED_PIECES:
+            # The pieces met last are the rarest.
+            n_kept -= n_kept // 4
+            stays = self._places < n_kept
+            self._hashes, self._places = self._hashes[stays], self._places[stays]
+        by_hash = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, gaps, hashes[by_hash])
+        self._places = np.insert(self._places, gaps, n_kept + by_hash)
+        # Arrow's default allocator would hold on to the outgrown arrays.
+        pool = pa.system_memory_pool()
+        self._pieces = pa.concat_arrays([self._pieces[:n_kept], pieces], pool)
+        self._ids = pa.concat_arrays([self._ids[:n_kept], ids], pool)
+
+
 class Encoder:
     """A tokenizer that, where this cannot change the ids, encodes each distinct word only once."""
 
@@ -68,7 +111,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = PieceMemory()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -79,27 +122,17 @@ class Encoder:
             return Texts.of(pa.array(self._encode_each(texts.to_arrow().to_pylist()), pa.binary()))
         cuts = _safe_cuts(texts)
         pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = Texts.of(pa.array(self._look_up(distinct), pa.binary()).take(pieces.indices))
+        ids = self._known.ids_of(pieces.dictionary, self._encode_pieces)
+        encoded = Texts.of(ids.take(pieces.indices))
         return Texts(encoded.data, encoded.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            # The pieces met last are the rarest.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        found = list(map(self._known.get, pieces))
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         words, others = [], []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            piece = pieces[place]
+        for piece in pieces:
             is_word = len(piece) > 1 and piece[0] == SPACE and _BYTE_CLASSES[piece[1]]
-            (words if is_word else others).append(place)
-        for places, encode in ((words, self._encode_words), (others, self._encode_each)):
-            for place, ids in zip(places, encode([pieces[place] for place in places])):
-                found[place] = ids
-                if len(pieces[place]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[place]] = ids
-        return found
+            (words if is_word else others).append(piece)
+        found = dict(zip(words + others, self._encode_words(words) + self._encode_each(others)))
+        return list(map(found.get, pieces))
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         encoded = []
@@ -118,7 +151,6 @@ class Encoder:
         return [ids[start:stop] for start, stop in pairwise((bounds * ID.itemsize).tolist())]
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     # Spark already gives every core a task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
