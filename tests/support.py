@@ -154,6 +154,36 @@ def only_scalable_plans() -> Iterator[list[DataFrame]]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a frame, and count the rows that the shuffles of its final plan wrote."""
+
+    def written(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def stored_frames() -> Iterator[list[DataFrame]]:
+    """The frames that the body writes."""
+    frames, write = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
+        frames.append(frame)
+        write(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", recording):
+        yield frames
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 

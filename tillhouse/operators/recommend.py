@@ -9,14 +9,17 @@ slots and a customer can get fewer offers than asked for. Ties go to the smaller
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
-from tillhouse.operators.grouping import explode_range, top_per_key, with_position
+from tillhouse.operators.grouping import explode_range, hash_share, top_per_key, with_position
 from tillhouse.operators.neighbors import DEFAULT_TOP_N
 from tillhouse.operators.purchases import PAIR, item_counts, owner_counts, with_later_purchase
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_width
+
+OWNED_PER_TASK = 40_000
+"""About the most owned items whose nominations are added up in one task."""
 
 
 def nominations(ownership: DataFrame, model: DataFrame) -> DataFrame:
@@ -32,13 +35,38 @@ def unowned(candidates: DataFrame, ownership: DataFrame) -> DataFrame:
     return candidates.join(ownership.select(*PAIR), list(PAIR), "left_anti")
 
 
+def unowned_totals(
+    nominated: DataFrame,
+    ownership: DataFrame,
+    *totals: Column,
+    per: Sequence[str] = ("customer_id",),
+) -> DataFrame:
+    """``(*per, stock_code, *totals)``: aggregates over the nominations of each unowned item.
+
+    One shuffle brings a customer's nominations and purchases together. The owned items are dropped
+    and the sums are made there, and a top list is cut before anything moves again. A customer who
+    is too large for one task is divided by ``stock_code``.
+    """
+    sizes = item_counts(ownership)
+    n_owned, largest = sizes.agg(F.sum("n_items"), F.max("n_items")).first()
+    owned = ownership.select(*per, "stock_code", F.lit(True).alias("owned")).dropna(subset=PAIR)
+    rows, home = nominated.unionByName(owned, allowMissingColumns=True), ["customer_id"]
+    if (largest or 0) > OWNED_PER_TASK:
+        shares = F.ceil(F.col("n_items") / OWNED_PER_TASK).alias("shares")
+        large = sizes.select("customer_id", shares).where(F.col("shares") > 1)
+        rows = rows.join(F.broadcast(large), "customer_id", "left")
+        rows = rows.withColumn("share", hash_share(["stock_code"], F.coalesce("shares", F.lit(1))))
+        home.append("share")
+    tasks = max(shuffle_width(ownership.sparkSession), (n_owned or 0) // OWNED_PER_TASK)
+    grouped = rows.repartition(tasks, *home).groupBy(*per, "stock_code", *home[1:])
+    summed = grouped.agg(*totals, F.count("owned").alias("owned"))
+    return summed.where(F.col("owned") == 0).drop("owned", "share")
+
+
 def candidate_scores(ownership: DataFrame, model: DataFrame) -> DataFrame:
     """``(customer_id, stock_code, nominations, score)`` for every nominated, unowned item."""
-    return (
-        unowned(nominations(ownership, model), ownership)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("nominations"), exact_sum(F.col("similarity")).alias("score"))
-    )
+    totals = F.count("*").alias("nominations"), exact_sum(F.col("similarity")).alias("score")
+    return unowned_totals(nominations(ownership, model), ownership, *totals)
 
 
 def best_offers(scores: DataFrame, top_n: int, per: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -132,9 +160,7 @@ def evaluate_list_sizes(
         for size in sizes
     ]
     scores = (
-        unowned(nominations(ownership, model), ownership)
-        .groupBy(*PAIR)
-        .agg(F.array(*score_at).alias("scores"))
+        unowned_totals(nominations(ownership, model), ownership, F.array(*score_at).alias("scores"))
         .select(*PAIR, F.inline("scores"))
         .where(F.col("score").isNotNull())
     )
