@@ -28,3 +28,9 @@ def test_training_examples_are_shuffled_once(spark):
     with stored_frames() as stored:
         reranker.candidate_features(owned, model, owned, raw_lines(spark, {}))
     assert sum(map(shuffled_rows, stored)) < 1.7 * 20 * 1000
+
+
+def test_an_update_does_not_shuffle_the_pairs(spark):
+    owned, model = owned_and_model(spark, random_baskets(30, 100, 500), 2)
+    updated = neighbors.updated_neighbors(model, owned, owned.where("customer_id < 10"), 2)
+    assert shuffled_rows(updated) < 30_000
