@@ -34,3 +34,14 @@ def test_an_update_does_not_shuffle_the_pairs(spark):
     owned, model = owned_and_model(spark, random_baskets(30, 100, 500), 2)
     updated = neighbors.updated_neighbors(model, owned, owned.where("customer_id < 10"), 2)
     assert shuffled_rows(updated) < 30_000
+
+
+def test_profiles_are_not_shuffled_with_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(cold_items, "fit_logistic", lambda *arguments, **options: None)
+    words = F.format_string("a%d b%d", F.col("id") % 19, F.col("id") % 23).alias("description")
+    code, price = F.col("id").cast("STRING").alias("stock_code"), F.lit(2.0).alias("unit_price")
+    product = spark.range(400).select(code, words, price)
+    profiles = cold_items.product_profiles(product, product)
+    with stored_frames() as stored:
+        cold_items.train(profiles, product.withColumn("neighbor_code", F.reverse("stock_code")), 5)
+    assert shuffled_rows(stored[-1]) < 2.5 * stored[-1].count()

@@ -19,7 +19,7 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.sets import likely_pairs
 from tillhouse.operators.tiles import TILE_SIZE
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_width
 
 FEATURES = ("text_similarity", "price_similarity")
 LINK = ("stock_code", "neighbor_code")
@@ -53,8 +53,9 @@ def product_profiles(product: DataFrame, ownership: DataFrame) -> DataFrame:
 def train(profiles: DataFrame, model: DataFrame, k: int) -> PipelineModel | None:
     """Learn which look-alike pairs of sold products are neighbors in the purchase ``model``."""
     sold = profiles.where("sold")
-    pairs = with_features(_look_alikes(sold, sold, k), profiles)
-    examples = materialize(with_match_flag(pairs, model, LINK, "are_neighbors"), "examples")
+    pairs = _once(_look_alikes(sold, sold, k, profiles))
+    labelled = with_match_flag(pairs, model.hint("shuffle_hash"), LINK, "are_neighbors")
+    examples = materialize(labelled.drop(*LINK), "examples")
     return fit_logistic(examples, FEATURES, "are_neighbors", monotone=True)
 
 
@@ -70,45 +71,67 @@ def neighbors_of_unsold(profiles: DataFrame, matcher: PipelineModel | None, k: i
     sold = materialize(top_per_key(sold, twins, ["stock_code"], k).drop("rank"), "sold-profiles")
 
     def best(pairs: DataFrame) -> DataFrame:
-        scored = with_probability(matcher, with_features(pairs.distinct(), profiles))
+        scored = with_probability(matcher, _once(pairs))
         order = [F.desc(name) for name in ("probability", *FEATURES)] + ["neighbor_code"]
         ranked = top_per_key(scored, ["stock_code"], order, k)
         return ranked.select("stock_code", "rank", "neighbor_code", "probability", *FEATURES)
 
-    first = best(_look_alikes(unsold, sold, k).union(_nearest_in_price(unsold, sold, k)))
+    by_price = with_features(_nearest_in_price(unsold, sold, k), profiles)
+    first = best(_look_alikes(unsold, sold, k, profiles).union(by_price))
     first = materialize(first, "first-lists")
     to_beat = unsold.join(first.where(F.col("rank") == k), "stock_code")
     weights = matcher.stages[-1].coefficients.toArray().tolist() if matcher else []
     challengers = _challengers(to_beat, sold, *(weights if any(weights) else (1.0, 0.0)))
-    return best(challengers.union(first.select(*LINK)))
+    return best(challengers.union(first.select(*LINK, *FEATURES)))
 
 
 def with_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each pair of products with its ``FEATURES``."""
     for code, side in zip(LINK, "ab"):
-        profile = profiles.select("stock_code", F.struct("terms", "length", "log_price"))
-        pairs = pairs.join(profile.toDF(code, side), code, "left")
+        pairs = pairs.join(_by_code(profiles).toDF(code, side), code, "left")
+    return _compared(pairs)
 
-    shared = F.array_intersect(F.map_keys("a.terms"), F.map_keys("b.terms"))
-    dot = F.aggregate(shared, F.lit(0.0), lambda total, term: total + F.col("a.terms")[term] ** 2)
-    return pairs.select(
-        *LINK,
-        (dot / (F.col("a.length") * F.col("b.length"))).alias("text_similarity"),
-        _price_similarity().alias("price_similarity"),
-    )
+
+def _profile(*fields: Column | str) -> Column:
+    terms, weights = F.map_keys("terms").alias("terms"), F.map_values("terms").alias("weights")
+    return F.struct(terms, weights, "length", "log_price", *fields)
+
+
+def _by_code(profiles: DataFrame) -> DataFrame:
+    return profiles.select("stock_code", _profile())
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair with its ``FEATURES`` once, however many common terms brought it together."""
+    together = pairs.repartition(shuffle_width(pairs.sparkSession), *LINK).groupBy(*LINK)
+    return together.agg(*[F.max(name).alias(name) for name in FEATURES])
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of pairs that have their two profiles as ``a`` and ``b``."""
+    return pairs.select(*LINK, _text_similarity(), _price_similarity()).toDF(*LINK, *FEATURES)
+
+
+def _text_similarity() -> Column:
+    def add(total: Column, term: Column) -> Column:
+        return total + F.col("b.weights")[F.array_position("b.terms", term).cast("INT") - 1] ** 2
+
+    dot = F.aggregate(F.array_intersect("a.terms", "b.terms"), F.lit(0.0), add)
+    return dot / (F.col("a.length") * F.col("b.length"))
 
 
 def _price_similarity() -> Column:
     return F.exp(-F.abs(F.col("a.log_price") - F.col("b.log_price")))
 
 
-def _look_alikes(wanted: DataFrame, sold: DataFrame, k: int) -> DataFrame:
-    """Some sold products that share rare terms with each of the ``wanted`` ones."""
+def _look_alikes(wanted: DataFrame, sold: DataFrame, k: int, profiles: DataFrame) -> DataFrame:
+    """Some sold products that share rare terms with each ``wanted`` one, with ``FEATURES``."""
 
     def as_sets(rows: DataFrame) -> DataFrame:
         return rows.select("stock_code", F.explode(F.map_keys("terms"))).toDF("id", "element")
 
-    return likely_pairs(as_sets(wanted), as_sets(sold), k).distinct().toDF(*LINK)
+    pairs = likely_pairs(as_sets(wanted), as_sets(sold), k, about=_by_code(profiles))
+    return _compared(pairs.withColumnsRenamed(dict(zip(("id", "other"), LINK))))
 
 
 def _nearest_in_price(unsold: DataFrame, sold: DataFrame, k: int) -> DataFrame:
@@ -127,11 +150,12 @@ def _nearest_in_price(unsold: DataFrame, sold: DataFrame, k: int) -> DataFrame:
 def _challengers(
     to_beat: DataFrame, sold: DataFrame, text_weight: float, price_weight: float
 ) -> DataFrame:
-    """The pairs with a common term that could score as much as the ``FEATURES`` in ``to_beat``.
+    """The pairs with a common term whose ``FEATURES`` score as much as those in ``to_beat``.
 
     With terms ordered rarest first, the text similarity is at most the product of the shares of
     their lengths that two products have left at their first common term. Those shares are graded,
-    and a term is joined only at the grades that leave enough.
+    and a term is joined only at the grades that leave enough. Pairs are scored where they meet, so
+    those that fall short are never shuffled.
     """
 
     def by_term(products: DataFrame, side: str, *fields: Column) -> DataFrame:
@@ -141,7 +165,7 @@ def _challengers(
         rest = F.slice("ordered", 1, F.col("n_commoner") + 1)
         squares = F.aggregate(rest, F.lit(0.0), lambda so_far, entry: so_far + entry["0"] ** 2)
         left = F.least(F.sqrt(squares) / F.col("length"), F.lit(1.0)).alias("left")
-        described = F.struct("stock_code", "log_price", left, *fields).alias(side)
+        described = _profile("stock_code", left, *fields).alias(side)
         return materialize(terms.select(F.col("entry")["1"].alias("term"), described), "terms")
 
     def score(text: Column, price: Column) -> Column:
@@ -153,4 +177,8 @@ def _challengers(
     offered = by_term(sold, "b").withColumn("grade", F.ceil(F.col("b.left") * GRADES).cast("INT"))
     met = grid_join(asking.where(at_best >= F.col("a.goal")), offered, ["term", "grade"], TILE_SIZE)
     may_win = score(F.col("a.left") * F.col("b.left"), _price_similarity()) >= F.col("a.goal")
-    return met.where(may_win).select("a.stock_code", "b.stock_code").toDF(*LINK)
+    wins = score(_text_similarity(), _price_similarity()) >= F.col("a.goal")
+    # As part of the join's condition, the exact score would keep Spark from compiling the join.
+    winners = met.where(may_win).withColumn("wins", F.explode_outer(F.array(wins))).where("wins")
+    codes = F.col("a.stock_code"), F.col("b.stock_code")
+    return _compared(winners.withColumns(dict(zip(LINK, codes))))

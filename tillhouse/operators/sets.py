@@ -8,18 +8,24 @@ size is safe: it becomes an array only if it is known to be small.
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import cosine
-from tillhouse.functions.totals import total
+from tillhouse.functions.totals import total, total_if
 from tillhouse.operators.grouping import (
     grid_join,
     hash_share,
     lookup,
+    matching,
     top_per_key,
+    with_position,
     with_position_per_key,
 )
+from tillhouse.operators.products import (
+    chosen_cells,
+    packed,
+)
 from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
@@ -32,6 +38,8 @@ MIN_HASHES = 8
 PROBED_SETS = 256
 PAIRED_PREFIX = 8
 
+_CELL = ("element", "bucket", "part")
+
 
 def equal_sets(sets: DataFrame) -> DataFrame:
     """``(id, size, first_id)``, where ``first_id`` is the smallest id with the same elements.
@@ -107,7 +115,9 @@ def nearest_sets(sets: DataFrame, k: int, quality: float = 0.92) -> DataFrame:
             return found.select("id", "rank", "other", "similarity")
 
 
-def likely_pairs(sets: DataFrame, targets: DataFrame, k: int, attempt: int = 0) -> DataFrame:
+def likely_pairs(
+    sets: DataFrame, targets: DataFrame, k: int, attempt: int = 0, about: DataFrame | None = None
+) -> DataFrame:
     """``(id, other)``, with repeats: for each of ``sets``, ``targets`` that are likely to be close.
 
     The holders of an element are dealt into buckets by a min-hash of their whole set, so those that
@@ -115,32 +125,20 @@ def likely_pairs(sets: DataFrame, targets: DataFrame, k: int, attempt: int = 0)
     many with each further ``attempt``. A set also meets the smallest holders of each of its
     elements, which are its best matches among those that share just that one. The number of pairs
     is linear in the input, however popular an element is.
-    """
-    n_buckets = F.ceil(F.count("*") / (FIRST_BUCKET_SIZE << attempt))
-    hashes = [F.min(F.xxhash64("element", F.lit(attempt), F.lit(n))) for n in range(MIN_HASHES)]
-    spread = targets.groupBy("element").agg(n_buckets.alias("buckets"))
-    bucket = ["element", "bucket"]
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        signatures = rows.groupBy("id").agg(_size(), F.array(*hashes).alias("hashes"))
-        signed = lookup(lookup(rows, signatures, ["id"]), spread, ["element"], "inner")
-        min_hash = F.col("hashes")[hash_share(["element"], MIN_HASHES)]
-        own = hash_share(["element", min_hash], F.col("buckets")).alias("bucket")
-        return materialize(signed.select("id", "size", "element", own), "buckets")
-
-    held = bucketed(targets)
-    asking = held if sets is targets else bucketed(sets)
-    overfull = held.groupBy(*bucket).agg(n_buckets.alias("parts")).where(F.col("parts") > 2)
+    ``about``, a row per id with one more column, adds that column for both sets, as ``a`` and
+    ``b``. It is shuffled once per element, and not once per pair.
+    """
 
-    def in_parts(rows: DataFrame, name: str) -> DataFrame:
-        part = hash_share(["id", "element"], F.coalesce("parts", F.lit(1))).alias("part")
-        return lookup(rows, overfull, bucket).select(*bucket, part, F.col("id").alias(name))
+    def side(rows: DataFrame, name: str, value: str, *keys: str) -> DataFrame:
+        named = rows.select(*keys, F.col("id").alias(name))
+        return named if about is None else named.join(about.toDF(name, value), name, "left")
 
-    mates = in_parts(asking, "id").join(in_parts(held, "other"), [*bucket, "part"])
-    smallest = top_per_key(held, ["element"], ["size", "id"], k + 1)
-    smallest = smallest.select("element", F.col("id").alias("other"))
-    pairs = lookup(sets, smallest, ["element"], "inner").select("id", "other")
-    return pairs.union(mates.select("id", "other")).where(F.col("id") != F.col("other"))
+    asking, held = _in_cells(sets, targets, attempt)
+    mates = side(asking, "id", "a", *_CELL).join(side(held, "other", "b", *_CELL), list(_CELL))
+    smallest = side(_smallest_holders(held, k), "other", "b", "element")
+    pairs = lookup(side(sets, "id", "a", "element"), smallest, ["element"], "inner")
+    return pairs.drop(*_CELL).unionByName(mates.drop(*_CELL)).where(F.col("id") != F.col("other"))
 
 
 def with_similarity(
@@ -183,6 +181,36 @@ def with_similarity(
     return small.unionByName(large).select("id", "other", similarity.alias("similarity"))
 
 
+def _in_cells(sets: DataFrame, targets: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with each set's ``size``, and the cell in which each row meets the targets."""
+    n_buckets = F.ceil(F.count("*") / (FIRST_BUCKET_SIZE << attempt))
+    hashes = [F.min(F.xxhash64("element", F.lit(attempt), F.lit(n))) for n in range(MIN_HASHES)]
+    spread = targets.groupBy("element").agg(n_buckets.alias("buckets"))
+    bucket = ["element", "bucket"]
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        signatures = rows.groupBy("id").agg(_size(), F.array(*hashes).alias("hashes"))
+        min_hash = F.col("hashes")[hash_share(["element"], MIN_HASHES)].alias("min_hash")
+        signed = lookup(rows, signatures, ["id"]).select("id", "size", "element", min_hash)
+        own = hash_share(["element", "min_hash"], F.col("buckets")).alias("bucket")
+        dealt = lookup(signed, spread, ["element"], "inner").select("id", "size", "element", own)
+        return materialize(dealt, "buckets")
+
+    held = bucketed(targets)
+    asking = held if sets is targets else bucketed(sets)
+    overfull = held.groupBy(*bucket).agg(n_buckets.alias("parts")).where(F.col("parts") > 2)
+    overfull = materialize(overfull, "overfull-buckets")
+    part = hash_share(["id", "element"], F.coalesce("parts", F.lit(1))).alias("part")
+    return tuple(
+        rows.join(overfull, bucket, "left").select(*bucket, part, "id", "size")
+        for rows in (asking, held)
+    )
+
+
+def _smallest_holders(held: DataFrame, k: int) -> DataFrame:
+    return top_per_key(held.select("element", "id", "size"), ["element"], ["size", "id"], k + 1)
+
+
 def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) -> DataFrame:
     """All pairs that can reach the threshold, by prefix filtering (Xiao et al., WWW 2008).
 
