@@ -45,3 +45,10 @@ def test_profiles_are_not_shuffled_with_each_pair(spark, monkeypatch):
     with stored_frames() as stored:
         cold_items.train(profiles, product.withColumn("neighbor_code", F.reverse("stock_code")), 5)
     assert shuffled_rows(stored[-1]) < 2.5 * stored[-1].count()
+
+
+def test_a_walk_shuffles_only_the_offers_after_summing(spark):
+    owned, model = owned_and_model(spark, random_baskets(300, 3, 40), 5)
+    with stored_frames() as stored:
+        offers = graph.walk_offers(owned, model, hops=2, decay=0.5, top_n=5)
+    assert shuffled_rows(offers) < owned.join(stored[-1], "stock_code").count() + 5000
