@@ -52,3 +52,10 @@ def test_a_walk_shuffles_only_the_offers_after_summing(spark):
     with stored_frames() as stored:
         offers = graph.walk_offers(owned, model, hops=2, decay=0.5, top_n=5)
     assert shuffled_rows(offers) < owned.join(stored[-1], "stock_code").count() + 5000
+
+
+def test_nearest_sets_store_no_candidate_pairs(spark):
+    table = ownership(spark, random_baskets(300, 6, 100)).toDF("id", "element")
+    with stored_frames() as stored:
+        sets.nearest_sets(table, 2, quality=0.5)
+    assert max(frame.count() for frame in stored) < 2 * 1800

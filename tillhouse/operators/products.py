@@ -7,6 +7,7 @@ the many that are not wanted never reach a disk.
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ TASK_CELLS = 2_000_000
 Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes the rows, columns and values of cells, sorted by both, and gives the indices to keep."""
 
+_DENSE_COLUMNS = 512
 _CELLS = "row BIGINT, column BIGINT, value DOUBLE"
 
 # Executors need not have the library installed.
@@ -86,6 +88,36 @@ def chosen_cells(links: DataFrame, loads: DataFrame, choose: Choice) -> DataFram
     return cells.union(summed.mapInArrow(parts_of_rows, _CELLS))
 
 
+def closest_in_groups(members: DataFrame, n_cells: int, k: int) -> DataFrame:
+    """``(id, other, similarity)``: each member's ``k`` closest by cosine in each of its groups.
+
+    ``members`` has a small ``group``, an ``id`` and its set as ``packed`` ``columns``, ``n_cells``
+    of them in all. Ties go to the smaller id.
+    """
+
+    def closest(table: pa.Table) -> pa.Table:
+        table = table.group_by(["group", "id", "columns"], use_threads=False).aggregate([])
+        table = table.sort_by([("group", "ascending"), ("id", "ascending")])
+        columns, sizes = _unpack(table["columns"])
+        bounds, found = np.append(0, np.cumsum(sizes)), []
+        _, starts = np.unique(table["group"].to_numpy(), return_index=True)
+        for start, stop in pairwise([*starts, len(table)]):
+            own = sizes[start:stop]
+            common = _overlaps(columns[bounds[start] : bounds[stop]], own)
+            cosines = common / np.sqrt(own[:, None] * own)
+            np.fill_diagonal(cosines, -1)
+            best = np.argsort(-cosines, kind="stable")[:, : min(k, len(own) - 1)]
+            ours, theirs = np.arange(len(own)).repeat(best.shape[1]), best.ravel()
+            found.append((start + ours, start + theirs, cosines[ours, theirs]))
+        ours, theirs, similarity = map(np.concatenate, zip(*found))
+        ids = table["id"]
+        return pa.table({"id": ids.take(ours), "other": ids.take(theirs), "similarity": similarity})
+
+    kind = members.schema["id"].dataType.simpleString()
+    blocks = _in_blocks(members, "group", n_cells)
+    return blocks.applyInArrow(closest, f"id {kind}, other {kind}, similarity DOUBLE")
+
+
 def highest_cosines(grades: np.ndarray, k: int, resolution: float) -> Choice:
     """Keeps the cells off the diagonal that can have one of the ``k`` highest cosines of a row.
 
@@ -119,6 +151,18 @@ def _in_blocks(rows: DataFrame, key: str, n_cells: int) -> GroupedData:
     return rows.withColumn("block", block).repartition(tasks, "block").groupBy("block")
 
 
+def _overlaps(columns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The number of common columns for each two of some lists that stand in a row."""
+    places, lists = np.unique(columns, return_inverse=True)[1], np.arange(len(sizes)).repeat(sizes)
+    common = np.zeros((len(sizes), len(sizes)))
+    for first in range(0, places.max() + 1, _DENSE_COLUMNS):
+        inside = (places >= first) & (places < first + _DENSE_COLUMNS)
+        dense = np.zeros((len(sizes), _DENSE_COLUMNS), np.float32)
+        dense[lists[inside], places[inside] - first] = 1
+        common += dense @ dense.T
+    return common
+
+
 def _below_kth(rows: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Per cell, just under the ``k``-th largest non-negative value of its row, or 0 if none."""
     starts, sizes = _runs(rows)

@@ -24,6 +24,7 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.products import (
     chosen_cells,
+    closest_in_groups,
     packed,
 )
 from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
@@ -84,7 +85,7 @@ def similar_sets(sets: DataFrame, measure: Measure, threshold: float) -> DataFra
 def nearest_sets(sets: DataFrame, k: int, quality: float = 0.92) -> DataFrame:
     """``(id, rank, other, similarity)``: nearly each set's ``k`` closest by cosine.
 
-    The similarities are exact, and the search is approximate: see ``likely_pairs``. It is repeated
+    The similarities are exact, and the search covers the ``likely_pairs`` only. It is repeated
     with ever larger buckets until it is good enough, however much data there is. That is measured
     on ``PROBED_SETS`` sets chosen by hash, whose true best are computed: the similarities found for
     them must add up to a share ``quality`` of the true ones.
@@ -98,19 +99,22 @@ def nearest_sets(sets: DataFrame, k: int, quality: float = 0.92) -> DataFrame:
     def probed_sum(ranked: DataFrame) -> float:
         return ranked.join(probes, "id", "left_semi").agg(total("similarity")).first()[0]
 
+    probed = materialize(sets.join(probes, "id"), "probed-elements")
     others = lookup(sets, sizes, ["id"]).withColumnsRenamed({"id": "other", "size": "other_size"})
-    met = others.join(sets.join(probes, "id"), "element").where(F.col("id") != F.col("other"))
+    met = others.join(probed, "element").where(F.col("id") != F.col("other"))
     exact = cosine(F.count("*"), F.max("size"), F.max("other_size")).alias("similarity")
     goal = quality * probed_sum(best(met.groupBy("id", "other").agg(exact))) * (1 - 1e-9)
 
-    both_ways = F.array(
-        F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    )
-    found = met.select("id", "other").limit(0)
+    arrays = _packed_sets(sets, sizes)
+    # A pair may be found many times, and all its copies get the same rank.
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other"))
+    found = None
     for attempt in count():
-        pairs = likely_pairs(sets, sets, k, attempt).union(found.select("id", "other"))
-        scored = with_similarity(pairs.select(*_in_order()).distinct(), sets, cosine)
-        found = materialize(best(scored.select(F.inline(both_ways), "similarity")), "nearest-sets")
+        scored = _best_in_cells(_in_cells(sets, sets, attempt)[0], sets, arrays, k)
+        if found is not None:
+            scored = scored.unionByName(found.drop("rank"))
+        ranked = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+        found = materialize(ranked.distinct(), "nearest-sets")
         if probed_sum(found) >= goal:
             return found.select("id", "rank", "other", "similarity")
 
@@ -211,6 +215,40 @@ def _smallest_holders(held: DataFrame, k: int) -> DataFrame:
     return top_per_key(held.select("element", "id", "size"), ["element"], ["size", "id"], k + 1)
 
 
+def _packed_sets(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(id, columns)``: each small set as a list, in which a number stands for an element."""
+    elements = with_position(sets.select("element").distinct(), ["element"], "number")
+    large = materialize(sizes.where(F.col("size") > LARGEST_ARRAY), "large-sets")
+    numbered = sets.join(large, "id", "left_anti").join(elements, "element", "left")
+    numbers = F.sort_array(F.collect_list(F.coalesce("number", F.lit(0))))
+    lists = numbered.repartition("id").groupBy("id").agg(packed(numbers).alias("columns"))
+    return materialize(lists, "packed-sets")
+
+
+def _best_in_cells(held: DataFrame, sets: DataFrame, arrays: DataFrame, k: int) -> DataFrame:
+    """``(id, other, similarity)``: each set's ``k`` closest in each cell, and its large mates.
+
+    The smallest holders of an element join all its cells. A small set is shuffled once to each of
+    its cells and compared there, however many sets it meets.
+    """
+    cells = held.select(*_CELL).distinct()
+    guests = lookup(cells, _smallest_holders(held, k), ["element"], "inner").drop("rank")
+    seats = materialize(held.unionByName(guests).dropna(subset=["id"]), "seats")
+    is_large = F.col("size") > LARGEST_ARRAY
+    n_numbers, n_large = seats.agg(total_if(~is_large, F.col("size")), F.count_if(is_large)).first()
+    seated = seats.select(F.xxhash64(*_CELL).alias("group"), "id")
+    scored = closest_in_groups(lookup(seated, arrays, ["id"], "inner"), n_numbers, k)
+    if not n_large:
+        return scored
+    large = materialize(seats.where(is_large).select(*_CELL, F.col("id").alias("other")), "seats")
+    pairs = seats.join(large, list(_CELL)).where(F.col("id") != F.col("other"))
+    both_ways = F.array(
+        F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
+    )
+    with_large = with_similarity(pairs.select(*_in_order()).distinct(), sets, cosine)
+    return scored.union(with_large.select(F.inline(both_ways), "similarity"))
+
+
 def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) -> DataFrame:
     """All pairs that can reach the threshold, by prefix filtering (Xiao et al., WWW 2008).
 
