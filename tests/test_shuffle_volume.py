@@ -59,3 +59,21 @@ def test_nearest_sets_store_no_candidate_pairs(spark):
     with stored_frames() as stored:
         sets.nearest_sets(table, 2, quality=0.5)
     assert max(frame.count() for frame in stored) < 2 * 1800
+
+
+def test_one_common_element_makes_no_candidate_of_larger_sets(spark):
+    table = ownership(spark, random_baskets(500, 20, 1000)).toDF("id", "element")
+    assert sets._prefix_candidates(table.withColumn("size", F.lit(20)), cosine, 0.5).count() < 100
+
+
+def test_sets_that_share_only_frequent_elements_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(sets, "TILE_SIZE", 8)
+    rare = random_baskets(40, 5, 30)
+    baskets = {n: {*items[: n % 6], *"AB"[: n % 3]} for n, items in rare.items()}
+    found = sets.similar_sets(ownership(spark, baskets).toDF("id", "element"), cosine, 0.5)
+    assert sorted((row.id, row.other) for row in found.collect()) == [
+        (a, b)
+        for a, ours in baskets.items()
+        for b, theirs in baskets.items()
+        if a < b and 4 * len(ours & theirs) ** 2 >= len(ours) * len(theirs) > 0
+    ]

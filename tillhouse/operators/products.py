@@ -145,6 +145,11 @@ def highest_cosines(grades: np.ndarray, k: int, resolution: float) -> Choice:
     return choose
 
 
+def full_above_diagonal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Keeps the cells above the diagonal whose shares add up to a whole."""
+    return np.flatnonzero((rows < columns) & (values >= 1 - 1e-6))
+
+
 def _in_blocks(rows: DataFrame, key: str, n_cells: int) -> GroupedData:
     tasks = tasks_for(rows, n_cells)
     block = hash_share([key], max(tasks, n_cells // BLOCK_CELLS))

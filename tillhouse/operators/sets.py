@@ -25,6 +25,7 @@ from tillhouse.operators.grouping import (
 from tillhouse.operators.products import (
     chosen_cells,
     closest_in_groups,
+    full_above_diagonal,
     packed,
 )
 from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
@@ -249,17 +250,55 @@ def _best_in_cells(held: DataFrame, sets: DataFrame, arrays: DataFrame, k: int)
     return scored.union(with_large.select(F.inline(both_ways), "similarity"))
 
 
+def _counted_candidates(
+    placed: DataFrame, measure: Measure, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The ids whose larger partners can be told from rare elements alone, and those candidates.
+
+    A set looks beyond its prefix, at half of the elements that remain. A partner must then hold
+    several of them instead of one (Wang et al., SIGMOD 2012), which few sets do by chance.
+    """
+    size, left = F.col("size"), F.col("size") - F.col("position") + 1
+    asks = measure(F.least(2 * left, size), size, size) >= threshold
+    is_needed = measure(left - 1, size, size) < threshold
+    rare = placed.where(F.col("holders") <= TILE_SIZE)
+    counts = F.count_if(asks).alias("n_asked"), F.count_if(asks & is_needed).alias("needed")
+    ids = with_position(rare.groupBy("id", "size").agg(*counts), ["size", "id"], "number")
+    one_is_enough = measure(F.lit(1), size, size) >= threshold
+    is_counted = F.col("needed") > F.when(one_is_enough, 0).otherwise(1)
+
+    needed = F.when(asks & is_counted, F.col("needed")).alias("needed")
+    members = rare.drop("size").join(ids, "id")
+    members = members.select("element", F.struct(F.col("number").alias("row"), needed).alias("one"))
+    holders = members.repartition(shuffle_width(placed.sparkSession), "element").groupBy("element")
+    holders = holders.agg(F.sort_array(F.collect_list("one")).alias("all"))
+    lists = holders.select("all", packed(F.col("all.row")).alias("columns"), F.size("all"))
+    lists = materialize(lists.toDF("all", "columns", "size"), "holder-lists")
+    links = lists.select(F.inline("all"), "columns", "size").dropna()
+    shares = links.select("row", "columns", (1 / F.col("needed")).alias("factor"))
+    cells = chosen_cells(shares, links, full_above_diagonal)
+
+    others = ids.select("number", "id", "size").toDF("column", "other", "other_size")
+    named = cells.join(ids.withColumnRenamed("number", "row"), "row").join(others, "column")
+    at_most = F.round(F.col("value") * F.col("needed")) + size - F.col("n_asked")
+    may_reach = measure(at_most, size, F.col("other_size")) >= threshold
+    return ids.where(is_counted).select("id"), named.where(may_reach).select("id", "other")
+
+
 def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) -> DataFrame:
     """All pairs that can reach the threshold, by prefix filtering (Xiao et al., WWW 2008).
 
     With elements ordered rarest first, two sets have no more in common than either has left at
     their first common element. So a set need only be found by its first, rare elements. Where
     those are few and a match needs two common elements, it is found by each two of them, which far
-    fewer sets share. Keys that many sets share all the same are joined in tiles.
+    fewer sets share. Keys that many sets share all the same are joined in tiles. Such keys are made
+    only for the sets that ``_counted_candidates`` leaves.
     """
     holders = sized.groupBy("element").agg(F.count("*").alias("holders"))
     counted = lookup(sized, holders, ["element"])
     placed = with_position_per_key(counted, ["id"], ["holders", "element"], "position")
+    placed = materialize(placed, "positions")
+    settled, candidates = _counted_candidates(placed, measure, threshold)
     size, left = F.col("size"), F.col("size") - F.col("position") + 1
 
     def reaches(common: Column, partner_size: Column) -> Column:
@@ -270,12 +309,17 @@ def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) ->
     in_twos = is_short & ~reaches(F.lit(1), F.lit(1))
     # Two sets have at most one more in common than they have left at their second common element.
     with_first = F.least(left + 1, size)
-    placed = materialize(placed.where(reaches(with_first, with_first)), "prefixes")
-
-    def keyed(name: str, singly: Column, doubly: Column) -> DataFrame:
+    prefixes = placed.where(reaches(with_first, with_first))
+    asking = materialize(prefixes.join(settled, "id", "left_anti"), "prefixes")
+    if asking.isEmpty():
+        return candidates
+    hashed = (rows.withColumn("hash", F.xxhash64("element")) for rows in (prefixes, asking))
+    offered = materialize(matching(*hashed, ["hash"]).drop("hash"), "prefixes")
+
+    def keyed(rows: DataFrame, name: str, singly: Column, doubly: Column) -> DataFrame:
         entry = F.struct("position", F.xxhash64("element").alias("hash"), with_first.alias("left"))
         twos = (
-            placed.where(doubly)
+            rows.where(doubly)
             .groupBy("size", "id")
             .agg(F.collect_list(entry).alias("prefix"))
             .withColumn("first", F.explode("prefix"))
@@ -283,18 +327,19 @@ def _prefix_candidates(sized: DataFrame, measure: Measure, threshold: float) ->
             .where(F.col("first.position") < F.col("second.position"))
             .select(F.xxhash64("first.hash", "second.hash"), "size", "id", "second.left")
         )
-        ones = placed.where(singly).select(F.xxhash64("element"), "size", "id", left)
+        ones = rows.where(singly).select(F.xxhash64("element"), "size", "id", left)
         keys = ones.union(twos).toDF("key", "size", "id", "left")
         return keys.select("key", F.struct("size", "id", "left").alias(name))
 
-    smaller = keyed("a", reaches(left, size), is_short & reaches(with_first, size))
-    larger = keyed("b", reaches(left, left) & ~in_twos, in_twos)
+    smaller = keyed(asking, "a", reaches(left, size), is_short & reaches(with_first, size))
+    larger = keyed(offered, "b", reaches(left, left) & ~in_twos, in_twos)
     at_best = measure(F.least("a.left", "b.left"), F.col("a.size"), F.col("b.size"))
     return (
         grid_join(smaller, larger, ["key"], TILE_SIZE)
         .where((F.col("a") < F.col("b")) & (at_best >= threshold))
         .select(F.col("a.id").alias("id"), F.col("b.id").alias("other"))
         .distinct()
+        .union(candidates)
     )
 
 
