@@ -77,3 +77,9 @@ def test_sets_that_share_only_frequent_elements_are_still_found(spark, monkeypat
         for b, theirs in baskets.items()
         if a < b and 4 * len(ours & theirs) ** 2 >= len(ours) * len(theirs) > 0
     ]
+
+
+def test_weighted_neighbors_do_not_shuffle_the_pairs(spark):
+    bought = ownership(spark, random_baskets(30, 100, 500))
+    bought = bought.withColumn("quantity", F.pmod(F.hash(*bought.columns), F.lit(9)) + 1)
+    assert shuffled_rows(neighbors.quantity_weighted_neighbors(bought, 2)) < 30_000
