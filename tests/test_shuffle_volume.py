@@ -83,3 +83,10 @@ def test_weighted_neighbors_do_not_shuffle_the_pairs(spark):
     bought = ownership(spark, random_baskets(30, 100, 500))
     bought = bought.withColumn("quantity", F.pmod(F.hash(*bought.columns), F.lit(9)) + 1)
     assert shuffled_rows(neighbors.quantity_weighted_neighbors(bought, 2)) < 30_000
+
+
+def test_requests_shuffle_each_nomination_once(spark):
+    owned, model = owned_and_model(spark, random_baskets(100, 10, 200), 20)
+    asked = spark.range(100).select("id", "id", F.lit(20)).toDF("request_id", *requests.QUESTION)
+    offers = requests.offers_for_requests(asked, owned, lambda items, depth: model)
+    assert shuffled_rows(offers) < 1.7 * 20 * 1000

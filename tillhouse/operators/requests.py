@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.scores import exact_sum
 from tillhouse.operators.grouping import lookup, mentioned, splittable, union_all, with_match_flag
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors
-from tillhouse.operators.recommend import best_offers, nominations, unowned
+from tillhouse.operators.recommend import best_offers, nominations, unowned_totals
 from tillhouse.session import materialize
 
 QUESTION = ("customer_id", "top_n")
@@ -60,11 +60,9 @@ def offers_for_requests(
             model = saved_lists(owned, deepest).where(F.col("rank") <= deepest)
         else:
             model = materialize(item_neighbors(ownership, deepest, only=owned), "neighbors")
-        scores = (
-            unowned(nominations(owned, model).where(within_size), owned)
-            .groupBy(*QUESTION, "stock_code")
-            .agg(exact_sum(F.col("similarity")).alias("score"))
-        )
+        nominated = nominations(owned, model).where(within_size)
+        score = exact_sum(F.col("similarity")).alias("score")
+        scores = unowned_totals(nominated, owned, score, per=QUESTION)
         return best_offers(scores, deepest, per=QUESTION).where(within_size)
 
     bands = asked.groupBy(band).agg(F.max("top_n")).collect() or [(BAND_LIMITS[0], 1)]
