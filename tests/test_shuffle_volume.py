@@ -90,3 +90,11 @@ def test_requests_shuffle_each_nomination_once(spark):
     asked = spark.range(100).select("id", "id", F.lit(20)).toDF("request_id", *requests.QUESTION)
     offers = requests.offers_for_requests(asked, owned, lambda items, depth: model)
     assert shuffled_rows(offers) < 1.7 * 20 * 1000
+
+
+def test_factors_are_shuffled_once_per_purchase(spark):
+    owned = ownership(spark, random_baskets(100, 10, 5000))
+    fixed = spark.range(100).select("id", F.array(F.col("id") / 4, F.lit(1.0)))
+    with stored_frames() as stored:
+        factors.least_squares(owned, fixed.toDF("customer_id", "factors"), "stock_code")
+    assert physical_plan(stored[-1]).count("partial_collect_list") == 1

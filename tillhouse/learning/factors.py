@@ -110,9 +110,16 @@ def least_squares(
         return applied(F.flatten(F.collect_list("factors"))).cast("ARRAY<DOUBLE>").alias("factors")
 
     sizes = ownership.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
-    sharded = lookup(ownership, sizes.where(F.col("shards") > 1), [key]).fillna({"shards": 1})
-    shards = sharded.join(fixed, other).groupBy(key, hash_share([other], F.col("shards")))
-    solved = shards.agg(gathered(reduce_shard, "DOUBLE")).groupBy(key).agg(gathered(solve, "FLOAT"))
+    large = materialize(sizes.where(F.col("shards") > 1), "large-keys")
+    tasks = max(shuffle_width(ownership.sparkSession), ownership.count() // ROWS_PER_SHARD)
+    whole = ownership.join(large, key, "left_anti").join(_narrowed(fixed), other).drop(other)
+    whole = _widened(whole.repartition(tasks, key)).groupBy(key)
+    solved = whole.agg(gathered(lambda purchases: solve(reduce_shard(purchases)), "FLOAT"))
+    if not large.isEmpty():
+        sharded = ownership.join(large, key).join(fixed, other)
+        shards = sharded.groupBy(key, hash_share([other], F.col("shards")))
+        reduced = shards.agg(gathered(reduce_shard, "DOUBLE")).groupBy(key)
+        solved = solved.union(reduced.agg(gathered(solve, "FLOAT")))
     return materialize(solved, "factors")
 
 
@@ -144,6 +151,21 @@ def recommend(
     return best_offers(first.unionByName(later), top_n)
 
 
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """Move ``factors`` to a column of half the size where single precision holds them exactly."""
+    single = F.col("factors").cast("ARRAY<FLOAT>")
+    fits = single.cast("ARRAY<DOUBLE>") == F.col("factors")
+    return rows.withColumns(
+        {"single": F.when(fits, single), "factors": F.when(~fits, F.col("factors"))}
+    )
+
+
+def _widened(rows: DataFrame) -> DataFrame:
+    """Undo ``_narrowed``."""
+    factors = F.coalesce("factors", F.col("single").cast("ARRAY<DOUBLE>"))
+    return rows.withColumn("factors", factors).drop("single")
+
+
 def _shard_ids(ownership: DataFrame, key: str, rows_per_shard: int) -> DataFrame:
     """``(key, shard, shards, id)``, with consecutive integer ids for the shards of one key."""
     shards = F.ceil(F.count("*") / rows_per_shard).cast("INT").alias("shards")
