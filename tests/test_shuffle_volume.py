@@ -98,3 +98,8 @@ def test_factors_are_shuffled_once_per_purchase(spark):
     with stored_frames() as stored:
         factors.least_squares(owned, fixed.toDF("customer_id", "factors"), "stock_code")
     assert physical_plan(stored[-1]).count("partial_collect_list") == 1
+
+
+def test_pairs_of_rare_items_are_shuffled_in_runs(spark):
+    plan = physical_plan(neighbors.item_similarity(ownership(spark, {1: "AB", 2: "ABC"})))
+    assert re.search(r"hashpartitioning\(low_item#\d+, \d+\)", plan)

@@ -37,7 +37,7 @@ from tillhouse.operators.grouping import (
     with_match_flag,
     with_position,
 )
-from tillhouse.operators.products import chosen_cells, highest_cosines, packed
+from tillhouse.operators.products import TASK_CELLS, chosen_cells, highest_cosines, packed
 from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
 from tillhouse.session import materialize, shuffle_width
 
@@ -54,11 +54,30 @@ _TOTALS = ("item_total", "other_total")
 
 
 def shared_pairs(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Every pair that shares a basket, for callers whose result really has a row for each."""
-    totals = entries.groupBy("item").agg(F.count("*").alias("total"))
-    members = lookup(entries, totals, ["item"]).withColumn("member", F.struct("item", "total"))
-    pairs = tile_pairs(members, oversized_baskets(entries, tile_size), tile_size)
-    return _both_directions(pairs.groupBy(*_pair_key()).agg(F.count("*").alias("common")))
+    """Every pair that shares a basket, for callers whose result really has a row for each.
+
+    Most pairs occur once, so they go straight to the task of their rarer item, in runs that
+    compress well. Only those of two very frequent items are counted before the shuffle.
+    """
+    totals = materialize(entries.groupBy("item").agg(F.count("*").alias("total")), "totals")
+    members = entries.join(totals, "item", "left").withColumn("member", F.struct("total", "item"))
+    sizes, size = entries.groupBy("basket").count(), F.col("count")
+    n_cells, largest = sizes.agg(F.sum(size * size), F.max(size)).first()
+    oversized = oversized_baskets(entries, tile_size) if (largest or 0) > tile_size else None
+    if oversized is not None:
+        oversized = materialize(oversized, "oversized-baskets")
+    tasks = max(shuffle_width(entries.sparkSession), (n_cells or 0) // TASK_CELLS)
+    most = TASK_CELLS // tile_size
+
+    def pairs_of(some: DataFrame) -> DataFrame:
+        return tile_pairs(some, oversized, tile_size).select(*_pair_key())
+
+    def counted(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("common"))
+
+    rare = pairs_of(members).where(F.coalesce("low_total", F.lit(0)) <= most)
+    frequent = pairs_of(members.where(F.col("total") > most))
+    return _both_directions(counted(rare.repartition(tasks, "low_item")).union(counted(frequent)))
 
 
 def contending_pairs(
