@@ -40,12 +40,14 @@ def unowned_totals(
     ownership: DataFrame,
     *totals: Column,
     per: Sequence[str] = ("customer_id",),
+    parts: int | None = None,
 ) -> DataFrame:
     """``(*per, stock_code, *totals)``: aggregates over the nominations of each unowned item.
 
     One shuffle brings a customer's nominations and purchases together. The owned items are dropped
     and the sums are made there, and a top list is cut before anything moves again. A customer who
-    is too large for one task is divided by ``stock_code``.
+    is too large for one task is divided by ``stock_code``. Where neighbor lists can be of any
+    length, pass the number of ``parts`` into which every customer is divided.
     """
     sizes = item_counts(ownership)
     n_owned, largest = sizes.agg(F.sum("n_items"), F.max("n_items")).first()
@@ -57,10 +59,13 @@ def unowned_totals(
         rows = rows.join(materialize(large, "large-customers"), "customer_id", "left")
         rows = rows.withColumn("share", hash_share(["stock_code"], F.coalesce("shares", F.lit(1))))
         home.append("share")
+    if parts:
+        rows = rows.withColumn("part", hash_share(PAIR, parts))
+        home.append("part")
     tasks = max(shuffle_width(ownership.sparkSession), (n_owned or 0) // OWNED_PER_TASK)
     grouped = rows.repartition(tasks, *home).groupBy(*per, "stock_code", *home[1:])
     summed = grouped.agg(*totals, F.count("owned").alias("owned"))
-    return summed.where(F.col("owned") == 0).drop("owned", "share")
+    return summed.where(F.col("owned") == 0).drop("owned", *home[1:])
 
 
 def candidate_scores(ownership: DataFrame, model: DataFrame) -> DataFrame:

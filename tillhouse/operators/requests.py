@@ -62,7 +62,8 @@ def offers_for_requests(
             model = materialize(item_neighbors(ownership, deepest, only=owned), "neighbors")
         nominated = nominations(owned, model).where(within_size)
         score = exact_sum(F.col("similarity")).alias("score")
-        scores = unowned_totals(nominated, owned, score, per=QUESTION)
+        parts = -(-deepest // BAND_LIMITS[0])
+        scores = unowned_totals(nominated, owned, score, per=QUESTION, parts=parts)
         return best_offers(scores, deepest, per=QUESTION).where(within_size)
 
     bands = asked.groupBy(band).agg(F.max("top_n")).collect() or [(BAND_LIMITS[0], 1)]
