@@ -6,7 +6,7 @@ the many that are not wanted never reach a disk.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +24,11 @@ BLOCK_CELLS = 250_000
 TASK_CELLS = 2_000_000
 """About the number of cells per task. A row with more is summed by Spark, over many tasks."""
 
+NO_ROW = 2**62
+"""A number beyond that of any row."""
+
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes the rows, columns and values of cells, sorted by both, and gives the indices to keep."""
 
@@ -44,7 +49,13 @@ def tasks_for(rows: DataFrame, n_cells: int) -> int:
     return max(shuffle_width(rows.sparkSession), n_cells // TASK_CELLS)
 
 
-def chosen_cells(links: DataFrame, loads: DataFrame, choose: Choice) -> DataFrame:
+def chosen_cells(
+    links: DataFrame,
+    loads: DataFrame,
+    choose: Choice,
+    first_wanted: int = 0,
+    first_mirrored: int = NO_ROW,
+) -> DataFrame:
     """``(row, column, value)``: the sums of each row's lists, as far as ``choose`` keeps them.
 
     ``links`` has a ``row`` and ``packed`` ``columns``. Each of those counts 1, times the link's
@@ -52,29 +63,43 @@ def chosen_cells(links: DataFrame, loads: DataFrame, choose: Choice) -> DataFram
     and ``size`` of each link.
 
     ``choose`` sees only finished sums, but of a very large row it sees a part at a time.
+
+    In a symmetric product, the rows from ``first_mirrored`` on are linked only to each other's
+    columns. Their other cells are read off the rows before them, which are summed for that purpose
+    even if they lie before ``first_wanted``, the first row to be returned.
     """
     per_row = loads.groupBy("row").agg(F.sum("size").alias("size"))
     is_large = F.when(F.col("size") > TASK_CELLS, F.col("row"))
     n_cells, large_rows = per_row.agg(F.sum("size"), F.collect_list(is_large)).first()
 
-    def chosen(*cells: np.ndarray) -> pa.RecordBatch:
-        kept = choose(*cells)
-        return _batch(*(part[kept] for part in cells))
+    def chosen(cells: Cells, places: np.ndarray) -> Cells:
+        if len(places):
+            places = places[choose(*(part[places] for part in cells))]
+        return tuple(part[places] for part in cells)
+
+    def thinned(blocks: Iterable[Cells]) -> Iterator[pa.RecordBatch]:
+        mirrored = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for rows, columns, values in blocks:
+            yield _batch(*chosen((rows, columns, values), np.flatnonzero(rows >= first_wanted)))
+            across = (rows < first_mirrored) & (columns >= first_mirrored)
+            turned = columns[across], rows[across], values[across]
+            both = tuple(map(np.concatenate, zip(mirrored, turned)))
+            mirrored = chosen(both, np.lexsort((both[1], both[0])))
+        yield _batch(*mirrored)
 
-    def whole_rows(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([chosen(*_sums(table))])
+    def whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return thinned(map(_sums, _row_blocks(batches)))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield _batch(*_sums(pa.Table.from_batches([batch])))
 
     def parts_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield chosen(*(part.to_numpy() for part in batch.columns))
+        return thinned([part.to_numpy() for part in batch.columns] for batch in batches)
 
     in_large_row = F.col("row").isin(large_rows)
-    blocks = _in_blocks(links.where(~in_large_row), "row", n_cells or 0)
-    cells = blocks.applyInArrow(whole_rows, _CELLS)
+    by_row = links.where(~in_large_row).repartition(tasks_for(links, n_cells or 0), "row")
+    cells = by_row.mapInArrow(whole_rows, _CELLS)
     if not large_rows:
         return cells
     summed = (
@@ -156,6 +181,15 @@ def _in_blocks(rows: DataFrame, key: str, n_cells: int) -> GroupedData:
     return rows.withColumn("block", block).repartition(tasks, "block").groupBy("block")
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The links of a task, divided by row into blocks of about ``BLOCK_CELLS``."""
+    if held := list(filter(len, batches)):
+        links = pa.Table.from_batches(held)
+        blocks = links["row"].to_numpy() % (1 + links["columns"].nbytes // (2 * BLOCK_CELLS))
+        for block in np.unique(blocks):
+            yield links.filter(blocks == block)
+
+
 def _overlaps(columns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The number of common columns for each two of some lists that stand in a row."""
     places, lists = np.unique(columns, return_inverse=True)[1], np.arange(len(sizes)).repeat(sizes)
@@ -187,7 +221,7 @@ def _batch(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.Reco
     return pa.record_batch({"row": rows, "column": columns, "value": values})
 
 
-def _sums(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sums(links: pa.Table) -> Cells:
     columns, sizes = _unpack(links["columns"])
     rows, places = np.unique(links["row"].to_numpy(), return_inverse=True)
     bits = int(columns.max()).bit_length()
