@@ -12,12 +12,16 @@ from tests.support import (
     neighbors_by_hand,
     ownership,
     physical_plan,
+    raw_lines,
     rows,
     shuffled_rows,
     stored_frames,
 )
 from tests.test_products import owned_and_model, random_baskets
 from tillhouse.operators import cooccurrence, neighbors, products
+from tillhouse.operators.grouping import unstored
+from tillhouse.operators.purchases import PAIR, line_ownership
+from tillhouse.session import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +76,10 @@ def test_renewing_most_lists_moves_no_more_purchases_than_building_all(spark):
     owned, model = owned_and_model(spark, random_baskets(300, 20, 100), 2)
     afresh = rows_moved_by(lambda: neighbors.item_neighbors(owned, 2))
     assert rows_moved_by(lambda: neighbors.item_neighbors(owned, 2, only=model)) < afresh + 1000
+
+
+def test_arriving_purchases_are_shuffled_once_to_find_the_new_ones(spark):
+    lines = materialize(raw_lines(spark, *[{"customer_id": n} for n in range(1000)]), "lines")
+    known = materialize(ownership(spark, {1: "A"}), "known")
+    added = unstored(line_ownership(lines), known, PAIR)
+    assert shuffled_rows(added) < 1100 and added.count() == 999

@@ -39,9 +39,18 @@ def buyers(invoice: DataFrame, details: DataFrame) -> DataFrame:
     return filled.select("customer_id").distinct()
 
 
+def complete_pairs(rows: DataFrame) -> DataFrame:
+    """The customer and item of each row that has both.
+
+    The condition is the one that Spark adds for a join on the pair. Joins of any kind then read the
+    same plan, and share its shuffle.
+    """
+    return rows.select(*PAIR).where(F.isnotnull("customer_id") & F.isnotnull("stock_code"))
+
+
 def line_purchases(lines: DataFrame) -> DataFrame:
     """The customer and item of each raw line that has both and is not corrupt."""
-    return lines.where(~is_corrupt()).select(*PAIR).dropna()
+    return complete_pairs(lines.where(~is_corrupt()))
 
 
 def line_ownership(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators.grouping import unstored, with_match_flag
-from tillhouse.operators.purchases import PAIR, line_purchases
+from tillhouse.operators.purchases import PAIR, complete_pairs, line_purchases
 from tillhouse.session import materialize_all
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Run, for_each_batch
@@ -39,6 +39,8 @@ def item_neighbors(lines: DataFrame, model: NeighborModel, run: Run) -> Streamin
 
     The model knows the pairs it has counted, so the stream needs no state of its own.
     """
-    return for_each_batch(
-        line_purchases(lines), lambda pairs, load_id: model.add_purchases(pairs.distinct()), run
-    )
+
+    def add(pairs: DataFrame, load_id: str) -> None:
+        model.add_purchases(complete_pairs(pairs).distinct())
+
+    return for_each_batch(line_purchases(lines), add, run)
