@@ -18,7 +18,9 @@ from tests.support import (
     stored_frames,
 )
 from tests.test_products import owned_and_model, random_baskets
-from tillhouse.operators import cooccurrence, neighbors, products
+from tillhouse.jobs.etl import load_lines
+from tillhouse.operators import cooccurrence, invoices, neighbors, products
+from tillhouse.operators.cleaning import group_copies
 from tillhouse.operators.grouping import unstored
 from tillhouse.operators.purchases import PAIR, line_ownership
 from tillhouse.session import materialize
@@ -83,3 +85,22 @@ def test_arriving_purchases_are_shuffled_once_to_find_the_new_ones(spark):
     known = materialize(ownership(spark, {1: "A"}), "known")
     added = unstored(line_ownership(lines), known, PAIR)
     assert shuffled_rows(added) < 1100 and added.count() == 999
+
+
+def test_a_load_keeps_the_lines_of_an_invoice_together(spark, store):
+    sold = [{"invoice_no": str(n // 10), "stock_code": str(n % 10)} for n in range(300)]
+    lines = materialize(raw_lines(spark, *sold), "lines")
+    with stored_frames() as stored:
+        load_lines(store, lines)
+    assert len(set(stored[0].select("invoice_no", F.spark_partition_id()).collect())) == 30
+
+
+def test_large_and_unnumbered_invoices_are_grouped_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(invoices, "LINES_PER_TASK", 50)
+    sizes = {"large": 90, "small": 40, "": 40, None: 40}
+    sold = [{"invoice_no": no, "stock_code": str(n % 30)} for no in sizes for n in range(sizes[no])]
+    lines = materialize(raw_lines(spark, *sold), "lines")
+    groups = invoices.InvoiceRuns(lines).grouped(lines, group_copies)
+    assert rows(groups) == rows(group_copies(lines))
+    places = [no for no, _ in set(groups.select("invoice_no", F.spark_partition_id()).collect())]
+    assert [no for no in sizes if places.count(no) == 1] == ["small"]
