@@ -19,10 +19,12 @@ from tests.support import (
 )
 from tests.test_products import owned_and_model, random_baskets
 from tillhouse.jobs.etl import load_lines
+from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators import cooccurrence, invoices, neighbors, products
 from tillhouse.operators.cleaning import group_copies
 from tillhouse.operators.grouping import unstored
 from tillhouse.operators.purchases import PAIR, line_ownership
+from tillhouse.schema import DETAILS, INVOICE
 from tillhouse.session import materialize
 
 
@@ -104,3 +106,19 @@ def test_large_and_unnumbered_invoices_are_grouped_over_many_tasks(spark, monkey
     assert rows(groups) == rows(group_copies(lines))
     places = [no for no, _ in set(groups.select("invoice_no", F.spark_partition_id()).collect())]
     assert [no for no in sizes if places.count(no) == 1] == ["small"]
+
+
+def test_forgetting_marks_the_purchases_in_one_pass(spark, warehouse):
+    baskets, model = random_baskets(200, 30, 100), NeighborModel(warehouse)
+    owned = materialize(ownership(spark, baskets), "owned")
+    model.build(owned, 2)
+    sold = owned.withColumn("invoice_no", F.col("customer_id").cast("STRING"))
+    invoice = materialize(sold.select("invoice_no", "customer_id").distinct(), "invoice")
+    tables = {INVOICE: invoice, DETAILS: sold.select("invoice_no", "stock_code")}
+    schema = "customer_id BIGINT, invoice_no STRING, stock_code STRING"
+    asked = frame_of(spark, schema, [(0, "1", "i0")])
+    # Outside its scratch scope the job leaves the tables that counting reads again.
+    assert rows_moved_by(lambda: NeighborModel.forget.__wrapped__(model, tables, asked)) < 9 * 6000
+    left = {n: set(items) - {"i0"} for n, items in baskets.items() if n > 1}
+    assert_same_rows(model.neighbors().collect(), neighbors_by_hand(left, 2))
+    assert rows(model.ownership()) == rows(ownership(spark, left))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cascade import survivors
-from tillhouse.operators.grouping import matching, splittable, union_all, unstored
+from tillhouse.operators.grouping import matching, splittable, unstored, with_match_flag
 from tillhouse.operators.neighbors import DEFAULT_TOP_N, item_neighbors, updated_neighbors
 from tillhouse.operators.purchases import PAIR, stored_ownership
 from tillhouse.operators.requests import band_limit
@@ -92,18 +92,16 @@ class NeighborModel:
         ``tables``, the store before the deletion. Other purchases stay, stored or not. An item that
         loses an owner moves closer to all its other partners, so the lists are then built anew.
         """
-        sales = {table: tables[table] for table in (INVOICE, DETAILS)}
-        left = survivors(sales, delete_requests)
-        named = matching(tables[INVOICE], delete_requests, ["invoice_no"])
-        on_named = stored_ownership(splittable(named), tables[DETAILS])
-        lost = unstored(on_named, stored_ownership(splittable(left[INVOICE]), left[DETAILS]), PAIR)
-        owned = self.ownership()
-        reached = [matching(owned, delete_requests.select(key).dropna(), [key]) for key in PAIR]
-        gone = materialize(union_all([*reached, matching(owned, lost, PAIR)]).distinct(), "gone")
-        if not gone.isEmpty():
-            remaining = materialize(owned.join(gone, list(PAIR), "left_anti"), "ownership")
-            self._publish(item_neighbors(remaining, self.depth()))
-            self.warehouse.delete({OWNERSHIP: gone})
+        reached = [delete_requests.select(key).dropna().distinct() for key in PAIR]
+        owned = self.warehouse.read_with_loads(OWNERSHIP).withColumn("gone", F.lit(False))
+        # Customers come last, so that the rows are written in their order and compress well.
+        for keys in (_only_on_deleted_invoices(tables, delete_requests), *reversed(reached)):
+            owned = with_match_flag(owned, splittable(keys), keys.columns, "named")
+            owned = owned.withColumn("gone", F.col("gone") | F.col("named")).drop("named")
+        owned = materialize(owned, "ownership")
+        if not owned.where("gone").isEmpty():
+            self._publish(item_neighbors(owned.where(~F.col("gone")).select(*PAIR), self.depth()))
+            self.warehouse.delete_flagged(OWNERSHIP, owned, "gone")
         return self.neighbors()
 
     def _publish(self, neighbors: DataFrame) -> DataFrame:
@@ -112,3 +110,14 @@ class NeighborModel:
             depths = self.warehouse.read(LONGER_LISTS).select("depth").distinct()
             self.warehouse.delete({LONGER_LISTS: depths})
         return self.warehouse.replace(NEIGHBORS, neighbors)
+
+
+def _only_on_deleted_invoices(tables: Tables, delete_requests: DataFrame) -> DataFrame:
+    """The pairs on named invoices that no surviving invoice has. Only their buyers are searched."""
+    named = matching(tables[INVOICE], delete_requests, ["invoice_no"])
+    theirs = materialize(matching(tables[INVOICE], named, ["customer_id"]), "their-invoices")
+    details = materialize(matching(tables[DETAILS], theirs, ["invoice_no"]), "their-details")
+    left = survivors({INVOICE: theirs, DETAILS: details}, delete_requests)
+    named = matching(theirs, delete_requests, ["invoice_no"])
+    on_named = stored_ownership(splittable(named), details)
+    return unstored(on_named, stored_ownership(splittable(left[INVOICE]), left[DETAILS]), PAIR)
