@@ -122,3 +122,17 @@ def test_forgetting_marks_the_purchases_in_one_pass(spark, warehouse):
     left = {n: set(items) - {"i0"} for n, items in baskets.items() if n > 1}
     assert_same_rows(model.neighbors().collect(), neighbors_by_hand(left, 2))
     assert rows(model.ownership()) == rows(ownership(spark, left))
+
+
+def test_weights_travel_exactly_and_small_ones_in_a_byte(spark):
+    weights = [1.0, 12.0, 127.0, 128.0, 0.1, 2.0**52 - 1, 2.0**52, 1e300]
+    links = spark.range(1).select(
+        F.col("id").alias("row"),
+        products.packed(F.sequence("id", F.lit(len(weights) - 1))).alias("columns"),
+        products.packed_values(F.lit(weights)).alias("values"),
+        F.lit(1.0).alias("factor"),
+        F.lit(len(weights)).alias("size"),
+    )
+    assert len(links.first()["values"]) == 1 + 1 + 1 + 2 + 9 + 8 + 9 + 9
+    cells = products.chosen_cells(links, links, lambda rows, columns, values: columns)
+    assert sorted(rows(cells, "column", "value")) == list(enumerate(weights))

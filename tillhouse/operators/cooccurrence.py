@@ -45,6 +45,7 @@ from tillhouse.operators.products import (
     chosen_cells,
     highest_cosines,
     packed,
+    packed_values,
     tasks_for,
 )
 from tillhouse.operators.tiles import TILE_SIZE, member_tiles, oversized_baskets, tile_pairs
@@ -259,7 +260,7 @@ class _WideBaskets:
 
         lists = {"columns": packed(F.col("listed.number"))}
         if "weight" in entries.columns:
-            lists["values"] = F.col("listed.weight")
+            lists["values"] = packed_values(F.col("listed.weight"))
         links, loads = sent(tiles, **lists), sent(tiles, size=F.size("listed"))
         table = np.array(sorted(line[2:] for line in grades), np.float64).reshape(-1, 4)
         choice = highest_cosines(table, k, resolution)

@@ -33,6 +33,8 @@ Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes the rows, columns and values of cells, sorted by both, and gives the indices to keep."""
 
 _DENSE_COLUMNS = 512
+# Read as an integer, the bits of a normal positive double are at least this.
+_LEAST_BITS = 2**52
 _CELLS = "row BIGINT, column BIGINT, value DOUBLE"
 
 # Executors need not have the library installed.
@@ -44,6 +46,11 @@ def packed(columns: Column) -> Column:
     return F.arrow_udf(_pack, "BINARY")(columns)
 
 
+def packed_values(values: Column) -> Column:
+    """An array of positive doubles without loss, at one byte for a small whole number."""
+    return F.arrow_udf(_pack_values, "BINARY")(values)
+
+
 def tasks_for(rows: DataFrame, n_cells: int) -> int:
     """The number of tasks for ``rows`` that expand into ``n_cells``."""
     return max(shuffle_width(rows.sparkSession), n_cells // TASK_CELLS)
@@ -59,8 +66,8 @@ def chosen_cells(
     """``(row, column, value)``: the sums of each row's lists, as far as ``choose`` keeps them.
 
     ``links`` has a ``row`` and ``packed`` ``columns``. Each of those counts 1, times the link's
-    ``factor`` and then its entry in ``values`` if there are such columns. ``loads`` has the ``row``
-    and ``size`` of each link.
+    ``factor`` and then its entry in ``values``, from ``packed_values``, if there are such columns.
+    ``loads`` has the ``row`` and ``size`` of each link.
 
     ``choose`` sees only finished sums, but of a very large row it sees a part at a time.
 
@@ -229,7 +236,7 @@ def _sums(links: pa.Table) -> Cells:
     if "factor" in links.column_names:
         terms = np.repeat(links["factor"].to_numpy(), sizes)
         if "values" in links.column_names:
-            terms = terms * links["values"].combine_chunks().flatten().to_numpy()
+            terms = terms * _unpack_values(links["values"])
         keys, cells = np.unique(keys, return_inverse=True)
         sums = np.bincount(cells, terms)
     else:
@@ -242,26 +249,47 @@ def _pack(lists: pa.Array) -> pa.Array:
     starts = np.cumsum(sizes) - sizes
     gaps = np.diff(numbers, prepend=0)
     gaps[starts] = numbers[starts]
-    widths = 1 + np.searchsorted(128 ** np.arange(1, 9), gaps, "right")
+    return _to_digits(gaps, starts)
+
+
+def _pack_values(lists: pa.Array) -> pa.Array:
+    values, sizes = lists.flatten().to_numpy().astype(np.float64), lists.value_lengths().to_numpy()
+    whole = np.minimum(values, _LEAST_BITS - 1).astype(np.int64)
+    numbers = np.where(whole == values, whole, values.view(np.int64))
+    return _to_digits(numbers, np.cumsum(sizes) - sizes)
+
+
+def _to_digits(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    widths = 1 + np.searchsorted(128 ** np.arange(1, 9), numbers, "right")
     ends = np.cumsum(widths)
     places = np.repeat(ends, widths) - 1 - np.arange(widths.sum())
-    digits = (np.repeat(gaps, widths) >> 7 * places) & 127 | (places > 0) << 7
+    digits = (np.repeat(numbers, widths) >> 7 * places) & 127 | (places > 0) << 7
     offsets = np.append((ends - widths)[starts], len(digits)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(digits.astype(np.uint8))]
-    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all ``packed`` lists in a row, and how many each list has."""
+    gaps, bounds = _from_digits(lists)
+    running, sizes = np.append(0, np.cumsum(gaps)), np.diff(bounds)
+    return running[1:] - np.repeat(running[bounds[:-1]], sizes), sizes
+
+
+def _unpack_values(lists: pa.ChunkedArray) -> np.ndarray:
+    numbers, _ = _from_digits(lists)
+    return np.where(numbers < _LEAST_BITS, numbers, numbers.view(np.float64))
+
+
+def _from_digits(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that some lists spell out, and the bounds of each list among them."""
     lists = lists.cast(pa.large_binary()).combine_chunks()
     _, offsets, digits = lists.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(lists) + 1, 8 * lists.offset)
     digits = np.frombuffer(digits, np.uint8)[offsets[0] : offsets[-1]]
     lasts = np.flatnonzero(digits < 128)
-    gaps, widths = digits[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    numbers, widths = digits[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
     for place in range(1, widths.max()):
         longer = np.flatnonzero(widths > place)
-        gaps[longer] |= (digits[lasts[longer] - place] & 127).astype(np.int64) << 7 * place
-    bounds = np.searchsorted(lasts, offsets - offsets[0])
-    running, sizes = np.append(0, np.cumsum(gaps)), np.diff(bounds)
-    return running[1:] - np.repeat(running[bounds[:-1]], sizes), sizes
+        numbers[longer] |= (digits[lasts[longer] - place] & 127).astype(np.int64) << 7 * place
+    return numbers, np.searchsorted(lasts, offsets - offsets[0])
