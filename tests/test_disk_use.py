@@ -18,6 +18,7 @@ from tests.support import (
     stored_frames,
 )
 from tests.test_products import owned_and_model, random_baskets
+from tillhouse.jobs import serving
 from tillhouse.jobs.etl import load_lines
 from tillhouse.jobs.model import NeighborModel
 from tillhouse.operators import cooccurrence, invoices, neighbors, products
@@ -136,3 +137,11 @@ def test_weights_travel_exactly_and_small_ones_in_a_byte(spark):
     assert len(links.first()["values"]) == 1 + 1 + 1 + 2 + 9 + 8 + 9 + 9
     cells = products.chosen_cells(links, links, lambda rows, columns, values: columns)
     assert sorted(rows(cells, "column", "value")) == list(enumerate(weights))
+
+
+def test_one_customer_is_served_without_shuffling_all_purchases(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "24k"})
+    baskets = random_baskets(2000, 15, 1000) | {-1: ["i1", "i2"]}
+    owned = materialize(ownership(spark, baskets), "owned")
+    product = frame_of(spark, "stock_code STRING, description STRING", [])
+    assert rows_moved_by(lambda: serving.customer_offers(owned, product, -1)) < 15_000

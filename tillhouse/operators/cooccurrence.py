@@ -376,8 +376,13 @@ def _fitting_tile_size(classes: Sequence[Row]) -> int:
 
 
 def _in_baskets_of(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """The entries of the baskets that hold one of ``items``."""
-    return matching(entries, entries.join(items.select("item"), "item", "left_semi"), ["basket"])
+    """The entries of the baskets that hold one of ``items``.
+
+    Both sets of keys are stored, so Spark sees when they are small and leaves the entries in place.
+    """
+    items = materialize(items.select("item"), "wanted-items")
+    baskets = entries.join(items, "item", "left_semi").select("basket").distinct()
+    return entries.join(materialize(baskets, "wanted-baskets"), "basket", "left_semi")
 
 
 def _parcels(tiles: DataFrame, first_wanted: int, first_mirrored: int) -> DataFrame:
