@@ -145,3 +145,11 @@ def test_one_customer_is_served_without_shuffling_all_purchases(spark, settings)
     owned = materialize(ownership(spark, baskets), "owned")
     product = frame_of(spark, "stock_code STRING, description STRING", [])
     assert rows_moved_by(lambda: serving.customer_offers(owned, product, -1)) < 15_000
+
+
+def test_deep_lists_are_not_shuffled_again_to_be_ranked(spark):
+    baskets = random_baskets(20, 40, 400)
+    model = neighbors.item_neighbors(ownership(spark, baskets), 30)
+    expected = neighbors_by_hand(baskets, 30)
+    assert shuffled_rows(model) < 3 * len(expected)
+    assert_same_rows(model.collect(), expected)

@@ -104,10 +104,10 @@ def contending_pairs(
     only: DataFrame | None = None,
     tile_size: int | None = None,
 ) -> DataFrame:
-    """The pairs that can be among an item's ``k`` best.
+    """Each item's ``k`` best pairs, with their ``rank``.
 
-    The caller must rank an item's partners by their cosine if ``prefer_rare``, else by ``common``,
-    and then by ascending ``other``. A pair is left out only if ``k`` other partners beat it.
+    Partners rank by their cosine ``to_decimals`` if ``prefer_rare``, else by ``common``, and then
+    by ascending ``other``.
 
     ``only``, distinct rows of ``item``, limits the result to those items' partners. Counts still
     cover all baskets. Without a ``tile_size``, one is fitted to the sizes of the baskets.
@@ -142,10 +142,10 @@ def contending_pairs(
 def weighted_contending_pairs(
     entries: DataFrame, k: int, decimals: int, tile_size: int | None = None
 ) -> DataFrame:
-    """The pairs that can be among an item's ``k`` best by the cosine of a positive ``weight``.
+    """Each item's ``k`` best pairs by the cosine of a positive ``weight``, with their ``rank``.
 
-    ``common`` is the dot product here, and the totals are squared lengths. The caller must rank by
-    the cosine rounded ``to_decimals``, with ties going to the smaller ``other``.
+    ``common`` is the dot product here, and the totals are squared lengths. Partners rank by the
+    cosine rounded ``to_decimals``, with ties going to the smaller ``other``.
     """
     wide = _WideBaskets(entries, tile_size)
     weight = F.col("weight")
@@ -415,7 +415,7 @@ def _cosine() -> Column:
 
 
 def _best(pairs: DataFrame, merit: Column, k: int) -> DataFrame:
-    return top_per_key(pairs, ["row"], [merit.desc(), "other"], k).drop("row", "rank")
+    return top_per_key(pairs, ["row"], [merit.desc(), "other"], k).drop("row")
 
 
 def _best_leaders(

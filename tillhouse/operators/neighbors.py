@@ -42,7 +42,7 @@ def item_neighbors(
     """
     if only is not None:
         only = only.select(F.col("stock_code").alias("item")).distinct()
-    return _nearest(contending_pairs(_entries(ownership), k, prefer_rare=True, only=only), k)
+    return _nearest(contending_pairs(_entries(ownership), k, prefer_rare=True, only=only))
 
 
 def neighbors_by_country(
@@ -69,7 +69,7 @@ def quantity_weighted_neighbors(purchases: DataFrame, k: int = DEFAULT_TOP_N) ->
     weights = purchases.groupBy(*PAIR).agg(F.sum("quantity").cast("DOUBLE").alias("weight"))
     entries = materialize(_entries(weights.where(F.col("weight") > 0)), "weights")
     pairs = weighted_contending_pairs(entries, k, WEIGHTED_DECIMALS)
-    return _nearest(pairs, k, WEIGHTED_DECIMALS)
+    return _nearest(pairs, WEIGHTED_DECIMALS)
 
 
 def recent_ownership(purchases: DataFrame, n_items: int) -> DataFrame:
@@ -137,13 +137,13 @@ def _pair_cosine() -> Column:
     return cosine(F.col("common"), F.col("item_total"), F.col("other_total"))
 
 
-def _nearest(pairs: DataFrame, k: int, decimals: int = SIMILARITY_DECIMALS) -> DataFrame:
-    scored = pairs.select(
+def _nearest(pairs: DataFrame, decimals: int = SIMILARITY_DECIMALS) -> DataFrame:
+    return pairs.select(
         F.col("item").alias("stock_code"),
+        "rank",
         F.col("other").alias("neighbor_code"),
         to_decimals(_pair_cosine(), decimals).alias("similarity"),
     )
-    return _ranked(scored, k)
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
