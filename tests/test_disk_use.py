@@ -153,3 +153,15 @@ def test_deep_lists_are_not_shuffled_again_to_be_ranked(spark):
     expected = neighbors_by_hand(baskets, 30)
     assert shuffled_rows(model) < 3 * len(expected)
     assert_same_rows(model.collect(), expected)
+
+
+def test_the_baskets_of_all_countries_are_sent_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "SENDER_CELLS", 1000)
+    baskets = random_baskets(90, 10, 50)
+    homes = [(n, "AB"[n % 2]) for n in baskets]
+    customer = frame_of(spark, "customer_id BIGINT, country STRING", homes)
+    model = neighbors.neighbors_by_country(ownership(spark, baskets), customer, 2)
+    assert "RoundRobinPartitioning(9)" in physical_plan(model)
+    local = {land: {n: baskets[n] for n, home in homes if home == land} for land in "AB"}
+    expected = [(land, *row) for land in local for row in neighbors_by_hand(local[land], 2)]
+    assert_same_rows(model.collect(), expected)

@@ -64,6 +64,9 @@ LONGEST_LIST = 4096
 MIRROR_CELLS = 50
 """An item is mirrored if it has this many cells for each one that the tasks would pass on."""
 
+SENDER_CELLS = 40_000_000
+"""About the most cells that one task sends, so that it can order them without spilling."""
+
 Step = Callable[[DataFrame], DataFrame]
 
 _TOTALS = ("item_total", "other_total")
@@ -261,7 +264,9 @@ class _WideBaskets:
         lists = {"columns": packed(F.col("listed.number"))}
         if "weight" in entries.columns:
             lists["values"] = packed_values(F.col("listed.weight"))
-        links, loads = sent(tiles, **lists), sent(tiles, size=F.size("listed"))
+        # A list is sent once per member, so the number of tasks is not left to the stored size.
+        senders = max(shuffle_width(items.sparkSession), self._n_cells // SENDER_CELLS)
+        links, loads = sent(tiles.repartition(senders), **lists), sent(tiles, size=F.size("listed"))
         table = np.array(sorted(line[2:] for line in grades), np.float64).reshape(-1, 4)
         choice = highest_cosines(table, k, resolution)
         return chosen_cells(links, loads, choice, first_wanted, first_mirrored)
