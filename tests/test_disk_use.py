@@ -21,7 +21,7 @@ from tests.test_products import owned_and_model, random_baskets
 from tillhouse.jobs import serving
 from tillhouse.jobs.etl import load_lines
 from tillhouse.jobs.model import NeighborModel
-from tillhouse.operators import cooccurrence, invoices, neighbors, products
+from tillhouse.operators import cooccurrence, invoices, neighbors, products, recommend
 from tillhouse.operators.cleaning import group_copies
 from tillhouse.operators.grouping import unstored
 from tillhouse.operators.purchases import PAIR, line_ownership
@@ -165,3 +165,12 @@ def test_the_baskets_of_all_countries_are_sent_by_tasks_of_bounded_size(spark, m
     local = {land: {n: baskets[n] for n, home in homes if home == land} for land in "AB"}
     expected = [(land, *row) for land in local for row in neighbors_by_hand(local[land], 2)]
     assert_same_rows(model.collect(), expected)
+
+
+def test_reasons_shuffle_few_nominations_that_are_no_offers(spark):
+    owned, model = owned_and_model(spark, random_baskets(100, 10, 200), 20)
+    offers = materialize(recommend.recommend(owned, model), "offers")
+    explained = recommend.reasons(offers, owned, model)
+    assert shuffled_rows(explained) < 12_000
+    expected = recommend.nominations(owned, model.drop("rank")).join(offers, list(PAIR))
+    assert rows(explained) == rows(expected, *explained.columns)

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
-from tillhouse.operators.grouping import explode_range, hash_share, top_per_key, with_position
+from tillhouse.operators.grouping import (
+    explode_range,
+    hash_share,
+    lookup,
+    top_per_key,
+    with_position,
+)
 from tillhouse.operators.neighbors import DEFAULT_TOP_N
 from tillhouse.operators.purchases import PAIR, item_counts, owner_counts, with_later_purchase
 from tillhouse.session import materialize, shuffle_width
@@ -86,9 +92,21 @@ def recommend(ownership: DataFrame, model: DataFrame, top_n: int = DEFAULT_TOP_N
 
 
 def reasons(offers: DataFrame, ownership: DataFrame, model: DataFrame) -> DataFrame:
-    """For each offer, the owned items behind it. Their similarities add up to its score."""
-    contributions = nominations(ownership, model.drop("rank"))
-    explained = contributions.join(offers.select(*PAIR, "rank"), list(PAIR))
+    """For each offer, the owned items behind it. Their similarities add up to its score.
+
+    Each purchase carries a word with two hashed bits per offer to its customer. A nomination whose
+    bits are not in it cannot be an offer, and is dropped before the shuffle.
+    """
+    offers = materialize(offers.select(*PAIR, "rank"), "offers")
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("BIGINT"), hash_share([*PAIR, F.lit(seed)], 64))
+        for seed in range(2)
+    )
+    bits = one.bitwiseOR(other)
+    words = offers.groupBy("customer_id").agg(F.bit_or(bits).alias("word"))
+    served = lookup(ownership, words, ["customer_id"], "inner")
+    contributions = nominations(served, model.drop("rank"))
+    explained = contributions.where(F.col("word").bitwiseAND(bits) == bits).join(offers, list(PAIR))
     return explained.select(*PAIR, "owned_code", "rank", "similarity")
 
 
