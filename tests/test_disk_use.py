@@ -174,3 +174,14 @@ def test_reasons_shuffle_few_nominations_that_are_no_offers(spark):
     assert shuffled_rows(explained) < 12_000
     expected = recommend.nominations(owned, model.drop("rank")).join(offers, list(PAIR))
     assert rows(explained) == rows(expected, *explained.columns)
+
+
+def test_unowned_candidates_stay_with_their_customer_unless_too_many(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "OWNED_PER_TASK", 10)
+    baskets = random_baskets(20, 4, 90) | {-1: [f"i{item}" for item in range(50)]}
+    owned, model = owned_and_model(spark, baskets, 60)
+    nominated = recommend.nominations(owned, model)
+    left = recommend.unowned(nominated, owned)
+    assert rows(left) == rows(nominated.join(owned, list(PAIR), "left_anti"))
+    places = [n for n, _ in set(left.select("customer_id", F.spark_partition_id()).collect())]
+    assert {n for n in places if places.count(n) > 1} == {-1}

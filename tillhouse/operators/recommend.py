@@ -9,7 +9,7 @@ slots and a customer can get fewer offers than asked for. Ties go to the smaller
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import exact_sum
@@ -37,8 +37,14 @@ def nominations(ownership: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def unowned(candidates: DataFrame, ownership: DataFrame) -> DataFrame:
-    """The candidates that their customer has not bought yet."""
-    return candidates.join(ownership.select(*PAIR), list(PAIR), "left_anti")
+    """The candidates that their customer has not bought yet.
+
+    They are shuffled by customer and not by pair, which keeps the runs in which they compress.
+    """
+    rows, divisions = _Homes(ownership).gather(_with_owned(candidates, ownership, ["customer_id"]))
+    times_owned = F.count("owned").over(Window.partitionBy(*PAIR, *divisions))
+    others = [name for name in candidates.columns if name not in PAIR]
+    return rows.withColumn("owned", times_owned).where(F.col("owned") == 0).select(*PAIR, *others)
 
 
 def unowned_totals(
@@ -55,23 +61,8 @@ def unowned_totals(
     is too large for one task is divided by ``stock_code``. Where neighbor lists can be of any
     length, pass the number of ``parts`` into which every customer is divided.
     """
-    sizes = item_counts(ownership)
-    n_owned, largest = sizes.agg(F.sum("n_items"), F.max("n_items")).first()
-    owned = ownership.select(*per, "stock_code", F.lit(True).alias("owned")).dropna(subset=PAIR)
-    rows, home = nominated.unionByName(owned, allowMissingColumns=True), ["customer_id"]
-    if (largest or 0) > OWNED_PER_TASK:
-        shares = F.ceil(F.col("n_items") / OWNED_PER_TASK).alias("shares")
-        large = sizes.select("customer_id", shares).where(F.col("shares") > 1)
-        rows = rows.join(materialize(large, "large-customers"), "customer_id", "left")
-        rows = rows.withColumn("share", hash_share(["stock_code"], F.coalesce("shares", F.lit(1))))
-        home.append("share")
-    if parts:
-        rows = rows.withColumn("part", hash_share(PAIR, parts))
-        home.append("part")
-    tasks = max(shuffle_width(ownership.sparkSession), (n_owned or 0) // OWNED_PER_TASK)
-    grouped = rows.repartition(tasks, *home).groupBy(*per, "stock_code", *home[1:])
-    summed = grouped.agg(*totals, F.count("owned").alias("owned"))
-    return summed.where(F.col("owned") == 0).drop("owned", *home[1:])
+    rows, divisions = _Homes(ownership).gather(_with_owned(nominated, ownership, per), parts)
+    return _summed(rows, [*per, "stock_code", *divisions], totals).drop(*divisions)
 
 
 def candidate_scores(ownership: DataFrame, model: DataFrame) -> DataFrame:
@@ -205,3 +196,39 @@ def evaluate_list_sizes(
         .fillna(0)
         .withColumn("hit_share", F.try_divide("n_hits", "n_recommended"))
     )
+
+
+class _Homes:
+    """How customers are spread over ``tasks``, and whether one ``is_divided`` among several."""
+
+    def __init__(self, ownership: DataFrame):
+        self._sizes = item_counts(ownership)
+        n_owned, largest = self._sizes.agg(F.sum("n_items"), F.max("n_items")).first()
+        self.tasks = max(shuffle_width(ownership.sparkSession), (n_owned or 0) // OWNED_PER_TASK)
+        self.is_divided = (largest or 0) > OWNED_PER_TASK
+
+    def gather(self, rows: DataFrame, parts: int | None = None) -> tuple[DataFrame, list[str]]:
+        """``rows`` with each pair in one task, and the columns added to divide customers."""
+        divisions = []
+        if self.is_divided:
+            shares = F.ceil(F.col("n_items") / OWNED_PER_TASK).alias("shares")
+            large = self._sizes.select("customer_id", shares).where(F.col("shares") > 1)
+            rows = rows.join(materialize(large, "large-customers"), "customer_id", "left")
+            share = hash_share(["stock_code"], F.coalesce("shares", F.lit(1)))
+            rows = rows.withColumn("share", share).drop("shares")
+            divisions.append("share")
+        if parts:
+            rows = rows.withColumn("part", hash_share(PAIR, parts))
+            divisions.append("part")
+        return rows.repartition(self.tasks, "customer_id", *divisions), divisions
+
+
+def _with_owned(nominated: DataFrame, ownership: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Nominations together with the purchases, in which alone ``owned`` is not null."""
+    owned = ownership.select(*per, "stock_code", F.lit(True).alias("owned")).dropna(subset=PAIR)
+    return nominated.unionByName(owned, allowMissingColumns=True)
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    summed = rows.groupBy(*keys).agg(*totals, F.count("owned").alias("owned"))
+    return summed.where(F.col("owned") == 0).drop("owned")
