@@ -185,3 +185,13 @@ def test_unowned_candidates_stay_with_their_customer_unless_too_many(spark, monk
     assert rows(left) == rows(nominated.join(owned, list(PAIR), "left_anti"))
     places = [n for n, _ in set(left.select("customer_id", F.spark_partition_id()).collect())]
     assert {n for n in places if places.count(n) > 1} == {-1}
+
+
+def test_filling_short_lists_leaves_other_purchases_in_place(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "24k"})
+    baskets = {n: [*items, "bag"] for n, items in random_baskets(1000, 20, 100).items()}
+    owned = materialize(ownership(spark, baskets), "owned")
+    wanted = frame_of(spark, "customer_id BIGINT", [(1,), (-1,)])
+    assert rows_moved_by(lambda: recommend.popular_offers(wanted, owned, owned, 1)) < 5000
+    offers = dict(rows(recommend.popular_offers(wanted, owned, owned, 1), *PAIR))
+    assert offers[-1] == "bag" and offers[1] not in baskets[1]

@@ -126,13 +126,17 @@ def popular_offers(
     """For each ``customer_id`` in ``wanted``, the ``top_n`` most owned items not ``excluded``.
 
     A customer with m exclusions finds them among the m + ``top_n`` most owned items, so the work
-    is linear in the exclusions. Returns ``(customer_id, rank, stock_code)``.
+    is linear in the exclusions. Those of other customers are dropped first, in place while few
+    wanted customers have any. Returns ``(customer_id, rank, stock_code)``.
     """
     most_owned_first = [F.desc("n_owners"), "stock_code"]
     chart = with_position(owner_counts(ownership), most_owned_first, "position").drop("n_owners")
     depths = wanted.join(item_counts(excluded), "customer_id", "left").select(
         "customer_id", (F.coalesce("n_items", F.lit(0)) + top_n).alias("depth")
     )
+    depths = materialize(depths, "depths")
+    limited = materialize(depths.where(F.col("depth") > top_n).select("customer_id"), "limited")
+    excluded = materialize(excluded.join(limited, "customer_id", "left_semi"), "excluded")
     considered = explode_range(depths, "depth", "position").join(chart, "position")
     ranked = top_per_key(unowned(considered, excluded), ["customer_id"], ["position"], top_n)
     return ranked.select("customer_id", "rank", "stock_code")
