@@ -195,3 +195,11 @@ def test_filling_short_lists_leaves_other_purchases_in_place(spark, settings):
     assert rows_moved_by(lambda: recommend.popular_offers(wanted, owned, owned, 1)) < 5000
     offers = dict(rows(recommend.popular_offers(wanted, owned, owned, 1), *PAIR))
     assert offers[-1] == "bag" and offers[1] not in baskets[1]
+
+
+def test_only_short_lists_get_padding(spark):
+    owned, model = owned_and_model(spark, random_baskets(200, 10, 300) | {-1: ["lone"]}, 5)
+    padded = neighbors.pad_neighbors(model, owned, 5)
+    assert shuffled_rows(padded) < 1.5 * model.count()
+    assert rows(padded.where("stock_code <> 'lone'")) == rows(model)
+    assert rows(padded.where("stock_code = 'lone'"), "similarity") == [(0.0,)] * 5

@@ -87,13 +87,16 @@ def pad_neighbors(model: DataFrame, ownership: DataFrame, k: int = DEFAULT_TOP_N
     """
     items = ownership.select("stock_code").distinct()
     smallest = [row.stock_code for row in items.orderBy("stock_code").take(k + 1)]
-    filling = items.select(
+    full = model.where((F.col("rank") == k) & (F.col("similarity") > 0))
+    short = items.join(full, "stock_code", "left_anti")
+    filling = short.select(
         "stock_code",
         F.explode(F.lit(smallest).cast("ARRAY<STRING>")).alias("neighbor_code"),
         F.lit(0.0).alias("similarity"),
     ).where(F.col("stock_code") != F.col("neighbor_code"))
     merged = (
         filling.unionByName(model.drop("rank"))
+        .repartition("stock_code")
         .groupBy("stock_code", "neighbor_code")
         .agg(F.max("similarity").alias("similarity"))
     )
