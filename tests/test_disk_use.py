@@ -203,3 +203,18 @@ def test_only_short_lists_get_padding(spark):
     assert shuffled_rows(padded) < 1.5 * model.count()
     assert rows(padded.where("stock_code <> 'lone'")) == rows(model)
     assert rows(padded.where("stock_code = 'lone'"), "similarity") == [(0.0,)] * 5
+
+
+def test_scores_shuffle_a_row_per_purchase_not_per_nomination(spark):
+    owned, model = owned_and_model(spark, random_baskets(100, 10, 200), 20)
+    assert shuffled_rows(recommend.candidate_scores(owned, model)) < 3 * 1000
+
+
+def test_scores_do_not_depend_on_how_lists_are_cut_or_sent(spark, monkeypatch):
+    owned, model = owned_and_model(spark, random_baskets(30, 6, 40), 7)
+    odd = [(None, "i1"), (None, "i2"), (1, None), (2, "unlisted"), (50, "i1"), (50, "i1")]
+    owned = owned.union(frame_of(spark, "customer_id BIGINT, stock_code STRING", odd))
+    monkeypatch.setattr(recommend, "NEIGHBORS_PER_ROW", 3)
+    from_lists = rows(recommend.candidate_scores(owned, model))
+    monkeypatch.setattr(recommend, "OWNED_PER_TASK", 6)
+    assert from_lists == rows(recommend.candidate_scores(owned, model))

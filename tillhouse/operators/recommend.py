@@ -27,6 +27,9 @@ from tillhouse.session import materialize, shuffle_width
 OWNED_PER_TASK = 40_000
 """About the most owned items whose nominations are added up in one task."""
 
+NEIGHBORS_PER_ROW = 256
+"""The most neighbors that travel with a purchase as one list."""
+
 
 def nominations(ownership: DataFrame, model: DataFrame) -> DataFrame:
     """One row per ``owned_code`` and the ``stock_code`` it nominates, with the model's columns."""
@@ -66,9 +69,16 @@ def unowned_totals(
 
 
 def candidate_scores(ownership: DataFrame, model: DataFrame) -> DataFrame:
-    """``(customer_id, stock_code, nominations, score)`` for every nominated, unowned item."""
+    """``(customer_id, stock_code, nominations, score)`` for every nominated, unowned item.
+
+    A purchase takes its item's neighbors along as a list, which is only unfolded in the customer's
+    task. If a customer has to be divided, nominations travel one by one instead.
+    """
     totals = F.count("*").alias("nominations"), exact_sum(F.col("similarity")).alias("score")
-    return unowned_totals(nominations(ownership, model), ownership, *totals)
+    homes = _Homes(ownership)
+    if homes.is_divided:
+        return unowned_totals(nominations(ownership, model), ownership, *totals)
+    return _summed(_nominations_at_home(ownership, model, homes.tasks), PAIR, totals)
 
 
 def best_offers(scores: DataFrame, top_n: int, per: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -233,6 +243,22 @@ def _with_owned(nominated: DataFrame, ownership: DataFrame, per: Sequence[str])
     return nominated.unionByName(owned, allowMissingColumns=True)
 
 
+def _nominations_at_home(ownership: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """``_with_owned`` of the ``nominations``, with each customer's rows in one of ``tasks``."""
+    pieces = model.groupBy("stock_code", F.ceil(F.col("rank") / NEIGHBORS_PER_ROW))
+    lists = pieces.agg(F.collect_list(F.struct("neighbor_code", "similarity")).alias("list"))
+    lists = lists.select("stock_code", "list.neighbor_code", "list.similarity")
+    carried = ownership.select(*PAIR).join(lists, "stock_code", "left")
+    codes = F.concat(F.array("stock_code"), F.coalesce("neighbor_code", F.array()))
+    unfolded = carried.repartition(tasks, "customer_id").select(
+        "customer_id", "similarity", F.posexplode(codes).alias("place", "stock_code")
+    )
+    place, is_complete = F.col("place"), F.isnotnull("customer_id") & F.isnotnull("stock_code")
+    return unfolded.where((place > 0) | is_complete).withColumns(
+        {"similarity": F.get("similarity", place - 1), "owned": F.when(place == 0, True)}
+    )
+
+
 def _summed(rows: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     summed = rows.groupBy(*keys).agg(*totals, F.count("owned").alias("owned"))
     return summed.where(F.col("owned") == 0).drop("owned")
