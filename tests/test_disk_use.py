@@ -21,7 +21,7 @@ from tests.test_products import owned_and_model, random_baskets
 from tillhouse.jobs import serving
 from tillhouse.jobs.etl import load_lines
 from tillhouse.jobs.model import NeighborModel
-from tillhouse.operators import cooccurrence, invoices, neighbors, products, recommend
+from tillhouse.operators import cooccurrence, graph, invoices, neighbors, products, recommend
 from tillhouse.operators.cleaning import group_copies
 from tillhouse.operators.grouping import unstored
 from tillhouse.operators.purchases import PAIR, line_ownership
@@ -218,3 +218,12 @@ def test_scores_do_not_depend_on_how_lists_are_cut_or_sent(spark, monkeypatch):
     from_lists = rows(recommend.candidate_scores(owned, model))
     monkeypatch.setattr(recommend, "OWNED_PER_TASK", 6)
     assert from_lists == rows(recommend.candidate_scores(owned, model))
+
+
+def test_the_steps_of_a_plan_share_one_shuffle_of_the_edges(spark):
+    owned, model = owned_and_model(spark, random_baskets(100, 20, 100), 60)
+    items = owned.select("stock_code").distinct()
+    with stored_frames() as stored:
+        values = graph.centrality(items, model, graph.STEPS_PER_PLAN, 0.85)
+    assert shuffled_rows(stored[-1]) < 1.5 * model.count()
+    assert values.agg(F.sum("centrality")).first()[0] == pytest.approx(1, abs=1e-12)
