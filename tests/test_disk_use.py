@@ -227,3 +227,16 @@ def test_the_steps_of_a_plan_share_one_shuffle_of_the_edges(spark):
         values = graph.centrality(items, model, graph.STEPS_PER_PLAN, 0.85)
     assert shuffled_rows(stored[-1]) < 1.5 * model.count()
     assert values.agg(F.sum("centrality")).first()[0] == pytest.approx(1, abs=1e-12)
+
+
+def test_a_very_large_row_is_summed_across_batches_before_the_shuffle(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "1000"})
+    monkeypatch.setattr(products, "TASK_CELLS", 50_000)
+    row = F.col("id") % 2
+    columns = products.packed(F.sequence(row, F.lit(99))).alias("columns")
+    links = spark.range(0, 2000, numPartitions=2).select(row.alias("row"), columns)
+    loads = links.select("row", F.lit(100).alias("size"))
+    cells = products.chosen_cells(links, loads, products.full_above_diagonal)
+    assert shuffled_rows(cells) <= 2 * 2 * 100
+    assert sorted(rows(cells)) == [(n, m, 1000.0) for n in (0, 1) for m in range(n + 1, 100)]

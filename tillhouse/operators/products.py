@@ -33,6 +33,7 @@ Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes the rows, columns and values of cells, sorted by both, and gives the indices to keep."""
 
 _DENSE_COLUMNS = 512
+_PORTION_BYTES = 1_500_000
 # Read as an integer, the bits of a normal positive double are at least this.
 _LEAST_BITS = 2**52
 _CELLS = "row BIGINT, column BIGINT, value DOUBLE"
@@ -98,8 +99,7 @@ def chosen_cells(
         return thinned(map(_sums, _row_blocks(batches)))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield _batch(*_sums(pa.Table.from_batches([batch])))
+        return (_batch(*_sums(portion)) for portion in _portions(batches))
 
     def parts_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return thinned([part.to_numpy() for part in batch.columns] for batch in batches)
@@ -197,6 +197,21 @@ def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             yield links.filter(blocks == block)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Links in portions of about ``_PORTION_BYTES`` of columns, however long their lists are."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        step = max(1, len(batch) * BLOCK_CELLS // batch["columns"].nbytes)
+        for start in range(0, len(batch), step):
+            held.append(batch.slice(start, step))
+            size += held[-1]["columns"].nbytes
+            if size >= _PORTION_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _overlaps(columns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The number of common columns for each two of some lists that stand in a row."""
     places, lists = np.unique(columns, return_inverse=True)[1], np.arange(len(sizes)).repeat(sizes)
