@@ -119,7 +119,9 @@ def test_forgetting_marks_the_purchases_in_one_pass(spark, warehouse):
     schema = "customer_id BIGINT, invoice_no STRING, stock_code STRING"
     asked = frame_of(spark, schema, [(0, "1", "i0")])
     # Outside its scratch scope the job leaves the tables that counting reads again.
-    assert rows_moved_by(lambda: NeighborModel.forget.__wrapped__(model, tables, asked)) < 9 * 6000
+    with stored_frames() as stored:
+        n_moved = rows_moved_by(lambda: NeighborModel.forget.__wrapped__(model, tables, asked))
+    assert n_moved < 9 * 6000 and "Join" not in physical_plan(stored[-1])
     left = {n: set(items) - {"i0"} for n, items in baskets.items() if n > 1}
     assert_same_rows(model.neighbors().collect(), neighbors_by_hand(left, 2))
     assert rows(model.ownership()) == rows(ownership(spark, left))
